@@ -11,7 +11,7 @@ def micros(span: timedelta) -> int:
 
 
 def whole_steps(elapsed_micros: Column, step: timedelta) -> Column:
-    """How many whole steps fit into a non-negative span, in exact integer arithmetic."""
+    """How many whole steps fit into a span, in exact integer arithmetic."""
     return F.call_function("div", elapsed_micros, F.lit(micros(step)))
 
 
@@ -25,6 +25,11 @@ def step_start(time: Column | str, step: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(time) - phase(time, step))
 
 
+def step_number(time: Column | str, step: timedelta) -> Column:
+    """The number of the step that holds a time, counted from 1970."""
+    return whole_steps(F.unix_micros(time) - phase(time, step), step)
+
+
 def hour_start(time: Column | str) -> Column:
     return step_start(time, timedelta(hours=1))
 

@@ -34,13 +34,20 @@ def _ends(intervals: DataFrame, series: Series, start: str, end: str, *kept: str
 
 
 def mark_covered(
-    rows: DataFrame, intervals: DataFrame, series: Series, start: str, end: str, name: str
+    rows: DataFrame,
+    intervals: DataFrame,
+    series: Series,
+    start: str,
+    end: str,
+    flags: Mapping[str, Column],
 ) -> DataFrame:
-    """Add the flag `name`: whether any interval of the row's key covers the row's time."""
-    merged = skew.union(series.unit, rows, _ends(intervals, series, start, end))
-    counted = accumulate(merged, series, sums={"_open": F.coalesce("_sign", F.lit(0))})
-    own_rows = counted.where(F.col("_sign").isNull())
-    return own_rows.select(*rows.columns, (F.col("_open") > 0).alias(name))
+    """Add each flag: whether the row is covered by an interval that meets the flag's condition."""
+    ends = _ends(intervals.withColumns(dict(flags)), series, start, end, *flags)
+    steps = ends.withColumns({name: F.when(F.col(name), F.col("_sign")) for name in flags})
+    merged = skew.union(series.unit, rows, steps)
+    depths = accumulate(merged, series, sums={name: F.coalesce(name, F.lit(0)) for name in flags})
+    own_rows = depths.where(F.col("_sign").isNull())
+    return own_rows.select(*rows.columns, *[(F.col(name) > 0).alias(name) for name in flags])
 
 
 def interval_totals(

@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gustline.queries import maintenance, medallion, reports, steps, streams
+from gustline.queries import maintenance, medallion, models, reports, steps, streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -14,7 +14,7 @@ def all_queries() -> dict[str, Query]:
     """Every public function of the query modules, under its own name."""
     return {
         name: function
-        for module in (medallion, steps, maintenance, reports, streams)
+        for module in (medallion, steps, maintenance, reports, streams, models)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -7,6 +7,7 @@ from gustline.operators.sampling import stratified_sample
 from gustline.plans import gold, silver, tables
 from gustline.queries import inputs
 from gustline.reports import anomalies, availability, faults, fleet, ingestion, production, quality
+from gustline.reports.root_causes import root_causes
 from gustline.schema import READING_COLUMNS
 from gustline.sources.archive import read_table
 
@@ -198,3 +199,12 @@ def fault_impact(spark: SparkSession, archive: str) -> DataFrame:
         gold.flagged_series(silver.valid(survivors)),
         silver.quarantined(survivors),
     )
+
+
+def anomaly_root_causes(spark: SparkSession, archive: str) -> DataFrame:
+    """Attribute each episode of trouble to a sensor, ingestion, the weather or the turbine."""
+    return root_causes(
+        inputs.survivors(spark, archive),
+        inputs.faults(spark, archive),
+        inputs.registry(spark, archive),
+    )

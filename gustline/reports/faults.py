@@ -17,9 +17,9 @@ def fault_kind() -> Column:
     return F.lower(F.trim("fault_type"))
 
 
-def mark_in_fault(rows: DataFrame, faults: DataFrame) -> DataFrame:
-    """Add `in_fault`: whether a logged fault of the turbine was going on at the row's time."""
-    return mark_covered(rows, faults, BY_TURBINE, "started_at", "ended_at", "in_fault")
+def mark_faults(rows: DataFrame, faults: DataFrame, **flags: Column) -> DataFrame:
+    """Add each flag: whether a fault that meets its condition was going on at the row's time."""
+    return mark_covered(rows, faults, BY_TURBINE, "started_at", "ended_at", flags)
 
 
 def _totals_during(faults: DataFrame, rows: DataFrame, **amounts: Column) -> DataFrame:
