@@ -1,4 +1,10 @@
-"""Reading text fields. Nothing here fails on bad text: it becomes null."""
+"""Reading text fields. Nothing here fails on bad text: it becomes null.
+
+These expressions run on every raw field, so patterns are kept to the rare odd values.
+"""
+
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,9 +21,12 @@ def parse_timestamp(text: Column) -> Column:
     """An ISO date, with or without time and offset.
 
     A full date is required, because Spark's cast alone reads "2025" as a year and "10:30" as a
-    time on the day the job happens to run.
+    time on the day the job happens to run. The cast also wants seconds before an offset.
     """
-    return F.when(text.rlike(r"^ *\d{4}-\d\d-\d\d"), text.try_cast("timestamp"))
+    starts_with_date = F.substring(F.ltrim(text), 5, 4).like("-%-")
+    with_seconds = F.regexp_replace(text, r"([ T]\d\d:\d\d)([Z+-])", "$1:00$2")
+    time = F.coalesce(text.try_cast("timestamp"), with_seconds.try_cast("timestamp"))
+    return F.when(starts_with_date, time)
 
 
 def parse_number(text: Column) -> Column:
@@ -26,8 +35,8 @@ def parse_number(text: Column) -> Column:
     Spark's cast alone takes the letter in "12F" or "3d" for a Java type suffix, where a logger
     means a unit.
     """
-    has_suffix = F.substring(F.rtrim(text), -1, 1).isin("d", "D", "f", "F")
-    return F.when(~has_suffix, text.try_cast("double"))
+    has_suffix_letter = reduce(or_, map(text.contains, "dDfF"))
+    return F.when(~has_suffix_letter | text.ilike("%infinity%"), text.try_cast("double"))
 
 
 def data_group_of(file_name: Column) -> Column:

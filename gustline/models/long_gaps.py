@@ -59,7 +59,8 @@ def _hours(series: DataFrame) -> DataFrame:
         }
     )
     before, after = F.col("before"), F.col("after")
-    progress = F.try_divide(F.col("hour_no") - before["hour_no"], after["hour_no"] - before["hour_no"])
+    span = after["hour_no"] - before["hour_no"]
+    progress = F.try_divide(F.col("hour_no") - before["hour_no"], span)
     line = before["known"] + progress * (after["known"] - before["known"])
     return surrounded.select(
         *hours.columns,
@@ -118,10 +119,12 @@ def train_and_fill(warehouse: Warehouse, imputed: DataFrame, hide: Column) -> Da
     deviation = F.col("known") - F.col("usual")
     fit_and_save(regression, examples.where("NOT is_wanted"), FEATURES, deviation, [0.0], path)
 
-    filled = series.where("is_wanted").join(_estimates(examples.where("is_wanted"), path), _SERIES_HOUR)
+    estimates = _estimates(examples.where("is_wanted"), path)
+    filled = series.where("is_wanted").join(estimates, _SERIES_HOUR)
     columns = [*HOURLY.keys, "timestamp", "is_hidden", "actual_power", "estimated_power"]
     with warehouse.update() as update:
-        stored = update.replace(ESTIMATES, filled.select(*columns, "carried"))
+        update.replace(ESTIMATES, filled.select(*columns, "carried"))
+        stored = update.read(ESTIMATES)
         errors = stored.where(F.col("is_hidden") & F.col("carried").isNotNull()).agg(
             F.count("*").alias("row_count"),
             F.avg(F.abs(F.col("estimated_power") - F.col("actual_power"))).alias("mean_abs_error"),

@@ -63,7 +63,8 @@ def _size(fleet_curve: list[float]) -> Column:
     Adding 1 MW to both keeps the size of a turbine with few readings near 1.
     """
     typical = F.lit(np.array(fleet_curve))[F.col("bin")]
-    return (F.sum(F.col("readings") * F.col("median")) + 1) / (F.sum(F.col("readings") * typical) + 1)
+    readings = F.col("readings")
+    return (F.sum(readings * F.col("median")) + 1) / (F.sum(readings * typical) + 1)
 
 
 def train(warehouse: Warehouse, valid: DataFrame) -> None:
@@ -147,7 +148,8 @@ def train_and_predict(warehouse: Warehouse, valid: DataFrame, cutoff: datetime)
     train(warehouse, readings.where(F.col("timestamp") < cutoff))
     with warehouse.update() as update:
         later = score(update, readings.where(F.col("timestamp") >= cutoff))
-        predictions = update.replace(PREDICTIONS, later.drop("scatter"))
+        update.replace(PREDICTIONS, later.drop("scatter"))
+        predictions = update.read(PREDICTIONS)
         errors = predictions.agg(
             F.count("*").alias("row_count"),
             F.avg(F.abs(F.col("power_output") - F.col("predicted_power"))).alias("mean_abs_error"),

@@ -48,7 +48,8 @@ def cluster_days(
     means = assigned.groupBy("cluster_no").agg(
         F.count("*").alias("day_count"), mean_profile.alias("mean_profile")
     )
-    compared = MeasuredLookup(warehouse.replace(MEAN_PROFILES, means), ["cluster_no"]).join(assigned)
+    published = warehouse.replace(MEAN_PROFILES, means)
+    compared = MeasuredLookup(published, ["cluster_no"]).join(assigned)
     squares = F.zip_with("profile", "mean_profile", lambda own, mean: (own - mean) * (own - mean))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     return compared.select(*TURBINE_DAY, "cluster_no", distance.alias("distance"))

@@ -16,20 +16,14 @@ def deduplicate(rows: DataFrame, keys: Sequence[str], prefer: Sequence[Column] =
     By default that is the lowest row by all other columns, nulls last. Rows with a null in their
     key cannot be told to be copies, so all of them stay. The first key names the sending unit.
     """
-    unit = keys[0]
     prefer = prefer or [F.asc_nulls_last(name) for name in rows.columns if name not in keys]
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*prefer or keys))
-    keyless = reduce(or_, (F.col(key).isNull() for key in keys))
-
-    def by_unit(part: DataFrame) -> DataFrame:
-        # Shuffling on the unit alone lets later per-unit steps run without another shuffle.
-        ranked = part.repartition(unit).withColumn("_rank", rank)
-        return ranked.where((F.col("_rank") == 1) | keyless).drop("_rank")
-
-    def by_whole_key(part: DataFrame) -> DataFrame:
-        # For a bare rank filter Spark keeps one row per key and task ahead of the shuffle, so a
-        # flood of copies of one reading never gathers in one place.
-        ranked = part.where(~keyless).withColumn("_rank", rank)
-        return ranked.where(F.col("_rank") == 1).drop("_rank").unionByName(part.where(keyless))
-
-    return skew.route(rows, unit, by_unit, by_whole_key, single_pass=True)
+    is_first = F.expr("_rank = 1")
+    keyless = reduce(or_, map(F.isnull, keys))
+
+    if skew.is_bounded(rows, keys[0]):
+        return rows.withColumn("_rank", rank).where(is_first | keyless).drop("_rank")
+    # For a bare rank filter Spark keeps one row per key and task ahead of the shuffle, so a flood
+    # of copies of one reading never gathers in one place. Keyless rows skip the shuffle.
+    firsts = rows.where(~keyless).withColumn("_rank", rank).where(is_first).drop("_rank")
+    return firsts.unionByName(rows.where(keyless))

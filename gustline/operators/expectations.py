@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 MAX_RULES = 10_000
@@ -58,13 +58,36 @@ def first_failure(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*failures, F.lit(None).cast("string"))
 
 
+def _outcomes(rules: Sequence[Rule]) -> Column:
+    """Aggregate: an array with the name and the two counts of each rule."""
+
+    def outcome(rule: Rule) -> Column:
+        passed = F.count_if(F.expr(rule.predicate))
+        return F.struct(F.lit(rule.name), passed, F.count("*") - passed)
+
+    return F.array(*map(outcome, rules)).cast(_METRICS_TYPE)
+
+
 def rule_metrics(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One row per rule with `passed_count` and `failed_count`, from one pass over the rows.
+    """One row per rule with `passed_count` and `failed_count`, from one pass over the rows."""
+    return rows.agg(_outcomes(rules).alias("rules")).select(F.inline("rules"))
+
 
-    This is an aggregation and not `observe`, whose counts can double when a stage is rerun.
+class Gate:
+    """`expect_or_drop` for one write, which yields the `rule_metrics` without a second pass.
+
+    Apply it behind the last shuffle. Spark counts a job's final stage exactly once, but counts an
+    earlier stage again if it has to be rerun after the loss of an executor.
     """
-    outcomes = [
-        F.struct(F.lit(rule.name), F.count_if(passes_all([rule])), F.count_if(~passes_all([rule])))
-        for rule in rules
-    ]
-    return rows.agg(F.array(*outcomes).cast(_METRICS_TYPE).alias("rules")).select(F.inline("rules"))
+
+    def __init__(self, rules: Sequence[Rule]):
+        self._rules, self._seen = rules, Observation()
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        counted = rows.observe(self._seen, F.to_json(_outcomes(self._rules)).alias("rules"))
+        return expect_or_drop(counted, self._rules)
+
+    def metrics(self, spark: SparkSession) -> DataFrame:
+        """The counts, once the rows have been written."""
+        outcomes = F.from_json(F.lit(self._seen.get["rules"]), _METRICS_TYPE)
+        return spark.range(1, numPartitions=1).select(F.inline(outcomes))

@@ -57,6 +57,26 @@ def missing_intervals(rows: DataFrame, series: Series) -> DataFrame:
     return slots.select(*series.day, F.timestamp_micros("slot").alias("missing_timestamp"))
 
 
+def daily_counts(rows: DataFrame, series: Series) -> DataFrame:
+    """Per day: `row_count`, the `reading_count` of rows with a time, and `missing_count`.
+
+    Times must be unique within a series. The grid is then only counted, and never laid out.
+    """
+    time = F.unix_micros(series.time)
+    phases = rows.groupBy(*series.day, phase(series.time, series.step)).agg(
+        F.count("*").alias("rows"),
+        F.count(time).alias("readings"),
+        F.min(time).alias("first"),
+        F.max(time).alias("last"),
+    )
+    grid_size = whole_steps(F.max("last") - F.min("first"), series.step) + 1
+    return phases.groupBy(*series.day).agg(
+        F.sum("rows").alias("row_count"),
+        F.sum("readings").alias("reading_count"),
+        F.coalesce(grid_size - F.min_by("readings", "first"), F.lit(0)).alias("missing_count"),
+    )
+
+
 def insert_placeholders(rows: DataFrame, missing: DataFrame, series: Series) -> DataFrame:
     """Add a row of nulls for each missing time; `is_missing_row` tells them from the readings."""
     placeholders = missing.select(

@@ -165,7 +165,7 @@ def _narrowed_sign_change(knots: DataFrame, key: str) -> DataFrame:
 
     def squashed(name: str) -> Column:
         # Keeps the order, but stops a few far knots from making every cell wide.
-        return F.asinh(name)
+        return F.signum(name) * F.log1p(F.abs(name))
 
     ranges = knots.groupBy(key).agg(F.min("position").alias("low"), F.max("position").alias("high"))
     share = F.try_divide(squashed("position") - squashed("low"), squashed("high") - squashed("low"))
@@ -176,8 +176,7 @@ def _narrowed_sign_change(knots: DataFrame, key: str) -> DataFrame:
     )
     sums = [F.sum(name).alias(name) for name in ("slope", "intercept", "pull", "row_count")]
     for _ in range(_NARROWINGS):
-        bounds = materialize(ranges.select(key, "low", "high"))
-        placed = skew.MeasuredLookup(bounds, [key]).join(knots)
+        placed = skew.MeasuredLookup(ranges.select(key, "low", "high"), [key]).join(knots)
         cells = placed.groupBy(key, cell).agg(F.max("position").alias("position"), *sums)
         ranges = _sign_change(cells, key)
     return ranges

@@ -3,7 +3,7 @@
 A fleet has very many small series and a few huge ones. Small series are cheapest under a plain
 window after a single shuffle, which would stall on the huge ones. So an operator gives `route` two
 forms of its work: one for *ordinary* keys, which are known to hold at most `maxKeyRows` rows, and
-one for *hot* keys, which only pre-aggregates, slices by time or joins by broadcast. Both forms
+one for *hot* keys, which only pre-aggregates, slices by time or joins a measured lookup. Both forms
 return the same rows; which one a key takes changes nothing but speed.
 
 Hot keys are found by counting one column. The answer travels in that column's metadata, so a
@@ -16,32 +16,38 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from gustline.scratch import materialize
 
 MAX_KEY_ROWS = "spark.gustline.maxKeyRows"
 MAX_BROADCAST_BYTES = "spark.gustline.maxBroadcastBytes"
-_DEFAULTS = {MAX_KEY_ROWS: 100_000, MAX_BROADCAST_BYTES: 64 * 2**20}
+_DEFAULTS = {MAX_KEY_ROWS: 1_000_000, MAX_BROADCAST_BYTES: 64 * 2**20}
 
+# One task gets through this many rows faster than the hot form can start its extra jobs.
+_NEGLIGIBLE_ROWS = 100_000
 MAX_LISTED_KEYS = 1_000
-SALTS = 64
 _METADATA_FIELD = "gustline.hot_keys"
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
+def unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hot values of a key column, as text.
 
     `values` is None if there are too many to list, and every key is then treated as hot. `only`
-    says that the frame holds no other rows.
+    says that the frame holds no other rows, and `stored` that it is cheap to read again.
     """
 
     values: Sequence[str | None] | None = ()
     only: bool = False
+    stored: bool = False
 
     @classmethod
     def of(cls, values: Sequence[str | None]) -> "HotKeys":
@@ -49,6 +55,10 @@ class HotKeys:
             return cls(values=None, only=True)
         return cls(sorted(values, key=repr))
 
+    @property
+    def exist(self) -> bool:
+        return self.only or bool(self.values)
+
     def includes(self, key: str) -> Column:
         """Whether a row's key is hot. Never null, and simple enough to reach the Parquet scan."""
         if self.values is None:
@@ -62,6 +72,10 @@ def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _note(rows: DataFrame, key: str, hot: HotKeys) -> DataFrame:
     note = {_METADATA_FIELD: json.dumps(asdict(hot))}
     if key not in rows.columns or rows.schema[key].metadata == note:
@@ -69,16 +83,25 @@ def _note(rows: DataFrame, key: str, hot: HotKeys) -> DataFrame:
     return rows.withMetadata(key, note)
 
 
+def _noted(rows: DataFrame, key: str) -> HotKeys | None:
+    note = rows.schema[key].metadata.get(_METADATA_FIELD)
+    return None if note is None else HotKeys(**json.loads(note))
+
+
 def _count(rows: DataFrame, key: str) -> HotKeys:
-    counts = rows.groupBy(F.col(key).cast("string").alias("value")).count()
-    found = counts.where(F.col("count") > _setting(rows, MAX_KEY_ROWS))
-    return HotKeys.of([row.value for row in found.orderBy("value").take(MAX_LISTED_KEYS + 1)])
+    """A key is hot with over `maxKeyRows` rows, or if it alone outweighs an average task."""
+    limit = _setting(rows, MAX_KEY_ROWS)
+    sizes = rows.groupBy(F.col(key).cast("string").alias("value")).count()
+    large = sizes.where(f"count > {min(limit, _NEGLIGIBLE_ROWS)}")
+    largest = dict(large.orderBy(F.desc("count")).take(MAX_LISTED_KEYS + 1))
+    if any(size <= limit for size in largest.values()):
+        limit = min(limit, rows.count() // _shuffle_tasks(rows))
+    return HotKeys.of([value for value, size in largest.items() if size > limit])
 
 
 def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """The hot values of `key`: as noted by an earlier operator, or else counted now."""
-    note = rows.schema[key].metadata.get(_METADATA_FIELD)
-    return _count(rows, key) if note is None else HotKeys(**json.loads(note))
+    return _noted(rows, key) or _count(rows, key)
 
 
 def count_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -91,6 +114,12 @@ def bounded(rows: DataFrame, key: str) -> DataFrame:
     return _note(rows, key, HotKeys())
 
 
+def is_bounded(rows: DataFrame, key: str) -> bool:
+    """Whether it is already known, without counting, that no key is hot."""
+    found = _noted(rows, key)
+    return found is not None and not found.exist
+
+
 def union(key: str, *frames: DataFrame) -> DataFrame:
     """Union by name, absent columns null; a key is hot if it is hot in any of the frames."""
     found = [hot_keys(frame, key) for frame in frames]
@@ -99,7 +128,7 @@ def union(key: str, *frames: DataFrame) -> DataFrame:
     else:
         merged = HotKeys.of(list({value for hot in found for value in hot.values}))
     rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-    return _note(rows, key, replace(merged, only=merged.only or all(hot.only for hot in found)))
+    return _note(rows, key, merged)
 
 
 def route(
@@ -111,16 +140,17 @@ def route(
     says that it does not.
     """
     found = hot_keys(rows, key)
+    if not found.exist:
+        return bounded(ordinary(bounded(rows, key)), key)
     if found.only:
+        if not (single_pass or found.stored):
+            rows, found = materialize(rows), replace(found, stored=True)
         return _note(hot(_note(rows, key, found)), key, found)
-    if not found.values:
-        return _note(ordinary(bounded(rows, key)), key, found)
 
     hot_rows = _note(rows.where(found.includes(key)), key, replace(found, only=True))
-    if not single_pass:
-        hot_rows = materialize(hot_rows)
-    ordinary_rows = bounded(rows.where(~found.includes(key)), key)
-    return _note(ordinary(ordinary_rows).unionByName(hot(hot_rows)), key, found)
+    of_hot = route(hot_rows, key, ordinary, hot, single_pass)
+    of_ordinary = ordinary(bounded(rows.where(~found.includes(key)), key))
+    return _note(of_ordinary.unionByName(of_hot), key, found)
 
 
 def separately(rows: DataFrame, key: str, chain: Transform) -> DataFrame:
@@ -128,25 +158,33 @@ def separately(rows: DataFrame, key: str, chain: Transform) -> DataFrame:
     return route(rows, key, chain, chain)
 
 
+def colocated(rows: DataFrame, key: str, chain: Transform) -> DataFrame:
+    """Like `separately`, but first shuffle the ordinary rows on `key` alone.
+
+    That satisfies every window, grouping and join that includes the key, in `chain` and after it,
+    so for these rows it is the only shuffle.
+    """
+    return route(rows, key, lambda part: chain(part.repartition(key)), chain, single_pass=True)
+
+
 class MeasuredLookup:
     """A table with few rows per key, ready to be joined to rows whose keys are badly skewed.
 
-    It is measured once, so it should be cheap to read again. If small it is broadcast. Otherwise
-    each key's rows are dealt over `SALTS` tasks, each with its own copy of the lookup row.
+    It is written out once and measured on the way. If small it is broadcast, and the rows stay
+    where they are. Otherwise both sides are shuffled, and adaptive execution splits each oversized
+    key over many tasks; `session.configure` makes it do so whatever follows the join.
     """
 
     def __init__(self, lookup: DataFrame, on: Sequence[str]):
-        self._lookup, self._on = lookup, list(on)
-        size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-        self._is_small = size <= _setting(lookup, MAX_BROADCAST_BYTES)
+        seen = Observation()
+        size = F.expr("sum(octet_length(to_json(struct(*))))").alias("size")
+        self._lookup, self._on = materialize(lookup.observe(seen, size)), list(on)
+        self._is_small = (seen.get["size"] or 0) <= _setting(lookup, MAX_BROADCAST_BYTES)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """`rows` joined to the lookup by an inner or any left join."""
-        if self._is_small:
-            return rows.join(F.broadcast(self._lookup), self._on, how)
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-        copies = self._lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        return salted.join(copies.hint("merge"), [*self._on, "_salt"], how).drop("_salt")
+        strategy = "broadcast" if self._is_small else "merge"
+        return rows.join(self._lookup.hint(strategy), self._on, how)
 
 
 def join_lookup(
@@ -158,18 +196,11 @@ def join_lookup(
     of the lookup. `on` lists the join columns if there are more than `key`.
     """
     on = list(on) or [key]
-    found = hot_keys(rows, key)
 
     def join_hot(part: DataFrame) -> DataFrame:
-        return MeasuredLookup(materialize(lookup.where(found.includes(key))), on).join(part, how)
+        return MeasuredLookup(lookup.where(hot_keys(part, key).includes(key)), on).join(part, how)
 
-    return route(
-        _note(rows, key, found),
-        key,
-        ordinary=lambda part: part.join(lookup, on, how),
-        hot=join_hot,
-        single_pass=True,
-    )
+    return route(rows, key, lambda part: part.join(lookup, on, how), join_hot, single_pass=True)
 
 
 def with_group_values(
@@ -185,7 +216,6 @@ def with_group_values(
         # As one struct, null keys match each other, as they do in a window.
         keyed = part.withColumn("_group", F.struct(*group))
         values = keyed.groupBy("_group").agg(*[agg.alias(name) for name, agg in aggregates.items()])
-        lookup = MeasuredLookup(materialize(values), ["_group"])
-        return lookup.join(keyed.drop(*aggregates)).drop("_group")
+        return MeasuredLookup(values, ["_group"]).join(keyed.drop(*aggregates)).drop("_group")
 
     return route(rows, key, by_window, by_join)

@@ -7,13 +7,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.parsing import data_group_of, empty_to_null
+from gustline.functions.parsing import data_group_of
 from gustline.plans.tables import BRONZE
 from gustline.schema import CSV_FIELDS
 from gustline.sources.csv_folder import read_csv_folder
 from gustline.sources.warehouse import Update
 
 COLUMNS = [*CSV_FIELDS, "data_group", "source_file"]
+RUN_COLUMNS = ["snapshot_ingestion_ts", "pipeline_run_id"]
 
 
 @dataclass(frozen=True)
@@ -24,15 +25,14 @@ class Run:
     started_at: datetime = field(default_factory=lambda: datetime.now(UTC))
 
     def stamp(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns(
-            {"snapshot_ingestion_ts": F.lit(self.started_at), "pipeline_run_id": F.lit(self.run_id)}
-        )
+        values = F.lit(self.started_at), F.lit(self.run_id)
+        return rows.withColumns(dict(zip(RUN_COLUMNS, values, strict=True)))
 
 
 def from_records(records: DataFrame) -> DataFrame:
     """Bronze rows from the five text fields and `source_file`, which names the farm."""
     return records.select(
-        *[empty_to_null(F.col(name)).alias(name) for name in CSV_FIELDS],
+        *[F.expr(f"nullif({name}, '') AS {name}") for name in CSV_FIELDS],
         data_group_of(F.col("source_file")).alias("data_group"),
         "source_file",
     )
@@ -46,4 +46,5 @@ def ingest_snapshot(
     The source appends to its files in place, so every file is read again in full.
     """
     records = read_csv_folder(update.spark, input_folder, multi_line)
-    return update.replace(BRONZE, run.stamp(from_records(records)))
+    update.replace(BRONZE, run.stamp(from_records(records)))
+    return update.read(BRONZE)

@@ -1,12 +1,13 @@
 """Gold: daily power statistics, anomalies and data quality counts."""
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.operators import skew
-from gustline.operators.gaps import missing_intervals
+from gustline.operators.gaps import daily_counts
 from gustline.operators.outliers import SigmaRule
 from gustline.operators.series import Series
 from gustline.plans import silver
@@ -17,7 +18,23 @@ POWER = SigmaRule(HOURLY, value="power_output", label="power")
 
 def flagged_series(valid: DataFrame, series: Series = HOURLY) -> DataFrame:
     """The imputed series, each row with its day's power statistics and `is_anomaly`."""
-    return skew.separately(valid, series.unit, lambda part: POWER.flag(silver.imputed(part, series)))
+    rule = replace(POWER, series=series)
+    return skew.separately(valid, series.unit, lambda part: rule.flag(silver.imputed(part, series)))
+
+
+def ledger(survivors: DataFrame) -> DataFrame:
+    """The `flagged_series` and the quarantined rows in one frame, from one pass over the rows.
+
+    `quarantine_reason` is null on the former. Quarantined rows go through the pass as series of
+    their own, where they neither close a gap nor enter the statistics of the valid readings.
+    """
+    by_reason = replace(HOURLY, keys=("data_group", "quarantine_reason", "turbine_id"))
+    judged = survivors.withColumn("quarantine_reason", silver.quarantine_reason())
+    return (
+        flagged_series(judged, by_reason)
+        .where("quarantine_reason IS NULL OR NOT is_missing_row")
+        .withColumn("is_anomaly", F.expr("is_anomaly AND quarantine_reason IS NULL"))
+    )
 
 
 def daily_summary(valid: DataFrame) -> DataFrame:
@@ -49,5 +66,10 @@ def quality_summary(valid: DataFrame, quarantined: DataFrame, missing: DataFrame
 
 def quality_of(survivors: DataFrame, series: Series = HOURLY) -> DataFrame:
     """`quality_summary` straight from deduplicated rows, where the three are not stored."""
-    valid = silver.valid(survivors)
-    return quality_summary(valid, silver.quarantined(survivors), missing_intervals(valid, series))
+    time_if_valid = F.when(silver.is_valid(), F.col("timestamp"))
+    turbine_days = daily_counts(survivors.withColumn("timestamp", time_if_valid), series)
+    return turbine_days.groupBy("data_group", "date").agg(
+        F.sum("reading_count").alias("valid_record_count"),
+        (F.sum("row_count") - F.sum("reading_count")).alias("quarantine_record_count"),
+        F.sum("missing_count").alias("missing_interval_count"),
+    )

@@ -1,19 +1,14 @@
 """Reading and replacing just the part of a stored table that new rows can affect."""
 
 from collections.abc import Sequence
-from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gustline.operators.skew import MeasuredLookup
-from gustline.scratch import materialize
 from gustline.sources.warehouse import Snapshot, Table, Update
 
-
-def dates_of(rows: DataFrame) -> set[date | None]:
-    """The distinct values of `date`. Their number is bounded by the calendar, not the fleet."""
-    return {row.date for row in rows.select("date").distinct().collect()}
+_DATE_TEXT = "coalesce(string(date), '')"
 
 
 class Scope:
@@ -24,13 +19,20 @@ class Scope:
 
     def __init__(self, rows: DataFrame, columns: Sequence[str]):
         self._key = F.struct(*columns)
-        keys = materialize(rows.select(*columns).distinct())
-        self.dates = dates_of(keys)
+        seen = Observation()
+        # The number of dates is bounded by the calendar, not by the fleet.
+        dates = F.collect_set(F.expr(_DATE_TEXT)).alias("dates")
+        keys = rows.select(*columns).distinct().observe(seen, dates)
         self._keys = MeasuredLookup(keys.select(self._key.alias("_scope")), ["_scope"])
+        self.dates = {day or None for day in seen.get["dates"]}
 
     def _match(self, rows: DataFrame, how: str) -> DataFrame:
         return self._keys.join(rows.withColumn("_scope", self._key), how).drop("_scope")
 
+    def covers_date(self) -> Column:
+        """Whether a row's `date` is one of the scope's, whatever its other columns."""
+        return F.expr(_DATE_TEXT).isin([day or "" for day in self.dates])
+
     def select(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` that lie within the scope."""
         return self._match(rows, "left_semi")

@@ -1,12 +1,13 @@
 """Silver: typed and deduplicated readings, split into trusted and quarantined ones."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.parsing import empty_to_null, parse_number, parse_timestamp
-from gustline.operators import gaps
+from gustline.operators import gaps, skew
 from gustline.operators.dedup import deduplicate
 from gustline.operators.expectations import Rule, expect_or_drop, first_failure, passes_all
 from gustline.operators.series import Series
@@ -45,15 +46,32 @@ REASONS = [
 SURVIVOR_ORDER = [*MEASURES, "data_group", "source_file"]
 
 
+@cache
+def _parsed_fields() -> dict[str, Column]:
+    parsers = {"timestamp": parse_timestamp, **dict.fromkeys(MEASURES, parse_number)}
+    return {name: parse(F.col(name).cast("string")) for name, parse in parsers.items()}
+
+
+def _with_id(bronze: DataFrame) -> DataFrame:
+    return bronze.withColumn("turbine_id", empty_to_null(F.col("turbine_id").cast("string")))
+
+
+def _with_values(bronze: DataFrame) -> DataFrame:
+    return with_date(bronze.withColumns(_parsed_fields()))
+
+
 def standardize(bronze: DataFrame) -> DataFrame:
     """Type the five fields and add `date`. Unreadable text becomes null; other columns stay."""
-    text = {name: F.col(name).cast("string") for name in CSV_FIELDS}
-    typed = {
-        "timestamp": parse_timestamp(text["timestamp"]),
-        "turbine_id": empty_to_null(text["turbine_id"]),
-        **{measure: parse_number(text[measure]) for measure in MEASURES},
-    }
-    return with_date(bronze.withColumns(typed))
+    return _with_values(_with_id(bronze))
+
+
+def standardize_per_turbine(bronze: DataFrame, then: skew.Transform) -> DataFrame:
+    """`standardize`, followed by steps that look at each turbine on its own, in one shuffle.
+
+    The text is parsed behind the shuffle, so that the costliest step is spread evenly over the
+    cluster however few or uneven the input files are.
+    """
+    return skew.colocated(_with_id(bronze), "turbine_id", lambda part: then(_with_values(part)))
 
 
 def with_date(rows: DataFrame) -> DataFrame:
@@ -70,15 +88,26 @@ def first_arrivals(samples: DataFrame) -> DataFrame:
     return deduplicate(samples, READING_KEY, [F.asc("received_at"), F.asc("sample_id")])
 
 
-def survivors(bronze: DataFrame) -> DataFrame:
-    """Typed, deduplicated readings, valid or not."""
-    return deduplicate_readings(standardize(bronze))
+def survivors(bronze: DataFrame, then: skew.Transform = skew.unchanged) -> DataFrame:
+    """Typed, deduplicated readings, valid or not.
+
+    Further per-turbine steps are best passed as `then`. They give the same rows as when applied to
+    the result, but hot turbines need not be picked out of the input a second time.
+    """
+    return standardize_per_turbine(bronze, lambda typed: then(deduplicate_readings(typed)))
+
+
+def trusted(bronze: DataFrame, then: skew.Transform = skew.unchanged) -> DataFrame:
+    """The valid ones among the `survivors`."""
+    return survivors(bronze, lambda rows: then(valid(rows)))
 
 
+@cache
 def is_valid() -> Column:
     return passes_all(RULES)
 
 
+@cache
 def quarantine_reason() -> Column:
     """Why a row is rejected; null for a valid one. NaN counts as above the range."""
     return first_failure(REASONS)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gustline.operators.skew import Transform, unchanged
 from gustline.plans import bronze, silver
 from gustline.reports import fleet
 from gustline.scratch import scratch_folder
@@ -34,12 +35,12 @@ def typed(spark: SparkSession, archive: str) -> DataFrame:
     return silver.standardize(bronze_rows(spark, archive))
 
 
-def survivors(spark: SparkSession, archive: str) -> DataFrame:
-    return silver.survivors(bronze_rows(spark, archive))
+def survivors(spark: SparkSession, archive: str, then: Transform = unchanged) -> DataFrame:
+    return silver.survivors(bronze_rows(spark, archive), then)
 
 
-def valid(spark: SparkSession, archive: str) -> DataFrame:
-    return silver.valid(survivors(spark, archive))
+def valid(spark: SparkSession, archive: str, then: Transform = unchanged) -> DataFrame:
+    return silver.trusted(bronze_rows(spark, archive), then)
 
 
 def samples(spark: SparkSession, archive: str) -> DataFrame:

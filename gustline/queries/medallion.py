@@ -5,13 +5,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.operators.expectations import rule_metrics
+from gustline.operators.expectations import Gate
 from gustline.operators.gaps import missing_intervals
 from gustline.plans import bronze, gold, silver, tables
 from gustline.plans.refresh import refresh
 from gustline.queries import inputs
 from gustline.schema import HOURLY, READING_COLUMNS
-from gustline.scratch import persisted, scratch_folder
+from gustline.scratch import scratch_folder
 from gustline.sources import replay
 from gustline.sources.archive import read_table
 
@@ -38,16 +38,10 @@ def bronze_uploaded_files(spark: SparkSession, archive: str) -> DataFrame:
 
 def silver_valid_readings(spark: SparkSession, archive: str) -> DataFrame:
     """Publish the trusted readings, and how many rows each quality rule rejected."""
-    with (
-        inputs.new_warehouse(spark).update() as update,
-        persisted(inputs.survivors(spark, archive).select(READING_COLUMNS)) as survivors,
-    ):
-        update.replace_all(
-            {
-                tables.VALID: silver.valid(survivors),
-                tables.RULE_METRICS: rule_metrics(survivors, silver.RULES),
-            }
-        )
+    survivors, gate = inputs.survivors(spark, archive), Gate(silver.RULES)
+    with inputs.new_warehouse(spark).update() as update:
+        update.replace(tables.VALID, survivors.select(READING_COLUMNS), gate)
+        update.replace(tables.RULE_METRICS, gate.metrics(spark))
     return update.read(tables.VALID)
 
 
@@ -65,19 +59,19 @@ def silver_missing_intervals(spark: SparkSession, archive: str) -> DataFrame:
 
 def silver_imputed_readings(spark: SparkSession, archive: str) -> DataFrame:
     """Publish a continuous hourly series, with gaps of up to three hours filled forward."""
-    imputed = silver.imputed(inputs.valid(spark, archive).select(READING_COLUMNS))
+    imputed = inputs.valid(spark, archive, lambda rows: silver.imputed(rows[READING_COLUMNS]))
     return inputs.new_warehouse(spark).replace(tables.IMPUTED, imputed)
 
 
 def gold_daily_summary(spark: SparkSession, archive: str) -> DataFrame:
     """Publish each turbine's daily power statistics and number of anomalies."""
-    summary = gold.daily_summary(inputs.valid(spark, archive))
+    summary = inputs.valid(spark, archive, then=gold.daily_summary)
     return inputs.new_warehouse(spark).replace(tables.SUMMARY, summary)
 
 
 def gold_power_anomalies(spark: SparkSession, archive: str) -> DataFrame:
     """Publish the readings over two standard deviations from their turbine's mean of the day."""
-    anomalies = gold.anomalies(inputs.valid(spark, archive).select(READING_COLUMNS))
+    anomalies = inputs.valid(spark, archive, lambda rows: gold.anomalies(rows[READING_COLUMNS]))
     return inputs.new_warehouse(spark).replace(tables.ANOMALIES, anomalies)
 
 

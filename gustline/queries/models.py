@@ -11,6 +11,7 @@ from gustline.queries import inputs
 from gustline.reports.faults import mark_faults
 from gustline.reports.production import hourly_means
 from gustline.schema import READING_KEY
+from gustline.scratch import materialize
 
 TRAINING_ENDS = datetime(2025, 11, 4, tzinfo=UTC)
 
@@ -26,7 +27,8 @@ def learned_power_curve(
 def learned_power_anomalies(spark: SparkSession, archive: str) -> DataFrame:
     """Score every reading against its turbine's learned curve; logged faults are only attached."""
     warehouse = inputs.new_warehouse(spark)
-    readings = inputs.valid(spark, archive).select(*READING_KEY, "wind_speed", "power_output")
+    valid = inputs.valid(spark, archive)
+    readings = materialize(valid.select(*READING_KEY, "wind_speed", "power_output"))
     power_curve.train(warehouse, readings)
     scored = power_curve.anomaly_scores(warehouse.snapshot(), readings)
     labelled = mark_faults(scored, inputs.faults(spark, archive), in_fault=F.lit(True))
@@ -37,13 +39,13 @@ def next_hour_power_forecast(
     spark: SparkSession, archive: str, cutoff: datetime = TRAINING_ENDS
 ) -> DataFrame:
     """Forecast each turbine's mean power one hour ahead."""
-    hourly = hourly_means(inputs.valid(spark, archive))
+    hourly = inputs.valid(spark, archive, then=hourly_means)
     return forecast.train_and_forecast(inputs.new_warehouse(spark), hourly, cutoff)
 
 
 def learned_long_gap_fill(spark: SparkSession, archive: str) -> DataFrame:
     """Estimate power in the gaps that forward filling leaves empty, and in hidden test gaps."""
-    imputed = silver.imputed(inputs.valid(spark, archive))
+    imputed = inputs.valid(spark, archive, then=silver.imputed)
     return long_gaps.train_and_fill(inputs.new_warehouse(spark), imputed, long_gaps.is_held_out())
 
 
@@ -57,5 +59,5 @@ def fault_risk_prediction(
 
 def daily_profile_clusters(spark: SparkSession, archive: str) -> DataFrame:
     """Group turbine days by the shape of their power over the day."""
-    hourly = hourly_means(inputs.valid(spark, archive))
+    hourly = inputs.valid(spark, archive, then=hourly_means)
     return profiles.cluster_days(inputs.new_warehouse(spark), hourly)

@@ -2,19 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gustline.operators import skew
 from gustline.operators.sampling import stratified_sample
+from gustline.operators.skew import Transform
 from gustline.plans import gold, silver, tables
 from gustline.queries import inputs
 from gustline.reports import anomalies, availability, faults, fleet, ingestion, production, quality
-from gustline.reports.root_causes import root_causes
+from gustline.reports.root_causes import root_causes, symptoms
 from gustline.schema import READING_COLUMNS
 from gustline.sources.archive import read_table
 
 
-def _assessed(spark: SparkSession, archive: str) -> DataFrame:
-    turbines = inputs.rated_turbines(spark, archive)
-    return fleet.with_expected_power(inputs.valid(spark, archive), turbines)
+def _assessed(spark: SparkSession, archive: str, then: Transform) -> DataFrame:
+    rated = inputs.rated_turbines(spark, archive)
+    return inputs.valid(spark, archive, lambda rows: then(fleet.with_expected_power(rows, rated)))
 
 
 def landing_file_audit(spark: SparkSession, archive: str) -> DataFrame:
@@ -40,7 +40,8 @@ def unreadable_value_report(spark: SparkSession, archive: str) -> DataFrame:
 
 def duplicate_conflicts(spark: SparkSession, archive: str) -> DataFrame:
     """Readings sent more than once, whether the copies disagree, and if a good one was lost."""
-    return ingestion.duplicate_conflicts(inputs.typed(spark, archive))
+    bronze = inputs.bronze_rows(spark, archive)
+    return silver.standardize_per_turbine(bronze, then=ingestion.duplicate_conflicts)
 
 
 def approx_heavy_senders(spark: SparkSession, archive: str) -> DataFrame:
@@ -75,7 +76,7 @@ def registry_mismatches(spark: SparkSession, archive: str) -> DataFrame:
 
 def stuck_sensor_runs(spark: SparkSession, archive: str) -> DataFrame:
     """Sensors that keep repeating one plausible value."""
-    return quality.stuck_sensor_runs(inputs.valid(spark, archive))
+    return inputs.valid(spark, archive, then=quality.stuck_sensor_runs)
 
 
 def quality_alerts(
@@ -83,13 +84,14 @@ def quality_alerts(
 ) -> DataFrame:
     """Publish the alerts that the daily quality summary raises. A rerun replaces them."""
     with inputs.new_warehouse(spark).update() as update:
-        summary = update.replace(tables.QUALITY, gold.quality_of(inputs.survivors(spark, archive)))
-        return update.replace(quality.ALERTS, quality.quality_alerts(summary, limits))
+        update.replace(tables.QUALITY, gold.quality_of(inputs.survivors(spark, archive)))
+        update.replace(quality.ALERTS, quality.quality_alerts(update.read(tables.QUALITY), limits))
+    return update.read(quality.ALERTS)
 
 
 def imputation_impact(spark: SparkSession, archive: str) -> DataFrame:
     """How forward filling changes each turbine's daily mean and anomaly count."""
-    return quality.imputation_impact(inputs.valid(spark, archive))
+    return inputs.valid(spark, archive, then=quality.imputation_impact)
 
 
 def forward_fill_backtest(spark: SparkSession, archive: str) -> DataFrame:
@@ -104,12 +106,12 @@ def approx_measure_quantiles(spark: SparkSession, archive: str) -> DataFrame:
 
 def missing_interval_causes(spark: SparkSession, archive: str) -> DataFrame:
     """For each missing hour: was its reading rejected, misfiled, mistimed or never received?"""
-    return availability.missing_interval_causes(inputs.survivors(spark, archive))
+    return inputs.survivors(spark, archive, then=availability.missing_interval_causes)
 
 
 def reporting_gaps(spark: SparkSession, archive: str) -> DataFrame:
     """Each turbine's silences of more than 90 minutes, as periods."""
-    return availability.reporting_gaps(inputs.valid(spark, archive))
+    return inputs.valid(spark, archive, then=availability.reporting_gaps)
 
 
 def daily_completeness(spark: SparkSession, archive: str) -> DataFrame:
@@ -126,7 +128,7 @@ def group_outage_incidents(spark: SparkSession, archive: str) -> DataFrame:
 
 def hourly_means(spark: SparkSession, archive: str) -> DataFrame:
     """The trusted readings resampled to clock hours."""
-    return production.hourly_means(inputs.valid(spark, archive))
+    return inputs.valid(spark, archive, then=production.hourly_means)
 
 
 def energy_rollup(spark: SparkSession, archive: str) -> DataFrame:
@@ -138,7 +140,7 @@ def energy_rollup(spark: SparkSession, archive: str) -> DataFrame:
 def local_day_summary(spark: SparkSession, archive: str) -> DataFrame:
     """Daily power statistics by each turbine's local calendar."""
     registry = inputs.registry(spark, archive)
-    return production.local_day_summary(inputs.valid(spark, archive), registry)
+    return inputs.valid(spark, archive, lambda rows: production.local_day_summary(rows, registry))
 
 
 def wind_rose(spark: SparkSession, archive: str) -> DataFrame:
@@ -148,22 +150,22 @@ def wind_rose(spark: SparkSession, archive: str) -> DataFrame:
 
 def measured_power_curve(spark: SparkSession, archive: str) -> DataFrame:
     """Each turbine's observed power curve."""
-    return production.measured_power_curve(inputs.valid(spark, archive))
+    return inputs.valid(spark, archive, then=production.measured_power_curve)
 
 
 def robust_performance_factor(spark: SparkSession, archive: str) -> DataFrame:
     """The share of its maker's curve that each turbine normally delivers."""
-    return production.performance_factors(_assessed(spark, archive))
+    return _assessed(spark, archive, then=production.performance_factors)
 
 
 def power_curve_anomalies(spark: SparkSession, archive: str) -> DataFrame:
     """Readings far from what the maker's curve expects at their wind speed."""
-    return anomalies.power_curve_anomalies(_assessed(spark, archive))
+    return _assessed(spark, archive, then=anomalies.power_curve_anomalies)
 
 
 def trailing_baseline_anomalies(spark: SparkSession, archive: str) -> DataFrame:
     """Readings over two standard deviations from their turbine's previous week."""
-    return anomalies.trailing_baseline_anomalies(inputs.valid(spark, archive))
+    return inputs.valid(spark, archive, then=anomalies.trailing_baseline_anomalies)
 
 
 def peer_anomalies(spark: SparkSession, archive: str) -> DataFrame:
@@ -174,37 +176,26 @@ def peer_anomalies(spark: SparkSession, archive: str) -> DataFrame:
 
 def anomaly_episodes(spark: SparkSession, archive: str) -> DataFrame:
     """Consecutive anomalous readings merged into episodes."""
-    return skew.separately(
-        inputs.valid(spark, archive),
-        "turbine_id",
-        lambda valid: anomalies.episodes(gold.flagged_series(valid)),
-    )
+    return inputs.valid(spark, archive, lambda rows: anomalies.episodes(gold.flagged_series(rows)))
 
 
 def anomaly_ranking(spark: SparkSession, archive: str) -> DataFrame:
     """The three turbines of each farm and week with the highest anomaly rate."""
-    return anomalies.weekly_ranking(gold.daily_summary(inputs.valid(spark, archive)))
+    return anomalies.weekly_ranking(inputs.valid(spark, archive, then=gold.daily_summary))
 
 
 def sigma_clipped_baseline(spark: SparkSession, archive: str) -> DataFrame:
     """Daily power statistics after applying the two-sigma rule until it removes nothing more."""
-    return anomalies.clipped_baselines(inputs.valid(spark, archive))
+    return inputs.valid(spark, archive, then=anomalies.clipped_baselines)
 
 
 def fault_impact(spark: SparkSession, archive: str) -> DataFrame:
     """What the telemetry looked like during each logged fault."""
-    survivors = inputs.survivors(spark, archive)
-    return faults.fault_impact(
-        inputs.faults(spark, archive),
-        gold.flagged_series(silver.valid(survivors)),
-        silver.quarantined(survivors),
-    )
+    ledger = inputs.survivors(spark, archive, then=gold.ledger)
+    return faults.fault_impact(inputs.faults(spark, archive), ledger)
 
 
 def anomaly_root_causes(spark: SparkSession, archive: str) -> DataFrame:
     """Attribute each episode of trouble to a sensor, ingestion, the weather or the turbine."""
-    return root_causes(
-        inputs.survivors(spark, archive),
-        inputs.faults(spark, archive),
-        inputs.registry(spark, archive),
-    )
+    hours = inputs.survivors(spark, archive, then=symptoms)
+    return root_causes(hours, inputs.faults(spark, archive), inputs.registry(spark, archive))

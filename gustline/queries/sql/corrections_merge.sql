@@ -4,7 +4,9 @@ WITH latest AS (
     WHERE turbine_id IS NOT NULL AND timestamp IS NOT NULL
       AND (change_type = 'delete'
            OR change_type = 'upsert' AND data_group IS NOT NULL AND wind_speed BETWEEN 0 AND 60
-              AND wind_direction BETWEEN 0 AND 360 AND power_output BETWEEN 0 AND 10)
+              AND wind_direction BETWEEN 0 AND 360 AND power_output BETWEEN 0 AND 10
+              -- DuckDB skips a range check that a file's statistics, which leave NaN out, satisfy.
+              AND NOT isnan(wind_speed + wind_direction + power_output))
     QUALIFY row_number() OVER (
         PARTITION BY turbine_id, timestamp ORDER BY issued_at DESC, correction_id DESC
     ) = 1

@@ -2,7 +2,7 @@
 WITH checked AS (
     SELECT raw,
            regexp_extract(
-               trim(timestamp, ' '),
+               regexp_replace(trim(timestamp, ' '), '^(.{11}\d\d:\d\d)([Z+-])', '\1:00\2'),
                '^\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):\d\d(:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?)?$'
            ) AS time_text,
            list_transform([wind_speed, wind_direction, power_output], lambda text: regexp_extract(

@@ -72,8 +72,13 @@ def gap_inserted_readings(spark: SparkSession, archive: str) -> DataFrame:
 
 def forward_fill_samples(spark: SparkSession, archive: str, max_gap_rows: int = 3) -> DataFrame:
     """Fill short runs of empty samples from the values before them, across days."""
-    keyed = silver.first_arrivals(inputs.samples(spark, archive).dropna(subset=READING_KEY))
-    return gaps.forward_fill(keyed.select(SAMPLE_COLUMNS), TEN_MINUTE, max_gap_rows)
+
+    def fill(samples: DataFrame) -> DataFrame:
+        series = silver.first_arrivals(samples).select(SAMPLE_COLUMNS)
+        return gaps.forward_fill(series, TEN_MINUTE, max_gap_rows)
+
+    keyed = inputs.samples(spark, archive).dropna(subset=READING_KEY)
+    return skew.colocated(keyed, "turbine_id", fill)
 
 
 def observed_daily_statistics(spark: SparkSession, archive: str) -> DataFrame:
@@ -83,7 +88,7 @@ def observed_daily_statistics(spark: SparkSession, archive: str) -> DataFrame:
 
 def anomaly_flags(spark: SparkSession, archive: str) -> DataFrame:
     """Every row of the continuous series as anomalous, normal or unknown."""
-    flagged = gold.flagged_series(inputs.valid(spark, archive))
+    flagged = inputs.valid(spark, archive, then=gold.flagged_series)
     return flagged.select(
         *TURBINE_DAY, "timestamp", "power_output", "avg_power", "std_power", "is_anomaly"
     )
@@ -91,7 +96,7 @@ def anomaly_flags(spark: SparkSession, archive: str) -> DataFrame:
 
 def anomaly_counts(spark: SparkSession, archive: str) -> DataFrame:
     """The number of anomalies per turbine and day."""
-    return gold.POWER.anomaly_counts(gold.flagged_series(inputs.valid(spark, archive)))
+    return gold.POWER.anomaly_counts(inputs.valid(spark, archive, then=gold.flagged_series))
 
 
 def _gap_counts() -> list[Column]:
@@ -103,8 +108,12 @@ def _gap_counts() -> list[Column]:
 
 def ten_minute_daily_summary(spark: SparkSession, archive: str) -> DataFrame:
     """The chain from deduplication to daily summary on the ten-minute feed."""
-    valid = silver.valid(silver.with_date(silver.first_arrivals(inputs.samples(spark, archive))))
-    return gold.POWER.summary(gold.flagged_series(valid, TEN_MINUTE), *_gap_counts())
+
+    def summarise(samples: DataFrame) -> DataFrame:
+        valid = silver.valid(silver.with_date(silver.first_arrivals(samples)))
+        return gold.POWER.summary(gold.flagged_series(valid, TEN_MINUTE), *_gap_counts())
+
+    return skew.colocated(inputs.samples(spark, archive), "turbine_id", summarise)
 
 
 def event_series_daily_summary(spark: SparkSession, archive: str) -> DataFrame:

@@ -63,8 +63,8 @@ def _days_in_service(valid: DataFrame, registry: DataFrame) -> DataFrame:
 
     The dates are those on which any turbine has a trusted reading.
     """
-    hour_bit = F.expr("shiftleft(1, hour(timestamp))")
-    reported = materialize(valid.groupBy("turbine_id", "date").agg(F.bit_or(hour_bit).alias("hours")))
+    hours = F.expr("bit_or(shiftleft(1, hour(timestamp)))").alias("hours")
+    reported = materialize(valid.groupBy("turbine_id", "date").agg(hours))
     date = F.col("date")
     expected = (
         registry.withColumn("calendar", reported.agg(F.collect_set("date")).scalar())

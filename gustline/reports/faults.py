@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustline.operators import skew
 from gustline.operators.intervals import interval_totals, mark_covered
 from gustline.schema import BY_TURBINE, READING_KEY
 
@@ -26,26 +25,22 @@ def _totals_during(faults: DataFrame, rows: DataFrame, **amounts: Column) -> Dat
     return interval_totals(faults, rows, BY_TURBINE, "fault_id", "started_at", "ended_at", amounts)
 
 
-def fault_impact(faults: DataFrame, flagged: DataFrame, quarantined: DataFrame) -> DataFrame:
+def fault_impact(faults: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per fault, the valid, rejected, missing and anomalous readings during it and its mean power.
 
-    `flagged` is the flagged imputed series. A reading within several faults counts for each.
+    `ledger` comes from `gold.ledger`. A reading within several faults counts for each.
     """
-    rows = skew.union(
-        "turbine_id",
-        flagged.select(*READING_KEY, "power_output", "is_missing_row", "is_anomaly"),
-        quarantined.select(READING_KEY).dropna(),
-    )
-    is_reading = ~F.col("is_missing_row")
+    is_quarantined = F.col("quarantine_reason").isNotNull()
+    is_reading = ~(is_quarantined | F.col("is_missing_row"))
     counts = {
         "valid_count": is_reading,
-        "quarantine_count": F.col("is_missing_row").isNull(),
+        "quarantine_count": is_quarantined,
         "missing_count": F.col("is_missing_row"),
         "anomaly_count": F.col("is_anomaly"),
     }
     totals = _totals_during(
         faults,
-        rows,
+        ledger.dropna(subset=READING_KEY),
         **{name: condition.cast("int") for name, condition in counts.items()},
         power=F.when(is_reading, F.col("power_output")).cast(_EXACT_MW),
     )

@@ -1,4 +1,4 @@
-"""A first diagnosis for every episode of anomalies, rejects or gaps, so it reaches the right team."""
+"""A first diagnosis of each episode of anomalies, rejects or gaps, to send it to the right team."""
 
 from datetime import timedelta
 
@@ -9,7 +9,7 @@ from gustline.functions.clock import hour_start
 from gustline.operators import skew
 from gustline.operators.ordered import find_runs
 from gustline.operators.series import Series
-from gustline.plans import gold, silver
+from gustline.plans import gold
 from gustline.reports.faults import fault_kind, mark_faults
 from gustline.schema import READING_KEY, TURBINE_DAY
 from gustline.scratch import materialize
@@ -35,18 +35,17 @@ DIAGNOSES = [
 _CLUES = ["peer_share", "follows_wind", "is_drop", "in_sensor_fault", "in_icing", "in_other_fault"]
 
 
-def _turbine_hours(survivors: DataFrame) -> DataFrame:
+def symptoms(survivors: DataFrame) -> DataFrame:
     """Per turbine and hour, the `symptom` that at least half of its rows show, if any."""
 
-    def describe(valid: DataFrame) -> DataFrame:
-        wind = {"avg_wind": F.avg("wind_speed"), "std_wind": F.stddev_samp("wind_speed")}
-        return skew.with_group_values(gold.flagged_series(valid), "turbine_id", TURBINE_DAY, **wind)
+    def describe(rows: DataFrame) -> DataFrame:
+        speed = F.when(F.col("quarantine_reason").isNull(), F.col("wind_speed"))
+        wind = {"avg_wind": F.avg(speed), "std_wind": F.stddev_samp(speed)}
+        return skew.with_group_values(gold.ledger(rows), "turbine_id", TURBINE_DAY, **wind)
 
     def mostly(condition: Column) -> Column:
         return 2 * F.count_if(condition) >= F.count("*")
 
-    series = skew.separately(silver.valid(survivors), "turbine_id", describe)
-    rejected = silver.quarantined(survivors).dropna(subset=READING_KEY)
     is_anomaly = F.col("is_anomaly")
     direction = F.signum(F.col("power_output") - F.col("avg_power"))
     wind_agrees = direction * (F.col("wind_speed") - F.col("avg_wind")) > F.col("std_wind")
@@ -56,7 +55,7 @@ def _turbine_hours(survivors: DataFrame) -> DataFrame:
         .when(mostly(F.col("is_missing_row")), "gaps")
         .when(mostly(is_anomaly), "anomalies")
     )
-    rows = series.unionByName(rejected, allowMissingColumns=True)
+    rows = skew.separately(survivors.dropna(subset=READING_KEY), "turbine_id", describe)
     return rows.groupBy("turbine_id", hour_start("timestamp").alias("hour_start")).agg(
         F.max("data_group").alias("filed_group"),
         F.min("timestamp").alias("timestamp"),
@@ -84,13 +83,14 @@ def _with_peer_share(hours: DataFrame, registry: DataFrame) -> DataFrame:
     return counted.withColumn("peer_share", share)
 
 
-def root_causes(survivors: DataFrame, faults: DataFrame, registry: DataFrame) -> DataFrame:
+def root_causes(hours: DataFrame, faults: DataFrame, registry: DataFrame) -> DataFrame:
     """One row per run of hours in which a turbine shows one symptom, with its likely cause.
 
-    `symptom` is `anomalies`, `rejects` or `gaps`. `cause` is `sensor_failure`, `ingestion_problem`,
-    `weather` or `turbine_fault`, and `evidence` names the entry of `DIAGNOSES` that decided it.
+    `hours` comes from `symptoms`, which are `anomalies`, `rejects` or `gaps`. `cause` is
+    `sensor_failure`, `ingestion_problem`, `weather` or `turbine_fault`, and `evidence` names the
+    entry of `DIAGNOSES` that decided it.
     """
-    hours = _with_peer_share(_turbine_hours(survivors), registry)
+    hours = _with_peer_share(hours, registry)
     kind = F.coalesce(fault_kind(), F.lit("unknown"))
     # Crews forget to close entries, so an open fault explains no more than its first day.
     ended_at = F.coalesce("ended_at", F.col("started_at") + timedelta(days=1))

@@ -6,30 +6,46 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
+# Applied to any session that has not chosen a value of its own.
+_PREFERRED = {
     # Unlike INT96, this encoding has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Split a skewed join even if that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Readings compress to a few bytes each, so even a megabyte is worth sharing between tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
+# These can only be chosen when a session starts.
+_AT_START = {
+    # Incremental jobs run the same plans again and again; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression slows plan building severalfold.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+
+def configure(spark: SparkSession) -> SparkSession:
+    """Prepare a session for the library, which reads times and cuts days in UTC."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for name, value in _PREFERRED.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's preferred settings; `conf` overrides them."""
-    builder = SparkSession.builder.appName("gustline").config(map={**_DEFAULTS, **(conf or {})})
+    builder = SparkSession.builder.appName("gustline").config(map={**_AT_START, **(conf or {})})
     if master is not None:
         builder = builder.master(master)
-    return builder.getOrCreate()
-
-
-def use_utc(spark: SparkSession) -> SparkSession:
-    """Make the session read times and cut days in UTC, as every table of the library does."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    return spark
+    return configure(builder.getOrCreate())
 
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Run independent Spark jobs at once, so that one's last tasks do not idle the cluster."""
-    with ThreadPoolExecutor(len(jobs)) as pool:
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.schema import SAMPLE_SCHEMA
-from gustline.session import use_utc
+from gustline.session import configure
 
 SCHEMAS = {
     # The records of the CSV files that the source appends to daily, as text.
@@ -42,4 +42,4 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
     """One table of the archive. Times stored without a zone are taken as UTC."""
-    return use_utc(spark).read.schema(SCHEMAS[name]).parquet(f"{archive}/{name}.parquet")
+    return configure(spark).read.schema(SCHEMAS[name]).parquet(f"{archive}/{name}.parquet")

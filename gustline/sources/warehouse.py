@@ -11,7 +11,8 @@ A location supports one writer at a time.
 
 import json
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
@@ -20,10 +21,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from gustline.session import side_by_side, use_utc
+from gustline.session import configure, side_by_side
 from gustline.sources.files import Files
 
-Dates = Collection[date | None]
+# Dates as objects or ISO text; None stands for the rows without a date.
+Dates = Collection[date | str | None]
+RowFilter = Callable[[DataFrame], DataFrame]
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -36,9 +39,9 @@ class Table:
     by_date: bool = True
 
 
-def _holds_any(folder: str, dates: Dates) -> bool:
-    value = folder.rpartition("/date=")[2]
-    return (None if value == NULL_PARTITION else date.fromisoformat(value)) in dates
+def _of_dates(folders: list[str], dates: Dates) -> list[str]:
+    values = {NULL_PARTITION if day is None else str(day) for day in dates}
+    return [folder for folder in folders if folder.rpartition("/date=")[2] in values]
 
 
 class Snapshot:
@@ -48,10 +51,9 @@ class Snapshot:
         self.spark = spark
         self._location = location
         self._files = Files(spark, location)
-        listed = self._files.names(f"{location}/_published")
-        published = [int(name.removesuffix(".json")) for name in listed if name.endswith(".json")]
-        self.version = max(published, default=0)
-        state = json.loads(self._files.read_text(self._listing(self.version))) if published else {}
+        self.version = self._latest_version()
+        listing = self._files.read_text(self._listing(self.version)) if self.version else "{}"
+        state = json.loads(listing)
         self._tables: dict[str, dict] = state.get("tables", {})
         # The last batch that each incremental job has applied.
         self.progress: dict[str, int] = state.get("progress", {})
@@ -59,6 +61,17 @@ class Snapshot:
     def _listing(self, version: int) -> str:
         return f"{self._location}/_published/{version:012d}.json"
 
+    def _latest_version(self) -> int:
+        """Found by bisection, as a stream publishes too many versions to list for every batch."""
+
+        def is_free(version: int) -> bool:
+            return not self._files.exists(self._listing(version))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(1, free), True, key=is_free)
+
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[table.name]["schema"])
         root = f"{self._location}/{table.name}"
@@ -67,8 +80,13 @@ class Snapshot:
             reader = reader.option("basePath", root)
         return reader.parquet(*[f"{root}/{folder}" for folder in folders]).select(schema.names)
 
+    def table(self, name: str) -> Table:
+        if name not in self._tables:
+            raise LookupError(f"{self._location} has no table {name}")
+        return Table(name, self._tables[name]["description"], self._tables[name]["by_date"])
+
     def tables(self) -> list[Table]:
-        return [Table(name, it["description"], it["by_date"]) for name, it in self._tables.items()]
+        return [self.table(name) for name in sorted(self._tables)]
 
     def has(self, table: Table) -> bool:
         return table.name in self._tables
@@ -79,31 +97,30 @@ class Snapshot:
 
     def read(self, table: Table, dates: Dates | None = None) -> DataFrame:
         """The table's rows; with `dates`, only those dates' folders are listed and read."""
-        if not self.has(table):
-            raise LookupError(f"{self._location} has no table {table.name}")
-        folders = self.folders(table)
-        if dates is not None:
-            folders = [folder for folder in folders if _holds_any(folder, dates)]
-        return self._scan(table, folders)
+        folders = self.folders(self.table(table.name))
+        return self._scan(table, folders if dates is None else _of_dates(folders, dates))
 
 
 class Update(Snapshot):
     """A snapshot being changed. It reads its own writes; others see them once it is published.
 
-    Each write returns the rows just written, read back from storage. Different tables may be
-    written from different threads.
+    Different tables may be written from different threads.
     """
 
-    def _write(self, table: Table, rows: DataFrame, kept: list[str]) -> DataFrame:
+    def _write(
+        self, table: Table, rows: DataFrame, kept: list[str], gate: RowFilter | None = None
+    ) -> list[str]:
         write = f"write=w{uuid.uuid4().hex}"
         path = f"{self._location}/{table.name}/{write}"
+        # Rebalancing merges small dates and splits large ones, giving files of even size.
+        laid_out = rows.hint("rebalance", "date") if table.by_date else rows
+        writer = (gate(laid_out) if gate else laid_out).write
         if table.by_date:
-            # Rebalancing merges small dates and splits large ones, giving files of even size.
-            rows.hint("rebalance", "date").write.partitionBy("date").parquet(path)
+            writer.partitionBy("date").parquet(path)
             names = self._files.names(path)
             written = [f"{write}/{name}" for name in names if name.startswith("date=")]
         else:
-            rows.write.parquet(path)
+            writer.parquet(path)
             written = [write]
 
         # Columns that only the kept or only the new folders have read as null in the others.
@@ -115,24 +132,24 @@ class Update(Snapshot):
             "schema": StructType([StructField(*column) for column in types.items()]).jsonValue(),
             "folders": kept + written,
         }
-        return self._scan(table, written)
+        return written
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make `rows` the table's whole content."""
-        return self._write(table, rows, kept=[])
+    def replace(self, table: Table, rows: DataFrame, gate: RowFilter | None = None) -> None:
+        """Make `rows` the table's whole content. `gate` filters them in the writing tasks."""
+        self._write(table, rows, [], gate)
 
-    def replace_all(self, contents: Mapping[Table, DataFrame]) -> list[DataFrame]:
+    def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
         """Replace several tables that do not depend on each other, side by side."""
-        writes = [partial(self.replace, table, rows) for table, rows in contents.items()]
-        return side_by_side(self.spark, *writes)
+        side_by_side(self.spark, *[partial(self.replace, *content) for content in contents.items()])
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        return self._write(table, rows, kept=self.folders(table))
+        """Add `rows` to the table, and return just them, as stored."""
+        return self._scan(table, self._write(table, rows, self.folders(table)))
 
-    def replace_dates(self, table: Table, rows: DataFrame, dates: Dates) -> DataFrame:
+    def replace_dates(self, table: Table, rows: DataFrame, dates: Dates) -> None:
         """Make `rows` the content of `dates`. One of them that has no rows any more is gone."""
-        kept = [folder for folder in self.folders(table) if not _holds_any(folder, dates)]
-        return self._write(table, rows, kept)
+        folders = self.folders(table)
+        self._write(table, rows, sorted(set(folders).difference(_of_dates(folders, dates))))
 
     def publish(self) -> None:
         """Show all changes at once. Fails if someone else has published since this update began."""
@@ -147,7 +164,7 @@ class Warehouse:
     """The tables under one location, on any file system that Spark can write to."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.spark = use_utc(spark)
+        self.spark = configure(spark)
         self.location = location.rstrip("/")
 
     def snapshot(self) -> Snapshot:
@@ -168,7 +185,13 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Publish `rows` as one table's whole content, and return them as stored."""
         with self.update() as update:
-            return update.replace(table, rows)
+            update.replace(table, rows)
+        return update.read(table)
+
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that many small appends have scattered over many folders."""
+        with self.update() as update:
+            update.replace(table, update.read(table))
 
     def create_views(self) -> None:
         """Make every table available to `spark.sql` under its name."""

@@ -10,11 +10,10 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gustline.plans import silver
-from gustline.plans.scope import dates_of
+from gustline.plans.scope import Scope
 from gustline.schema import READING_KEY, SAMPLE_SCHEMA
 from gustline.session import side_by_side
 from gustline.sources.warehouse import Table, Update, Warehouse
@@ -35,10 +34,15 @@ QUARANTINED_SAMPLES = Table(
 
 @dataclass(frozen=True)
 class Arrivals:
-    """One batch: every message `received`, and the `fresh` ones that are not resends."""
+    """One batch: every message `received`, and the `fresh` ones that are not resends.
+
+    `turbine_days` is what the batch touches. It is None for a job's first batch, before which
+    nothing is stored.
+    """
 
     received: DataFrame
     fresh: DataFrame
+    turbine_days: Scope | None
 
 
 View = Callable[[Update, Arrivals], None]
@@ -64,16 +68,15 @@ def route_samples(warehouse: Warehouse, folder: str, every: str | None = None) -
     return start_job("route_samples", stream, warehouse, append_by_validity, every)
 
 
-def _unseen(update: Update, batch: DataFrame) -> DataFrame:
-    """The batch without resends, whether of its own samples or of stored ones."""
-    first = silver.first_arrivals(batch)
+def _admit(update: Update, batch: DataFrame) -> Arrivals:
+    """Append the batch to `SAMPLES` without resends, whether of its own samples or stored ones."""
     if not update.has(SAMPLES):
-        return first
-    seen = update.read(SAMPLES, dates_of(batch) - {None}).select(READING_KEY).dropna()
-    # Samples without a key match nothing, and would all meet in one task of the join.
-    keyless = F.col("turbine_id").isNull() | F.col("timestamp").isNull()
-    new_keys = first.where(~keyless).join(seen, READING_KEY, "left_anti")
-    return batch.where(keyless).unionByName(new_keys)
+        return Arrivals(batch, update.append(SAMPLES, silver.first_arrivals(batch)), None)
+    touched = Scope(batch, ["turbine_id", "date"])
+    # A stored key competes with no time of receipt, which sorts first, and so it beats any resend.
+    stored_keys = touched.read(update, SAMPLES).select(READING_KEY).dropna()
+    winners = silver.first_arrivals(batch.unionByName(stored_keys, allowMissingColumns=True))
+    return Arrivals(batch, update.append(SAMPLES, winners.where("sample_id IS NOT NULL")), touched)
 
 
 def maintain_views(
@@ -86,9 +89,8 @@ def maintain_views(
     """
 
     def step(update: Update, batch: DataFrame) -> None:
-        arrivals = Arrivals(batch, fresh=update.append(SAMPLES, _unseen(update, batch)))
-        if views:
-            side_by_side(update.spark, *[partial(view, update, arrivals) for view in views])
+        arrivals = _admit(update, batch)
+        side_by_side(update.spark, *[partial(view, update, arrivals) for view in views])
 
     stream = sample_stream(warehouse.spark, folder)
     return start_job("maintain_views", stream, warehouse, step, every)

@@ -2,7 +2,6 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.plans import silver
@@ -30,7 +29,8 @@ def track_status(update: Update, arrivals: Arrivals) -> None:
     valid = silver.valid(arrivals.fresh).withColumnRenamed("timestamp", "last_valid_ts")
     news = heard.unionByName(valid.select("turbine_id", values), allowMissingColumns=True)
     if update.has(STATUS):
-        news = news.unionByName(update.read(STATUS).select("turbine_id", "last_received_at", values))
+        stored = update.read(STATUS).select("turbine_id", "last_received_at", values)
+        news = news.unionByName(stored)
 
     turbines = (
         news.where(F.col("turbine_id").isNotNull())

@@ -5,7 +5,7 @@ its rows: it computes the turbine days or hours that a batch touches again, with
 as the daily job, and replaces them. How the feed was cut into batches then cannot matter.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gustline.functions.clock import hour_start
 from gustline.functions.stats import TOLERANCE
+from gustline.operators import skew
 from gustline.operators.gaps import missing_intervals
 from gustline.plans import gold, silver
 from gustline.plans.scope import Scope
@@ -29,18 +30,21 @@ LATE_AFTER = timedelta(hours=2)
 class LiveView:
     """A table that always equals `compute` of all deduplicated samples.
 
-    `scope` names the columns, `date` among them, within whose values `compute` is self-contained.
+    `compute` must be self-contained within a turbine and date, or else within the values of the
+    columns that `scope` names, `date` among them.
     """
 
     table: Table
-    scope: Sequence[str]
-    compute: Callable[[DataFrame], DataFrame]
+    compute: skew.Transform
+    scope: Sequence[str] = ()
 
     def __call__(self, update: Update, arrivals: Arrivals) -> None:
-        if not update.has(self.table):
+        touched = arrivals.turbine_days
+        if touched is None or not update.has(self.table):
             update.replace(self.table, self.compute(_with_hour(update.read(SAMPLES))))
             return
-        touched = Scope(_with_hour(arrivals.fresh), self.scope)
+        if self.scope:
+            touched = Scope(_with_hour(arrivals.fresh), self.scope)
         samples = touched.select(_with_hour(update.read(SAMPLES, touched.dates)))
         touched.replace(update, self.table, self.compute(samples))
 
@@ -92,33 +96,29 @@ def _farm_hours(samples: DataFrame) -> DataFrame:
 
 MISSING = LiveView(
     Table("live_missing_intervals", "Ten-minute samples that are expected but have not come."),
-    TURBINE_DAY,
     _missing,
 )
 IMPUTED = LiveView(
     Table("live_imputed_samples", "A continuous ten-minute series with short gaps filled forward."),
-    TURBINE_DAY,
     _imputed,
 )
 DAILY_SUMMARY = LiveView(
     Table("live_daily_summary", "Power statistics of the valid samples per turbine and day."),
-    TURBINE_DAY,
     _daily_statistics,
 )
 ANOMALIES = LiveView(
     Table("live_power_anomalies", "Samples over two standard deviations from their day's mean."),
-    TURBINE_DAY,
     _anomalies,
 )
 QUALITY = LiveView(
     Table("live_quality_summary", "Valid, quarantined and missing samples per farm and day."),
-    ["data_group", "date"],
     _quality,
+    scope=["data_group", "date"],
 )
 FARM_HOURS = LiveView(
     Table("live_farm_hours", "Power per farm and hour, from the samples that came on time."),
-    ["data_group", "date", "hour_start"],
     _farm_hours,
+    scope=["data_group", "date", "hour_start"],
 )
 
 
@@ -143,7 +143,7 @@ def underperformance_alerts(turbines: DataFrame, min_samples: int = 3) -> LiveVi
         ).drop("rated_power")
 
     table = Table("live_underperformance_alerts", "Hours under half of the maker's power curve.")
-    return LiveView(table, ["turbine_id", "date"], alerts)
+    return LiveView(table, alerts)
 
 
 LATE_SAMPLES = Table(

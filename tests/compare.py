@@ -12,13 +12,13 @@ from gustline.sources.archive import SCHEMAS
 
 
 def duck(archive: Path, appended_before: str | None = None) -> duckdb.DuckDBPyConnection:
-    """DuckDB with the archive's tables as views, the raw records optionally as of some time."""
+    """DuckDB with the archive's tables loaded, the raw records optionally as of some time."""
     connection = duckdb.connect()
     for name in SCHEMAS:
         rows = connection.read_parquet(str(archive / f"{name}.parquet"))
         if name == "raw_readings" and appended_before:
             rows = rows.filter(f"appended_at < '{appended_before}'")
-        rows.create_view(name)
+        rows.to_table(name)
     return connection
 
 
@@ -27,6 +27,13 @@ def stated(archive: Path, name: str, appended_before: str | None = None) -> pa.T
     return duck(archive, appended_before).sql(sql.statement(name)).to_arrow_table()
 
 
+def to_pandas(rows: DataFrame | pa.Table) -> pd.DataFrame:
+    """The rows of either engine, with times in UTC and without a zone."""
+    frame = (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pandas()
+    zoned = frame.select_dtypes("datetimetz")
+    return frame.assign(**{name: frame[name].dt.tz_localize(None) for name in zoned})
+
+
 def _comparable(rows: DataFrame | pa.Table) -> pd.DataFrame:
     """The rows in a canonical order, times without a zone and NaN told apart from null."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows

@@ -6,20 +6,22 @@ import pytest
 
 from gustline.operators import skew
 from gustline.session import build_session
+from gustline.sources.warehouse import Warehouse
+from tests import odd_fleet
 
 # Spark converts the tests' naive datetimes in the process's own zone.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
 
-@pytest.fixture(scope="session")
-def spark():
+@pytest.fixture(scope="session", autouse=True)
+def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
-            "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -48,10 +50,25 @@ def set_conf(spark):
         spark.conf.unset(name)
 
 
-@pytest.fixture(params=["ordinary", "hot", "hot_unbroadcast"])
+@pytest.fixture(params=["ordinary", "hot"])
 def any_skew(request, set_conf):
-    """Runs a test three times: with no hot keys, and with keys of over two rows hot, both ways."""
-    if request.param != "ordinary":
+    """Runs a test twice: with no hot keys, and with every key of over two rows hot."""
+    if request.param == "hot":
         set_conf(skew.MAX_KEY_ROWS, 2)
-    if request.param == "hot_unbroadcast":
-        set_conf(skew.MAX_BROADCAST_BYTES, 0)
+
+
+@pytest.fixture(scope="session")
+def odd_archive(spark, tmp_path_factory) -> Path:
+    return odd_fleet.write_archive(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture
+def flooded_archive(odd_archive, set_conf) -> Path:
+    """The odd archive with its flooding unit hot, so that both forms of every operator run."""
+    set_conf(skew.MAX_KEY_ROWS, odd_fleet.FLOOD_LIMIT)
+    return odd_archive
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))
