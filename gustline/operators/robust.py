@@ -1,17 +1,12 @@
-"""Exact statistics that outliers cannot drag: medians, clipped means and Huber slopes."""
+"""Exact statistics that outliers cannot drag: medians and Huber slopes."""
 
 from collections.abc import Sequence
-from functools import reduce
-from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gustline.functions.stats import TOLERANCE, clamp, sample_std, settled_std
+from gustline.functions.stats import clamp
 from gustline.operators import skew
-from gustline.scratch import materialize
 
 # A quantile sketch of this accuracy misplaces a value by at most 1/accuracy of the ranks.
 _SKETCH_ACCURACY = 100_000
@@ -39,96 +34,6 @@ def prepare_median(
     return skew.route(rows, key, lambda part: part.withColumn(name, F.col(value)), bracketed)
 
 
-def _clip_in_memory(rows: DataFrame, group: Sequence[str], sigmas: float) -> DataFrame:
-    """Small groups: gather each one's values and iterate on a whole Arrow batch of groups."""
-    tolerance = TOLERANCE
-
-    @F.arrow_udf("rounds int, kept_count bigint, avg double, std double, low double, high double")
-    def clip(lists: pa.Array) -> pa.Array:
-        sizes = lists.value_lengths().to_numpy()
-        values, owner = lists.flatten().to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
-        passes = np.zeros(len(sizes), np.int32)
-        while True:
-            kept = np.bincount(owner)
-            mean = np.bincount(owner, values) / kept
-            deviation = values - mean[owner]
-            std = np.sqrt(np.bincount(owner, deviation**2) / np.maximum(kept - 1, 1))
-            strays = np.abs(deviation) > sigmas * std[owner] + tolerance
-            if not strays.any():
-                break
-            passes[np.unique(owner[strays])] += 1
-            values, owner = values[~strays], owner[~strays]
-        starts = np.cumsum(kept) - kept
-        low, high = np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)
-        return pa.StructArray.from_arrays(
-            [passes, kept, mean, pa.array(std, mask=kept == 1), low, high],
-            ["rounds", "kept_count", "avg", "std", "low", "high"],
-        )
-
-    gathered = rows.groupBy(*group).agg(F.collect_list("value").alias("values"))
-    clipped = gathered.select(*group, F.size("values").alias("total"), clip("values").alias("kept"))
-    kept = F.col("kept")
-    return clipped.select(
-        *group,
-        "kept.rounds",
-        "kept.kept_count",
-        (F.col("total") - kept["kept_count"]).alias("removed_count"),
-        "kept.avg",
-        settled_std(kept["std"], kept["low"], kept["high"]).alias("std"),
-    )
-
-
-def _clip_by_passes(rows: DataFrame, group: Sequence[str], sigmas: float) -> DataFrame:
-    """Huge groups: one aggregation per pass. What a group has left is just a range of values."""
-    values = rows.select(F.struct(*group).alias("group"), "value")
-    unbounded = {"low": F.lit(float("-inf")), "high": F.lit(float("inf"))}
-    remaining = values.withColumns({**unbounded, "total": F.lit(None).cast("bigint")})
-    reach = sigmas * F.col("std") + TOLERANCE
-    settled = []
-    for passes in count():
-        described = remaining.groupBy("group", "low", "high").agg(
-            F.coalesce(F.first("total"), F.count("*")).alias("total"),
-            F.count("*").alias("kept_count"),
-            F.avg("value").alias("avg"),
-            sample_std("value").alias("std"),
-            F.min("value").alias("lowest"),
-            F.max("value").alias("highest"),
-        )
-        narrowed = {
-            "low": F.greatest("low", F.col("avg") - reach),
-            "high": F.least("high", F.col("avg") + reach),
-        }
-        state = materialize(described.withColumns(narrowed))
-        has_strays = (F.col("lowest") < F.col("low")) | (F.col("highest") > F.col("high"))
-        settled.append(state.where(~has_strays).withColumn("rounds", F.lit(passes)))
-        unsettled = state.where(has_strays).select("group", "low", "high", "total")
-        if unsettled.isEmpty():
-            break
-        ranged = skew.MeasuredLookup(unsettled, ["group"]).join(values)
-        remaining = ranged.where(F.col("value").between(F.col("low"), F.col("high")))
-    removed = (F.col("total") - F.col("kept_count")).alias("removed_count")
-    final = reduce(DataFrame.unionByName, settled)
-    return final.select("group.*", "rounds", "kept_count", removed, "avg", "std")
-
-
-def sigma_clip(
-    rows: DataFrame, key: str, group: Sequence[str], value: str, sigmas: float = 2.0
-) -> DataFrame:
-    """Per group, remove the values over `sigmas` deviations from the mean until none is left.
-
-    One row per group: `rounds` (the passes that removed something), `kept_count`, `removed_count`,
-    and the `avg` and sample `std` of the values kept. Values must be finite.
-    """
-    if sigmas < 1:
-        raise ValueError("clipping at under one deviation can remove every value")
-    return skew.route(
-        rows.select(*group, F.col(value).alias("value")),
-        key,
-        ordinary=lambda part: _clip_in_memory(part, group, sigmas),
-        hot=lambda part: _clip_by_passes(part, group, sigmas),
-    )
-
-
 def _sign_change(knots: DataFrame, key: str) -> DataFrame:
     """Where each key's gradient turns non-negative: between knots `low` and `high`, at `root`.
 

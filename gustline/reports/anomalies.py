@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from gustline.functions.clock import week_start
 from gustline.functions.stats import TOLERANCE
 from gustline.operators import skew
+from gustline.operators.clipping import sigma_clip
 from gustline.operators.ordered import find_runs
-from gustline.operators.robust import prepare_median, sigma_clip
+from gustline.operators.robust import prepare_median
 from gustline.schema import HOURLY, TURBINE_DAY
 from gustline.scratch import materialize
 

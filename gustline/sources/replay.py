@@ -6,7 +6,7 @@ after the original files are gone, and how a change to a job is rehearsed on rea
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gustline.schema import CSV_FIELDS
@@ -75,11 +75,13 @@ def wave_number(rows: DataFrame, arrival: str, waves: int) -> Column:
 
 def deliver_waves(rows: DataFrame, arrival: str, waves: int, folder: str) -> Iterator[int]:
     """Land rows in `folder` as Parquet, one wave per iteration, each wave all at once."""
-    spark: SparkSession = rows.sparkSession
-    files, waiting = Files(spark, folder), f"{folder}/_waiting"
+    files, waiting = Files(rows.sparkSession, folder), f"{folder}/_waiting"
     numbered = rows.withColumn("wave", wave_number(rows, arrival, waves))
     numbered.write.partitionBy("wave").parquet(waiting)
     for wave in range(waves):
         if files.exists(f"{waiting}/wave={wave}"):
             files.rename(f"{waiting}/wave={wave}", f"{folder}/wave-{wave}")
+        else:
+            # An empty wave is still a batch, so that a job creates its tables even without rows.
+            rows.where(F.lit(False)).write.parquet(f"{folder}/wave-{wave}")
         yield wave

@@ -9,6 +9,7 @@ import pytest
 
 from gustline.queries import maintenance, sql
 from gustline.queries.catalog import all_queries
+from tests import odd_fleet
 from tests.compare import assert_same_rows, stated
 
 QUERIES = all_queries()
@@ -29,6 +30,21 @@ def test_query_matches_its_sql_on_odd_rows_with_a_hot_unit(spark, flooded_archiv
     assert_same_rows(QUERIES[name](spark, str(flooded_archive)), expected)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "medallion_full_refresh",
+        "gold_incremental_restatement",
+        "stream_file_ingest",
+        "stream_quality_summary",
+        "fault_risk_prediction",
+        "daily_profile_clusters",
+    ],
+)
+def test_job_with_stored_state_copes_with_an_empty_archive(spark, tmp_path, name):
+    assert QUERIES[name](spark, str(odd_fleet.write_archive(tmp_path, empty=True))).isEmpty()
+
+
 def test_every_query_states_its_purpose():
     assert [name for name, query in QUERIES.items() if not query.__doc__] == []
 

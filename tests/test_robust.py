@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gustline.operators.robust import huber_slope, prepare_median, sigma_clip
+from gustline.operators import clipping, skew
+from gustline.operators.robust import huber_slope, prepare_median
 from gustline.queries import reports
 from tests.compare import stated, to_pandas
 from tests.rows import frame, values
@@ -19,8 +20,20 @@ GROUPS = {
 }
 
 
-def _grouped_values():
-    return frame("key string, x double", [(key, x) for key in GROUPS for x in GROUPS[key]])
+def _grouped_values(groups: dict):
+    return frame("key string, x double", [(key, x) for key in groups for x in groups[key]])
+
+
+def _assert_clipped_like_a_plain_loop(groups: dict) -> None:
+    clipped = clipping.sigma_clip(_grouped_values(groups), "key", ["key"], "x")
+    actual = {row.key: row for row in clipped.collect()}
+    for key, kept in groups.items():
+        passes, row = 0, actual[key]
+        while len(kept) > 1 and any(far := abs(kept - kept.mean()) > 2 * kept.std(ddof=1) + 1e-9):
+            kept, passes = kept[~far], passes + 1
+        assert row[1:4] == (passes, len(kept), len(groups[key]) - len(kept))
+        assert row.avg == pytest.approx(kept.mean())
+        assert row.std == (pytest.approx(kept.std(ddof=1)) if len(kept) > 1 else None)
 
 
 def _bisected_slope(x, y, delta) -> float:
@@ -33,26 +46,27 @@ def _bisected_slope(x, y, delta) -> float:
 
 
 def test_prepared_values_have_the_exact_median(any_skew):
-    prepared = prepare_median(_grouped_values(), "key", ["key"], "x", "central")
+    prepared = prepare_median(_grouped_values(GROUPS), "key", ["key"], "x", "central")
     medians = prepared.groupBy("key").agg(F.median("central"))
     assert dict(medians.collect()) == pytest.approx({key: np.median(GROUPS[key]) for key in GROUPS})
 
 
 def test_clipping_repeats_until_nothing_is_removed(any_skew):
-    actual = {row.key: row for row in sigma_clip(_grouped_values(), "key", ["key"], "x").collect()}
-    assert actual["masked"].rounds == 2
-    for key, kept in GROUPS.items():
-        while len(kept) > 1 and any(far := abs(kept - kept.mean()) > 2 * kept.std(ddof=1) + 1e-9):
-            kept = kept[~far]
-        row = actual[key]
-        assert (row.kept_count, row.removed_count) == (len(kept), len(GROUPS[key]) - len(kept))
-        assert row.avg == pytest.approx(kept.mean())
-        assert row.std == (pytest.approx(kept.std(ddof=1)) if len(kept) > 1 else None)
+    _assert_clipped_like_a_plain_loop(GROUPS)
+
+
+def test_clipping_a_histogram_is_exact_however_coarse_it_starts(set_conf, monkeypatch):
+    set_conf(skew.MAX_KEY_ROWS, 2)
+    monkeypatch.setattr(clipping, "_CELLS", 16)
+    rng = np.random.default_rng(1)
+    far_outlier = np.append(rng.normal(size=3_000), 1e6)
+    _assert_clipped_like_a_plain_loop({"far": far_outlier, None: rng.exponential(size=3_000)})
 
 
 def test_huber_slope_is_not_dragged_by_stops(any_skew):
-    x = np.append(RNG.uniform(0.1, 3, 200), 1e-12)
-    y = np.where(RNG.random(x.size) < 0.1, 0, 0.9 * x) + RNG.normal(0, 0.05, x.size)
+    rng = np.random.default_rng(2)
+    x = np.append(rng.uniform(0.1, 3, 200), 1e-12)
+    y = np.where(rng.random(x.size) < 0.1, 0, 0.9 * x) + rng.normal(0, 0.05, x.size)
     points = [("many", *point) for point in zip(x, y, strict=True)] + [("one", 2.0, 1.0)]
     rows = frame("key string, x double, y double", points)
     fitted = huber_slope(rows, "key", F.col("x"), F.col("y"), F.lit(0.1))
