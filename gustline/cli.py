@@ -15,6 +15,7 @@ from gustline.sources.csv_folder import read_csv_folder
 from gustline.sources.warehouse import Warehouse
 from gustline.streaming import feed, status, uploads, views
 
+INPUT_PATH = "spark.gustline.inputPath"
 LIVE_VIEWS = [
     views.MISSING,
     views.IMPUTED,
@@ -28,6 +29,7 @@ LIVE_VIEWS = [
 
 _ARGUMENTS = {
     "input": {"help": "the folder to read"},
+    "source": {"nargs": "?", "help": f"the folder to read; by default the setting {INPUT_PATH}"},
     "warehouse": {"help": "the location of the tables"},
     "archive": {"help": "a folder with the input tables as <name>.parquet"},
     "query": {"choices": sorted(all_queries()), "metavar": "query", "help": "see `queries`"},
@@ -56,7 +58,8 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild all bronze, silver and gold tables from a folder of CSV files."""
-    print(f"published run {refresh(spark, args.input, args.warehouse, args.multi_line).run_id}")
+    folder = args.source or spark.conf.get(INPUT_PATH)
+    print(f"published run {refresh(spark, folder, args.warehouse, args.multi_line).run_id}")
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -129,7 +132,7 @@ def _parser() -> argparse.ArgumentParser:
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
 
-    add("refresh", _refresh, "input", "warehouse", "--multi-line")
+    add("refresh", _refresh, "source", "warehouse", "--multi-line")
     add("merge", _merge, "input", "warehouse", "batch_no", "--multi-line")
     add("backfill", _backfill, "input", "warehouse", "first", "last", "--multi-line")
     add("correct", _correct, "input", "warehouse")

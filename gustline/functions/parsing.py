@@ -1,11 +1,8 @@
-"""Reading text fields. Nothing here fails on bad text: it becomes null.
+"""Reading text columns, given by name. Nothing here fails on bad text: it becomes null.
 
-These expressions run on every raw field, so patterns are kept to the rare odd values.
+These expressions run on every raw field, so regular expressions are kept to the rare odd values.
 """
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,32 +10,42 @@ from pyspark.sql import functions as F
 DATA_GROUP_PATTERN = "data_group_([0-9]+)"
 
 
-def empty_to_null(text: Column) -> Column:
-    return F.when(text != "", text)
+def _text(column: str) -> str:
+    return f"string(`{column}`)"
+
+
+def empty_to_null(column: str) -> Column:
+    return F.expr(f"nullif({_text(column)}, '')")
 
 
-def parse_timestamp(text: Column) -> Column:
+def parse_timestamp(column: str) -> Column:
     """An ISO date, with or without time and offset.
 
     A full date is required, because Spark's cast alone reads "2025" as a year and "10:30" as a
     time on the day the job happens to run. The cast also wants seconds before an offset.
     """
-    starts_with_date = F.substring(F.ltrim(text), 5, 4).like("-%-")
-    with_seconds = F.regexp_replace(text, r"([ T]\d\d:\d\d)([Z+-])", "$1:00$2")
-    time = F.coalesce(text.try_cast("timestamp"), with_seconds.try_cast("timestamp"))
-    return F.when(starts_with_date, time)
+    text = _text(column)
+    with_seconds = rf"regexp_replace({text}, r'([ T]\d\d:\d\d)([Z+-])', '$1:00$2')"
+    return F.expr(f"""
+        CASE WHEN substr(ltrim({text}), 5, 4) LIKE '-%-'
+        THEN coalesce(try_cast({text} AS timestamp), try_cast({with_seconds} AS timestamp)) END
+    """)
 
 
-def parse_number(text: Column) -> Column:
+def parse_number(column: str) -> Column:
     """A decimal number, NaN or an infinity.
 
     Spark's cast alone takes the letter in "12F" or "3d" for a Java type suffix, where a logger
     means a unit.
     """
-    has_suffix_letter = reduce(or_, map(text.contains, "dDfF"))
-    return F.when(~has_suffix_letter | text.ilike("%infinity%"), text.try_cast("double"))
+    text = _text(column)
+    has_suffix_letter = " OR ".join(f"contains({text}, '{letter}')" for letter in "dDfF")
+    return F.expr(f"""
+        CASE WHEN NOT ({has_suffix_letter}) OR {text} ILIKE '%infinity%'
+        THEN try_cast({text} AS double) END
+    """)
 
 
-def data_group_of(file_name: Column) -> Column:
+def data_group_of(column: str) -> Column:
     """The farm number in a file name, leading zeros kept; empty text if it names none."""
-    return F.regexp_extract(file_name, DATA_GROUP_PATTERN, 1)
+    return F.regexp_extract(column, DATA_GROUP_PATTERN, 1)

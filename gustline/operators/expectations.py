@@ -3,8 +3,6 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +41,8 @@ def range_rules(rule_table: DataFrame, columns: Sequence[str]) -> list[Rule]:
 
 def passes_all(rules: Sequence[Rule]) -> Column:
     """Whether a row passes every rule; never null."""
-    outcome = reduce(and_, (F.expr(rule.predicate) for rule in rules), F.lit(True))
-    return F.coalesce(outcome, F.lit(False))
+    demands = " AND ".join(f"({rule.predicate})" for rule in rules) or "true"
+    return F.expr(f"coalesce({demands}, false)")
 
 
 def expect_or_drop(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.parsing import data_group_of
+from gustline.functions.parsing import data_group_of, empty_to_null
 from gustline.plans.tables import BRONZE
 from gustline.schema import CSV_FIELDS
 from gustline.sources.csv_folder import read_csv_folder
@@ -32,8 +32,8 @@ class Run:
 def from_records(records: DataFrame) -> DataFrame:
     """Bronze rows from the five text fields and `source_file`, which names the farm."""
     return records.select(
-        *[F.expr(f"nullif({name}, '') AS {name}") for name in CSV_FIELDS],
-        data_group_of(F.col("source_file")).alias("data_group"),
+        *[empty_to_null(name).alias(name) for name in CSV_FIELDS],
+        data_group_of("source_file").alias("data_group"),
         "source_file",
     )
 

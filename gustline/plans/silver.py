@@ -1,7 +1,6 @@
 """Silver: typed and deduplicated readings, split into trusted and quarantined ones."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,18 +45,13 @@ REASONS = [
 SURVIVOR_ORDER = [*MEASURES, "data_group", "source_file"]
 
 
-@cache
-def _parsed_fields() -> dict[str, Column]:
-    parsers = {"timestamp": parse_timestamp, **dict.fromkeys(MEASURES, parse_number)}
-    return {name: parse(F.col(name).cast("string")) for name, parse in parsers.items()}
-
-
 def _with_id(bronze: DataFrame) -> DataFrame:
-    return bronze.withColumn("turbine_id", empty_to_null(F.col("turbine_id").cast("string")))
+    return bronze.withColumn("turbine_id", empty_to_null("turbine_id"))
 
 
 def _with_values(bronze: DataFrame) -> DataFrame:
-    return with_date(bronze.withColumns(_parsed_fields()))
+    measures = {name: parse_number(name) for name in MEASURES}
+    return with_date(bronze.withColumns({"timestamp": parse_timestamp("timestamp"), **measures}))
 
 
 def standardize(bronze: DataFrame) -> DataFrame:
@@ -102,12 +96,10 @@ def trusted(bronze: DataFrame, then: skew.Transform = skew.unchanged) -> DataFra
     return survivors(bronze, lambda rows: then(valid(rows)))
 
 
-@cache
 def is_valid() -> Column:
     return passes_all(RULES)
 
 
-@cache
 def quarantine_reason() -> Column:
     """Why a row is rejected; null for a valid one. NaN counts as above the range."""
     return first_failure(REASONS)

@@ -35,7 +35,7 @@ def audit_uploads(uploads: DataFrame) -> DataFrame:
     is_good_header = (F.col("number") == 0) & line.rlike(rf"\A{_fields_pattern(CSV_FIELDS)}\z")
     repeats_header = line.rlike(rf"\A{_fields_pattern(CSV_FIELDS[:1])}(?![^,])")
     return measured.groupBy("file_name").agg(
-        data_group_of(F.col("file_name")).alias("data_group"),
+        data_group_of("file_name").alias("data_group"),
         (F.count_if(is_good_header) > 0).alias("header_ok"),
         F.count_if(is_record).alias("record_count"),
         F.count_if(is_record & (F.col("fields") < len(CSV_FIELDS))).alias("short_count"),
@@ -60,7 +60,7 @@ def reconcile_files(bronze: DataFrame, survivors: DataFrame) -> DataFrame:
         .fillna(0, subset=["valid_count", "quarantine_count"])
         .select(
             "source_file",
-            data_group_of(F.col("source_file")).alias("data_group"),
+            data_group_of("source_file").alias("data_group"),
             "raw_count",
             "valid_count",
             "quarantine_count",
@@ -78,7 +78,7 @@ def append_lags(records: DataFrame) -> DataFrame:
     """
     dated = silver.standardize(records).where(F.col("date").isNotNull())
     turbine_days = dated.groupBy(
-        data_group_of(F.col("source_file")).alias("data_group"),
+        data_group_of("source_file").alias("data_group"),
         F.datediff("appended_at", "date").alias("lag_days"),
         "turbine_id",
         "date",
@@ -96,7 +96,7 @@ def unreadable_values(records: DataFrame) -> DataFrame:
 
     def failure(field: str) -> Column:
         text = F.col(field)
-        parsed = parse_timestamp(text) if field == "timestamp" else parse_number(text)
+        parsed = parse_timestamp(field) if field == "timestamp" else parse_number(field)
         return F.when((text != "") & parsed.isNull(), text).alias(field)
 
     fields = ["timestamp", *MEASURES]

@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.sources.files import Files
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -20,12 +25,25 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder under `spark.checkpoint.dir` that lasts as long as the application."""
+    """A new, empty folder under `spark.checkpoint.dir`.
+
+    It lasts until the end of the enclosing `short_lived_scratch`, or else of the application.
+    """
     folder = f"{_shared_folder(spark).rstrip('/')}/gustline-{purpose}-{uuid.uuid4().hex}"
-    Files(spark, folder).make_temporary_folder(folder)
+    remove = Files(spark, folder).make_temporary_folder(folder)
+    if (cleanup := _cleanup.get()) is not None:
+        cleanup.callback(remove)
     return folder
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Free the scratch folders made in a block when it ends. Its results must be in tables."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared storage and continue from there.
 

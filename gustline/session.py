@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -16,11 +17,12 @@ _PREFERRED = {
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
+# On one machine, listing files through a Spark job only adds a task per folder.
+_PREFERRED_LOCALLY = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
 # These can only be chosen when a session starts.
 _AT_START = {
     # Incremental jobs run the same plans again and again; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -30,7 +32,8 @@ _AT_START = {
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare a session for the library, which reads times and cuts days in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    for name, value in _PREFERRED.items():
+    is_local = spark.sparkContext.master.startswith("local")
+    for name, value in (_PREFERRED | (_PREFERRED_LOCALLY if is_local else {})).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
@@ -46,6 +49,7 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Run independent Spark jobs at once, so that one's last tasks do not idle the cluster."""
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheriting(job)) for job in jobs]
     return [job.result() for job in running]

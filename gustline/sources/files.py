@@ -1,5 +1,7 @@
 """Small file operations on whatever file system the cluster is configured for."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -28,12 +30,19 @@ class Files:
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 
-    def make_temporary_folder(self, folder: str) -> None:
-        """Create a new folder that goes away when the Spark application ends."""
+    def make_temporary_folder(self, folder: str) -> Callable[[], None]:
+        """Create a new folder that goes with the application, or when the result is called."""
         if self.exists(folder):
             raise FileExistsError(folder)
-        self.make_folder(folder)
-        self._fs.deleteOnExit(self._path(folder))
+        made = self._path(folder)
+        self._fs.mkdirs(made)
+        self._fs.deleteOnExit(made)
+
+        def remove() -> None:
+            self._fs.delete(made, True)
+            self._fs.cancelDeleteOnExit(made)
+
+        return remove
 
     def rename(self, source: str, target: str) -> None:
         """Rename without ever replacing something that is already there."""

@@ -4,8 +4,12 @@ The jobs read folders of files. Replaying an archive into such a folder is how t
 after the original files are gone, and how a change to a job is rehearsed on real history.
 """
 
+import re
+import uuid
 from collections.abc import Iterator
+from urllib.parse import quote
 
+from pyarrow import RecordBatch, fs
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -36,22 +40,15 @@ def export_uploads(uploads: DataFrame, folder: str) -> None:
     """Write each row's `content` byte for byte as the file `file_name`, from the executors."""
     files = Files(uploads.sparkSession, folder)
     files.make_folder(folder)
-    uri, parts_prefix = files.uri(folder), PARTS_PREFIX
-
-    # Self-contained, so that executors can run it without having this library installed.
-    def write_files(batches):
-        import re
-        import uuid
-        from urllib.parse import quote
-
-        from pyarrow import fs
+    uri = re.sub("^s3a:", "s3:", files.uri(folder))
 
+    def write_files(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
         file_system, root = fs.FileSystem.from_uri(quote(uri, safe="%/:@"))
         for batch in batches:
             for name, content in zip(*batch.to_pydict().values(), strict=True):
-                if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name, re.ASCII):
-                    # Spark would skip or misread a file of this name, or it would leave the folder.
-                    parts = parts_prefix + quote(name, safe="")
+                if not re.fullmatch(r"[A-Za-z0-9][\w.-]*\.csv", name, re.ASCII):
+                    # Spark might skip or try to unpack such a file, or it might leave the folder.
+                    parts = PARTS_PREFIX + quote(name, safe="")
                     file_system.create_dir(f"{root}/{parts}")
                     name = f"{parts}/upload.csv"
                 # Readers skip the draft, and a retried task lands the same file again.

@@ -128,7 +128,7 @@ def _landing_files() -> list[list]:
     names = ["data_group_1_20251113.csv", *_ODD_FILES]
     named = [*zip(names, contents, strict=True)]
     named += [(f"data_group_7_{number}.csv", text) for number, text in enumerate(contents)]
-    named += [(f"{name}.again", contents[0]) for name in _ODD_FILES]
+    named += [(f"{name}.gz", contents[0]) for name in _ODD_FILES]
     return [[name, _START + timedelta(hours=n), text] for n, (name, text) in enumerate(named)]
 
 

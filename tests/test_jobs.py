@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrame
 
-from gustline.cli import main
+from gustline.cli import INPUT_PATH, main
 from gustline.plans import bronze, corrections, incremental, tables
 from gustline.plans.refresh import refresh
 from gustline.sources.archive import SCHEMAS
@@ -104,8 +104,11 @@ def test_wherever_a_run_stops_the_restart_gives_the_undisturbed_tables(
         assert_same_rows(_content(warehouse, table), _content(undisturbed, table))
 
 
-def test_merging_a_delivery_twice_gives_the_tables_of_a_rebuild(warehouse, undisturbed, tmp_path):
-    main(["refresh", _deliver(tmp_path / "first", *FIRST), warehouse.location])
+def test_merging_a_delivery_twice_gives_the_tables_of_a_rebuild(
+    warehouse, undisturbed, tmp_path, set_conf
+):
+    set_conf(INPUT_PATH, _deliver(tmp_path / "first", *FIRST))
+    main(["refresh", warehouse.location])
     untouched = warehouse.read(tables.SUMMARY, [NEXT_DAY]).inputFiles()
     delivery = _deliver(tmp_path / "second", *SECOND)
     for _ in range(2):

@@ -14,7 +14,7 @@ from tests.rows import DAY, INF, NAN, at, bronze_rows, frame, reading, readings,
 
 def _parsed(parse, texts) -> dict:
     rows = frame("text string", [(text,) for text in texts])
-    return dict(rows.select("text", parse(F.col("text"))).collect())
+    return dict(rows.select("text", parse("text")).collect())
 
 
 def test_times_are_read_in_their_iso_spellings_and_converted_to_utc():

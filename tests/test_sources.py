@@ -35,13 +35,15 @@ def test_files_are_read_by_position_with_their_relative_names(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("text", ['say "a", \\"b\\', " padded ", "two\nlines", "two\r\nlines"])
+@pytest.mark.parametrize(
+    "text", ['say "a", \\"b\\', " padded\t", "\ufeff#\0", "two\nlines\r\n", "lone\rreturn\r"]
+)
 def test_exported_records_are_read_back_unchanged(spark, tmp_path, text):
     schema = ", ".join(f"{name} string" for name in [*CSV_FIELDS, "source_file"])
     fields = [[text] * 5, [None] * 5, CSV_FIELDS]
     records = frame(schema, [(*row, name) for row in fields for name in ("", "../%41.csv", "é")])
     multi_line = replay.export_records(records, str(tmp_path))
-    assert multi_line == ("\n" in text)
+    assert multi_line == ("\r" in text)
     assert_same_rows(read_csv_folder(spark, str(tmp_path), multi_line), records)
 
 

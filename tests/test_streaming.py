@@ -9,6 +9,8 @@ from pyspark.errors import StreamingQueryException
 from gustline.cli import main
 from gustline.plans.tables import BRONZE
 from gustline.schema import SAMPLE_SCHEMA
+from gustline.scratch import scratch_folder
+from gustline.sources.warehouse import Update
 from gustline.streaming import feed, status, views
 from tests.rows import DAY, HEADER, arrow_table, at, csv_text, reading, values
 
@@ -77,7 +79,7 @@ def test_batch_that_fails_halfway_is_applied_once_by_the_restart(warehouse, fold
 def test_batch_that_was_published_but_not_checkpointed_is_not_doubled(
     warehouse, folder, monkeypatch
 ):
-    publish = feed.Update.publish
+    publish = Update.publish
 
     def publish_and_fail(update):
         publish(update)
@@ -85,7 +87,7 @@ def test_batch_that_was_published_but_not_checkpointed_is_not_doubled(
 
     _land(folder, _sample(1, 0), _sample(2, None))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(feed.Update, "publish", publish_and_fail)
+        patch.setattr(Update, "publish", publish_and_fail)
         feed.route_samples(warehouse, str(folder)).awaitTermination()
     _land(folder, _sample(3, 10))
     feed.route_samples(warehouse, str(folder)).awaitTermination()
@@ -109,6 +111,15 @@ def test_batch_of_nothing_but_resends_changes_nothing(warehouse, folder):
     assert values(warehouse.read(views.QUALITY.table), "valid_record_count") == [1]
 
 
+def test_batch_frees_its_own_scratch_space_and_no_other(spark, warehouse, folder):
+    scratch = Path(scratch_folder(spark, "unrelated")).parent
+    before = set(scratch.iterdir())
+    for sample_id in (1, 2):
+        _land(folder, _sample(sample_id, 10 * sample_id))
+        _catch_up(warehouse, folder, views.QUALITY)
+    assert set(scratch.iterdir()) == before
+
+
 def test_finished_uploads_are_not_read_again(warehouse, folder):
     for name in ("data_group_1_a.csv", "data_group_1_b.csv", "data_group_1_a.csv"):
         (folder / name).write_text(f"{HEADER}\n{csv_text(reading(0))}")
