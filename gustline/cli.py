@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gustline.plans import bronze, corrections, incremental
 from gustline.plans.refresh import refresh
+from gustline.plans.tables import VALID
 from gustline.queries.catalog import all_queries
+from gustline.queries.inputs import rated_turbines
+from gustline.reports import anomalies, availability, production, quality
 from gustline.session import build_session
 from gustline.sources.archive import SCHEMAS
 from gustline.sources.csv_folder import read_csv_folder
@@ -26,6 +29,19 @@ LIVE_VIEWS = [
     views.set_aside_late_samples,
     status.track_status,
 ]
+# The reports that need nothing but the trusted readings.
+REPORTS = {
+    "approx_measure_quantiles": quality.measure_quantiles,
+    "forward_fill_backtest": quality.forward_fill_backtest,
+    "hourly_means": production.hourly_means,
+    "imputation_impact": quality.imputation_impact,
+    "measured_power_curve": production.measured_power_curve,
+    "reporting_gaps": availability.reporting_gaps,
+    "sigma_clipped_baseline": anomalies.clipped_baselines,
+    "stuck_sensor_runs": quality.stuck_sensor_runs,
+    "trailing_baseline_anomalies": anomalies.trailing_baseline_anomalies,
+    "wind_rose": production.wind_rose,
+}
 
 _ARGUMENTS = {
     "input": {"help": "the folder to read"},
@@ -33,6 +49,7 @@ _ARGUMENTS = {
     "warehouse": {"help": "the location of the tables"},
     "archive": {"help": "a folder with the input tables as <name>.parquet"},
     "query": {"choices": sorted(all_queries()), "metavar": "query", "help": "see `queries`"},
+    "report": {"choices": sorted(REPORTS)},
     "statement": {"help": "Spark SQL that uses the tables by name"},
     "table": {"help": "a table's name"},
     "batch_no": {"type": int, "help": "the delivery's number; repeating one changes nothing"},
@@ -40,6 +57,7 @@ _ARGUMENTS = {
     "last": {"type": date.fromisoformat, "help": "the last date, included"},
     "--multi-line": {"action": "store_true", "help": "allow line breaks in quoted fields"},
     "--every": {"help": "keep running, e.g. '10 minutes'; by default catch up and stop"},
+    "--archive": {"help": "take power curves from this archive, and alert on underperformance"},
     "--output": {"help": "write Parquet to this new folder instead of showing the first rows"},
 }
 
@@ -86,10 +104,17 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     uploads.ingest_uploads(warehouse, args.input, args.every).awaitTermination()
 
 
+def _route(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Send the samples that land in a folder to a valid or a quarantine table."""
+    feed.route_samples(Warehouse(spark, args.warehouse), args.input, args.every).awaitTermination()
+
+
 def _live(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the live tables current from a folder in which samples land as Parquet."""
-    warehouse = Warehouse(spark, args.warehouse)
-    feed.maintain_views(warehouse, args.input, LIVE_VIEWS, args.every).awaitTermination()
+    warehouse, maintained = Warehouse(spark, args.warehouse), list(LIVE_VIEWS)
+    if args.archive:
+        maintained.append(views.underperformance_alerts(rated_turbines(spark, args.archive)))
+    feed.maintain_views(warehouse, args.input, maintained, args.every).awaitTermination()
 
 
 def _tables(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -104,6 +129,11 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(spark.sql(args.statement), args.output)
 
 
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a report on the published trusted readings."""
+    _deliver(REPORTS[args.report](Warehouse(spark, args.warehouse).read(VALID)), args.output)
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite a table that a streaming job has scattered over many folders."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -137,9 +167,11 @@ def _parser() -> argparse.ArgumentParser:
     add("backfill", _backfill, "input", "warehouse", "first", "last", "--multi-line")
     add("correct", _correct, "input", "warehouse")
     add("ingest", _ingest, "input", "warehouse", "--every")
-    add("live", _live, "input", "warehouse", "--every")
+    add("route", _route, "input", "warehouse", "--every")
+    add("live", _live, "input", "warehouse", "--every", "--archive")
     add("tables", _tables, "warehouse")
     add("sql", _sql, "warehouse", "statement", "--output")
+    add("report", _report, "report", "warehouse", "--output")
     add("compact", _compact, "warehouse", "table")
     add("retired", _retired, "warehouse")
     add("query", _query, "query", "archive", "--output")

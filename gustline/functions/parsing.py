@@ -46,6 +46,14 @@ def parse_number(column: str) -> Column:
     """)
 
 
+def plain_spelling(column: str) -> Column:
+    """Text in upper case, without white space, and with full-width characters as ordinary ones."""
+    codes = range(ord("!"), ord("~") + 1)
+    full_width = "".join(chr(code + ord("！") - ord("!")) for code in codes)
+    narrow = F.translate(column, full_width, "".join(map(chr, codes)))
+    return F.upper(F.regexp_replace(narrow, r"[\s\p{Z}]", ""))
+
+
 def data_group_of(column: str) -> Column:
     """The farm number in a file name, leading zeros kept; empty text if it names none."""
     return F.regexp_extract(column, DATA_GROUP_PATTERN, 1)

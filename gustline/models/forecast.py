@@ -15,7 +15,7 @@ from gustline.functions.clock import step_number
 from gustline.functions.stats import clamp
 from gustline.models.training import fit_and_save, new_model_path, record_metrics, with_features
 from gustline.operators import skew
-from gustline.schema import HOURLY, MEASURE_RANGES
+from gustline.schema import HOURLY, MAX_POWER
 from gustline.scratch import materialize
 from gustline.sources.warehouse import Warehouse
 
@@ -59,7 +59,7 @@ def train(past: DataFrame, model_path: str) -> None:
 def score(rows: DataFrame, model_path: str) -> DataFrame:
     """Rows of `examples` with the saved model's `forecast_power` in place of their features."""
     changes = LinearRegressionModel.load(model_path).transform(with_features(rows, FEATURES))
-    forecast = clamp(F.col("previous_power") + F.col("prediction"), *MEASURE_RANGES["power_output"])
+    forecast = clamp(F.col("previous_power") + F.col("prediction"), 0, MAX_POWER)
     return changes.withColumn("forecast_power", forecast).drop(*FEATURES, "features", "prediction")
 
 

@@ -15,13 +15,13 @@ from gustline.functions.clock import step_number
 from gustline.functions.stats import clamp
 from gustline.models.training import fit_and_save, new_model_path, record_metrics, with_features
 from gustline.operators import skew
-from gustline.schema import HOURLY, MEASURE_RANGES
+from gustline.schema import HOURLY, MAX_POWER
 from gustline.scratch import materialize
 from gustline.sources.warehouse import Table, Warehouse
 
 ESTIMATES = Table(
     "gold_long_gap_estimates",
-    "Estimated power for unfilled gaps, and for the readings hidden to judge the model.",
+    "Estimated power for unfilled gaps, and for the readings hidden to measure the model.",
     by_date=False,
 )
 FEATURES = ["farm", "line", "farm_by_trust", "line_by_trust"]
@@ -32,7 +32,7 @@ _TRAINING_DISTANCE = 3
 
 
 def is_held_out() -> Column:
-    """The readings hidden to judge the model: 09:00 to 15:00 on every tenth day of a turbine."""
+    """The readings hidden to measure the model: 09:00 to 15:00 on every tenth day of a turbine."""
     turn = F.dayofmonth("timestamp") + F.ascii(F.substring("turbine_id", -1, 1))
     return (turn % 10 == 0) & F.hour("timestamp").between(9, 14)
 
@@ -91,7 +91,7 @@ def _examples(series: DataFrame) -> DataFrame:
 
 def _estimates(examples: DataFrame, model_path: str) -> DataFrame:
     scored = LinearRegressionModel.load(model_path).transform(with_features(examples, FEATURES))
-    estimate = clamp(F.col("usual") + F.col("prediction"), *MEASURE_RANGES["power_output"])
+    estimate = clamp(F.col("usual") + F.col("prediction"), 0, MAX_POWER)
     return scored.select(*_SERIES_HOUR, "carried", estimate.alias("estimated_power"))
 
 

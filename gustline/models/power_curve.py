@@ -15,7 +15,7 @@ from gustline.functions.curves import interpolate, nearest_half
 from gustline.functions.stats import clamp
 from gustline.models.training import record_metrics
 from gustline.operators import skew
-from gustline.schema import MEASURE_RANGES, READING_KEY
+from gustline.schema import MAX_POWER, MAX_SPEED, READING_KEY
 from gustline.scratch import materialize
 from gustline.sources.warehouse import Snapshot, Table, Warehouse
 
@@ -36,7 +36,7 @@ PREDICTIONS = Table(
 )
 
 _BINS_PER_UNIT = 2
-_BINS = MEASURE_RANGES["wind_speed"][1] * _BINS_PER_UNIT + 1
+_BINS = MAX_SPEED * _BINS_PER_UNIT + 1
 # A median of fewer readings could itself be a stop or a spike.
 _MIN_BIN_READINGS = 3
 # The fleet's curve weighs as much as this many of the turbine's own readings in a bin.
@@ -127,7 +127,7 @@ def score(model: Snapshot, valid: DataFrame) -> DataFrame:
     scatter = interpolate(F.lit(np.array(fleet.scatter)), position) * F.coalesce("size", F.lit(1.0))
     return matched.select(
         *valid.columns,
-        clamp(predicted, *MEASURE_RANGES["power_output"]).alias("predicted_power"),
+        clamp(predicted, 0, MAX_POWER).alias("predicted_power"),
         scatter.alias("scatter"),
         F.coalesce("mean_power", F.lit(fleet.mean_power)).alias("mean_power"),
     )

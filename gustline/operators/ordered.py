@@ -72,8 +72,9 @@ def find_runs(
     value: str,
     max_pause: timedelta | None = None,
     peaks: Sequence[str] = (),
+    min_length: int = 1,
 ) -> DataFrame:
-    """One row per maximal run of consecutive rows of a series that share `value`.
+    """One row per maximal run of at least `min_length` consecutive rows that share `value`.
 
     A pause longer than `max_pause` also ends a run. Each run has the series' keys, `value`,
     `first_ts`, `last_ts`, `length` and the maximum of each column in `peaks`. Times must be unique
@@ -89,8 +90,12 @@ def find_runs(
         if max_pause is not None:
             continues &= F.col("first_ts") <= previous_end + max_pause
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        # Most rows of a varying series are too short to report and can join no neighbour.
+        before, after = (F.col(value) != near(value).over(in_order) for near in (F.lag, F.lead))
+        is_lone = (F.col("length") < min_length) & before & after
         return (
-            pieces.withColumn("_starts", ~continues)
+            pieces.withColumns({"_starts": ~continues, "_is_lone": is_lone})
+            .where("_is_lone IS NOT TRUE")
             .withColumn("_run", F.count_if("_starts").over(so_far))
             .groupBy(*partition, "_run", value)
             .agg(
@@ -117,4 +122,5 @@ def find_runs(
     single_rows = rows.withColumns(
         {"first_ts": F.col(series.time), "last_ts": F.col(series.time), "length": F.lit(1)}
     )
-    return skew.route(single_rows.select(columns), series.unit, whole_series, by_slices)
+    runs = skew.route(single_rows.select(columns), series.unit, whole_series, by_slices)
+    return runs.where(F.col("length") >= min_length)

@@ -41,8 +41,8 @@ def unchanged(rows: DataFrame) -> DataFrame:
 class HotKeys:
     """The hot values of a key column, as text.
 
-    `values` is None if there are too many to list, and every key is then treated as hot. `only`
-    says that the frame holds no other rows, and `stored` that it is cheap to read again.
+    `values` is None if there are too many to list. `only` says that all of the frame's rows take
+    the hot form, and `stored` that they are cheap to read again.
     """
 
     values: Sequence[str | None] | None = ()
@@ -128,7 +128,8 @@ def union(key: str, *frames: DataFrame) -> DataFrame:
     else:
         merged = HotKeys.of(list({value for hot in found for value in hot.values}))
     rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-    return _note(rows, key, merged)
+    # The hot form is right for any key, so a few other rows are no reason to split hot ones again.
+    return _note(rows, key, replace(merged, only=any(hot.only for hot in [merged, *found])))
 
 
 def route(

@@ -4,7 +4,7 @@ import uuid
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.parsing import data_group_of, empty_to_null
@@ -24,8 +24,9 @@ class Run:
     run_id: str = field(default_factory=lambda: str(uuid.uuid4()))
     started_at: datetime = field(default_factory=lambda: datetime.now(UTC))
 
-    def stamp(self, rows: DataFrame) -> DataFrame:
-        values = F.lit(self.started_at), F.lit(self.run_id)
+    def stamp(self, rows: DataFrame, only: Column | bool = True) -> DataFrame:
+        """Add the `RUN_COLUMNS`; they are null on rows that do not meet the condition `only`."""
+        values = [F.when(F.lit(only), F.lit(value)) for value in (self.started_at, self.run_id)]
         return rows.withColumns(dict(zip(RUN_COLUMNS, values, strict=True)))
 
 

@@ -11,34 +11,37 @@ from gustline.operators.dedup import deduplicate
 from gustline.operators.expectations import Rule, expect_or_drop, first_failure, passes_all
 from gustline.operators.series import Series
 from gustline.schema import (
-    CSV_FIELDS,
     HOURLY,
     LONGEST_FILLED_GAP,
-    MEASURE_RANGES,
+    MAX_DIRECTION,
+    MAX_POWER,
+    MAX_SPEED,
     MEASURES,
     READING_KEY,
 )
 
+# What a trusted reading must satisfy, under the names by which failures are counted.
 RULES = [
     Rule("valid_timestamp", "timestamp IS NOT NULL"),
     Rule("valid_turbine_id", "turbine_id IS NOT NULL"),
-    *[
-        Rule(f"valid_{measure}_range", f"{measure} BETWEEN {low} AND {high}")
-        for measure, (low, high) in MEASURE_RANGES.items()
-    ],
+    Rule("valid_wind_speed_range", f"wind_speed BETWEEN 0 AND {MAX_SPEED}"),
+    Rule("valid_wind_direction_range", f"wind_direction BETWEEN 0 AND {MAX_DIRECTION}"),
+    Rule("valid_power_output_range", f"power_output BETWEEN 0 AND {MAX_POWER}"),
 ]
 
-# The same demands one by one, each named for its failure, in the order in which they are reported.
+# The quarantine reasons in order of precedence, each with the demand whose failure it names.
 REASONS = [
-    *[Rule(f"missing_{field}", f"{field} IS NOT NULL") for field in CSV_FIELDS],
-    *[
-        rule
-        for measure, (low, high) in MEASURE_RANGES.items()
-        for rule in (
-            Rule(f"negative_{measure}", f"{measure} >= {low}"),
-            Rule(f"{measure}_out_of_range", f"{measure} <= {high}"),
-        )
-    ],
+    Rule("missing_timestamp", "timestamp IS NOT NULL"),
+    Rule("missing_turbine_id", "turbine_id IS NOT NULL"),
+    Rule("missing_wind_speed", "wind_speed IS NOT NULL"),
+    Rule("missing_wind_direction", "wind_direction IS NOT NULL"),
+    Rule("missing_power_output", "power_output IS NOT NULL"),
+    Rule("negative_wind_speed", "wind_speed >= 0"),
+    Rule("wind_speed_out_of_range", f"wind_speed <= {MAX_SPEED}"),
+    Rule("negative_wind_direction", "wind_direction >= 0"),
+    Rule("wind_direction_out_of_range", f"wind_direction <= {MAX_DIRECTION}"),
+    Rule("negative_power_output", "power_output >= 0"),
+    Rule("power_output_out_of_range", f"power_output <= {MAX_POWER}"),
 ]
 
 # Of several copies of a reading, the lowest in this order is kept, nulls last.

@@ -53,7 +53,7 @@ def silver_quarantine_readings(spark: SparkSession, archive: str) -> DataFrame:
 
 def silver_missing_intervals(spark: SparkSession, archive: str) -> DataFrame:
     """Publish the hourly readings that were expected but are not among the trusted ones."""
-    missing = missing_intervals(inputs.valid(spark, archive), HOURLY)
+    missing = inputs.valid(spark, archive, lambda rows: missing_intervals(rows, HOURLY))
     return inputs.new_warehouse(spark).replace(tables.MISSING, missing)
 
 

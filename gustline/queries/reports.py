@@ -74,6 +74,11 @@ def registry_mismatches(spark: SparkSession, archive: str) -> DataFrame:
     return quality.registry_mismatches(inputs.valid(spark, archive), registry)
 
 
+def misspelt_id_matches(spark: SparkSession, archive: str) -> DataFrame:
+    """Unknown ids that are a registered id in another case, spacing or character width."""
+    return quality.misspelt_ids(inputs.valid(spark, archive), inputs.registry(spark, archive))
+
+
 def stuck_sensor_runs(spark: SparkSession, archive: str) -> DataFrame:
     """Sensors that keep repeating one plausible value."""
     return inputs.valid(spark, archive, then=quality.stuck_sensor_runs)
@@ -195,6 +200,12 @@ def fault_impact(spark: SparkSession, archive: str) -> DataFrame:
     return faults.fault_impact(inputs.faults(spark, archive), ledger)
 
 
+def lost_energy_by_cause(spark: SparkSession, archive: str) -> DataFrame:
+    """The energy that each turbine lost per month, by the kind of fault logged at the time."""
+    log = inputs.faults(spark, archive)
+    return _assessed(spark, archive, then=lambda rows: faults.lost_energy(rows, log))
+
+
 def anomaly_root_causes(spark: SparkSession, archive: str) -> DataFrame:
     """Attribute each episode of trouble to a sensor, ingestion, the weather or the turbine."""
     hours = inputs.survivors(spark, archive, then=symptoms)

@@ -66,8 +66,12 @@ def expected_grid(spark: SparkSession, archive: str, frequency: str = "10 minute
 
 def gap_inserted_readings(spark: SparkSession, archive: str) -> DataFrame:
     """The trusted readings plus an empty row for each missing hour, for filling by other means."""
-    valid = inputs.valid(spark, archive).select(READING_COLUMNS)
-    return gaps.insert_placeholders(valid, gaps.missing_intervals(valid, HOURLY), HOURLY)
+
+    def insert(valid: DataFrame) -> DataFrame:
+        missing = gaps.missing_intervals(valid, HOURLY)
+        return gaps.insert_placeholders(valid.select(READING_COLUMNS), missing, HOURLY)
+
+    return inputs.valid(spark, archive, then=insert)
 
 
 def forward_fill_samples(spark: SparkSession, archive: str, max_gap_rows: int = 3) -> DataFrame:

@@ -63,14 +63,14 @@ def trailing_baseline_anomalies(
 ) -> DataFrame:
     """Readings far from their turbine's previous `days` days, so that wholly bad days show too."""
 
-    def judge(readings: DataFrame) -> DataFrame:
+    def compare(readings: DataFrame) -> DataFrame:
         baselines = _trailing_baselines(readings, days, min_readings)
         compared = skew.join_lookup(readings, baselines, "turbine_id", on=TURBINE_DAY)
         deviation = F.abs(F.col("power_output") - F.col("baseline_avg"))
         return compared.where(deviation > sigmas * F.col("baseline_std") + TOLERANCE).drop("date")
 
     return skew.separately(
-        valid.select(*TURBINE_DAY, "timestamp", "power_output"), "turbine_id", judge
+        valid.select(*TURBINE_DAY, "timestamp", "power_output"), "turbine_id", compare
     )
 
 

@@ -1,8 +1,11 @@
 """The telemetry set against the faults that crews have logged."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gustline.functions.clock import hour_start, month_start
 from gustline.operators.intervals import interval_totals, mark_covered
 from gustline.schema import BY_TURBINE, READING_KEY
 
@@ -16,6 +19,11 @@ def fault_kind() -> Column:
     return F.lower(F.trim("fault_type"))
 
 
+def close_forgotten(faults: DataFrame, after: timedelta = timedelta(days=1)) -> DataFrame:
+    """End the open faults. Crews forget to close entries, which would then explain everything."""
+    return faults.withColumn("ended_at", F.coalesce("ended_at", F.col("started_at") + after))
+
+
 def mark_faults(rows: DataFrame, faults: DataFrame, **flags: Column) -> DataFrame:
     """Add each flag: whether a fault that meets its condition was going on at the row's time."""
     return mark_covered(rows, faults, BY_TURBINE, "started_at", "ended_at", flags)
@@ -46,3 +54,30 @@ def fault_impact(faults: DataFrame, ledger: DataFrame) -> DataFrame:
     )
     avg_power = F.try_divide(F.col("power").cast("double"), "valid_count")
     return totals.select("fault_id", "turbine_id", *counts, avg_power.alias("avg_power"))
+
+
+def lost_energy(assessed: DataFrame, faults: DataFrame) -> DataFrame:
+    """Per turbine, month and cause, the energy by which readings fell short of the maker's curve.
+
+    `assessed` comes from `fleet.with_expected_power`. A clock hour is shared equally among its
+    readings. A reading within several faults counts once, for the first of the causes below.
+    """
+    causes = {
+        "mechanical": fault_kind().isin(MECHANICAL_FAULTS),
+        **{kind: fault_kind() == kind for kind in ("icing", "grid", "service")},
+        "other": F.lit(True),
+    }
+    shortfall = F.greatest(F.col("expected_power") - F.col("power_output"), F.lit(0.0))
+    readings = assessed.select(*READING_KEY, shortfall.alias("shortfall"))
+    cause = F.coalesce(*[F.when(F.col(name), name) for name in causes], F.lit("none_logged"))
+    hours = (
+        mark_faults(readings, close_forgotten(faults), **causes)
+        .groupBy("turbine_id", hour_start("timestamp").alias("hour"), cause.alias("cause"))
+        .agg(F.count("*").alias("readings"), F.avg("shortfall").alias("shortfall"))
+    )
+    share = F.col("readings") / F.sum("readings").over(Window.partitionBy("turbine_id", "hour"))
+    return (
+        hours.withColumn("share", share)
+        .groupBy("turbine_id", month_start("hour").alias("month"), "cause")
+        .agg(F.sum("share").alias("hours"), F.sum(F.expr("share * shortfall")).alias("lost_mwh"))
+    )

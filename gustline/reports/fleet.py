@@ -36,8 +36,8 @@ def with_expected_power(valid: DataFrame, turbines: DataFrame) -> DataFrame:
 
 def with_time_zone(rows: DataFrame, registry: DataFrame) -> DataFrame:
     """Add the turbine's `time_zone`; UTC unless the registry gives an exact IANA name."""
-    names = sorted(zoneinfo.available_timezones() - _NOT_ZONES)
-    zones = registry.where(F.col("time_zone").isin(names)).select("turbine_id", "time_zone")
+    names = ", ".join(map(repr, sorted(zoneinfo.available_timezones() - _NOT_ZONES)))
+    zones = registry.where(f"time_zone IN ({names})").select("turbine_id", "time_zone")
     return skew.join_lookup(rows, zones, "turbine_id", how="left").fillna({"time_zone": "UTC"})
 
 

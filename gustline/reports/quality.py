@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import hours_between, phase
+from gustline.functions.parsing import plain_spelling
 from gustline.operators import skew
 from gustline.operators.ordered import find_runs
 from gustline.operators.outliers import SigmaRule
@@ -96,13 +97,33 @@ def registry_mismatches(valid: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def misspelt_ids(valid: DataFrame, registry: DataFrame) -> DataFrame:
+    """Ids that differ from exactly one registered id only in case, spacing or character width.
+
+    Their readings are missing from that turbine's series, and can be moved there by corrections.
+    """
+    spelling = plain_spelling("turbine_id").alias("spelling")
+    registered = registry.groupBy(spelling).agg(
+        F.when(F.count("*") == 1, F.min("turbine_id")).alias("registered_id")
+    )
+    senders = valid.groupBy("turbine_id").agg(
+        F.count("*").alias("reading_count"),
+        F.min("timestamp").alias("first_ts"),
+        F.max("timestamp").alias("last_ts"),
+    )
+    matched = senders.select("*", spelling).join(registered, "spelling")
+    return matched.where(F.col("turbine_id") != F.col("registered_id")).select(
+        "turbine_id", "registered_id", "reading_count", "first_ts", "last_ts"
+    )
+
+
 def stuck_sensor_runs(valid: DataFrame, min_readings: int = 6) -> DataFrame:
     """Runs of one repeated value, which pass the range rules. Runs of 0 are just standstill."""
     pairs = [F.struct(F.lit(m).alias("measure"), F.col(m).alias("stuck_value")) for m in MEASURES]
     values = valid.select(*HOURLY.keys, "timestamp", F.inline(F.array(*pairs)))
     per_measure = Series(keys=("measure", *HOURLY.keys), time="timestamp")
-    runs = find_runs(values, per_measure, "stuck_value")
-    return runs.where((F.col("length") >= min_readings) & (F.col("stuck_value") != 0)).select(
+    runs = find_runs(values, per_measure, "stuck_value", min_length=min_readings)
+    return runs.where(F.col("stuck_value") != 0).select(
         *HOURLY.keys,
         "measure",
         "first_ts",

@@ -10,7 +10,7 @@ from gustline.operators import skew
 from gustline.operators.ordered import find_runs
 from gustline.operators.series import Series
 from gustline.plans import gold
-from gustline.reports.faults import fault_kind, mark_faults
+from gustline.reports.faults import close_forgotten, fault_kind, mark_faults
 from gustline.schema import READING_KEY, TURBINE_DAY
 from gustline.scratch import materialize
 
@@ -22,6 +22,7 @@ STORM_SPEED = 25
 DIAGNOSES = [
     # (evidence, cause, clue)
     ("farm_lost_data", "ingestion_problem", "symptom != 'anomalies' AND peer_share >= 0.5"),
+    ("misfiled_or_mistimed", "ingestion_problem", "symptom = 'gaps' AND length = 1 AND reported"),
     ("logged_sensor_fault", "sensor_failure", "in_sensor_fault"),
     ("invalid_values", "sensor_failure", "symptom = 'rejects'"),
     ("logged_icing", "weather", "in_icing"),
@@ -32,7 +33,15 @@ DIAGNOSES = [
     ("drop_despite_wind", "turbine_fault", "is_drop"),
     ("power_without_wind", "sensor_failure", "true"),
 ]
-_CLUES = ["peer_share", "follows_wind", "is_drop", "in_sensor_fault", "in_icing", "in_other_fault"]
+_CLUES = [
+    "peer_share",
+    "reported",
+    "follows_wind",
+    "is_drop",
+    "in_sensor_fault",
+    "in_icing",
+    "in_other_fault",
+]
 
 
 def symptoms(survivors: DataFrame) -> DataFrame:
@@ -60,6 +69,7 @@ def symptoms(survivors: DataFrame) -> DataFrame:
         F.max("data_group").alias("filed_group"),
         F.min("timestamp").alias("timestamp"),
         symptom.alias("symptom"),
+        F.bool_or(~F.col("is_missing_row")).alias("reported"),
         mostly(is_anomaly & follows_wind).alias("follows_wind"),
         mostly(is_anomaly & (direction < 0)).alias("is_drop"),
     )
@@ -92,11 +102,9 @@ def root_causes(hours: DataFrame, faults: DataFrame, registry: DataFrame) -> Dat
     """
     hours = _with_peer_share(hours, registry)
     kind = F.coalesce(fault_kind(), F.lit("unknown"))
-    # Crews forget to close entries, so an open fault explains no more than its first day.
-    ended_at = F.coalesce("ended_at", F.col("started_at") + timedelta(days=1))
     clues = mark_faults(
         skew.bounded(hours.where(F.col("symptom").isNotNull()), "turbine_id"),
-        faults.withColumn("ended_at", ended_at),
+        close_forgotten(faults),
         in_sensor_fault=kind == "sensor",
         in_icing=kind == "icing",
         in_other_fault=~kind.isin("sensor", "icing"),

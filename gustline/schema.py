@@ -4,13 +4,9 @@ from datetime import timedelta
 
 from gustline.operators.series import Series
 
-# Plausible values of each measure, bounds included: m/s, degrees and MW.
-MEASURE_RANGES = {
-    "wind_speed": (0, 60),
-    "wind_direction": (0, 360),
-    "power_output": (0, 10),
-}
-MEASURES = tuple(MEASURE_RANGES)
+MEASURES = ("wind_speed", "wind_direction", "power_output")
+# The highest plausible value of each measure: m/s, degrees and MW. The lowest is 0.
+MAX_SPEED, MAX_DIRECTION, MAX_POWER = 60, 360, 10
 
 CSV_FIELDS = ["timestamp", "turbine_id", *MEASURES]
 READING_KEY = ["turbine_id", "timestamp"]

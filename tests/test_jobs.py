@@ -80,6 +80,20 @@ def test_tables_can_be_queried_by_name(spark, undisturbed, tmp_path):
     assert spark.read.parquet(str(tmp_path / "result")).collect() == [("A", at(8))]
 
 
+def test_reports_run_on_the_published_readings(spark, undisturbed, tmp_path):
+    main(["report", "reporting_gaps", undisturbed.location, "--output", str(tmp_path / "result")])
+    assert values(spark.read.parquet(str(tmp_path / "result")), "gap_hours") == [21]
+
+
+def test_placeholders_have_no_lineage(spark, warehouse, tmp_path):
+    run = refresh(spark, _deliver(tmp_path / "input", reading(0), reading(2)), warehouse.location)
+    assert values(warehouse.read(tables.IMPUTED), "timestamp", "pipeline_run_id") == [
+        (at(0), run.run_id),
+        (at(1), None),
+        (at(2), run.run_id),
+    ]
+
+
 def test_wherever_a_run_stops_the_restart_gives_the_undisturbed_tables(
     spark, warehouse, undisturbed, tmp_path
 ):

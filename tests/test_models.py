@@ -1,6 +1,5 @@
 """The models: their accuracy on held-out rows, and that they never see what they predict."""
 
-import os
 from pathlib import Path
 
 import numpy as np
@@ -23,8 +22,8 @@ HALVE_POWER = """
 
 @pytest.fixture
 def fleet(data_root) -> Path:
-    """An archive large enough to measure accuracy on; MODEL_ARCHIVE may name a larger one."""
-    return data_root / os.environ.get("MODEL_ARCHIVE", "sf0.01")
+    """An archive large enough to measure accuracy on."""
+    return data_root / "sf0.01"
 
 
 def _altered(archive: Path, folder: Path, *statements: str) -> Path:
@@ -83,6 +82,11 @@ def test_anomaly_scores_single_out_logged_faults(spark, fleet):
     rows = _run(spark, models.learned_power_anomalies, fleet, READING_KEY).query("wind_speed >= 6")
     assert _area_under_roc(rows.anomaly_score, rows.in_fault) >= 0.85
 
+    # An entry that was never closed covers weeks of normal readings, which no score should mark.
+    never_closed = duck(fleet).table("fault_log").filter("ended_at IS NULL").df()
+    well_logged = rows[~rows.turbine_id.isin(never_closed.turbine_id)]
+    assert _area_under_roc(well_logged.anomaly_score, well_logged.in_fault) >= 0.97
+
 
 def test_anomaly_scores_cover_all_readings_and_ignore_the_log(spark, flooded_archive, tmp_path):
     valid = _valid(flooded_archive)

@@ -3,6 +3,7 @@
 import random
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from gustline.operators.intervals import interval_totals, mark_covered
@@ -51,15 +52,17 @@ def test_running_sum_and_latest_value(any_skew):
     assert values(actual, "key", "time", "total", "latest") == expected
 
 
-def test_runs_end_at_a_new_value_or_a_pause(any_skew):
+@pytest.mark.parametrize("min_length", [1, 4])
+def test_runs_end_at_a_new_value_or_a_pause(any_skew, min_length):
     pause, runs = timedelta(seconds=20), []
     for key, time, x in _points():
         if runs and (runs[-1][0], runs[-1][3]) == (key, x) and time - runs[-1][2] <= pause:
             runs[-1] = key, runs[-1][1], time, x, runs[-1][4] + 1
         else:
             runs.append((key, time, time, x, 1))
-    actual = find_runs(frame(SCHEMA, _points()), SERIES, "x", max_pause=pause)
-    assert values(actual, "key", "first_ts", "last_ts", "x", "length") == runs
+    actual = find_runs(frame(SCHEMA, _points()), SERIES, "x", pause, min_length=min_length)
+    expected = [run for run in runs if run[4] >= min_length]
+    assert values(actual, "key", "first_ts", "last_ts", "x", "length") == expected
 
 
 def test_interval_totals_count_a_row_for_every_interval_that_covers_it(any_skew):

@@ -18,6 +18,7 @@ def test_planted_causes_are_recovered():
         ("D", 10): {"power": 0.0},
         ("E", 12): None,
         ("F", 14): {"power": 9.0},
+        ("A", 16): {"group": "2"},
         **{(turbine, hour): None for turbine in "ABCD" for hour in (20, 21)},
     }
     rows = [
@@ -38,6 +39,7 @@ def test_planted_causes_are_recovered():
         (at(10), "D", 1, "anomalies", "weather"),
         (at(12), "E", 1, "gaps", "sensor_failure"),
         (at(14), "F", 1, "anomalies", "sensor_failure"),
+        (at(16), "A", 1, "gaps", "ingestion_problem"),
         *[(at(20), turbine, 2, "gaps", "ingestion_problem") for turbine in "ABCD"],
     ]
 

@@ -90,7 +90,7 @@ def test_batch_that_was_published_but_not_checkpointed_is_not_doubled(
         patch.setattr(Update, "publish", publish_and_fail)
         feed.route_samples(warehouse, str(folder)).awaitTermination()
     _land(folder, _sample(3, 10))
-    feed.route_samples(warehouse, str(folder)).awaitTermination()
+    main(["route", str(folder), warehouse.location])
     assert values(warehouse.read(feed.VALID_SAMPLES), "sample_id") == [1, 3]
     assert values(warehouse.read(feed.QUARANTINED_SAMPLES), "sample_id") == [2]
 
