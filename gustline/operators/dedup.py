@@ -10,18 +10,21 @@ from pyspark.sql import functions as F
 from gustline.operators import skew
 
 
-def deduplicate(rows: DataFrame, keys: Sequence[str], prefer: Sequence[Column] = ()) -> DataFrame:
+def deduplicate(
+    rows: DataFrame, keys: Sequence[str], prefer: Sequence[Column] = (), merge_nulls: bool = False
+) -> DataFrame:
     """Keep the first row of each key in the sort order `prefer`.
 
-    By default that is the lowest row by all other columns, nulls last. Rows with a null in their
-    key cannot be told to be copies, so all of them stay. The first key names the sending unit.
+    By default that is the lowest row by all other columns, nulls last. The first key names the
+    sending unit. Rows with a null in their key cannot be told to be copies, so all of them stay.
+    `merge_nulls` treats null as a value instead, which can save a pass over the rows.
     """
     prefer = prefer or [F.asc_nulls_last(name) for name in rows.columns if name not in keys]
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*prefer or keys))
     is_first = F.expr("_rank = 1")
-    keyless = reduce(or_, map(F.isnull, keys))
+    keyless = F.lit(False) if merge_nulls else reduce(or_, map(F.isnull, keys))
 
-    if skew.is_bounded(rows, keys[0]):
+    if merge_nulls or skew.is_bounded(rows, keys[0]):
         return rows.withColumn("_rank", rank).where(is_first | keyless).drop("_rank")
     # For a bare rank filter Spark keeps one row per key and task ahead of the shuffle, so a flood
     # of copies of one reading never gathers in one place. Keyless rows skip the shuffle.

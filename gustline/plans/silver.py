@@ -75,9 +75,12 @@ def with_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("date", F.col("timestamp").cast("date"))
 
 
-def deduplicate_readings(typed: DataFrame, tiebreak: Sequence[Column] = ()) -> DataFrame:
+def deduplicate_readings(
+    typed: DataFrame, tiebreak: Sequence[Column] = (), merge_nulls: bool = False
+) -> DataFrame:
     """One row per turbine and time, whichever farm's file it came in, chosen before validation."""
-    return deduplicate(typed, READING_KEY, [*map(F.asc_nulls_last, SURVIVOR_ORDER), *tiebreak])
+    order = [*map(F.asc_nulls_last, SURVIVOR_ORDER), *tiebreak]
+    return deduplicate(typed, READING_KEY, order, merge_nulls)
 
 
 def first_arrivals(samples: DataFrame) -> DataFrame:
@@ -95,8 +98,10 @@ def survivors(bronze: DataFrame, then: skew.Transform = skew.unchanged) -> DataF
 
 
 def trusted(bronze: DataFrame, then: skew.Transform = skew.unchanged) -> DataFrame:
-    """The valid ones among the `survivors`."""
-    return survivors(bronze, lambda rows: then(valid(rows)))
+    """The valid ones among the `survivors`. Rows without a key are not, so they need no care."""
+    return standardize_per_turbine(
+        bronze, lambda typed: then(valid(deduplicate_readings(typed, merge_nulls=True)))
+    )
 
 
 def is_valid() -> Column:

@@ -51,6 +51,13 @@ def test_hot_unit_stays_out_of_the_shuffle_by_turbine(spark, flooded_archive):
     assert re.search(rf"Filter .*NOT .*{FLOOD}", plan)
 
 
+def test_trusted_readings_take_one_scan_for_hot_and_one_for_ordinary_units(spark, flooded_archive):
+    plan = _plan(inputs.valid(spark, str(flooded_archive)))
+    assert plan.count("FileScan") == 2
+    assert _shuffles(plan) == [["turbine_id"], ["turbine_id", "timestamp"]]
+    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
+
+
 def test_copies_collapse_ahead_of_the_shuffle(spark, odd_archive):
     plan = _plan(steps.deduplicate_samples(spark, str(odd_archive)))
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
