@@ -1,6 +1,6 @@
 """Scoring toxicity with a bidirectional recurrent network over words and their characters.
 
-A token's input is its word vector beside the mean vector of its character trigrams, so that unseen
+A token's input is its word vector beside the maximum of its character n-grams' vectors, so that unseen
 spellings still say something. A text is read in overlapping windows and scores as its worst one: an
 insult counts the same in a long text as in a short one. Labels are per document, and in training the
 worst window answers for each. The network is fitted on a bounded sample and scores in one scan.
@@ -20,11 +20,12 @@ from gustline.llm.labelled import labelled_sample
 from gustline.llm.recurrent import Adam, Pass, Weights, initial_weights
 from gustline.llm.text import tokens
 
-_TRIGRAM_BUCKETS = 2**15
-_CHUNK_TOKENS = 2**19
+_GRAM_LENGTHS = (4, 6)
+_CHUNK_TOKENS = 2**18
 _CHUNK_WINDOWS = 256
-# A word seen in fewer documents has no vector of its own.
+# A word or n-gram seen in fewer documents has no vector of its own.
 _MIN_DOCUMENTS = 3
+_LEAN_SCALE = 6
 
 
 @dataclass(frozen=True)
@@ -33,9 +34,11 @@ class Settings:
     stride: int = 18
     embedding: int = 8
     hidden: int = 12
-    steps: int = 300
+    steps: int = 160
     batch: int = 32
     learning_rate: float = 0.02
+    # The many vectors of words and n-grams learn slowly, or they would memorise documents.
+    embedding_rate: float = 0.002
     seed: int = 0
 
     def __post_init__(self):
@@ -43,6 +46,19 @@ class Settings:
             raise ValueError("a stride beyond the window would leave tokens unread")
 
 
+def _gram_hashes(words: pa.Array, widths: np.ndarray) -> np.ndarray:
+    """The hashes of the character n-grams of each word, which is marked at both ends."""
+    longest = max(_GRAM_LENGTHS)
+    spelt = "".join(f"<{word or ' '}{'>' * (longest - 1)}" for word in words.to_pylist())
+    codes = np.frombuffer(spelt.encode("utf-32-le"), np.uint32)
+    starts = ranges(offsets_of(widths + longest)[:-1], widths)
+    hashes, wanted = np.zeros(len(starts), np.uint64), []
+    for length in range(1, longest + 1):
+        hashes = (hashes + codes[starts + length - 1]) * 0x9E3779B97F4A7C15
+        wanted += [hashes] * (length in _GRAM_LENGTHS)
+    return np.column_stack(wanted).ravel()
+
+
 class _Texts:
     """Lists of tokens as windows of numbers into their distinct words. The empty word pads."""
 
@@ -61,12 +77,13 @@ class _Texts:
         self._origins, self._ends = bounds[:-1].repeat(self._counts), bounds[1:].repeat(self._counts)
         self._slots = np.arange(settings.window)[:, None]
 
-        spelt = "".join(f"<{word or ' '}>" for word in self.words.to_pylist())
-        codes = np.frombuffer(spelt.encode("utf-32-le"), np.uint32).astype(np.uint64)
-        trigrams = scramble(codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:]) % _TRIGRAM_BUCKETS
-        self._trigrams = trigrams.astype(np.int32)
-        self._widths = np.maximum(pc.utf8_length(self.words).to_numpy(), 1)
-        self._spellings = offsets_of(self._widths + 2)
+        widths = np.maximum(pc.utf8_length(self.words).to_numpy(), 1)
+        parts = chunks(widths, _CHUNK_TOKENS)
+        grams = pa.chunked_array([_gram_hashes(self.words[part], widths[part]) for part in parts])
+        grams = grams.dictionary_encode().combine_chunks()
+        self._gram_numbers = grams.indices.to_numpy()
+        self._spellings = offsets_of(widths * len(_GRAM_LENGTHS))
+        self.hashes = {"words": hash_strings(self.words), "grams": grams.dictionary.to_numpy()}
 
     def windows_of(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of the texts' windows, end to end, and how many each text has."""
@@ -77,10 +94,18 @@ class _Texts:
         at = self._origins[windows] + self.starts[windows] + self._slots
         return self.numbers[np.where(at < self._ends[windows], at, -1)]
 
-    def trigrams_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The buckets of the words' trigrams, end to end, and how many each word has."""
-        widths = self._widths[words]
-        return self._trigrams[ranges(self._spellings[words], widths)], widths
+    def grams_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the words' n-grams, end to end, and how many each word has."""
+        counts = self._spellings[words + 1] - self._spellings[words]
+        return self._gram_numbers[ranges(self._spellings[words], counts)], counts
+
+    def frequencies(self, labels: np.ndarray) -> dict[str, np.ndarray]:
+        """In how many texts of either label each word and each n-gram occurs."""
+        words, grams = (np.zeros((2, len(hashes)), int) for hashes in self.hashes.values())
+        for label, numbers in zip(labels, np.split(self.numbers, np.cumsum(self.lengths))):
+            words[int(label), numbers] += 1
+            grams[int(label), self.grams_of(pc.unique(numbers).to_numpy())[0]] += 1
+        return {"words": words, "grams": grams}
 
 
 def _sum_by_row(rows: np.ndarray, gradients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,18 +118,20 @@ class _Reader:
 
     def __init__(self, model: "ToxicityModel", texts: _Texts):
         self._weights, self._texts = model.weights, texts
-        known = pc.index_in(hash_strings(texts.words), pa.array(model.vocabulary))
-        self._rows = known.fill_null(len(model.vocabulary)).to_numpy()
+        self._rows = {
+            name: pc.index_in(texts.hashes[name], pa.array(known)).fill_null(len(known)).to_numpy()
+            for name, known in model.vocabularies.items()
+        }
 
     def _vectors(self, words: np.ndarray) -> np.ndarray:
-        buckets, widths = self._texts.trigrams_of(words)
-        sums = np.add.reduceat(self._weights["trigrams"].take(buckets, 0), offsets_of(widths)[:-1])
-        spelling = sums / widths[:, None].astype(sums.dtype)
-        return np.hstack([self._weights["words"].take(self._rows[words], 0), spelling])
+        grams, counts = self._texts.grams_of(words)
+        of_grams = self._weights["grams"].take(self._rows["grams"][grams], 0)
+        spelling = np.maximum.reduceat(of_grams, offsets_of(counts)[:-1])
+        return np.hstack([self._weights["words"].take(self._rows["words"][words], 0), spelling])
 
     def _logits(self, windows: np.ndarray) -> np.ndarray:
         words = self._texts.words_in(windows)
-        used = np.zeros(len(self._rows), bool)
+        used = np.zeros(len(self._texts.words), bool)
         used[words] = True
         vectors, words = self._vectors(np.flatnonzero(used)), (np.cumsum(used) - 1)[words]
         parts = np.array_split(words, -(-len(windows) // _CHUNK_WINDOWS), axis=1)
@@ -121,47 +148,50 @@ class _Reader:
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> dict[str, tuple]:
         """Per weight array, the rows that the windows' mean log loss depends on, and its slope."""
         words = self._texts.words_in(windows)
-        flat = words.ravel()
-        applied = Pass(self._weights, self._vectors(flat).reshape(*words.shape, -1).mT, True)
+        vectors = self._vectors(words.ravel())
+        applied = Pass(self._weights, vectors.reshape(*words.shape, -1).mT, for_training=True)
         of_weights, of_inputs = applied.gradients((sigmoid(applied.logits) - labels) / len(labels))
-        of_words, of_spelling = np.hsplit(of_inputs.mT.reshape(len(flat), -1), 2)
-        buckets, widths = self._texts.trigrams_of(flat)
+        of_words, of_spelling = np.hsplit(of_inputs.mT.reshape(vectors.shape), 2)
+        grams, counts = self._texts.grams_of(words.ravel())
+        rows = self._rows["grams"][grams]
+        is_maximum = self._weights["grams"][rows] == np.hsplit(vectors, 2)[1].repeat(counts, axis=0)
         return {
             **{name: (..., gradient) for name, gradient in of_weights.items()},
-            "words": _sum_by_row(self._rows[flat], of_words),
-            "trigrams": _sum_by_row(buckets, (of_spelling / widths[:, None]).repeat(widths, axis=0)),
+            "words": _sum_by_row(self._rows["words"][words.ravel()], of_words),
+            "grams": _sum_by_row(rows, is_maximum * of_spelling.repeat(counts, axis=0)),
         }
 
 
+def _lean(counts: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Near 1 for an item that many texts have and all of them toxic, 0 if it says nothing."""
+    prior = (labels.sum() + 1) / (len(labels) + 2)
+    excess = counts[1] - counts[0] * prior / (1 - prior)
+    return (np.maximum(excess, 0) / (counts.sum(axis=0) + _MIN_DOCUMENTS + 1)) ** 2
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Row i of the word vectors belongs to hash i of `vocabulary`, and the last to all others."""
+    """Vector i of the `words` or `grams` is for hash i of its vocabulary, the last for all others."""
 
     settings: Settings
-    vocabulary: np.ndarray
+    vocabularies: dict[str, np.ndarray]
     weights: Weights
 
     @classmethod
     def _untrained(cls, texts: _Texts, labels: np.ndarray, settings: Settings) -> "ToxicityModel":
-        """Random weights, but for one input that starts as a word's lean towards label 1.
+        """Random weights, but for one input each that starts as a word's or n-gram's `_lean`.
 
         Without it, the worst window of a long text would at first say nothing about its label.
         """
-        owners = np.arange(len(labels)).repeat(texts.lengths)
-        seen = pc.unique(owners * len(texts.words) + texts.numbers[:-1]).to_numpy()
-        owners, words = np.divmod(seen, len(texts.words))
-        documents = np.bincount(words, minlength=len(texts.words))
-        prior = (labels.sum() + 1) / (len(labels) + 2)
-        excess = np.bincount(words, labels[owners] - prior, len(texts.words)) / (1 - prior)
-        known = documents >= _MIN_DOCUMENTS
-
-        random = np.random.default_rng(settings.seed)
+        random, vocabularies = np.random.default_rng(settings.seed), {}
         weights = initial_weights(2 * settings.embedding, settings.hidden, random)
-        weights["trigrams"] = random.normal(0, 0.02, (_TRIGRAM_BUCKETS, settings.embedding))
-        weights["words"] = random.normal(0, 0.02, (known.sum() + 1, settings.embedding))
-        weights["words"][:-1, 0] = 4 * (excess / (documents + 2 * _MIN_DOCUMENTS))[known]
+        for name, counts in texts.frequencies(labels).items():
+            known = counts.sum(axis=0) >= _MIN_DOCUMENTS
+            vocabularies[name] = texts.hashes[name][known]
+            weights[name] = random.normal(0, 0.02, (known.sum() + 1, settings.embedding))
+            weights[name][:-1, 0] = _LEAN_SCALE * _lean(counts[:, known], labels)
         weights = {name: value.astype(np.float32) for name, value in weights.items()}
-        return cls(settings, hash_strings(texts.words)[known], weights)
+        return cls(settings, vocabularies, weights)
 
     @classmethod
     def train(cls, lists: pa.Array, labels: np.ndarray, settings: Settings) -> "ToxicityModel":
@@ -174,9 +204,11 @@ class ToxicityModel:
         for step in range(1, settings.steps + 1 if classes else 0):
             batch = np.concatenate([random.choice(rows, settings.batch // 2) for rows in classes])
             windows, _ = reader.worst_windows(batch)
-            rate = settings.learning_rate * (1 - (step - 1) / settings.steps)
+            decay = 1 - (step - 1) / settings.steps
             for name, (rows, gradient) in reader.gradients(windows, labels[batch]).items():
-                optimizer.update(name, gradient, rate, step, rows)
+                is_table = name in model.vocabularies
+                rate = settings.embedding_rate if is_table else settings.learning_rate
+                optimizer.update(name, gradient, rate * decay, step, rows)
         return model
 
     def read(self, lists: pa.Array) -> pa.StructArray:
