@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from gustline.functions.stats import clamp
 from gustline.operators import skew
+from gustline.scratch import materialize
 
 # A quantile sketch of this accuracy misplaces a value by at most 1/accuracy of the ranks.
 _SKETCH_ACCURACY = 100_000
-# The search for a hot key's Huber slope narrows its range by this factor, this many times.
-_CELLS, _NARROWINGS = 16_384, 3
+# The search for a hot key's Huber slope narrows its range by this factor, down to this relative width.
+_CELLS, _TOLERANCE = 16_384, 1e-12
 
 
 def prepare_median(
@@ -66,13 +67,18 @@ def _sign_change(knots: DataFrame, key: str) -> DataFrame:
 
 
 def _narrowed_sign_change(knots: DataFrame, key: str) -> DataFrame:
-    """`_sign_change` for huge keys: merge the knots into cells, find the right cell, and repeat."""
+    """`_sign_change` for huge keys: merge the knots into cells, find the right cell, and repeat.
+
+    It ends when every range is within the tolerance, or has stopped narrowing because its ends are
+    neighbouring knots, between which the root is exact.
+    """
 
     def squashed(name: str) -> Column:
         # Keeps the order, but stops a few far knots from making every cell wide.
         return F.signum(name) * F.log1p(F.abs(name))
 
-    ranges = knots.groupBy(key).agg(F.min("position").alias("low"), F.max("position").alias("high"))
+    ends = F.min("position").alias("low"), F.max("position").alias("high")
+    ranges = materialize(knots.groupBy(key).agg(*ends))
     share = F.try_divide(squashed("position") - squashed("low"), squashed("high") - squashed("low"))
     cell = (
         F.when(F.col("position") <= F.col("low"), -1)
@@ -80,11 +86,13 @@ def _narrowed_sign_change(knots: DataFrame, key: str) -> DataFrame:
         .otherwise(F.ceil(share * _CELLS))
     )
     sums = [F.sum(name).alias(name) for name in ("slope", "intercept", "pull", "row_count")]
-    for _ in range(_NARROWINGS):
+    while True:
         placed = skew.MeasuredLookup(ranges.select(key, "low", "high"), [key]).join(knots)
         cells = placed.groupBy(key, cell).agg(F.max("position").alias("position"), *sums)
-        ranges = _sign_change(cells, key)
-    return ranges
+        previous, ranges = ranges, materialize(_sign_change(cells, key))
+        too_wide = ranges.where(squashed("high") - squashed("low") > _TOLERANCE)
+        if too_wide.join(previous, [key, "low", "high"], "anti").isEmpty():
+            return ranges
 
 
 def huber_slope(rows: DataFrame, key: str, x: Column, y: Column, delta: Column) -> DataFrame:

@@ -19,7 +19,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from gustline.scratch import materialize
+from gustline.scratch import materialize, scratch_folder
+from gustline.sources.files import Files
 
 MAX_KEY_ROWS = "spark.gustline.maxKeyRows"
 MAX_BROADCAST_BYTES = "spark.gustline.maxBroadcastBytes"
@@ -41,31 +42,31 @@ def unchanged(rows: DataFrame) -> DataFrame:
 class HotKeys:
     """The hot values of a key column, as text.
 
-    `values` is None if there are too many to list. `only` says that all of the frame's rows take
-    the hot form, and `stored` that they are cheap to read again.
+    A few are listed in `values`, so that a filter on them reaches the scan. Many are kept in the
+    Parquet folders `tables`, and matched by a join. `only` says that all of the frame's rows take the
+    hot form, and `stored` that they are cheap to read again.
     """
 
-    values: Sequence[str | None] | None = ()
+    values: Sequence[str | None] = ()
+    tables: Sequence[str] = ()
     only: bool = False
     stored: bool = False
 
-    @classmethod
-    def of(cls, values: Sequence[str | None]) -> "HotKeys":
-        if len(values) > MAX_LISTED_KEYS:
-            return cls(values=None, only=True)
-        return cls(sorted(values, key=repr))
-
     @property
     def exist(self) -> bool:
-        return self.only or bool(self.values)
+        return self.only or bool(self.values or self.tables)
 
-    def includes(self, key: str) -> Column:
-        """Whether a row's key is hot. Never null, and simple enough to reach the Parquet scan."""
-        if self.values is None:
-            return F.lit(True)
-        column = F.col(key)
+    def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """The rows with a hot key, and the others."""
+        column, names = F.col(key), rows.columns
         listed = column.cast("string").isin([value for value in self.values if value is not None])
-        return column.isNull() | listed if None in self.values else column.isNotNull() & listed
+        is_hot = column.isNull() | listed if None in self.values else column.isNotNull() & listed
+        if self.tables:
+            keys = rows.sparkSession.read.schema("value string").parquet(*self.tables).distinct()
+            keys = MeasuredLookup(keys.selectExpr("array(value) AS _key", "true AS _hot"), ["_key"])
+            rows = keys.join(rows.withColumn("_key", F.array(column.cast("string"))), "left")
+            is_hot |= F.col("_hot").isNotNull()
+        return rows.where(is_hot).select(names), rows.where(~is_hot).select(names)
 
 
 def _setting(rows: DataFrame, name: str) -> int:
@@ -85,18 +86,29 @@ def _note(rows: DataFrame, key: str, hot: HotKeys) -> DataFrame:
 
 def _noted(rows: DataFrame, key: str) -> HotKeys | None:
     note = rows.schema[key].metadata.get(_METADATA_FIELD)
-    return None if note is None else HotKeys(**json.loads(note))
+    if note is None:
+        return None
+    # A note can be saved in a Parquet file, and so outlive its scratch tables.
+    hot = HotKeys(**json.loads(note))
+    return hot if all(Files(rows.sparkSession, it).exists(it) for it in hot.tables) else None
 
 
 def _count(rows: DataFrame, key: str) -> HotKeys:
     """A key is hot with over `maxKeyRows` rows, or if it alone outweighs an average task."""
-    limit = _setting(rows, MAX_KEY_ROWS)
+    limit, seen = _setting(rows, MAX_KEY_ROWS), Observation()
     sizes = rows.groupBy(F.col(key).cast("string").alias("value")).count()
-    large = sizes.where(f"count > {min(limit, _NEGLIGIBLE_ROWS)}")
+    large = sizes.observe(seen, F.sum("count").alias("rows"))
+    large = large.where(f"count > {min(limit, _NEGLIGIBLE_ROWS)}")
     largest = dict(large.orderBy(F.desc("count")).take(MAX_LISTED_KEYS + 1))
-    if any(size <= limit for size in largest.values()):
-        limit = min(limit, rows.count() // _shuffle_tasks(rows))
-    return HotKeys.of([value for value, size in largest.items() if size > limit])
+    if not largest:
+        return HotKeys()
+    limit = min(limit, max(seen.get["rows"] // _shuffle_tasks(rows), _NEGLIGIBLE_ROWS))
+    values = [value for value, size in largest.items() if size > limit]
+    if len(values) <= MAX_LISTED_KEYS:
+        return HotKeys(sorted(values, key=repr))
+    table = f"{scratch_folder(rows.sparkSession, 'hot-keys')}/rows"
+    sizes.where(f"count > {limit}").select("value").write.parquet(table)
+    return HotKeys(tables=[table])
 
 
 def hot_keys(rows: DataFrame, key: str) -> HotKeys:
@@ -123,10 +135,10 @@ def is_bounded(rows: DataFrame, key: str) -> bool:
 def union(key: str, *frames: DataFrame) -> DataFrame:
     """Union by name, absent columns null; a key is hot if it is hot in any of the frames."""
     found = [hot_keys(frame, key) for frame in frames]
-    if any(hot.values is None for hot in found):
-        merged = HotKeys(values=None, only=True)
-    else:
-        merged = HotKeys.of(list({value for hot in found for value in hot.values}))
+    merged = HotKeys(
+        sorted({value for hot in found for value in hot.values}, key=repr),
+        sorted({table for hot in found for table in hot.tables}),
+    )
     rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
     # The hot form is right for any key, so a few other rows are no reason to split hot ones again.
     return _note(rows, key, replace(merged, only=any(hot.only for hot in [merged, *found])))
@@ -148,9 +160,9 @@ def route(
             rows, found = materialize(rows), replace(found, stored=True)
         return _note(hot(_note(rows, key, found)), key, found)
 
-    hot_rows = _note(rows.where(found.includes(key)), key, replace(found, only=True))
-    of_hot = route(hot_rows, key, ordinary, hot, single_pass)
-    of_ordinary = ordinary(bounded(rows.where(~found.includes(key)), key))
+    hot_rows, ordinary_rows = found.split(rows, key)
+    of_hot = route(_note(hot_rows, key, replace(found, only=True)), key, ordinary, hot, single_pass)
+    of_ordinary = ordinary(bounded(ordinary_rows, key))
     return _note(of_ordinary.unionByName(of_hot), key, found)
 
 
@@ -199,7 +211,8 @@ def join_lookup(
     on = list(on) or [key]
 
     def join_hot(part: DataFrame) -> DataFrame:
-        return MeasuredLookup(lookup.where(hot_keys(part, key).includes(key)), on).join(part, how)
+        of_hot_keys, _ = hot_keys(part, key).split(lookup, key)
+        return MeasuredLookup(of_hot_keys, on).join(part, how)
 
     return route(rows, key, lambda part: part.join(lookup, on, how), join_hot, single_pass=True)
 

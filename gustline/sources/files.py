@@ -4,6 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+# What Spark calls the folder of a partition whose value is null or empty.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Files:
     """The Hadoop file system that holds `location`, for folder listings and small text files."""
@@ -15,10 +18,13 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The absolute form of a path, with its file system's scheme."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def uri(self, path: str) -> str:
         """The absolute, percent-encoded form in which Spark reports paths."""
-        qualified = self._fs.makeQualified(self._path(path)).toString()
-        return self._path(qualified).toUri().toString()
+        return self._path(self.qualified(path)).toUri().toString()
 
     def names(self, folder: str) -> list[str]:
         """The sorted names of a folder's entries; none if the folder does not exist."""

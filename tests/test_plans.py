@@ -1,6 +1,7 @@
 """The properties of the physical plans on which the jobs' cost at scale rests."""
 
 import re
+from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -82,10 +83,19 @@ def test_every_row_takes_the_form_for_the_size_of_its_key(set_conf):
     assert _forms_taken(_keys(null=1, b=5)) == [(None, "ordinary", 1), ("b", "hot", 5)]
 
 
-def test_all_keys_are_hot_when_there_are_too_many_to_list(set_conf, monkeypatch):
+def test_ordinary_keys_keep_their_form_when_too_many_are_hot_to_list(spark, set_conf):
     set_conf(skew.MAX_KEY_ROWS, 1)
-    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 1)
-    assert _forms_taken(_keys(a=1, b=2, c=2)) == [("a", "hot", 1), ("b", "hot", 2), ("c", "hot", 2)]
+    key = F.expr("CASE WHEN id < 2 THEN NULL WHEN id < 2400 THEN id DIV 2 ELSE id END")
+    rows = spark.range(3000).withColumn("key", key)
+    assert Counter(row[1:] for row in _forms_taken(rows)) == {("hot", 2): 1200, ("ordinary", 1): 600}
+
+    def sized(part: DataFrame) -> DataFrame:
+        return skew.with_group_values(part, "key", ["key"], size=F.count("*"))
+
+    routed = skew.colocated(rows, "key", sized)
+    assert _shuffles(_plan(routed)) == [["key"]]
+    assert Counter(values(routed, "size")) == {2: 2400, 1: 600}
+    assert skew.join_lookup(rows, spark.range(2500).toDF("key"), "key").count() == 2498
 
 
 def test_key_that_outweighs_an_average_task_is_hot_below_the_limit(spark):

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gustline.operators import clipping, skew
+from gustline.operators import clipping, robust, skew
 from gustline.operators.robust import huber_slope, prepare_median
 from gustline.queries import reports
 from tests.compare import stated, to_pandas
@@ -63,7 +63,8 @@ def test_clipping_a_histogram_is_exact_however_coarse_it_starts(set_conf, monkey
     _assert_clipped_like_a_plain_loop({"far": far_outlier, None: rng.exponential(size=3_000)})
 
 
-def test_huber_slope_is_not_dragged_by_stops(any_skew):
+def test_huber_slope_is_not_dragged_by_stops_however_coarse_its_search(any_skew, monkeypatch):
+    monkeypatch.setattr(robust, "_CELLS", 8)
     rng = np.random.default_rng(2)
     x = np.append(rng.uniform(0.1, 3, 200), 1e-12)
     y = np.where(rng.random(x.size) < 0.1, 0, 0.9 * x) + rng.normal(0, 0.05, x.size)
