@@ -78,3 +78,32 @@ def interval_totals(
     at_ends = totals.where(F.col("_sign").isNotNull())
     covered = at_ends.groupBy(interval_id).agg(*map(difference, amounts))
     return intervals.join(covered, interval_id, "left").fillna(0, subset=list(amounts))
+
+
+def mark_overlapped(
+    intervals: DataFrame,
+    others: DataFrame,
+    series: Series,
+    interval_id: str,
+    start: str,
+    end: str,
+    flags: Mapping[str, Column],
+) -> DataFrame:
+    """Per `interval_id`, each flag: whether it overlaps one of `others` that meets the condition.
+
+    The overlapping ones are those that start before its end, less those that are over at its start.
+    """
+    sides = {"opened": 1, "closed": -1}
+    events = {
+        f"{name}_{side}": (F.col(name) & (F.col("_sign") == sign)).cast("int")
+        for name in flags
+        for side, sign in sides.items()
+    }
+    steps = _ends(others.withColumns(dict(flags)), series, start, end, *flags).withColumns(events)
+    tick = F.when(F.col("_sign") == -1, timedelta(microseconds=1)).otherwise(timedelta(0))
+    probes = _ends(intervals, series, start, end, interval_id)
+    probes = probes.withColumn(series.time, F.col(series.time) - tick)
+    merged = skew.union(series.unit, probes, steps)
+    totals = accumulate(merged, series, sums={name: F.coalesce(name, F.lit(0)) for name in events})
+    overlaps = [(F.max(f"{name}_opened") > F.min(f"{name}_closed")).alias(name) for name in flags]
+    return totals.where(F.col(interval_id).isNotNull()).groupBy(interval_id).agg(*overlaps)

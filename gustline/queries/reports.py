@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.operators.sampling import stratified_sample
-from gustline.operators.skew import Transform
+from gustline.operators.skew import Transform, unchanged
 from gustline.plans import gold, silver, tables
 from gustline.queries import inputs
 from gustline.reports import anomalies, availability, faults, fleet, ingestion, production, quality
+from gustline.reports.loggers import cross_check
 from gustline.reports.root_causes import root_causes, symptoms
 from gustline.schema import READING_COLUMNS
 from gustline.sources.archive import read_table
@@ -202,11 +203,16 @@ def fault_impact(spark: SparkSession, archive: str) -> DataFrame:
 
 def lost_energy_by_cause(spark: SparkSession, archive: str) -> DataFrame:
     """The energy that each turbine lost per month, by the kind of fault logged at the time."""
-    log = inputs.faults(spark, archive)
-    return _assessed(spark, archive, then=lambda rows: faults.lost_energy(rows, log))
+    return faults.lost_energy(_assessed(spark, archive, unchanged), inputs.faults(spark, archive))
 
 
 def anomaly_root_causes(spark: SparkSession, archive: str) -> DataFrame:
     """Attribute each episode of trouble to a sensor, ingestion, the weather or the turbine."""
     hours = inputs.survivors(spark, archive, then=symptoms)
     return root_causes(hours, inputs.faults(spark, archive), inputs.registry(spark, archive))
+
+
+def logger_cross_check(spark: SparkSession, archive: str) -> DataFrame:
+    """How far each turbine's hourly logger differs from its ten-minute one, day by day."""
+    samples = silver.valid(silver.first_arrivals(inputs.samples(spark, archive)))
+    return cross_check(inputs.valid(spark, archive), samples)

@@ -83,8 +83,8 @@ def daily_completeness(valid: DataFrame, registry: DataFrame) -> DataFrame:
     return _days_in_service(valid, registry).withColumns(figures).drop("hours")
 
 
-def group_outages(valid: DataFrame, registry: DataFrame, min_units: int = 3) -> DataFrame:
-    """Periods in which under half of a farm reported, which points to ingestion, not a sensor."""
+def farm_down_hours(valid: DataFrame, registry: DataFrame, min_units: int = 3) -> DataFrame:
+    """The hours in which under half of a farm's units in service reported, with `silent_count`."""
     per_hour = [F.sum(F.getbit("hours", F.lit(hour))) for hour in range(24)]
     farm_days = (
         _days_in_service(valid, registry.where(F.col("data_group").isNotNull()))
@@ -93,23 +93,27 @@ def group_outages(valid: DataFrame, registry: DataFrame, min_units: int = 3) ->
         .where(F.col("units") >= min_units)
     )
     farm_hours = farm_days.select("*", F.posexplode("per_hour").alias("hour", "reporting"))
-    down = farm_hours.where(2 * F.col("reporting") < F.col("units")).select(
+    return farm_hours.where(2 * F.col("reporting") < F.col("units")).select(
         "data_group",
         (F.col("date").cast("timestamp") + F.col("hour") * F.lit(HOUR)).alias("hour_start"),
-        (F.col("units") - F.col("reporting")).alias("max_silent_count"),
-        F.lit(True).alias("is_down"),
+        (F.col("units") - F.col("reporting")).alias("silent_count"),
     )
+
+
+def group_outages(valid: DataFrame, registry: DataFrame, min_units: int = 3) -> DataFrame:
+    """Periods in which under half of a farm reported, which points to ingestion, not a sensor."""
+    down = farm_down_hours(valid, registry, min_units).withColumn("is_down", F.lit(True))
     incidents = find_runs(
         skew.bounded(down, "data_group"),
         Series(keys=("data_group",), time="hour_start"),
         "is_down",
         max_pause=HOUR,
-        peaks=["max_silent_count"],
+        peaks=["silent_count"],
     )
     return incidents.select(
         "data_group",
         F.col("first_ts").alias("started_at"),
         (F.col("last_ts") + HOUR).alias("ended_at"),
         F.col("length").alias("hour_count"),
-        "max_silent_count",
+        F.col("silent_count").alias("max_silent_count"),
     )

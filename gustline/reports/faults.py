@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import hour_start, month_start
+from gustline.operators import skew
 from gustline.operators.intervals import interval_totals, mark_covered
 from gustline.schema import BY_TURBINE, READING_KEY
+from gustline.scratch import materialize
 
 MECHANICAL_FAULTS = ["gearbox", "converter", "pitch"]
+FAULT_KINDS = [*MECHANICAL_FAULTS, "icing", "grid", "service", "sensor"]
 # Sums of this type are exact, so subtracting two running totals loses nothing.
 _EXACT_MW = "decimal(18, 15)"
 
@@ -19,11 +22,6 @@ def fault_kind() -> Column:
     return F.lower(F.trim("fault_type"))
 
 
-def close_forgotten(faults: DataFrame, after: timedelta = timedelta(days=1)) -> DataFrame:
-    """End the open faults. Crews forget to close entries, which would then explain everything."""
-    return faults.withColumn("ended_at", F.coalesce("ended_at", F.col("started_at") + after))
-
-
 def mark_faults(rows: DataFrame, faults: DataFrame, **flags: Column) -> DataFrame:
     """Add each flag: whether a fault that meets its condition was going on at the row's time."""
     return mark_covered(rows, faults, BY_TURBINE, "started_at", "ended_at", flags)
@@ -56,28 +54,59 @@ def fault_impact(faults: DataFrame, ledger: DataFrame) -> DataFrame:
     return totals.select("fault_id", "turbine_id", *counts, avg_power.alias("avg_power"))
 
 
+def _fault_hours(faults: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each fault's first `timestamp` in every clock hour that it touches on the readings' dates."""
+    dates = F.collect_set(F.to_date("timestamp")).alias("dates")
+    calendar = readings.agg(F.struct(dates, F.max("timestamp").alias("last"))).scalar()
+    last = F.least(F.col("ended_at") - timedelta(microseconds=1), F.col("calendar.last"))
+    begun = faults.dropna(subset="turbine_id").withColumn("calendar", calendar)
+    days = begun.where(F.col("started_at") <= last).withColumn("date", F.explode("calendar.dates"))
+    midnight, hour = F.col("date").cast("timestamp"), timedelta(hours=1)
+    span = F.greatest(midnight, hour_start("started_at")), F.least(midnight + 23 * hour, last)
+    hours = days.where(span[0] <= span[1]).withColumn("hour", F.explode(F.sequence(*span, F.lit(hour))))
+    return hours.select("turbine_id", F.greatest("hour", "started_at").alias("timestamp"))
+
+
 def lost_energy(assessed: DataFrame, faults: DataFrame) -> DataFrame:
     """Per turbine, month and cause, the energy by which readings fell short of the maker's curve.
 
     `assessed` comes from `fleet.with_expected_power`. A clock hour is shared equally among its
-    readings. A reading within several faults counts once, for the first of the causes below.
+    readings. A reading within several faults counts once, for the first of `FAULT_KINDS`, then for
+    `other`. An entry without an end lasts to the fleet's last reading; time that only such entries
+    cover is set apart by `fault_is_open`, as a crew may have forgotten to close them.
+
+    `unassessed_hours` counts the clock hours under a fault that have no reading to assess, so that
+    their loss is unknown. Each counts for the cause that holds first in it. As in the availability
+    reports, the calendar is the dates on which any turbine has a reading.
     """
-    causes = {
-        "mechanical": fault_kind().isin(MECHANICAL_FAULTS),
-        **{kind: fault_kind() == kind for kind in ("icing", "grid", "service")},
-        "other": F.lit(True),
-    }
     shortfall = F.greatest(F.col("expected_power") - F.col("power_output"), F.lit(0.0))
-    readings = assessed.select(*READING_KEY, shortfall.alias("shortfall"))
+    readings = materialize(assessed.select(*READING_KEY, shortfall.alias("shortfall")))
+    logged_hours = materialize(_fault_hours(faults, readings))
+    causes = {**{kind: fault_kind() == kind for kind in FAULT_KINDS}, "other": F.lit(True)}
+    moments = skew.union("turbine_id", readings, logged_hours)
+    moments = mark_faults(moments, faults, **causes, is_closed=F.col("ended_at").isNotNull())
+
     cause = F.coalesce(*[F.when(F.col(name), name) for name in causes], F.lit("none_logged"))
-    hours = (
-        mark_faults(readings, close_forgotten(faults), **causes)
-        .groupBy("turbine_id", hour_start("timestamp").alias("hour"), cause.alias("cause"))
-        .agg(F.count("*").alias("readings"), F.avg("shortfall").alias("shortfall"))
+    hours = moments.groupBy(
+        "turbine_id",
+        hour_start("timestamp").alias("hour"),
+        cause.alias("cause"),
+        F.expr("other AND NOT is_closed").alias("fault_is_open"),
+    ).agg(
+        F.count("shortfall").alias("readings"),
+        F.coalesce(F.avg("shortfall"), F.lit(0.0)).alias("shortfall"),
+        F.min("timestamp").alias("first"),
     )
-    share = F.col("readings") / F.sum("readings").over(Window.partitionBy("turbine_id", "hour"))
+    whole_hour = Window.partitionBy("turbine_id", "hour")
+    share = F.try_divide("readings", F.sum("readings").over(whole_hour))
+    is_unassessed = share.isNull() & (F.col("first") == F.min("first").over(whole_hour))
     return (
-        hours.withColumn("share", share)
-        .groupBy("turbine_id", month_start("hour").alias("month"), "cause")
-        .agg(F.sum("share").alias("hours"), F.sum(F.expr("share * shortfall")).alias("lost_mwh"))
+        hours.withColumns({"share": F.coalesce(share, F.lit(0.0)), "is_unassessed": is_unassessed})
+        .where("share > 0 OR is_unassessed")
+        .groupBy("turbine_id", month_start("hour").alias("month"), "cause", "fault_is_open")
+        .agg(
+            F.sum("share").alias("hours"),
+            F.sum(F.expr("share * shortfall")).alias("lost_mwh"),
+            F.count_if("is_unassessed").alias("unassessed_hours"),
+        )
     )

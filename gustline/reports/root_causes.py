@@ -5,123 +5,155 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import hour_start
+from gustline.functions.clock import hour_start, hours_between
 from gustline.operators import skew
+from gustline.operators.intervals import interval_totals, mark_covered, mark_overlapped
 from gustline.operators.ordered import find_runs
 from gustline.operators.series import Series
-from gustline.plans import gold
-from gustline.reports.faults import close_forgotten, fault_kind, mark_faults
-from gustline.schema import READING_KEY, TURBINE_DAY
+from gustline.plans import gold, silver
+from gustline.reports.availability import farm_down_hours, reporting_gaps
+from gustline.reports.faults import fault_kind
+from gustline.schema import BY_TURBINE, READING_KEY, TURBINE_DAY
 from gustline.scratch import materialize
 
 HOUR = timedelta(hours=1)
 # Turbines shut down to protect themselves from this wind speed on, in m/s.
 STORM_SPEED = 25
 
-# The first clue that holds for any hour of an episode decides its cause.
+# The first clue that holds for an episode decides its cause.
 DIAGNOSES = [
     # (evidence, cause, clue)
-    ("farm_lost_data", "ingestion_problem", "symptom != 'anomalies' AND peer_share >= 0.5"),
-    ("misfiled_or_mistimed", "ingestion_problem", "symptom = 'gaps' AND length = 1 AND reported"),
+    ("farm_lost_data", "ingestion_problem", "symptom != 'anomalies' AND farm_share >= 0.5"),
+    ("misfiled_or_mistimed", "ingestion_problem", "symptom = 'gaps' AND NOT is_silence"),
     ("logged_sensor_fault", "sensor_failure", "in_sensor_fault"),
     ("invalid_values", "sensor_failure", "symptom = 'rejects'"),
     ("logged_icing", "weather", "in_icing"),
     ("power_follows_wind", "weather", "symptom = 'anomalies' AND follows_wind"),
     ("logged_fault", "turbine_fault", "in_other_fault"),
     ("lone_silence", "sensor_failure", "symptom = 'gaps'"),
-    ("farm_moved_together", "weather", "peer_share >= 0.5"),
+    ("farm_moved_together", "weather", "farm_share >= 0.5"),
     ("drop_despite_wind", "turbine_fault", "is_drop"),
     ("power_without_wind", "sensor_failure", "true"),
 ]
-_CLUES = [
-    "peer_share",
-    "reported",
-    "follows_wind",
-    "is_drop",
-    "in_sensor_fault",
-    "in_icing",
-    "in_other_fault",
-]
+_TURBINE_HOURS = Series(keys=("turbine_id",), time="hour_start")
 
 
 def symptoms(survivors: DataFrame) -> DataFrame:
-    """Per turbine and hour, the `symptom` that at least half of its rows show, if any."""
+    """Per turbine and hour: all `symptoms` that any of its rows shows, and what it reported."""
 
     def describe(rows: DataFrame) -> DataFrame:
         speed = F.when(F.col("quarantine_reason").isNull(), F.col("wind_speed"))
         wind = {"avg_wind": F.avg(speed), "std_wind": F.stddev_samp(speed)}
         return skew.with_group_values(gold.ledger(rows), "turbine_id", TURBINE_DAY, **wind)
 
-    def mostly(condition: Column) -> Column:
-        return 2 * F.count_if(condition) >= F.count("*")
+    def for_most_anomalies(condition: Column) -> Column:
+        return 2 * F.count_if(F.col("is_anomaly") & condition) >= F.count_if("is_anomaly")
 
-    is_anomaly = F.col("is_anomaly")
+    shown = {
+        "rejects": F.col("quarantine_reason").isNotNull(),
+        "gaps": F.col("is_missing_row"),
+        "anomalies": F.col("is_anomaly"),
+    }
+    valid_time = F.when(~(shown["rejects"] | shown["gaps"]), F.col("timestamp"))
     direction = F.signum(F.col("power_output") - F.col("avg_power"))
     wind_agrees = direction * (F.col("wind_speed") - F.col("avg_wind")) > F.col("std_wind")
-    follows_wind = wind_agrees | (F.col("wind_speed") >= STORM_SPEED)
-    symptom = (
-        F.when(mostly(F.col("quarantine_reason").isNotNull()), "rejects")
-        .when(mostly(F.col("is_missing_row")), "gaps")
-        .when(mostly(is_anomaly), "anomalies")
-    )
+    present = F.array(*[F.when(F.bool_or(condition), name) for name, condition in shown.items()])
     rows = skew.separately(survivors.dropna(subset=READING_KEY), "turbine_id", describe)
     return rows.groupBy("turbine_id", hour_start("timestamp").alias("hour_start")).agg(
         F.max("data_group").alias("filed_group"),
-        F.min("timestamp").alias("timestamp"),
-        symptom.alias("symptom"),
-        F.bool_or(~F.col("is_missing_row")).alias("reported"),
-        mostly(is_anomaly & follows_wind).alias("follows_wind"),
-        mostly(is_anomaly & (direction < 0)).alias("is_drop"),
+        F.array_compact(present).alias("symptoms"),
+        F.array_compact(F.array(F.min(valid_time), F.max(valid_time))).alias("reported"),
+        for_most_anomalies(wind_agrees | (F.col("wind_speed") >= STORM_SPEED)).alias("follows_wind"),
+        for_most_anomalies(direction < 0).alias("is_drop"),
     )
 
 
-def _with_peer_share(hours: DataFrame, registry: DataFrame) -> DataFrame:
-    """Add the share of the farm's other turbines that also lost data, or were also anomalous."""
-    placed = hours.join(registry.select("turbine_id", "data_group"), "turbine_id", "left")
-    is_anomalous = F.col("symptom") == "anomalies"
-    counted = skew.with_group_values(
-        materialize(placed.withColumn("data_group", F.coalesce("data_group", "filed_group"))),
-        "data_group",
-        ["data_group", "hour_start"],
-        units=F.count("*"),
-        anomalous=F.count_if(is_anomalous),
-        without_data=F.count_if(~is_anomalous),
+def _episodes(hours: DataFrame, reported: DataFrame) -> DataFrame:
+    """Every silence, however long, and every run of other hours that share a symptom."""
+    silences = reporting_gaps(reported).select(
+        "turbine_id",
+        F.lit("gaps").alias("symptom"),
+        (hour_start("gap_start") + HOUR).alias("started_at"),
+        (hour_start(F.col("gap_end") - timedelta(microseconds=1)) + HOUR).alias("ended_at"),
+    )
+    silences = skew.bounded(materialize(silences), "turbine_id")
+    troubled = skew.bounded(hours.withColumn("symptom", F.explode("symptoms")), "turbine_id")
+    troubled = mark_covered(
+        troubled, silences, _TURBINE_HOURS, "started_at", "ended_at", {"silent": F.lit(True)}
+    )
+    runs = find_runs(
+        troubled.where("symptom != 'gaps' OR NOT silent").withColumn("kind", F.col("symptom")),
+        Series(keys=("kind", "turbine_id"), time="hour_start"),
+        "symptom",
+        max_pause=HOUR,
+        peaks=["follows_wind", "is_drop"],
+    )
+    bounds = {"started_at": F.col("first_ts"), "ended_at": F.col("last_ts") + HOUR}
+    return runs.withColumns({**bounds, "is_silence": F.lit(False)}).unionByName(
+        silences.withColumn("is_silence", F.lit(True)), allowMissingColumns=True
     )
-    alike = F.when(is_anomalous, F.col("anomalous")).otherwise(F.col("without_data"))
-    # One other turbine with the same symptom may well be chance.
-    share = F.when(alike >= 3, (alike - 1) / (F.col("units") - 1)).otherwise(0.0)
-    return counted.withColumn("peer_share", share)
+
+
+def _farm_hours(hours: DataFrame, reported: DataFrame, registry: DataFrame) -> DataFrame:
+    """The hours in which most of a farm's registered units were `down`, or most others `moved`."""
+    anomalous = F.count_if(F.array_contains("symptoms", "anomalies"))
+    # Two turbines with the same symptom may well be chance.
+    together = ((anomalous >= 3) & (2 * anomalous > F.count("*"))).cast("int").alias("moved")
+    moved = hours.groupBy("data_group", "hour_start").agg(together).where("moved = 1")
+    down = farm_down_hours(reported, registry).selectExpr("data_group", "hour_start", "1 AS down")
+    return skew.bounded(moved.unionByName(down, allowMissingColumns=True), "data_group")
 
 
 def root_causes(hours: DataFrame, faults: DataFrame, registry: DataFrame) -> DataFrame:
-    """One row per run of hours in which a turbine shows one symptom, with its likely cause.
+    """One row per episode in which a turbine shows one symptom, with its likely cause.
 
-    `hours` comes from `symptoms`, which are `anomalies`, `rejects` or `gaps`. `cause` is
-    `sensor_failure`, `ingestion_problem`, `weather` or `turbine_fault`, and `evidence` names the
-    entry of `DIAGNOSES` that decided it.
+    `hours` comes from `symptoms`, which are `anomalies`, `rejects` or `gaps`; episodes of different
+    symptoms may overlap. `cause` is `sensor_failure`, `ingestion_problem`, `weather` or
+    `turbine_fault`, and `evidence` names the entry of `DIAGNOSES` that decided it. `farm_share` is the
+    share of the episode's hours in which most of the farm had the same trouble. `in_open_fault` says
+    that it overlaps an entry without an end, which a crew may just have forgotten to close.
     """
-    hours = _with_peer_share(hours, registry)
-    kind = F.coalesce(fault_kind(), F.lit("unknown"))
-    clues = mark_faults(
-        skew.bounded(hours.where(F.col("symptom").isNotNull()), "turbine_id"),
-        close_forgotten(faults),
-        in_sensor_fault=kind == "sensor",
-        in_icing=kind == "icing",
-        in_other_fault=~kind.isin("sensor", "icing"),
+    hours = materialize(hours)
+    reported = silver.with_date(hours.select("turbine_id", F.explode("reported").alias("timestamp")))
+    farms = hours.groupBy("turbine_id").agg(F.mode("filed_group", True).alias("filed_group"))
+    farms = farms.join(registry, "turbine_id", "left")
+    farms = materialize(farms.selectExpr("turbine_id", "nvl(data_group, filed_group) AS data_group"))
+
+    episodes = _episodes(hours, reported).join(farms, "turbine_id")
+    episodes = materialize(episodes.withColumn("episode", F.monotonically_increasing_id()))
+    shared = interval_totals(
+        episodes,
+        _farm_hours(hours.join(farms, "turbine_id"), reported, registry),
+        Series(keys=("data_group",), time="hour_start"),
+        "episode",
+        "started_at",
+        "ended_at",
+        {"down": F.col("down"), "moved": F.col("moved")},
     )
-    by_hour = Series(keys=("data_group", "turbine_id"), time="hour_start")
-    episodes = find_runs(clues, by_hour, "symptom", max_pause=HOUR, peaks=_CLUES)
-
+    kind = F.coalesce(fault_kind(), F.lit("unknown"))
+    logged = {
+        "in_sensor_fault": kind == "sensor",
+        "in_icing": kind == "icing",
+        "in_other_fault": ~kind.isin("sensor", "icing"),
+        "in_open_fault": F.col("ended_at").isNull(),
+    }
+    logged = mark_overlapped(episodes, faults, BY_TURBINE, "episode", "started_at", "ended_at", logged)
+
+    hour_count = hours_between("started_at", "ended_at").cast("long")
+    farm_share = F.expr("if(symptom = 'anomalies', moved, down)") / hour_count
     verdicts = [
         F.when(F.expr(clue), F.struct(F.lit(cause).alias("cause"), F.lit(name).alias("evidence")))
         for name, cause, clue in DIAGNOSES
     ]
-    return episodes.withColumn("verdict", F.coalesce(*verdicts)).select(
-        *by_hour.keys,
-        F.col("first_ts").alias("started_at"),
-        (F.col("last_ts") + HOUR).alias("ended_at"),
-        F.col("length").alias("hour_count"),
+    clues = shared.join(logged, "episode").withColumn("farm_share", farm_share)
+    return clues.withColumn("verdict", F.coalesce(*verdicts)).select(
+        "data_group",
+        "turbine_id",
+        "started_at",
+        "ended_at",
+        hour_count.alias("hour_count"),
         "symptom",
         "verdict.*",
-        "peer_share",
+        "farm_share",
+        "in_open_fault",
     )

@@ -1,11 +1,12 @@
 """Each cause is planted once in a quiet farm, and must be found again."""
 
+import pytest
+
 from gustline.plans import silver
 from gustline.queries import reports
 from gustline.reports.root_causes import root_causes, symptoms
 from gustline.sources.archive import SCHEMAS
 from tests.compare import stated, to_pandas
-from tests.odd_fleet import FLOOD
 from tests.rows import at, bronze_rows, frame, reading, values
 
 
@@ -20,19 +21,21 @@ def test_planted_causes_are_recovered():
         ("F", 14): {"power": 9.0},
         ("A", 16): {"group": "2"},
         **{(turbine, hour): None for turbine in "ABCD" for hour in (20, 21)},
+        **{("E", hour): None for hour in range(23, 72)},
     }
     rows = [
         reading(hour, turbine=turbine, **{"power": 1 + hour % 2 / 100, **changes})
         for turbine in "ABCDEF"
-        for hour in range(24)
+        for hour in range(73)
         if (changes := planted.get((turbine, hour), {})) is not None
     ]
     hours = silver.survivors(bronze_rows(*rows, reading(None), reading(0, turbine=None)), symptoms)
-    faults = frame(SCHEMAS["fault_log"], [(1, "D", " Icing", at(9.5), at(11), None)])
-    registry = frame("turbine_id string, data_group string", [("A", "1"), ("B", None)])
+    faults = frame(SCHEMAS["fault_log"], [(1, "D", " Icing", at(9.5), at(11), None), (2, "E", "grid", at(20), None, None)])
+    registry = frame(SCHEMAS["turbine_registry"], [(it, "1", *[None] * 4) for it in "ABCDEF"])
 
     episodes = root_causes(hours, faults, registry)
     assert values(episodes, "started_at", "turbine_id", "hour_count", "symptom", "cause") == [
+        (at(3), "A", 2, "gaps", "sensor_failure"),
         (at(3), "A", 2, "rejects", "sensor_failure"),
         (at(6), "B", 1, "anomalies", "turbine_fault"),
         (at(8), "C", 1, "anomalies", "weather"),
@@ -41,18 +44,22 @@ def test_planted_causes_are_recovered():
         (at(14), "F", 1, "anomalies", "sensor_failure"),
         (at(16), "A", 1, "gaps", "ingestion_problem"),
         *[(at(20), turbine, 2, "gaps", "ingestion_problem") for turbine in "ABCD"],
+        (at(23), "E", 49, "gaps", "turbine_fault"),
     ]
+    assert values(episodes.where("in_open_fault"), "started_at") == [at(23)]
 
 
-def test_every_troubled_hour_lies_in_exactly_one_episode(spark, flooded_archive):
-    episodes = to_pandas(reports.anomaly_root_causes(spark, str(flooded_archive)))
+@pytest.mark.parametrize("scale", ["flooded", "sf0.01"])
+def test_every_symptom_lies_in_exactly_one_episode_of_its_kind(spark, request, data_root, scale):
+    archive = request.getfixturevalue("flooded_archive") if scale == "flooded" else data_root / scale
+    episodes = to_pandas(reports.anomaly_root_causes(spark, str(archive)))
     assert episodes.cause.notna().all()
-    for name, time in {
-        "gold_power_anomalies": "timestamp",
-        "silver_quarantine_readings": "timestamp",
-        "silver_missing_intervals": "missing_timestamp",
-    }.items():
-        rows = to_pandas(stated(flooded_archive, name))[["turbine_id", time]].dropna()
-        rows = rows[rows.turbine_id != FLOOD]
-        matches = rows.merge(episodes).query(f"started_at <= {time} < ended_at")
-        assert len(matches) == len(rows)
+    for name, symptom, within in [
+        ("gold_power_anomalies", "anomalies", "started_at <= timestamp < ended_at"),
+        ("silver_quarantine_readings", "rejects", "started_at <= timestamp < ended_at"),
+        ("silver_missing_intervals", "gaps", "started_at <= missing_timestamp < ended_at"),
+        ("reporting_gaps", "gaps", "gap_start < started_at < gap_end <= ended_at"),
+    ]:
+        rows = to_pandas(stated(archive, name)).filter(regex="turbine_id|timestamp|gap_").dropna()
+        matches = rows.reset_index().merge(episodes[episodes.symptom == symptom]).query(within)
+        assert len(rows) and sorted(matches["index"]) == list(rows.index)
