@@ -56,12 +56,12 @@ def first_failure(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*failures, F.lit(None).cast("string"))
 
 
-def _outcomes(rules: Sequence[Rule]) -> Column:
+def _outcomes(rules: Sequence[Rule], only: Column | bool = True) -> Column:
     """Aggregate: an array with the name and the two counts of each rule."""
 
     def outcome(rule: Rule) -> Column:
-        passed = F.count_if(F.expr(rule.predicate))
-        return F.struct(F.lit(rule.name), passed, F.count("*") - passed)
+        passed = F.count_if(F.lit(only) & F.expr(rule.predicate))
+        return F.struct(F.lit(rule.name), passed, F.count_if(F.lit(only)) - passed)
 
     return F.array(*map(outcome, rules)).cast(_METRICS_TYPE)
 
@@ -82,8 +82,11 @@ class Gate:
         self._rules, self._seen = rules, Observation()
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        counted = rows.observe(self._seen, F.to_json(_outcomes(self._rules)).alias("rules"))
-        return expect_or_drop(counted, self._rules)
+        return expect_or_drop(self.count(rows), self._rules)
+
+    def count(self, rows: DataFrame, only: Column | bool = True) -> DataFrame:
+        """Let all rows pass, and count those that meet the condition `only`."""
+        return rows.observe(self._seen, F.to_json(_outcomes(self._rules, only)).alias("rules"))
 
     def metrics(self, spark: SparkSession) -> DataFrame:
         """The counts, once the rows have been written."""

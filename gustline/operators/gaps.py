@@ -57,18 +57,28 @@ def missing_intervals(rows: DataFrame, series: Series) -> DataFrame:
     return slots.select(*series.day, F.timestamp_micros("slot").alias("missing_timestamp"))
 
 
-def daily_counts(rows: DataFrame, series: Series) -> DataFrame:
-    """Per day: `row_count`, the `reading_count` of rows with a time, and `missing_count`.
-
-    Times must be unique within a series. The grid is then only counted, and never laid out.
-    """
+def phase_counts(rows: DataFrame, series: Series) -> DataFrame:
+    """Per day and phase: its `rows`, the `readings` with a time, and their `first` and `last`."""
     time = F.unix_micros(series.time)
-    phases = rows.groupBy(*series.day, phase(series.time, series.step)).agg(
+    return rows.groupBy(*series.day, phase(series.time, series.step).alias("phase")).agg(
         F.count("*").alias("rows"),
         F.count(time).alias("readings"),
         F.min(time).alias("first"),
         F.max(time).alias("last"),
     )
+
+
+def merge_phase_counts(phases: DataFrame, series: Series) -> DataFrame:
+    """The `phase_counts` of some rows, from those of their parts."""
+    merges = {"rows": F.sum, "readings": F.sum, "first": F.min, "last": F.max}
+    return phases.groupBy(*series.day, "phase").agg(*[f(it).alias(it) for it, f in merges.items()])
+
+
+def daily_counts(phases: DataFrame, series: Series) -> DataFrame:
+    """From `phase_counts`, per day: `row_count`, `reading_count` and `missing_count`.
+
+    Times must be unique within a series. The grid is then only counted, and never laid out.
+    """
     grid_size = whole_steps(F.max("last") - F.min("first"), series.step) + 1
     return phases.groupBy(*series.day).agg(
         F.sum("rows").alias("row_count"),

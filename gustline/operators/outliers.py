@@ -40,6 +40,21 @@ class SigmaRule:
         aggregates = [agg.alias(name) for name, agg in self._aggregates().items()]
         return self._settle(rows.groupBy(*self.series.day).agg(*aggregates))
 
+    def merge_statistics(self, parts: DataFrame) -> DataFrame:
+        """Combine the `daily_statistics` of up to two parts of each day, which had no null values."""
+        size, mean, std = F.col("reading_count"), self._statistic("avg"), self._statistic("std")
+        between = (F.max(mean) - F.min(mean)) ** 2 * F.max(size) * F.min(size) / F.sum(size)
+        squares = F.sum(F.coalesce(std * std * (size - 1), F.lit(0.0))) + between
+        merged = {
+            "min": F.min(self._statistic("min")),
+            "max": F.max(self._statistic("max")),
+            "avg": F.sum(mean * size) / F.sum(size),
+            "std": F.sqrt(F.try_divide(squares, F.sum(size) - 1)),
+        }
+        merged = [value.alias(f"{kind}_{self.label}") for kind, value in merged.items()]
+        days = parts.groupBy(*self.series.day)
+        return self._settle(days.agg(*merged, F.sum(size).alias("reading_count")))
+
     def is_anomaly(self) -> Column:
         """The verdict on a row that carries its day's statistics.
 
@@ -56,6 +71,10 @@ class SigmaRule:
         described = skew.with_group_values(rows, unit, day, **self._aggregates())
         return self._settle(described).withColumn("is_anomaly", self.is_anomaly())
 
+    def unflag(self, flagged: DataFrame) -> DataFrame:
+        """Flagged rows as they were before."""
+        return flagged.drop(*self._aggregates(), "is_anomaly")
+
     def anomaly_counts(self, flagged: DataFrame) -> DataFrame:
         """One row per day of flagged rows with its `anomaly_count`."""
         days = flagged.groupBy(*self.series.day)

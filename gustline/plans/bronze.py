@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from gustline.functions.parsing import data_group_of, empty_to_null
 from gustline.plans.tables import BRONZE
 from gustline.schema import CSV_FIELDS
-from gustline.sources.csv_folder import read_csv_folder
+from gustline.scratch import short_lived_scratch
+from gustline.sources import csv_folder
 from gustline.sources.warehouse import Update
 
 COLUMNS = [*CSV_FIELDS, "data_group", "source_file"]
@@ -30,22 +31,32 @@ class Run:
         return rows.withColumns(dict(zip(RUN_COLUMNS, values, strict=True)))
 
 
-def from_records(records: DataFrame) -> DataFrame:
+def from_records(records: DataFrame, *further: str) -> DataFrame:
     """Bronze rows from the five text fields and `source_file`, which names the farm."""
     return records.select(
         *[empty_to_null(name).alias(name) for name in CSV_FIELDS],
+        *further,
         data_group_of("source_file").alias("data_group"),
         "source_file",
     )
 
 
-def ingest_snapshot(
-    update: Update, input_folder: str, run: Run, multi_line: bool = False
-) -> DataFrame:
+def from_uploads(lines: DataFrame, by_header: bool = False) -> DataFrame:
+    """Bronze rows from the lines of uploaded files, one for each line below a header.
+
+    Fields are taken by position, or `by_header` with all extra columns kept.
+    """
+    if by_header:
+        return from_records(csv_folder.by_header(lines), "extra_names", "extra_values")
+    return from_records(csv_folder.by_position(lines))
+
+
+def ingest_snapshot(update: Update, input_folder: str, run: Run) -> DataFrame:
     """Replace the bronze table with all that the folder holds now.
 
     The source appends to its files in place, so every file is read again in full.
     """
-    records = read_csv_folder(update.spark, input_folder, multi_line)
-    update.replace(BRONZE, run.stamp(from_records(records)))
+    with short_lived_scratch():
+        records = csv_folder.read_csv_folder(update.spark, input_folder)
+        update.replace(BRONZE, run.stamp(from_records(records)))
     return update.read(BRONZE)

@@ -7,39 +7,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.operators import skew
-from gustline.operators.gaps import daily_counts
+from gustline.operators.gaps import daily_counts, phase_counts
 from gustline.operators.outliers import SigmaRule
 from gustline.operators.series import Series
 from gustline.plans import silver
-from gustline.schema import HOURLY
+from gustline.plans.settings import Settings
+from gustline.schema import FARM_DAY, HOURLY
 
 POWER = SigmaRule(HOURLY, value="power_output", label="power")
 
 
-def flagged_series(valid: DataFrame, series: Series = HOURLY) -> DataFrame:
+def flagged_series(
+    valid: DataFrame, series: Series = HOURLY, max_gap_rows: int | None = None
+) -> DataFrame:
     """The imputed series, each row with its day's power statistics and `is_anomaly`."""
-    rule = replace(POWER, series=series)
-    return skew.separately(valid, series.unit, lambda part: rule.flag(silver.imputed(part, series)))
 
+    def flag(part: DataFrame) -> DataFrame:
+        return replace(POWER, series=series).flag(silver.imputed(part, series, max_gap_rows))
 
-def ledger(survivors: DataFrame) -> DataFrame:
+    return skew.separately(valid, series.unit, flag)
+
+
+def ledger(survivors: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """The `flagged_series` and the quarantined rows in one frame, from one pass over the rows.
 
     `quarantine_reason` is null on the former. Quarantined rows go through the pass as series of
     their own, where they neither close a gap nor enter the statistics of the valid readings.
     """
-    by_reason = replace(HOURLY, keys=("data_group", "quarantine_reason", "turbine_id"))
-    judged = survivors.withColumn("quarantine_reason", silver.quarantine_reason())
+    by_reason = replace(settings.series, keys=("data_group", "quarantine_reason", "turbine_id"))
+    judged = survivors.withColumn("quarantine_reason", silver.quarantine_reason(settings.rules))
     return (
-        flagged_series(judged, by_reason)
+        flagged_series(judged, by_reason, settings.max_gap_rows)
         .where("quarantine_reason IS NULL OR NOT is_missing_row")
         .withColumn("is_anomaly", F.expr("is_anomaly AND quarantine_reason IS NULL"))
     )
 
 
-def daily_summary(valid: DataFrame) -> DataFrame:
+def daily_summary(valid: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Statistics and anomaly count per turbine and day. Filled values count like readings."""
-    return POWER.summary(flagged_series(valid))
+    return POWER.summary(flagged_series(valid, settings.series, settings.max_gap_rows))
 
 
 def anomalies(valid: DataFrame) -> DataFrame:
@@ -47,29 +53,37 @@ def anomalies(valid: DataFrame) -> DataFrame:
     return POWER.anomalies(flagged_series(valid))
 
 
+def _farm_days(*parts: tuple[DataFrame, str, str, str]) -> DataFrame:
+    """Sum frames whose rows each add the given amounts of valid, quarantined and missing readings."""
+    names = ["valid_record_count", "quarantine_record_count", "missing_interval_count"]
+    amounts = [rows.selectExpr(*FARM_DAY, *added).toDF(*FARM_DAY, *names) for rows, *added in parts]
+    sums = [F.sum(name).alias(name) for name in names]
+    return reduce(DataFrame.union, amounts).groupBy(FARM_DAY).agg(*sums)
+
+
 def quality_summary(valid: DataFrame, quarantined: DataFrame, missing: DataFrame) -> DataFrame:
     """Count the rows of the three per farm and date. Rows without a time have a null date."""
-    sources = {
-        "valid_record_count": valid,
-        "quarantine_record_count": quarantined,
-        "missing_interval_count": missing,
-    }
-    labelled = [
-        rows.select("data_group", "date", F.lit(number).alias("source"))
-        for number, rows in enumerate(sources.values())
-    ]
-    counts = [
-        F.count_if(F.col("source") == number).alias(name) for number, name in enumerate(sources)
-    ]
-    return reduce(DataFrame.unionByName, labelled).groupBy("data_group", "date").agg(*counts)
+    return _farm_days((valid, "1", "0", "0"), (quarantined, "0", "1", "0"), (missing, "0", "0", "1"))
+
+
+def quality_from_summary(summary: DataFrame, quarantined: DataFrame, missing: DataFrame) -> DataFrame:
+    """The same without reading the valid rows: the daily summary counts them and the missing."""
+    return _farm_days(
+        (summary, "reading_count", "0", "0"), (quarantined, "0", "1", "0"), (missing, "-1", "0", "1")
+    )
+
+
+def quality_phases(survivors: DataFrame, series: Series) -> DataFrame:
+    """The `phase_counts` of deduplicated rows, in which only a valid row is a reading."""
+    time_if_valid = F.when(silver.is_valid(), F.col("timestamp"))
+    return phase_counts(survivors.withColumn("timestamp", time_if_valid), series)
+
+
+def quality_from_phases(phases: DataFrame, series: Series) -> DataFrame:
+    days = daily_counts(phases, series)
+    return _farm_days((days, "reading_count", "row_count - reading_count", "missing_count"))
 
 
 def quality_of(survivors: DataFrame, series: Series = HOURLY) -> DataFrame:
     """`quality_summary` straight from deduplicated rows, where the three are not stored."""
-    time_if_valid = F.when(silver.is_valid(), F.col("timestamp"))
-    turbine_days = daily_counts(survivors.withColumn("timestamp", time_if_valid), series)
-    return turbine_days.groupBy("data_group", "date").agg(
-        F.sum("reading_count").alias("valid_record_count"),
-        (F.sum("row_count") - F.sum("reading_count")).alias("quarantine_record_count"),
-        F.sum("missing_count").alias("missing_interval_count"),
-    )
+    return quality_from_phases(quality_phases(survivors, series), series)

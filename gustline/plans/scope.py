@@ -1,49 +1,79 @@
 """Reading and replacing just the part of a stored table that new rows can affect."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gustline.operators.skew import MeasuredLookup
-from gustline.sources.warehouse import Snapshot, Table, Update
+from gustline.sources.warehouse import ALL_BUCKETS, Snapshot, Table, Update, turbine_bucket
 
-_DATE_TEXT = "coalesce(string(date), '')"
+_HOUR_SECONDS = 3600
 
 
 class Scope:
-    """The distinct values that some rows have in `columns`, one of which is `date`.
+    """The distinct values that some rows have in `columns`. Nulls count as values.
 
-    Only the folders of these dates are ever read or rewritten. Nulls count as values.
+    Its `region` has their `date` values and the buckets of their `turbine_id` values, and only that
+    is ever read or rewritten. Its size is bounded by the calendar, not by the fleet.
     """
 
     def __init__(self, rows: DataFrame, columns: Sequence[str]):
-        self._key = F.struct(*columns)
-        seen = Observation()
-        # The number of dates is bounded by the calendar, not by the fleet.
-        dates = F.collect_set(F.expr(_DATE_TEXT)).alias("dates")
-        keys = rows.select(*columns).distinct().observe(seen, dates)
+        def if_scoped(name: str, value: Column) -> Column:
+            return value if name in columns else F.lit(None).cast("long")
+
+        day = if_scoped("date", F.col("date")).cast("string")
+        cell = F.concat_ws("/", F.coalesce(day, F.lit("")), if_scoped("turbine_id", turbine_bucket()))
+        hours = F.collect_set(if_scoped("hour_start", F.unix_seconds("hour_start"))).alias("hours")
+        self._key, seen = F.struct(*columns), Observation()
+        keys = rows.select(*columns).distinct()
+        keys = keys.observe(seen, F.collect_set(cell).alias("cells"), hours)
         self._keys = MeasuredLookup(keys.select(self._key.alias("_scope")), ["_scope"])
-        self.dates = {day or None for day in seen.get["dates"]}
+
+        observed = seen.get
+        self._hours, self.region = set(observed["hours"]), defaultdict(int)
+        for day, _, bucket in (cell.partition("/") for cell in observed["cells"]):
+            self.region[day or None] |= 1 << int(bucket) if bucket else ALL_BUCKETS
+
+    def covers_time(self) -> Column:
+        """Whether `timestamp` is in one of the scope's `hour_start` hours, as a scan can test it."""
+        ends = {hour + _HOUR_SECONDS for hour in self._hours}
+        periods = zip(sorted(self._hours - ends), sorted(ends - self._hours), strict=True)
+        within = "timestamp >= timestamp_seconds({}) AND timestamp < timestamp_seconds({})"
+        return F.expr(" OR ".join(within.format(*period) for period in periods) or "false")
 
     def _match(self, rows: DataFrame, how: str) -> DataFrame:
         return self._keys.join(rows.withColumn("_scope", self._key), how).drop("_scope")
 
-    def covers_date(self) -> Column:
-        """Whether a row's `date` is one of the scope's, whatever its other columns."""
-        return F.expr(_DATE_TEXT).isin([day or "" for day in self.dates])
-
     def select(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` that lie within the scope."""
         return self._match(rows, "left_semi")
 
+    def exclude(self, rows: DataFrame) -> DataFrame:
+        return self._match(rows, "left_anti")
+
     def read(self, snapshot: Snapshot, table: Table) -> DataFrame:
         """The table's rows within the scope."""
-        return self.select(snapshot.read(table, self.dates))
+        return self.select(snapshot.read(table, self.region))
 
     def replace(self, update: Update, table: Table, rows: DataFrame) -> None:
         """Make `rows` the table's content within the scope: insert, update and delete in one."""
-        if update.has(table):
-            outside = self._match(update.read(table, self.dates), "left_anti")
-            rows = outside.unionByName(rows, allowMissingColumns=True)
-        update.replace_dates(table, rows, self.dates)
+        if not update.has(table):
+            update.replace(table, rows)
+        else:
+            others = self.exclude(update.read(table, self.region))
+            rows = others.unionByName(rows, allowMissingColumns=True)
+            update.replace_region(table, rows, self.region)
+
+
+def adjust_counts(stored: DataFrame, old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """Stored counts after some of the counted rows have changed, without counting the others again.
+
+    `old` and `new` hold the counts of just those rows. A key that is left with zeros is gone.
+    """
+    counts = [name for name in new.columns if name not in keys]
+    withdrawn = old.withColumns({name: -F.col(name) for name in counts})
+    changes = stored.select(new.columns).unionByName(withdrawn).unionByName(new)
+    totals = changes.groupBy(keys).agg(*[F.sum(name).alias(name) for name in counts])
+    return totals.where(" OR ".join(f"{name} != 0" for name in counts))

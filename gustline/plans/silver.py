@@ -104,25 +104,33 @@ def trusted(bronze: DataFrame, then: skew.Transform = skew.unchanged) -> DataFra
     )
 
 
-def is_valid() -> Column:
-    return passes_all(RULES)
+def is_valid(added: Sequence[Rule] = ()) -> Column:
+    """Whether a row passes the built-in rules and a site's `added` ones."""
+    return passes_all([*RULES, *added])
 
 
-def quarantine_reason() -> Column:
-    """Why a row is rejected; null for a valid one. NaN counts as above the range."""
-    return first_failure(REASONS)
+def quarantine_reason(added: Sequence[Rule] = ()) -> Column:
+    """Why a row is rejected; null for a valid one. NaN counts as above the range.
+
+    A row for which none of `REASONS` applies gets the least name among the rules that it fails.
+    """
+    return first_failure([*REASONS, *sorted([*RULES, *added], key=lambda rule: rule.name)])
 
 
-def valid(rows: DataFrame) -> DataFrame:
+def valid(rows: DataFrame, added: Sequence[Rule] = ()) -> DataFrame:
     """The typed rows that pass every rule."""
-    return expect_or_drop(rows, RULES)
+    return expect_or_drop(rows, [*RULES, *added])
 
 
-def quarantined(rows: DataFrame) -> DataFrame:
+def quarantined(rows: DataFrame, added: Sequence[Rule] = ()) -> DataFrame:
     """Exactly the typed rows that `valid` drops, each with its `quarantine_reason`."""
-    return rows.where(~is_valid()).withColumn("quarantine_reason", quarantine_reason())
+    return rows.where(~is_valid(added)).withColumn("quarantine_reason", quarantine_reason(added))
 
 
-def imputed(valid_rows: DataFrame, series: Series = HOURLY) -> DataFrame:
-    """Valid rows plus a placeholder per missing time; gaps of up to three hours are filled."""
-    return gaps.impute(valid_rows, series, max_gap_rows=LONGEST_FILLED_GAP // series.step)
+def imputed(
+    valid_rows: DataFrame, series: Series = HOURLY, max_gap_rows: int | None = None
+) -> DataFrame:
+    """Valid rows plus a placeholder per missing time. By default gaps of three hours are filled."""
+    if max_gap_rows is None:
+        max_gap_rows = LONGEST_FILLED_GAP // series.step
+    return gaps.impute(valid_rows, series, max_gap_rows)

@@ -34,12 +34,11 @@ ANOMALIES = Table(
 QUALITY = Table(
     "gold_turbine_data_quality_summary",
     "Counts of valid, quarantined and missing readings per farm and day.",
-    by_date=False,
 )
 MEDALLION = (BRONZE, VALID, QUARANTINE, MISSING, IMPUTED, SUMMARY, ANOMALIES, QUALITY)
 
 RULE_METRICS = Table(
     "audit_rule_metrics",
-    "How many rows passed and failed each named quality rule at the last validation.",
+    "How many rows passed and failed each named quality rule.",
     by_date=False,
 )

@@ -8,6 +8,7 @@ from gustline.plans import bronze, silver
 from gustline.reports import fleet
 from gustline.scratch import scratch_folder
 from gustline.sources.archive import read_table
+from gustline.sources.replay import export_records
 from gustline.sources.warehouse import Warehouse
 
 
@@ -27,6 +28,13 @@ def records(
     return rows
 
 
+def csv_folder(spark: SparkSession, archive: str, before: str | None = None) -> str:
+    """A new folder with the raw records as the source's CSV files, optionally as of some time."""
+    folder = scratch_folder(spark, "input")
+    export_records(records(spark, archive, before=before), folder)
+    return folder
+
+
 def bronze_rows(spark: SparkSession, archive: str) -> DataFrame:
     return bronze.from_records(records(spark, archive))
 

@@ -5,35 +5,42 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.operators.expectations import Gate
+from gustline.operators.expectations import Gate, passes_all, range_rules
 from gustline.operators.gaps import missing_intervals
 from gustline.plans import bronze, gold, silver, tables
 from gustline.plans.refresh import refresh
+from gustline.plans.settings import Settings
 from gustline.queries import inputs
-from gustline.schema import HOURLY, READING_COLUMNS
+from gustline.schema import HOURLY, MEASURES, READING_COLUMNS
 from gustline.scratch import scratch_folder
 from gustline.sources import replay
 from gustline.sources.archive import read_table
+from gustline.sources.csv_folder import read_lines
+from gustline.sources.warehouse import Snapshot
 
 
-def _ingest(spark: SparkSession, folder: str, multi_line: bool = False) -> DataFrame:
+def bronze_snapshot(spark: SparkSession, archive: str) -> DataFrame:
+    """Ingest the current state of all CSV files as text, with farm and file lineage."""
     with inputs.new_warehouse(spark).update() as update:
-        snapshot = bronze.ingest_snapshot(update, folder, bronze.Run(), multi_line)
+        snapshot = bronze.ingest_snapshot(update, inputs.csv_folder(spark, archive), bronze.Run())
     return snapshot.select(bronze.COLUMNS)
 
 
-def bronze_snapshot(spark: SparkSession, archive: str) -> DataFrame:
-    """Ingest the current state of all CSV files as text, with farm and file lineage."""
+def _ingest_uploads(spark: SparkSession, archive: str, by_header: bool) -> DataFrame:
     folder = scratch_folder(spark, "input")
-    multi_line = replay.export_records(inputs.records(spark, archive), folder)
-    return _ingest(spark, folder, multi_line)
+    replay.export_uploads(read_table(spark, archive, "landing_files"), folder)
+    rows = bronze.Run().stamp(bronze.from_uploads(read_lines(spark, folder), by_header))
+    return inputs.new_warehouse(spark).replace(tables.BRONZE, rows).drop(*bronze.RUN_COLUMNS)
 
 
 def bronze_uploaded_files(spark: SparkSession, archive: str) -> DataFrame:
     """Ingest CSV files exactly as they were uploaded, ragged lines and odd headers included."""
-    folder = scratch_folder(spark, "input")
-    replay.export_uploads(read_table(spark, archive, "landing_files"), folder)
-    return _ingest(spark, folder)
+    return _ingest_uploads(spark, archive, by_header=False)
+
+
+def bronze_schema_drift(spark: SparkSession, archive: str) -> DataFrame:
+    """Ingest uploads by their own headers, so that moved columns land rightly and new ones stay."""
+    return _ingest_uploads(spark, archive, by_header=True)
 
 
 def silver_valid_readings(spark: SparkSession, archive: str) -> DataFrame:
@@ -81,16 +88,50 @@ def gold_quality_summary(spark: SparkSession, archive: str) -> DataFrame:
     return inputs.new_warehouse(spark).replace(tables.QUALITY, quality)
 
 
-def medallion_full_refresh(spark: SparkSession, archive: str) -> DataFrame:
-    """Run the whole daily job on a folder of CSV files, and count each table's rows per farm."""
-    folder, warehouse = scratch_folder(spark, "input"), inputs.new_warehouse(spark)
-    multi_line = replay.export_records(inputs.records(spark, archive), folder)
-    refresh(spark, folder, warehouse.location, multi_line)
+def _refreshed(spark: SparkSession, archive: str, settings: Settings) -> Snapshot:
+    warehouse = inputs.new_warehouse(spark)
+    refresh(spark, inputs.csv_folder(spark, archive), warehouse.location, settings)
+    return warehouse.snapshot()
+
 
-    published = warehouse.snapshot()
+def _rows_by_table(published: Snapshot) -> DataFrame:
     labelled = [
         published.read(table).select(F.lit(table.name).alias("table_name"), "data_group")
         for table in tables.MEDALLION
     ]
-    everything = reduce(DataFrame.unionByName, labelled)
+    return reduce(DataFrame.unionByName, labelled)
+
+
+def medallion_full_refresh(spark: SparkSession, archive: str) -> DataFrame:
+    """Run the whole daily job on a folder of CSV files, and count each table's rows per farm."""
+    everything = _rows_by_table(_refreshed(spark, archive, Settings()))
     return everything.groupBy("table_name", "data_group").agg(F.count("*").alias("row_count"))
+
+
+def configured_refresh(
+    spark: SparkSession, archive: str, frequency: str = "30 minutes", max_gap_rows: int = 5
+) -> DataFrame:
+    """Run the daily job under a site's own rules, frequency and gap limit; count what it stored.
+
+    Per farm, the sections give the rows of each `table`, the quarantined rows for each `reason`, the
+    rows that fail each `rule`, and the placeholders with and without a `fill`.
+    """
+    rules = range_rules(read_table(spark, archive, "quality_rules"), MEASURES)
+    published = _refreshed(spark, archive, Settings(rules, frequency, max_gap_rows))
+    rejected = published.read(tables.QUARANTINE)
+    failed = [F.when(~passes_all([rule]), rule.name) for rule in [*silver.RULES, *rules]]
+    sections = {
+        "table": (_rows_by_table(published), F.col("table_name")),
+        "reason": (rejected, F.col("quarantine_reason")),
+        "rule": (rejected, F.explode(F.array_distinct(F.array_compact(F.array(*failed))))),
+        "fill": (
+            published.read(tables.IMPUTED).where("is_missing_row"),
+            F.when(F.col("is_imputed"), "imputed").otherwise("unfilled"),
+        ),
+    }
+    named = [
+        rows.select("data_group", F.lit(section).alias("section"), name.alias("name"))
+        for section, (rows, name) in sections.items()
+    ]
+    everything = reduce(DataFrame.unionByName, named)
+    return everything.groupBy(everything.columns).agg(F.count("*").alias("row_count"))

@@ -4,6 +4,7 @@ Each file is one SELECT over the archive's tables and over other files, used by
 """
 
 import re
+from collections.abc import Collection
 from importlib.resources import files
 
 _SELECTS = {
@@ -17,13 +18,13 @@ def names() -> list[str]:
     return sorted(_SELECTS)
 
 
-def _with_inputs(name: str) -> list[str]:
+def _with_inputs(name: str, given: Collection[str]) -> list[str]:
     used = re.findall(r"\b(?:FROM|JOIN) (\w+)", _SELECTS[name])
-    inputs = [step for other in used if other in _SELECTS for step in _with_inputs(other)]
-    return list(dict.fromkeys([*inputs, name]))
+    used = [other for other in used if other in _SELECTS and other not in given]
+    return list(dict.fromkeys([*(step for it in used for step in _with_inputs(it, given)), name]))
 
 
-def statement(name: str) -> str:
-    """One self-contained statement for a file, with the files it uses as common tables."""
-    steps = ",\n".join(f"{step} AS (\n{_SELECTS[step]})" for step in _with_inputs(name))
+def statement(name: str, given: Collection[str] = ()) -> str:
+    """One statement for a file, with the files it uses as common tables, except those `given`."""
+    steps = ",\n".join(f"{step} AS (\n{_SELECTS[step]})" for step in _with_inputs(name, given))
     return f"WITH {steps}\nSELECT * FROM {name}"

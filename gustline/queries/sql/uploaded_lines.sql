@@ -2,7 +2,7 @@
 WITH files AS (
     SELECT file_name,
            list_filter(
-               regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n'),
+               regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n|\r$'),
                lambda line: trim(line, ' ') <> ''
            ) AS lines
     FROM landing_files

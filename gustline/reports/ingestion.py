@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gustline.functions import csv_lines
 from gustline.functions.clock import month_start, week_start
 from gustline.functions.parsing import data_group_of, parse_number, parse_timestamp
 from gustline.operators import skew
@@ -10,30 +11,23 @@ from gustline.plans import silver
 from gustline.schema import CSV_FIELDS, MEASURES, READING_KEY
 from gustline.scratch import materialize
 
-_QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"(?![^,])'
 # Distinct counts are exact up to 2**14 values and have a standard error of 0.8% beyond.
 _SKETCH_BITS = 14
 
 
-def _fields_pattern(names: list[str]) -> str:
-    return ",".join(f'(?:{name}|"{name}")' for name in names)
-
-
 def audit_uploads(uploads: DataFrame) -> DataFrame:
     """Per uploaded file: is its header the expected one, and how many lines are ragged?
 
     Ingestion takes fields by position, so a renamed or swapped column shows nowhere else.
     """
-    text = F.regexp_replace("content", r"\A\x{FEFF}", "")
-    lines = F.filter(F.split(text, r"\r?\n"), lambda line: F.trim(line) != "")
-    line = F.col("line")
-    unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "")).otherwise(line)
-    numbered = uploads.select("file_name", F.posexplode_outer(lines).alias("number", "line"))
-    measured = numbered.withColumn("fields", F.regexp_count(unquoted, F.lit(",")) + 1)
+    lines = F.posexplode_outer(csv_lines.lines_of("content")).alias("number", "line")
+    values = F.transform(csv_lines.fields_of("line"), csv_lines.value_of)
+    measured = uploads.select("file_name", lines).withColumn("values", values)
+    measured = measured.withColumn("fields", F.size("values"))
 
     is_record = F.col("number") > 0
-    is_good_header = (F.col("number") == 0) & line.rlike(rf"\A{_fields_pattern(CSV_FIELDS)}\z")
-    repeats_header = line.rlike(rf"\A{_fields_pattern(CSV_FIELDS[:1])}(?![^,])")
+    is_good_header = (F.col("number") == 0) & (F.col("values") == F.lit(CSV_FIELDS))
+    repeats_header = F.col("values")[0] == CSV_FIELDS[0]
     return measured.groupBy("file_name").agg(
         data_group_of("file_name").alias("data_group"),
         (F.count_if(is_good_header) > 0).alias("header_ok"),

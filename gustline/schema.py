@@ -23,5 +23,6 @@ TEN_MINUTE = HOURLY.every("10 minutes")
 # A turbine's readings wherever they were filed.
 BY_TURBINE = Series(keys=("turbine_id",), time="timestamp", measures=MEASURES)
 TURBINE_DAY = HOURLY.day
+FARM_DAY = ["data_group", "date"]
 
 LONGEST_FILLED_GAP = timedelta(hours=3)

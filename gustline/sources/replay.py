@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 from pyarrow import RecordBatch, fs
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.schema import CSV_FIELDS
@@ -18,22 +18,15 @@ from gustline.sources.csv_folder import PARTS_PREFIX
 from gustline.sources.files import Files
 
 
-def export_records(records: DataFrame, folder: str) -> bool:
-    """Add raw records to a CSV folder under their `source_file` names, large sources in parts.
-
-    Returns whether a field holds a line break, so that the folder must be read with `multi_line`.
-    """
-    text = F.concat_ws("", *CSV_FIELDS)
-    seen = Observation()
+def export_records(records: DataFrame, folder: str) -> None:
+    """Add raw records to a CSV folder under their `source_file` names, large sources in parts."""
     (
         records.select("source_file", *CSV_FIELDS)
         .hint("rebalance", "source_file")
-        .observe(seen, F.bool_or(text.contains("\n") | text.contains("\r")).alias("line_break"))
         .write.partitionBy("source_file")
         .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(folder, mode="append", header=True, escape='"')
     )
-    return bool(seen.get.get("line_break"))
 
 
 def export_uploads(uploads: DataFrame, folder: str) -> None:

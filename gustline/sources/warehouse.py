@@ -1,47 +1,83 @@
 """Parquet tables that are published together or not at all.
 
 Overwriting a Parquet folder is not atomic, least of all across several tables. Here every write
-goes to a new folder, `<location>/<table>/write=<id>/[date=<date>/]`, and stays invisible until one
-small JSON file in `<location>/_published` lists the folders that now make up each table. A job that
-stops halfway therefore leaves the previous tables intact and needs no cleanup.
+goes to a new folder under `<location>/_data`, where plain readers do not look, and stays invisible
+until one small JSON file in `<location>/_published` lists the folders that now make up each table. A
+job that stops halfway therefore leaves the previous tables intact and needs no cleanup.
 
-Nothing is ever deleted; `Warehouse.retired_folders` tells a retention job what is no longer used.
-A location supports one writer at a time.
+A date's rows are sorted by a hash *bucket* of their turbine. Changing some turbines writes just their
+buckets anew, and the listing hides those buckets in the older folders.
+
+Nothing is ever deleted; `Warehouse.retired_folders` tells a retention job what is no longer used, and
+any listing but the latest may go too. A location supports one writer at a time.
 """
 
+import copy
 import json
 import uuid
-from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
-from functools import partial
+from functools import partial, reduce
+from itertools import count
+from operator import and_, or_
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from gustline.session import configure, side_by_side
-from gustline.sources.files import Files
-
-# Dates as objects or ISO text; None stands for the rows without a date.
-Dates = Collection[date | str | None]
+from gustline.sources import named_tables
+from gustline.sources.files import NULL_PARTITION, Files
+
+BUCKETS = 1024
+# A set of buckets is a number in which their bits are set.
+ALL_BUCKETS = 2**BUCKETS - 1
+# Dates as objects or ISO text, None for the rows without one; as a mapping, each with its buckets.
+Region = Collection[date | str | None] | Mapping[str | None, int]
 RowFilter = Callable[[DataFrame], DataFrame]
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+_BUCKET = "turbine_bucket"
+_LISTINGS_PER_FOLDER = 100
+# This many small folders of one date are merged into one, and so on with the merged ones.
+_MERGED_AT_ONCE = 8
+
+
+def turbine_bucket() -> Column:
+    return F.pmod(F.xxhash64("turbine_id"), BUCKETS).cast("int")
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and purpose. One that is `by_date` is partitioned by its column `date`."""
+    """A table's name, purpose and layout.
+
+    One that is `by_date` is partitioned by its column `date`. If it has a `turbine_id` it has
+    buckets, as has any table that is `by_turbine`. `by_hour` sorts by the hour of `timestamp` first.
+    """
 
     name: str
     description: str
     by_date: bool = True
+    by_turbine: bool = False
+    by_hour: bool = False
+
+    def has_buckets(self, columns: Collection[str]) -> bool:
+        return self.by_turbine or (self.by_date and "turbine_id" in columns)
+
 
+class Folder(NamedTuple):
+    """What one write gave one date. `merges` is None if the write was of the whole table."""
 
-def _of_dates(folders: list[str], dates: Dates) -> list[str]:
-    values = {NULL_PARTITION if day is None else str(day) for day in dates}
-    return [folder for folder in folders if folder.rpartition("/date=")[2] in values]
+    write: str
+    date: str | None
+    hidden: int
+    merges: int | None
+
+    def path(self, table: Table) -> str:
+        return f"write={self.write}" + f"/date={self.date or NULL_PARTITION}" * table.by_date
 
 
 class Snapshot:
@@ -49,7 +85,7 @@ class Snapshot:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self._location = location
+        self.location = location
         self._files = Files(spark, location)
         self.version = self._latest_version()
         listing = self._files.read_text(self._listing(self.version)) if self.version else "{}"
@@ -57,33 +93,68 @@ class Snapshot:
         self._tables: dict[str, dict] = state.get("tables", {})
         # The last batch that each incremental job has applied.
         self.progress: dict[str, int] = state.get("progress", {})
+        # What one job leaves for later ones, such as the settings that the tables were built with.
+        self.properties: dict[str, object] = state.get("properties", {})
 
     def _listing(self, version: int) -> str:
-        return f"{self._location}/_published/{version:012d}.json"
+        folder = f"{self.location}/_published/{version // _LISTINGS_PER_FOLDER:010d}"
+        return f"{folder}/{version:012d}.json"
 
     def _latest_version(self) -> int:
-        """Found by bisection, as a stream publishes too many versions to list for every batch."""
-
-        def is_free(version: int) -> bool:
-            return not self._files.exists(self._listing(version))
-
-        free = 1
-        while not is_free(free):
-            free *= 2
-        return bisect_left(range(1, free), True, key=is_free)
-
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self._tables[table.name]["schema"])
-        root = f"{self._location}/{table.name}"
-        reader = self.spark.read.schema(schema)
-        if folders:
-            reader = reader.option("basePath", root)
-        return reader.parquet(*[f"{root}/{folder}" for folder in folders]).select(schema.names)
+        root = f"{self.location}/_published"
+        for folder in reversed(self._files.names(root)):
+            for name in reversed(self._files.names(f"{root}/{folder}")):
+                if name.endswith(".json"):
+                    return int(name.removesuffix(".json"))
+        return 0
+
+    def _schema(self, table: Table) -> StructType:
+        return StructType.fromJson(self._tables[table.name]["schema"])
+
+    def _buckets(self, table: Table, region: Region, columns: list[str]) -> dict[str | None, int]:
+        """The buckets of each date, widened to what the table's layout can tell apart."""
+        if not (isinstance(region, Mapping) and table.has_buckets(columns)):
+            region = dict.fromkeys(region, ALL_BUCKETS)
+        if not table.by_date:
+            return {None: reduce(or_, region.values(), 0)}
+        return {day and str(day): buckets for day, buckets in region.items()}
+
+    def _without_hidden(self, table: Table, rows: DataFrame, folders: list[Folder]) -> DataFrame:
+        """Filter by bucket: roughly in the Parquet scan, then exactly by a bitmap per folder."""
+        nowhere = reduce(and_, [folder.hidden for folder in folders])
+        somewhere = ", ".join(str(bucket) for bucket in range(BUCKETS) if not nowhere >> bucket & 1)
+        bitmaps = [
+            {"w": f.write, "d": f.date, "bits": [f.hidden >> i & 0xFFFFFFFF for i in range(0, BUCKETS, 32)]}
+            for f in folders
+        ]
+        bitmaps = F.from_json(F.lit(json.dumps(bitmaps)), "array<struct<w string, d date, bits array<long>>>")
+        bitmaps = self.spark.range(1, numPartitions=1).select(F.explode(bitmaps).alias("_of"))
+        is_hidden = f"write = _of.w AND getbit(_of.bits[int({_BUCKET} / 32)], {_BUCKET} % 32) = 1"
+        is_hidden += " AND date <=> _of.d" * table.by_date
+        rows = rows.where(f"{_BUCKET} IN ({somewhere})")
+        return rows.join(F.broadcast(bitmaps), F.expr(is_hidden), "anti")
+
+    def _scan(self, table: Table, folders: list[Folder]) -> DataFrame:
+        names, root = self._schema(table).names, self.data_folder(table)
+
+        def rows_of(some: list[Folder]) -> DataFrame:
+            reader = self.spark.read.schema(self._schema(table).add(_BUCKET, "integer"))
+            if some:
+                reader = reader.option("basePath", root)
+            return reader.parquet(*[f"{root}/{folder.path(table)}" for folder in some])
+
+        rows = rows_of([folder for folder in folders if not folder.hidden]).select(names)
+        if partly := [folder for folder in folders if 0 < folder.hidden < ALL_BUCKETS]:
+            rows = rows.union(self._without_hidden(table, rows_of(partly), partly).select(names))
+        return rows
+
+    def data_folder(self, table: Table) -> str:
+        return f"{self.location}/_data/{table.name}"
 
     def table(self, name: str) -> Table:
         if name not in self._tables:
-            raise LookupError(f"{self._location} has no table {name}")
-        return Table(name, self._tables[name]["description"], self._tables[name]["by_date"])
+            raise LookupError(f"{self.location} has no table {name}")
+        return Table(**self._tables[name]["table"])
 
     def tables(self) -> list[Table]:
         return [self.table(name) for name in sorted(self._tables)]
@@ -91,52 +162,83 @@ class Snapshot:
     def has(self, table: Table) -> bool:
         return table.name in self._tables
 
-    def folders(self, table: Table) -> list[str]:
-        """The folders that hold the table's rows, relative to the table's own folder."""
-        return self._tables[table.name]["folders"] if self.has(table) else []
+    def folders(self, table: Table) -> list[Folder]:
+        """The folders that hold the table's rows."""
+        return [Folder(*entry) for entry in self._tables.get(table.name, {}).get("folders", [])]
 
-    def read(self, table: Table, dates: Dates | None = None) -> DataFrame:
-        """The table's rows; with `dates`, only those dates' folders are listed and read."""
+    def read(self, table: Table, region: Region | None = None) -> DataFrame:
+        """The table's rows, or those of a region. Other dates' folders are not even listed."""
         folders = self.folders(self.table(table.name))
-        return self._scan(table, folders if dates is None else _of_dates(folders, dates))
+        if region is not None:
+            wanted = self._buckets(table, region, self._schema(table).names)
+            folders = [
+                folder._replace(hidden=folder.hidden | ALL_BUCKETS ^ wanted.get(folder.date, 0))
+                for folder in folders
+            ]
+        return self._scan(table, folders)
 
 
 class Update(Snapshot):
     """A snapshot being changed. It reads its own writes; others see them once it is published.
 
-    Different tables may be written from different threads.
+    `before` is the snapshot that it began as. Different tables may be written from different threads.
     """
 
-    def _write(
-        self, table: Table, rows: DataFrame, kept: list[str], gate: RowFilter | None = None
-    ) -> list[str]:
-        write = f"write=w{uuid.uuid4().hex}"
-        path = f"{self._location}/{table.name}/{write}"
-        # Rebalancing merges small dates and splits large ones, giving files of even size.
-        laid_out = rows.hint("rebalance", "date") if table.by_date else rows
-        writer = (gate(laid_out) if gate else laid_out).write
-        if table.by_date:
-            writer.partitionBy("date").parquet(path)
-            names = self._files.names(path)
-            written = [f"{write}/{name}" for name in names if name.startswith("date=")]
-        else:
-            writer.parquet(path)
-            written = [write]
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
+        self.before: Snapshot = copy.copy(self)
+        self._tables = dict(self._tables)
 
+    def _write(
+        self, table: Table, rows: DataFrame, gate: RowFilter | None = None, laid_out: bool = False
+    ) -> list[Folder]:
+        write = f"w{uuid.uuid4().hex}"
+        path = f"{self.data_folder(table)}/write={write}"
+        if table.by_date and not laid_out:
+            # Rebalancing merges small dates and splits large ones, giving files of even size.
+            rows = rows.hint("rebalance", "date")
+        rows = gate(rows) if gate else rows
+        if table.has_buckets(rows.columns):
+            order = [*["date"] * table.by_date, *[F.hour("timestamp")] * table.by_hour, _BUCKET]
+            rows = rows.withColumn(_BUCKET, turbine_bucket()).sortWithinPartitions(order)
+        if not table.by_date:
+            rows.write.parquet(path)
+            return [Folder(write, None, 0, 0)]
+        rows.write.partitionBy("date").parquet(path)
+        days = [name[5:] for name in self._files.names(path) if name.startswith("date=")]
+        return [Folder(write, None if day == NULL_PARTITION else day, 0, 0) for day in days]
+
+    def _list(self, table: Table, schema: StructType, kept: list[Folder], new: list[Folder]) -> None:
         # Columns that only the kept or only the new folders have read as null in the others.
-        earlier = StructType.fromJson(self._tables[table.name]["schema"]).fields if kept else []
-        types = {field.name: field.dataType for field in [*earlier, *rows.schema]}
+        earlier = self._schema(table).fields if kept else []
+        types = {field.name: field.dataType for field in [*earlier, *schema]}
         self._tables[table.name] = {
-            "description": table.description,
-            "by_date": table.by_date,
+            "table": asdict(table),
             "schema": StructType([StructField(*column) for column in types.items()]).jsonValue(),
-            "folders": kept + written,
+            "folders": [folder for folder in kept + new if folder.hidden != ALL_BUCKETS],
         }
-        return written
 
-    def replace(self, table: Table, rows: DataFrame, gate: RowFilter | None = None) -> None:
-        """Make `rows` the table's whole content. `gate` filters them in the writing tasks."""
-        self._write(table, rows, [], gate)
+    def _merge_small_folders(self, table: Table) -> None:
+        """Keeps a date's folders, and a row's rewrites, logarithmic in the number of changes."""
+        for merges in count():
+            folders = self.folders(table)
+            alike = Counter(folder.date for folder in folders if folder.merges == merges)
+            small = [f for f in folders if f.merges == merges and alike[f.date] >= _MERGED_AT_ONCE]
+            if not small:
+                return
+            rows = self._scan(table, small)
+            merged = [folder._replace(merges=merges + 1) for folder in self._write(table, rows)]
+            self._list(table, rows.schema, [f for f in folders if f not in small], merged)
+
+    def replace(
+        self, table: Table, rows: DataFrame, gate: RowFilter | None = None, laid_out: bool = False
+    ) -> None:
+        """Make `rows` the table's whole content. `gate` filters them in the writing tasks.
+
+        `laid_out` says that each task already holds few dates, so that no shuffle is needed.
+        """
+        written = self._write(table, rows, gate, laid_out)
+        self._list(table, rows.schema, [], [folder._replace(merges=None) for folder in written])
 
     def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
         """Replace several tables that do not depend on each other, side by side."""
@@ -144,19 +246,29 @@ class Update(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add `rows` to the table, and return just them, as stored."""
-        return self._scan(table, self._write(table, rows, self.folders(table)))
-
-    def replace_dates(self, table: Table, rows: DataFrame, dates: Dates) -> None:
-        """Make `rows` the content of `dates`. One of them that has no rows any more is gone."""
-        folders = self.folders(table)
-        self._write(table, rows, sorted(set(folders).difference(_of_dates(folders, dates))))
+        written = self._write(table, rows)
+        self._list(table, rows.schema, self.folders(table), written)
+        self._merge_small_folders(table)
+        return self._scan(table, written)
+
+    def replace_region(self, table: Table, rows: DataFrame, region: Region) -> None:
+        """Make `rows` what `read` gives for the region. All other rows keep their files."""
+        replaced = self._buckets(table, region, rows.columns)
+        kept = [f._replace(hidden=f.hidden | replaced.get(f.date, 0)) for f in self.folders(table)]
+        written = self._write(table, rows)
+        written = [f._replace(hidden=ALL_BUCKETS ^ replaced[f.date]) for f in written]
+        self._list(table, rows.schema, kept, written)
+        self._merge_small_folders(table)
 
     def publish(self) -> None:
         """Show all changes at once. Fails if someone else has published since this update began."""
-        draft = f"{self._location}/_published/{uuid.uuid4().hex}.draft"
-        state = {"tables": self._tables, "progress": self.progress}
+        listing = self._listing(self.version + 1)
+        if self._latest_version() != self.version:
+            raise FileExistsError(listing)
+        draft = f"{listing}.{uuid.uuid4().hex}.draft"
+        state = {"tables": self._tables, "progress": self.progress, "properties": self.properties}
         self._files.write_text(draft, json.dumps(state))
-        self._files.rename(draft, self._listing(self.version + 1))
+        self._files.rename(draft, listing)
         self.version += 1
 
 
@@ -171,9 +283,9 @@ class Warehouse:
         """The tables as last published, for reading several of them consistently."""
         return Snapshot(self.spark, self.location)
 
-    def read(self, table: Table, dates: Dates | None = None) -> DataFrame:
+    def read(self, table: Table, region: Region | None = None) -> DataFrame:
         """A table as last published. Later updates do not change the returned rows."""
-        return self.snapshot().read(table, dates)
+        return self.snapshot().read(table, region)
 
     @contextmanager
     def update(self) -> Iterator[Update]:
@@ -181,6 +293,8 @@ class Warehouse:
         update = Update(self.spark, self.location)
         yield update
         update.publish()
+        if schema := update.properties.get(named_tables.SCHEMA):
+            named_tables.export(update, schema)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Publish `rows` as one table's whole content, and return them as stored."""
@@ -189,7 +303,7 @@ class Warehouse:
         return update.read(table)
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table that many small appends have scattered over many folders."""
+        """Rewrite a table as one folder per date, without the rows that changes have hidden."""
         with self.update() as update:
             update.replace(table, update.read(table))
 
@@ -202,9 +316,10 @@ class Warehouse:
     def retired_folders(self) -> list[str]:
         """The writes that no published table uses. Ask while no job is writing."""
         snapshot, files = self.snapshot(), Files(self.spark, self.location)
-        retired = []
+        exports = f"{self.location}/{named_tables.EXPORTS}"
+        retired = [f"{exports}/{name}" for name in files.names(exports)]
         for table in snapshot.tables():
-            root = f"{self.location}/{table.name}"
-            used = {folder.partition("/")[0] for folder in snapshot.folders(table)}
+            root = snapshot.data_folder(table)
+            used = {f"write={folder.write}" for folder in snapshot.folders(table)}
             retired += [f"{root}/{name}" for name in files.names(root) if name not in used]
         return retired

@@ -1,25 +1,26 @@
 """Jobs on the live feed: a folder in which typed samples land as Parquet, in order of receipt.
 
 Samples and their resends can be days late and none may be dropped, so no watermark could ever let
-Spark forget a key. The jobs therefore keep no streaming state. They remember in date-partitioned
-tables, of which a batch reads only the dates that it holds.
+Spark forget a key. The jobs therefore keep no streaming state. They remember in tables, of which a
+batch reads only the dates, hours and turbine buckets that it holds.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from gustline.functions.clock import hour_start
 from gustline.plans import silver
 from gustline.plans.scope import Scope
 from gustline.schema import READING_KEY, SAMPLE_SCHEMA
 from gustline.session import side_by_side
-from gustline.sources.warehouse import Table, Update, Warehouse
-from gustline.streaming.sink import start_job
+from gustline.sources.warehouse import Snapshot, Table, Update, Warehouse
+from gustline.streaming.sink import MAX_BATCH_BYTES, start_job
 
-SAMPLES = Table("silver_samples", "The first arrival of every sample, valid or not.")
+SAMPLES = Table("silver_samples", "The first arrival of every sample, valid or not.", by_hour=True)
 VALID_SAMPLES = Table(
     "silver_valid_samples",
     "Samples that pass every quality rule, resends included.",
@@ -34,23 +35,36 @@ QUARANTINED_SAMPLES = Table(
 
 @dataclass(frozen=True)
 class Arrivals:
-    """One batch: every message `received`, and the `fresh` ones that are not resends.
-
-    `turbine_days` is what the batch touches. It is None for a job's first batch, before which
-    nothing is stored.
-    """
+    """One batch: every message `received`, and the `fresh` ones that are not resends."""
 
     received: DataFrame
     fresh: DataFrame
-    turbine_days: Scope | None
+
+    @cached_property
+    def turbine_days(self) -> Scope:
+        return Scope(self.fresh, ["turbine_id", "date"])
 
 
 View = Callable[[Update, Arrivals], None]
 
 
-def sample_stream(spark: SparkSession, folder: str) -> DataFrame:
-    reader = spark.readStream.schema(SAMPLE_SCHEMA).option("recursiveFileLookup", True)
-    return silver.with_date(reader.parquet(folder))
+def sample_stream(spark: SparkSession, folder: str, max_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """The folder's samples, oldest files first, in batches of about `max_bytes`."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=max_bytes)
+    return silver.with_date(reader.schema(SAMPLE_SCHEMA).parquet(folder))
+
+
+def with_hour(samples: DataFrame) -> DataFrame:
+    return samples.withColumn("hour_start", hour_start("timestamp"))
+
+
+def samples_in_hours(
+    snapshot: Snapshot, samples: DataFrame, by: Sequence[str]
+) -> tuple[Scope, DataFrame]:
+    """The hours that `samples` touch for each value of `by`, and the stored samples within them."""
+    hours = Scope(with_hour(samples), [*by, "date", "hour_start"])
+    stored = snapshot.read(SAMPLES, hours.region).where(hours.covers_time())
+    return hours, hours.select(with_hour(stored))
 
 
 def append_by_validity(update: Update, samples: DataFrame) -> None:
@@ -71,16 +85,20 @@ def route_samples(warehouse: Warehouse, folder: str, every: str | None = None) -
 def _admit(update: Update, batch: DataFrame) -> Arrivals:
     """Append the batch to `SAMPLES` without resends, whether of its own samples or stored ones."""
     if not update.has(SAMPLES):
-        return Arrivals(batch, update.append(SAMPLES, silver.first_arrivals(batch)), None)
-    touched = Scope(batch, ["turbine_id", "date"])
+        return Arrivals(batch, update.append(SAMPLES, silver.first_arrivals(batch)))
+    _, stored = samples_in_hours(update, batch, ["turbine_id"])
     # A stored key competes with no time of receipt, which sorts first, and so it beats any resend.
-    stored_keys = touched.read(update, SAMPLES).select(READING_KEY).dropna()
-    winners = silver.first_arrivals(batch.unionByName(stored_keys, allowMissingColumns=True))
-    return Arrivals(batch, update.append(SAMPLES, winners.where("sample_id IS NOT NULL")), touched)
+    rivals = batch.unionByName(stored.select(READING_KEY).dropna(), allowMissingColumns=True)
+    winners = silver.first_arrivals(rivals).where("sample_id IS NOT NULL")
+    return Arrivals(batch, update.append(SAMPLES, winners))
 
 
 def maintain_views(
-    warehouse: Warehouse, folder: str, views: Sequence[View] = (), every: str | None = None
+    warehouse: Warehouse,
+    folder: str,
+    views: Sequence[View] = (),
+    every: str | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> StreamingQuery:
     """Append first arrivals to `SAMPLES`, and let each of `views` catch up with them.
 
@@ -92,5 +110,5 @@ def maintain_views(
         arrivals = _admit(update, batch)
         side_by_side(update.spark, *[partial(view, update, arrivals) for view in views])
 
-    stream = sample_stream(warehouse.spark, folder)
+    stream = sample_stream(warehouse.spark, folder, max_batch_bytes)
     return start_job("maintain_views", stream, warehouse, step, every)

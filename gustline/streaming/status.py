@@ -5,7 +5,9 @@ from datetime import timedelta
 from pyspark.sql import functions as F
 
 from gustline.plans import silver
+from gustline.plans.scope import Scope
 from gustline.schema import MEASURES
+from gustline.scratch import materialize
 from gustline.sources.warehouse import Table, Update
 from gustline.streaming.feed import Arrivals
 
@@ -13,6 +15,7 @@ STATUS = Table(
     "live_turbine_status",
     "Per turbine: when it was last heard, its newest valid sample, and whether it is silent.",
     by_date=False,
+    by_turbine=True,
 )
 SILENT_AFTER = timedelta(hours=3)
 
@@ -22,22 +25,27 @@ def track_status(update: Update, arrivals: Arrivals) -> None:
 
     Any message shows that a turbine is alive, but only a valid first arrival with a newer time
     replaces its values. Silence is measured against the fleet's newest valid sample and not the
-    wall clock, so a replay gives the same table.
+    wall clock, so a replay gives the same table. Only the buckets of changed rows are written.
     """
     values = F.struct("last_valid_ts", *MEASURES).alias("values")
-    heard = arrivals.received.select("turbine_id", F.col("received_at").alias("last_received_at"))
+    heard = arrivals.received.selectExpr("turbine_id", "received_at AS last_received_at")
     valid = silver.valid(arrivals.fresh).withColumnRenamed("timestamp", "last_valid_ts")
     news = heard.unionByName(valid.select("turbine_id", values), allowMissingColumns=True)
+    news = news.withColumn("was_silent", F.lit(None).cast("boolean"))
     if update.has(STATUS):
-        stored = update.read(STATUS).select("turbine_id", "last_received_at", values)
-        news = news.unionByName(stored)
+        stored = update.read(STATUS).withColumnRenamed("is_silent", "was_silent")
+        news = news.unionByName(stored.select(*heard.columns, values, "was_silent"))
 
-    turbines = (
+    turbines = materialize(
         news.where(F.col("turbine_id").isNotNull())
         .groupBy("turbine_id")
-        .agg(F.max("last_received_at").alias("last_received_at"), F.max("values").alias("values"))
-        .select("turbine_id", "last_received_at", "values.*")
+        .agg(
+            *[F.max(name).alias(name) for name in ("last_received_at", "values", "was_silent")],
+            F.bool_or(F.isnull("was_silent")).alias("has_news"),
+        )
     )
-    newest = news.agg(F.max("values.last_valid_ts")).scalar()
-    is_silent = F.coalesce(F.col("last_valid_ts") < newest - SILENT_AFTER, F.lit(True))
-    update.replace(STATUS, turbines.withColumn("is_silent", is_silent))
+    newest = turbines.agg(F.max("values.last_valid_ts")).scalar()
+    is_silent = F.coalesce(F.col("values.last_valid_ts") < newest - SILENT_AFTER, F.lit(True))
+    changed = turbines.withColumn("is_silent", is_silent).where("has_news OR is_silent != was_silent")
+    changed = changed.select(*heard.columns, "values.*", "is_silent")
+    Scope(changed, ["turbine_id"]).replace(update, STATUS, changed)

@@ -1,56 +1,45 @@
-"""Tables kept current from the live feed by `feed.maintain_views`.
+"""The tables that `feed.maintain_views` keeps current, with the same functions as the daily job."""
 
-A late sample can close a gap, shift a day's grid or overturn a verdict. So a view does not patch
-its rows: it computes the turbine days or hours that a batch touches again, with the same functions
-as the daily job, and replaces them. How the feed was cut into batches then cannot matter.
-"""
-
-from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import hour_start
 from gustline.functions.stats import TOLERANCE
-from gustline.operators import skew
-from gustline.operators.gaps import missing_intervals
+from gustline.operators.gaps import merge_phase_counts, missing_intervals
 from gustline.plans import gold, silver
-from gustline.plans.scope import Scope
+from gustline.plans.scope import adjust_counts
 from gustline.reports.fleet import with_expected_power
-from gustline.schema import MEASURES, TEN_MINUTE, TURBINE_DAY
+from gustline.schema import FARM_DAY, MEASURES, TEN_MINUTE, TURBINE_DAY
 from gustline.sources.warehouse import Table, Update
-from gustline.streaming.feed import SAMPLES, Arrivals
+from gustline.streaming.feed import Arrivals
+from gustline.streaming.upkeep import GridView, LiveView, RunningView
 
 LATE_AFTER = timedelta(hours=2)
 
+_PHASES = RunningView(
+    Table("live_quality_phases", "Samples per turbine, day and offset from the ten-minute mark."),
+    partial(gold.quality_phases, series=TEN_MINUTE),
+    merge=partial(merge_phase_counts, series=TEN_MINUTE),
+)
 
-@dataclass(frozen=True)
-class LiveView:
-    """A table that always equals `compute` of all deduplicated samples.
-
-    `compute` must be self-contained within a turbine and date, or else within the values of the
-    columns that `scope` names, `date` among them.
-    """
 
-    table: Table
-    compute: skew.Transform
-    scope: Sequence[str] = ()
+class _QualityView(LiveView):
+    """Moves each farm's counts by the change in its touched turbine days."""
 
     def __call__(self, update: Update, arrivals: Arrivals) -> None:
-        touched = arrivals.turbine_days
-        if touched is None or not update.has(self.table):
-            update.replace(self.table, self.compute(_with_hour(update.read(SAMPLES))))
-            return
-        if self.scope:
-            touched = Scope(_with_hour(arrivals.fresh), self.scope)
-        samples = touched.select(_with_hour(update.read(SAMPLES, touched.dates)))
-        touched.replace(update, self.table, self.compute(samples))
-
+        _PHASES(update, arrivals)
+        super().__call__(update, arrivals)
 
-def _with_hour(samples: DataFrame) -> DataFrame:
-    return samples.withColumn("hour_start", hour_start("timestamp"))
+    def _catch_up(self, update: Update, arrivals: Arrivals) -> None:
+        touched = arrivals.turbine_days
+        old, new = (
+            gold.quality_from_phases(touched.read(snapshot, _PHASES.table), TEN_MINUTE)
+            for snapshot in (update.before, update)
+        )
+        counts = adjust_counts(update.read(self.table, touched.region), old, new, FARM_DAY)
+        update.replace_region(self.table, counts, touched.region)
 
 
 def _missing(samples: DataFrame) -> DataFrame:
@@ -94,31 +83,33 @@ def _farm_hours(samples: DataFrame) -> DataFrame:
     )
 
 
-MISSING = LiveView(
+MISSING = GridView(
     Table("live_missing_intervals", "Ten-minute samples that are expected but have not come."),
     _missing,
+    time="missing_timestamp",
 )
-IMPUTED = LiveView(
+IMPUTED = GridView(
     Table("live_imputed_samples", "A continuous ten-minute series with short gaps filled forward."),
     _imputed,
+    time="timestamp",
 )
-DAILY_SUMMARY = LiveView(
+DAILY_SUMMARY = RunningView(
     Table("live_daily_summary", "Power statistics of the valid samples per turbine and day."),
     _daily_statistics,
+    merge=gold.POWER.merge_statistics,
 )
 ANOMALIES = LiveView(
     Table("live_power_anomalies", "Samples over two standard deviations from their day's mean."),
     _anomalies,
 )
-QUALITY = LiveView(
+QUALITY = _QualityView(
     Table("live_quality_summary", "Valid, quarantined and missing samples per farm and day."),
     _quality,
-    scope=["data_group", "date"],
 )
 FARM_HOURS = LiveView(
     Table("live_farm_hours", "Power per farm and hour, from the samples that came on time."),
     _farm_hours,
-    scope=["data_group", "date", "hour_start"],
+    hourly_by=["data_group"],
 )
 
 
@@ -143,7 +134,7 @@ def underperformance_alerts(turbines: DataFrame, min_samples: int = 3) -> LiveVi
         ).drop("rated_power")
 
     table = Table("live_underperformance_alerts", "Hours under half of the maker's power curve.")
-    return LiveView(table, alerts)
+    return LiveView(table, alerts, hourly_by=["turbine_id"])
 
 
 LATE_SAMPLES = Table(

@@ -22,6 +22,17 @@ def duck(archive: Path, appended_before: str | None = None) -> duckdb.DuckDBPyCo
     return connection
 
 
+def altered(archive: Path, folder: Path, *statements: str) -> Path:
+    """A copy of an archive in `folder`, changed by some SQL statements."""
+    connection = duck(archive)
+    for statement in statements:
+        connection.execute(statement)
+    folder.mkdir(exist_ok=True)
+    for name in SCHEMAS:
+        connection.table(name).write_parquet(str(folder / f"{name}.parquet"))
+    return folder
+
+
 def stated(archive: Path, name: str, appended_before: str | None = None) -> pa.Table:
     """The result that the SQL file of this name states."""
     return duck(archive, appended_before).sql(sql.statement(name)).to_arrow_table()
@@ -45,6 +56,8 @@ def _comparable(rows: DataFrame | pa.Table) -> pd.DataFrame:
             exact[f"{name} is null"] = column.is_null()
         elif pa.types.is_timestamp(column.type):
             exact[name] = column.cast(pa.timestamp("us"))
+        elif pa.types.is_list(column.type):
+            exact[name] = pa.array(map(repr, column.to_pylist()), pa.string())
         else:
             exact[name] = column
     frame = pa.table({**exact, **inexact}).to_pandas()

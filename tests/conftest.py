@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from gustline.operators import skew
+from gustline.queries import inputs
 from gustline.session import build_session
 from gustline.sources.warehouse import Warehouse
 from tests import odd_fleet
@@ -72,3 +73,10 @@ def flooded_archive(odd_archive, set_conf) -> Path:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def query_warehouse(warehouse, monkeypatch) -> Warehouse:
+    """Makes the queries keep their tables in one place, where the test can read them."""
+    monkeypatch.setattr(inputs, "new_warehouse", lambda spark: warehouse)
+    return warehouse

@@ -127,6 +127,12 @@ def _landing_files() -> list[list]:
     ]
     names = ["data_group_1_20251113.csv", *_ODD_FILES]
     named = [*zip(names, contents, strict=True)]
+    contents += [
+        f"{HEADER}\nlone\r{line}\r\r\n\t\t\n\0\0\n{line}\r",
+        f"\t\n{HEADER}\n{line}\n",
+        f"{HEADER}\n{line}{',' * 300_000}\n{line}\n",
+        f'status,power_output,,"timestamp",Turbine_ID,power_output,"a,b"\n{line},6,7,8\n{line}\n',
+    ]
     named += [(f"data_group_7_{number}.csv", text) for number, text in enumerate(contents)]
     named += [(f"{name}.gz", contents[0]) for name in _ODD_FILES]
     return [[name, _START + timedelta(hours=n), text] for n, (name, text) in enumerate(named)]

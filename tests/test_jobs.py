@@ -128,7 +128,7 @@ def test_merging_a_delivery_twice_gives_the_tables_of_a_rebuild(
     for _ in range(2):
         main(["merge", delivery, warehouse.location, "2"])
 
-    for table in set(tables.MEDALLION) - {tables.BRONZE}:
+    for table in {*tables.MEDALLION, tables.RULE_METRICS} - {tables.BRONZE}:
         assert_same_rows(_content(warehouse, table), _content(undisturbed, table))
     assert warehouse.read(tables.SUMMARY, [NEXT_DAY]).inputFiles() == untouched
     log = warehouse.read(incremental.RESTATEMENTS)
@@ -177,6 +177,45 @@ def test_late_or_repeated_corrections_never_undo_newer_ones(warehouse, tmp_path)
     assert values(warehouse.read(tables.SUMMARY), "avg_power") == [4.0]
 
 
+def test_no_later_job_undoes_a_correction(spark, warehouse, tmp_path):
+    def assert_corrected(*powers: float) -> None:
+        assert values(warehouse.read(tables.VALID), "power_output") == list(powers)
+        assert values(warehouse.read(tables.SUMMARY), "avg_power") == [sum(powers) / len(powers)]
+        counts = values(warehouse.read(tables.QUALITY), "valid_record_count", "quarantine_record_count")
+        assert counts == [(len(powers), 0)]
+
+    folder = _deliver(tmp_path / "input", reading(0), reading(1), reading(2))
+    refresh(spark, folder, warehouse.location)
+    issued = _corrections(_correction(1, "delete", 0), _correction(2, "upsert", 1, 4.0))
+    corrections.apply_corrections(warehouse, issued)
+    refresh(spark, folder, warehouse.location)
+    assert_corrected(1, 4)
+    corrections.apply_corrections(warehouse, _corrections(_correction(3, "upsert", 3, 7.0)))
+    assert_corrected(1, 4, 7)
+
+    # The invalid copy loses against the source's own reading, though that is superseded.
+    incremental.merge_batch(warehouse, bronze_rows(reading(0, 99.0), reading(1, 0.5)), 2)
+    incremental.backfill_summary(warehouse, warehouse.read(tables.BRONZE), DAY, DAY)
+    assert_corrected(1, 4, 7)
+    assert set(values(warehouse.read(tables.RULE_METRICS), "passed_count")) == {3}
+
+
+def test_a_sites_settings_are_enforced_counted_and_kept_for_merges(warehouse, tmp_path):
+    rules = frame(SCHEMAS["quality_rules"], [("derated", "power_output", None, 2.0)])
+    rules.write.parquet(str(tmp_path / "rules"))
+    folder = _deliver(tmp_path / "input", reading(0), reading(0.5, 3.0), reading(1), reading(2.5))
+    settings = ["--rules", str(tmp_path / "rules"), "--frequency", "30 minutes", "--max-gap-rows", "1"]
+    main(["refresh", folder, warehouse.location, *settings])
+    incremental.merge_batch(warehouse, bronze_rows(reading(3, 5.0), reading(3.5)), 2)
+
+    assert values(warehouse.read(tables.QUARANTINE), "quarantine_reason") == ["derated"] * 2
+    failed = warehouse.read(tables.RULE_METRICS).where("failed_count > 0")
+    assert values(failed, "rule_name", "passed_count", "failed_count") == [("derated", 4, 2)]
+    placeholders = warehouse.read(tables.IMPUTED).where("is_missing_row")
+    filled = [(at(0.5), True), (at(1.5), False), (at(2), False), (at(3), True)]
+    assert values(placeholders, "timestamp", "is_imputed") == filled
+
+
 def test_queries_can_be_listed_and_run_by_name(odd_archive, capsys):
     main(["queries"])
     assert "wind_rose: How often" in capsys.readouterr().out

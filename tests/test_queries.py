@@ -7,10 +7,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from gustline.queries import maintenance, sql
+from gustline.plans import tables
+from gustline.queries import maintenance, sql, streams
 from gustline.queries.catalog import all_queries
+from gustline.reports.quality import ALERTS
+from gustline.schema import MEASURES
 from tests import odd_fleet
-from tests.compare import assert_same_rows, stated
+from tests.compare import altered, assert_same_rows, duck, stated, to_pandas
+from tests.rows import values
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if name in sql.names()]
@@ -36,6 +40,9 @@ def test_query_matches_its_sql_on_odd_rows_with_a_hot_unit(spark, flooded_archiv
         "medallion_full_refresh",
         "gold_incremental_restatement",
         "stream_file_ingest",
+        "stream_uploads_to_gold",
+        "corrections_through_refresh",
+        "stream_turbine_status",
         "stream_quality_summary",
         "fault_risk_prediction",
         "daily_profile_clusters",
@@ -87,3 +94,55 @@ def test_restatement_reports_the_days_whose_readings_differ(spark, flooded_archi
     assert {"insert", "update"} <= set(expected["change_type"].to_pylist())
     actual = maintenance.gold_incremental_restatement(spark, str(flooded_archive))
     assert_same_rows(actual, expected)
+
+
+def test_corrections_stay_in_force_through_refreshes(spark, flooded_archive):
+    def summary(step_no: int, readings_before: str | None, issued_before: str) -> pa.Table:
+        source = duck(flooded_archive, readings_before)
+        source.execute(f"DELETE FROM reading_corrections WHERE issued_at >= '{issued_before}'")
+        corrected = sql.statement("corrections_merge")
+        source.execute(f"CREATE TABLE silver_valid_readings AS SELECT *, '' source_file FROM ({corrected})")
+        return source.sql(f"""
+            SELECT {step_no} AS step_no, days.*, count(correction_id) AS corrected_count
+            FROM ({sql.statement("gold_daily_summary", given=["silver_valid_readings"])}) days
+            JOIN silver_valid_readings USING (data_group, turbine_id, date) GROUP BY ALL
+        """).to_arrow_table()
+
+    steps = [(2, CUT, CUT), (3, None, CUT), (4, None, "infinity")]
+    expected = pa.concat_tables(summary(*step) for step in steps)
+    assert pc.sum(expected["corrected_count"]).as_py() > 0
+    assert_same_rows(maintenance.corrections_through_refresh(spark, str(flooded_archive)), expected)
+
+
+def test_uploads_on_top_of_history_give_the_tables_of_one_run(spark, flooded_archive, tmp_path):
+    uploaded = f"SELECT * EXCLUDE (data_group) FROM ({sql.statement('bronze_uploaded_files')})"
+    whole = altered(flooded_archive, tmp_path, f"INSERT INTO raw_readings BY NAME {uploaded}")
+    actual = streams.stream_uploads_to_gold(spark, str(flooded_archive))
+    assert_same_rows(actual, stated(whole, "farm_day_overview"))
+
+
+def test_plain_readers_see_only_finished_runs(spark, odd_archive):
+    actual = to_pandas(maintenance.catalog_published_tables(spark, str(odd_archive)))
+    assert len(actual) == 48 and actual.description.str.len().all()
+    for (run_no, _), rows in actual.groupby(["run_no", "access"]):
+        counts = to_pandas(stated(odd_archive, "medallion_full_refresh", CUT if run_no < 3 else None))
+        expected = counts.groupby("table_name").row_count.sum()
+        assert all(row.row_count == expected.get(row.table_name, 0) for row in rows.itertuples())
+
+
+def test_rerun_of_the_alerts_replaces_them(spark, odd_archive, query_warehouse):
+    for _ in range(2):
+        QUERIES["quality_alerts"](spark, str(odd_archive))
+    assert_same_rows(query_warehouse.read(ALERTS), stated(odd_archive, "quality_alerts"))
+
+
+def test_failures_of_an_analysts_rules_are_recorded(spark, odd_archive, query_warehouse):
+    QUERIES["expect_or_drop_by_rule_table"](spark, str(odd_archive))
+    samples, rules = (duck(odd_archive).table(it).df() for it in ("sensor_samples", "quality_rules"))
+    expected = []
+    for rule in rules[rules.measure.isin(MEASURES)].itertuples():
+        value = samples[rule.measure]
+        failed = (value.isna() | (value < rule.min_value) | (value > rule.max_value)).sum()
+        expected.append((rule.rule_name, len(samples) - failed, failed))
+    recorded = query_warehouse.read(tables.RULE_METRICS)
+    assert values(recorded, "rule_name", "passed_count", "failed_count") == sorted(expected)

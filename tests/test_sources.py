@@ -4,10 +4,12 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from gustline.plans import bronze
+from gustline.plans.scope import Scope
 from gustline.schema import CSV_FIELDS
-from gustline.sources import replay
+from gustline.sources import named_tables, replay
 from gustline.sources.csv_folder import read_csv_folder
 from gustline.sources.warehouse import Table
 from tests.compare import assert_same_rows
@@ -42,9 +44,23 @@ def test_exported_records_are_read_back_unchanged(spark, tmp_path, text):
     schema = ", ".join(f"{name} string" for name in [*CSV_FIELDS, "source_file"])
     fields = [[text] * 5, [None] * 5, CSV_FIELDS]
     records = frame(schema, [(*row, name) for row in fields for name in ("", "../%41.csv", "é")])
-    multi_line = replay.export_records(records, str(tmp_path))
-    assert multi_line == ("\r" in text)
-    assert_same_rows(read_csv_folder(spark, str(tmp_path), multi_line), records)
+    replay.export_records(records, str(tmp_path))
+    assert_same_rows(read_csv_folder(spark, str(tmp_path)), records)
+
+
+def test_line_breaks_are_decided_per_record_wherever_files_are_split(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", 16)
+    (tmp_path / "a.csv").write_text(f'{" " * 40}\n{HEADER}\nt1,"two\n\nlong lines","x\n""y"\nt2,B\n')
+    (tmp_path / "b.csv").write_text(f'{HEADER}\nt3,5" bolt\nt4,C\nt5,6" bolt\nt6,"open\nt7,D')
+    assert values(read_csv_folder(spark, str(tmp_path)), *CSV_FIELDS[:3]) == [
+        ("t1", "two\n\nlong lines", 'x\n"y'),
+        ("t2", "B", None),
+        ("t3", '5" bolt', None),
+        ("t4", "C", None),
+        ("t5", '6" bolt', None),
+        ("t6", '"open', None),
+        ("t7", "D", None),
+    ]
 
 
 def test_tables_are_published_together_or_not_at_all(warehouse):
@@ -72,18 +88,21 @@ def test_slower_of_two_writers_is_refused(warehouse):
     assert values(warehouse.read(PLAIN), "x") == [2]
 
 
-def test_latest_of_many_publications_is_found(warehouse):
-    for version in range(1, 10):
+def test_latest_of_many_publications_is_found_also_without_the_older_ones(warehouse):
+    for version in range(1, 103):
         with warehouse.update() as update:
             update.progress["job"] = version
         assert warehouse.snapshot().progress == {"job": version}
+    for listing in sorted(Path(warehouse.location).rglob("*.json"))[:-1]:
+        listing.unlink()
+    assert warehouse.snapshot().progress == {"job": 102}
 
 
 def test_only_the_named_dates_are_read_or_replaced(warehouse):
     warehouse.replace(DAILY, _numbers((DAY, 1), (NEXT_DAY, 2), (None, 3)))
     untouched = warehouse.read(DAILY, [NEXT_DAY]).inputFiles()
     with warehouse.update() as update:
-        update.replace_dates(DAILY, _numbers((DAY, 4)), [DAY, None])
+        update.replace_region(DAILY, _numbers((DAY, 4)), [DAY, None])
     assert values(warehouse.read(DAILY), "date", "x") == [(DAY, 4), (NEXT_DAY, 2)]
     assert len(untouched) == 1 and untouched[0] in warehouse.read(DAILY).inputFiles()
 
@@ -97,3 +116,39 @@ def test_compaction_retires_folders_but_deletes_nothing(warehouse):
     assert values(warehouse.read(DAILY), "x") == [0, 1, 2]
     assert len(warehouse.read(DAILY).inputFiles()) == 1
     assert [Path(folder).exists() for folder in warehouse.retired_folders()] == [True] * 3
+
+
+def test_repeated_changes_to_some_turbines_keep_the_others_files_and_few_folders(spark, warehouse):
+    fleet = spark.range(200).selectExpr(f"DATE '{DAY}' date", "string(id) turbine_id", "0 x")
+    original = warehouse.replace(DAILY, fleet).inputFiles()
+    expected = dict.fromkeys(map(str, range(200)), 0)
+    for change in range(1, 11):
+        touched = fleet.where(f"turbine_id IN ('7', '{change + 10}', '{change + 100}')")
+        kept = touched.where("length(turbine_id) < 3").selectExpr("date", "turbine_id", f"{change} x")
+        with warehouse.update() as update:
+            Scope(touched, ["turbine_id", "date"]).replace(update, DAILY, kept)
+        expected |= {"7": change, str(change + 10): change}
+        del expected[str(change + 100)]
+    assert values(warehouse.read(DAILY), "turbine_id", "x") == sorted(expected.items())
+    assert set(original) < set(warehouse.read(DAILY).inputFiles())
+    assert len(warehouse.snapshot().folders(DAILY)) == 4
+
+
+def test_plain_readers_get_the_published_rows_or_an_error(spark, warehouse):
+    warehouse.replace(DAILY, _numbers((DAY, 0)))
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(f"{warehouse.location}/daily")
+    with warehouse.update() as update:
+        update.properties[named_tables.SCHEMA] = "farm"
+    for rows in ([(DAY, 1), (None, 2)], [], [(DAY, 3), (NEXT_DAY, 4)]):
+        with warehouse.update() as update:
+            update.replace_all({DAILY: _numbers(*rows), PLAIN: _numbers(*rows)})
+        for name in ("daily", "plain"):
+            for read in (spark.table(f"farm.{name}"), spark.read.parquet(f"{warehouse.location}/{name}")):
+                assert values(read, "x", "date") == [row[::-1] for row in rows]
+
+    copied = set(Path(warehouse.location, "daily").rglob("*.parquet"))
+    with warehouse.update() as update:
+        update.replace_region(DAILY, _numbers((DAY, 5)), [DAY])
+    assert values(spark.table("farm.daily"), "x") == [4, 5]
+    assert [file.parent.name for file in copied if file.exists()] == [f"date={NEXT_DAY}"]

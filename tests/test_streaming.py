@@ -62,6 +62,40 @@ def test_late_samples_revise_every_live_table(warehouse, folder):
     ]
 
 
+def _rows_written(warehouse, table) -> int:
+    files = Path(warehouse.snapshot().data_folder(table)).rglob("*.parquet")
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+def test_a_batch_writes_only_what_it_touches(warehouse, folder):
+    def rows_written_for(minutes: range, turbines: range) -> int:
+        before = _rows_written(warehouse, views.IMPUTED.table)
+        _land(folder, *[_sample(m * 999 + t, m, turbine=f"T{t}") for m in minutes for t in turbines])
+        _catch_up(warehouse, folder, views.IMPUTED)
+        return _rows_written(warehouse, views.IMPUTED.table) - before
+
+    assert rows_written_for(range(0, 600, 10), range(100)) == 6000
+    assert rows_written_for(range(610, 611), range(100)) == 200
+    assert rows_written_for(range(305, 306), range(1)) < 0.05 * 6200
+    assert warehouse.read(views.IMPUTED.table).count() == 6201
+
+
+def test_a_backlog_arrives_in_batches_that_keep_folders_and_lookups_small(warehouse, folder):
+    for batch in range(20):
+        _land(folder, _sample(batch, 30 * batch), _sample(100 + batch, 0, received=30 * batch + 1))
+    feed.maintain_views(warehouse, str(folder), max_batch_bytes=1).awaitTermination()
+    published = warehouse.snapshot()
+    assert published.progress == {"maintain_views": 19}
+    assert values(published.read(feed.SAMPLES), "timestamp") == [at(n / 2) for n in range(20)]
+    assert len(published.folders(feed.SAMPLES)) < 8
+
+    last = published.read(feed.SAMPLES).where("sample_id = 19")
+    _, looked_up = feed.samples_in_hours(published, last, ["turbine_id"])
+    assert values(looked_up, "sample_id") == [18, 19]
+    plan = looked_up._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(timestamp" in plan.partition("PushedFilters")[2]
+
+
 def test_batch_that_fails_halfway_is_applied_once_by_the_restart(warehouse, folder):
     def fail(update, arrivals):
         raise OSError("made-up outage")
