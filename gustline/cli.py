@@ -2,16 +2,21 @@
 
 import argparse
 from collections.abc import Callable, Sequence
-from datetime import date
+from dataclasses import replace
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gustline.models import fault_risk, forecast, power_curve
+from gustline.operators.expectations import range_rules
 from gustline.plans import bronze, corrections, incremental
 from gustline.plans.refresh import refresh
+from gustline.plans.settings import Settings
 from gustline.plans.tables import VALID
 from gustline.queries.catalog import all_queries
 from gustline.queries.inputs import rated_turbines
 from gustline.reports import anomalies, availability, production, quality
+from gustline.schema import MEASURES
 from gustline.session import build_session
 from gustline.sources.archive import SCHEMAS
 from gustline.sources.csv_folder import read_csv_folder
@@ -42,6 +47,12 @@ REPORTS = {
     "trailing_baseline_anomalies": anomalies.trailing_baseline_anomalies,
     "wind_rose": production.wind_rose,
 }
+# How each model is trained, and how a trained one is applied.
+MODELS = {
+    "fault_risk": (fault_risk.train_and_predict, fault_risk.predict),
+    "next_hour_power": (forecast.train_and_forecast, forecast.forecast),
+    "power_curve": (power_curve.train_and_predict, power_curve.anomaly_scores),
+}
 
 _ARGUMENTS = {
     "input": {"help": "the folder to read"},
@@ -55,7 +66,15 @@ _ARGUMENTS = {
     "batch_no": {"type": int, "help": "the delivery's number; repeating one changes nothing"},
     "first": {"type": date.fromisoformat, "help": "the first date, as YYYY-MM-DD"},
     "last": {"type": date.fromisoformat, "help": "the last date, included"},
-    "--multi-line": {"action": "store_true", "help": "allow line breaks in quoted fields"},
+    "model": {"choices": sorted(MODELS)},
+    "cutoff": {"type": date.fromisoformat, "help": "learn from the days before this one"},
+    "--faults": {"help": "the fault log as Parquet, which fault_risk needs"},
+    "--rules": {"help": "a Parquet table of range rules to enforce besides the built-in ones"},
+    "--frequency": {"help": "how often a turbine should report, e.g. '30 minutes'"},
+    "--max-gap-rows": {"type": int, "help": "fill gaps of up to this many missing readings"},
+    "--schema": {"help": "also keep the tables in this schema of the catalog, as plain Parquet"},
+    "--by-header": {"action": "store_true", "help": "take fields by name and keep extra columns"},
+    "--merge": {"action": "store_true", "help": "carry each batch into silver and gold"},
     "--every": {"help": "keep running, e.g. '10 minutes'; by default catch up and stop"},
     "--archive": {"help": "take power curves from this archive, and alert on underperformance"},
     "--output": {"help": "write Parquet to this new folder instead of showing the first rows"},
@@ -63,7 +82,7 @@ _ARGUMENTS = {
 
 
 def _bronze_rows(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    records = read_csv_folder(spark, args.input, args.multi_line)
+    records = read_csv_folder(spark, args.input)
     return bronze.Run().stamp(bronze.from_records(records))
 
 
@@ -77,7 +96,13 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild all bronze, silver and gold tables from a folder of CSV files."""
     folder = args.source or spark.conf.get(INPUT_PATH)
-    print(f"published run {refresh(spark, folder, args.warehouse, args.multi_line).run_id}")
+    given = {"frequency": args.frequency, "max_gap_rows": args.max_gap_rows}
+    if args.rules:
+        rules = spark.read.schema(SCHEMAS["quality_rules"]).parquet(args.rules)
+        given["rules"] = range_rules(rules, MEASURES)
+    stored = Settings.of(Warehouse(spark, args.warehouse).snapshot())
+    settings = replace(stored, **{name: it for name, it in given.items() if it is not None})
+    print(f"published run {refresh(spark, folder, args.warehouse, settings, args.schema).run_id}")
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -101,7 +126,8 @@ def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the CSV uploads that are new in a folder to the bronze table."""
     warehouse = Warehouse(spark, args.warehouse)
-    uploads.ingest_uploads(warehouse, args.input, args.every).awaitTermination()
+    job = uploads.ingest_uploads(warehouse, args.input, args.every, args.by_header, args.merge)
+    job.awaitTermination()
 
 
 def _route(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,6 +143,29 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> None:
     feed.maintain_views(warehouse, args.input, maintained, args.every).awaitTermination()
 
 
+def _model_inputs(warehouse: Warehouse, args: argparse.Namespace) -> list[DataFrame]:
+    valid = warehouse.read(VALID)
+    if args.model == "next_hour_power":
+        return [production.hourly_means(valid)]
+    if args.model == "power_curve":
+        return [valid]
+    if not args.faults:
+        raise SystemExit("fault_risk needs --faults")
+    return [valid, warehouse.spark.read.schema(SCHEMAS["fault_log"]).parquet(args.faults)]
+
+
+def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train a model on the published readings; save it and its metrics in the warehouse."""
+    warehouse, (train, _) = Warehouse(spark, args.warehouse), MODELS[args.model]
+    train(warehouse, *_model_inputs(warehouse, args), datetime.combine(args.cutoff, time(), UTC))
+
+
+def _score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply the model that was last trained to the published readings."""
+    warehouse, (_, apply) = Warehouse(spark, args.warehouse), MODELS[args.model]
+    _deliver(apply(warehouse.snapshot(), *_model_inputs(warehouse, args)), args.output)
+
+
 def _tables(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the published tables with their descriptions."""
     for table in Warehouse(spark, args.warehouse).snapshot().tables():
@@ -135,7 +184,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite a table that a streaming job has scattered over many folders."""
+    """Rewrite a table in one piece, so that all of its older folders can be retired."""
     warehouse = Warehouse(spark, args.warehouse)
     warehouse.compact(warehouse.snapshot().table(args.table))
 
@@ -162,13 +211,16 @@ def _parser() -> argparse.ArgumentParser:
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
 
-    add("refresh", _refresh, "source", "warehouse", "--multi-line")
-    add("merge", _merge, "input", "warehouse", "batch_no", "--multi-line")
-    add("backfill", _backfill, "input", "warehouse", "first", "last", "--multi-line")
+    settings = "--rules", "--frequency", "--max-gap-rows", "--schema"
+    add("refresh", _refresh, "source", "warehouse", *settings)
+    add("merge", _merge, "input", "warehouse", "batch_no")
+    add("backfill", _backfill, "input", "warehouse", "first", "last")
     add("correct", _correct, "input", "warehouse")
-    add("ingest", _ingest, "input", "warehouse", "--every")
+    add("ingest", _ingest, "input", "warehouse", "--every", "--by-header", "--merge")
     add("route", _route, "input", "warehouse", "--every")
     add("live", _live, "input", "warehouse", "--every", "--archive")
+    add("train", _train, "model", "warehouse", "cutoff", "--faults")
+    add("score", _score, "model", "warehouse", "--faults", "--output")
     add("tables", _tables, "warehouse")
     add("sql", _sql, "warehouse", "statement", "--output")
     add("report", _report, "report", "warehouse", "--output")

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from gustline.models import power_curve
 from gustline.models.training import (
+    adopt_model,
+    adopted_path,
     area_under_roc,
     fit_and_save,
     new_model_path,
@@ -22,7 +24,7 @@ from gustline.models.training import (
 from gustline.reports.faults import MECHANICAL_FAULTS, fault_kind
 from gustline.schema import READING_KEY
 from gustline.scratch import materialize
-from gustline.sources.warehouse import Warehouse
+from gustline.sources.warehouse import Snapshot, Warehouse
 
 FEATURES = ["evening_sag", "day_sag", "unconfirmed_sag", "sag_before_fault", "fault_today"]
 
@@ -104,5 +106,12 @@ def train_and_predict(
     risks = score(rows.where(F.col("date") >= cutoff), path)
     with warehouse.update() as update:
         quality = area_under_roc(risks, F.col("risk"), F.col("fault_next_day"))
+        adopt_model(update, "fault_risk", path)
         record_metrics(update, "fault_risk", quality)
     return risks
+
+
+def predict(model: Snapshot, valid: DataFrame, faults: DataFrame) -> DataFrame:
+    """Rate turbine days with the model that a warehouse has last trained."""
+    rows = examples(power_curve.score(model, valid), faults)
+    return score(rows, adopted_path(model, "fault_risk"))

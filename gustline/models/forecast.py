@@ -13,11 +13,18 @@ from pyspark.sql import functions as F
 
 from gustline.functions.clock import step_number
 from gustline.functions.stats import clamp
-from gustline.models.training import fit_and_save, new_model_path, record_metrics, with_features
+from gustline.models.training import (
+    adopt_model,
+    adopted_path,
+    fit_and_save,
+    new_model_path,
+    record_metrics,
+    with_features,
+)
 from gustline.operators import skew
 from gustline.schema import HOURLY, MAX_POWER
 from gustline.scratch import materialize
-from gustline.sources.warehouse import Warehouse
+from gustline.sources.warehouse import Snapshot, Warehouse
 
 FEATURES = ["to_last_2_hours", "to_last_6_hours", "to_last_day", "to_farm"]
 
@@ -78,5 +85,11 @@ def train_and_forecast(warehouse: Warehouse, hourly: DataFrame, cutoff: datetime
         rms_error("previous_power").alias("baseline_error"),
     )
     with warehouse.update() as update:
+        adopt_model(update, "next_hour_power", path)
         record_metrics(update, "next_hour_power", errors)
     return forecasts
+
+
+def forecast(model: Snapshot, hourly: DataFrame) -> DataFrame:
+    """Forecast hours with the model that a warehouse has last trained."""
+    return score(examples(hourly), adopted_path(model, "next_hour_power"))

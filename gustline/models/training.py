@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gustline.sources.warehouse import Table, Update, Warehouse
+from gustline.sources.warehouse import Snapshot, Table, Update, Warehouse
 
 METRICS = Table(
     "audit_model_metrics",
@@ -24,6 +24,17 @@ def new_model_path(warehouse: Warehouse, model: str) -> str:
     return f"{warehouse.location}/_models/{model}/{uuid.uuid4().hex}"
 
 
+def adopt_model(update: Update, model: str, path: str) -> None:
+    """Make the model saved at `path` the one that later runs score with."""
+    update.properties[f"model.{model}"] = path.removeprefix(update.location)
+
+
+def adopted_path(snapshot: Snapshot, model: str) -> str:
+    if f"model.{model}" not in snapshot.properties:
+        raise LookupError(f"{snapshot.location} has no trained model {model}")
+    return snapshot.location + snapshot.properties[f"model.{model}"]
+
+
 def with_features(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add MLlib's `features` vector. Features are deviations, so an unknown one is 0."""
     values = [F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in names]

@@ -5,11 +5,16 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from gustline.queries import models
+from gustline.cli import main
+from gustline.models import training
+from gustline.models.profiles import MEAN_PROFILES
+from gustline.plans.tables import VALID
+from gustline.queries import inputs, models
 from gustline.schema import READING_KEY, TURBINE_DAY
-from gustline.sources.archive import SCHEMAS
-from tests.compare import duck, stated, to_pandas
+from tests.compare import altered, assert_same_rows, duck, stated, to_pandas
+from tests.rows import frame, values
 
 CUTOFF = pd.Timestamp(models.TRAINING_ENDS).tz_localize(None)
 SERIES = ["data_group", "turbine_id"]
@@ -26,13 +31,8 @@ def fleet(data_root) -> Path:
     return data_root / "sf0.01"
 
 
-def _altered(archive: Path, folder: Path, *statements: str) -> Path:
-    connection = duck(archive)
-    for statement in statements:
-        connection.execute(statement)
-    for name in SCHEMAS:
-        connection.table(name).write_parquet(str(folder / f"{name}.parquet"))
-    return folder
+def _metrics(warehouse, model: str) -> dict[str, float]:
+    return dict(values(warehouse.read(training.METRICS).where(f"model = '{model}'"), "metric", "value"))
 
 
 def _run(spark, query, archive: Path, key: list[str]) -> pd.DataFrame:
@@ -58,12 +58,15 @@ def _is_hidden(valid: pd.DataFrame) -> pd.Series:
     return (turn % 10 == 0) & valid.timestamp.dt.hour.between(9, 14)
 
 
-def test_power_curve_has_a_quarter_of_the_error_of_the_mean(spark, fleet):
+def test_power_curve_has_a_quarter_of_the_error_of_the_mean(spark, fleet, query_warehouse):
     past = _valid(fleet).query("timestamp < @CUTOFF")
     rows = _run(spark, models.learned_power_curve, fleet, READING_KEY)
     means = rows.turbine_id.map(past.groupby("turbine_id").power_output.mean())
     baseline = (rows.power_output - means.fillna(past.power_output.mean())).abs().mean()
-    assert (rows.power_output - rows.predicted_power).abs().mean() <= 0.25 * baseline
+    error = (rows.power_output - rows.predicted_power).abs().mean()
+    assert error <= 0.25 * baseline
+    figures = {"row_count": len(rows), "mean_abs_error": error, "baseline_error": baseline}
+    assert _metrics(query_warehouse, "power_curve") == pytest.approx(figures)
 
 
 def test_power_curve_covers_later_readings_without_their_power(spark, flooded_archive, tmp_path):
@@ -72,20 +75,20 @@ def test_power_curve_covers_later_readings_without_their_power(spark, flooded_ar
     assert list(rows.index) == _keys(later, READING_KEY)
     assert rows.predicted_power.between(0, 10).all()
 
-    other = _altered(flooded_archive, tmp_path, HALVE_POWER.format("timestamp >= '2025-11-04'"))
+    other = altered(flooded_archive, tmp_path, HALVE_POWER.format("timestamp >= '2025-11-04'"))
     again = _run(spark, models.learned_power_curve, other, READING_KEY)
     assert not np.allclose(again.power_output, rows.power_output)
     assert np.allclose(again.predicted_power, rows.predicted_power)
 
 
-def test_anomaly_scores_single_out_logged_faults(spark, fleet):
-    rows = _run(spark, models.learned_power_anomalies, fleet, READING_KEY).query("wind_speed >= 6")
-    assert _area_under_roc(rows.anomaly_score, rows.in_fault) >= 0.85
-
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_anomaly_scores_single_out_closed_faults(spark, data_root, scale):
+    rows = to_pandas(models.learned_power_anomalies(spark, str(data_root / scale)))
+    closed = pd.read_parquet(data_root / scale / "fault_log.parquet").drop(columns="note")
+    covered = rows.reset_index().merge(closed).query("started_at <= timestamp < ended_at")
     # An entry that was never closed covers weeks of normal readings, which no score should mark.
-    never_closed = duck(fleet).table("fault_log").filter("ended_at IS NULL").df()
-    well_logged = rows[~rows.turbine_id.isin(never_closed.turbine_id)]
-    assert _area_under_roc(well_logged.anomaly_score, well_logged.in_fault) >= 0.97
+    judged = rows[~rows.in_fault | rows.index.isin(covered["index"])].query("wind_speed >= 6")
+    assert _area_under_roc(judged.anomaly_score, judged.in_fault) >= 0.97
 
 
 def test_anomaly_scores_cover_all_readings_and_ignore_the_log(spark, flooded_archive, tmp_path):
@@ -97,15 +100,19 @@ def test_anomaly_scores_cover_all_readings_and_ignore_the_log(spark, flooded_arc
     covered = pairs.query("started_at <= timestamp and not ended_at <= timestamp")
     assert set(rows.index[rows.in_fault]) == set(_keys(covered, READING_KEY))
 
-    other = _altered(flooded_archive, tmp_path, "DELETE FROM fault_log")
+    other = altered(flooded_archive, tmp_path, "DELETE FROM fault_log")
     again = _run(spark, models.learned_power_anomalies, other, READING_KEY)
     assert np.allclose(again.anomaly_score, rows.anomaly_score) and not again.in_fault.any()
 
 
-def test_forecast_beats_repeating_the_last_hour(spark, fleet):
+def test_forecast_beats_repeating_the_last_hour(spark, fleet, query_warehouse):
     rows = _run(spark, models.next_hour_power_forecast, fleet, [*SERIES, "hour_start"])
     error = np.linalg.norm(rows.forecast_power - rows.actual_power)
-    assert error <= 0.99 * np.linalg.norm(rows.previous_power - rows.actual_power)
+    baseline = np.linalg.norm(rows.previous_power - rows.actual_power)
+    assert error <= 0.99 * baseline
+    figures = {"rms_error": error / len(rows) ** 0.5, "baseline_error": baseline / len(rows) ** 0.5}
+    recorded = _metrics(query_warehouse, "next_hour_power")
+    assert recorded == pytest.approx({"row_count": len(rows), **figures})
 
 
 def test_forecast_uses_nothing_from_its_own_hour_or_later(spark, flooded_archive, tmp_path):
@@ -119,19 +126,22 @@ def test_forecast_uses_nothing_from_its_own_hour_or_later(spark, flooded_archive
     assert np.allclose(rows[["actual_power", "previous_power"]], expected)
     assert rows.forecast_power.between(0, 10).all()
 
-    other = _altered(flooded_archive, tmp_path, HALVE_POWER.format("timestamp >= '2025-11-05'"))
+    other = altered(flooded_archive, tmp_path, HALVE_POWER.format("timestamp >= '2025-11-05'"))
     again = _run(spark, models.next_hour_power_forecast, other, key)
     is_same = np.isclose(again.forecast_power, rows.forecast_power)
     assert is_same[rows.hour_start <= "2025-11-05"].all() and not is_same.all()
 
 
-def test_gap_estimates_beat_carrying_the_last_reading_forward(spark, fleet):
+def test_gap_estimates_beat_carrying_the_last_reading_forward(spark, fleet, query_warehouse):
     valid = _valid(fleet).sort_values("timestamp")
     rows = to_pandas(models.learned_long_gap_fill(spark, str(fleet))).sort_values("timestamp")
     carried = pd.merge_asof(rows[rows.is_hidden], valid[~_is_hidden(valid)], "timestamp", by=SERIES)
     carried = carried.dropna(subset="power_output")
     error = (carried.estimated_power - carried.actual_power).abs().mean()
-    assert error <= 0.7 * (carried.power_output - carried.actual_power).abs().mean()
+    baseline = (carried.power_output - carried.actual_power).abs().mean()
+    assert error <= 0.7 * baseline
+    figures = {"row_count": len(carried), "mean_abs_error": error, "baseline_error": baseline}
+    assert _metrics(query_warehouse, "long_gaps") == pytest.approx(figures)
 
 
 def test_gap_estimates_cover_every_gap_without_the_hidden_values(spark, flooded_archive, tmp_path):
@@ -144,15 +154,42 @@ def test_gap_estimates_cover_every_gap_without_the_hidden_values(spark, flooded_
     assert rows.estimated_power.between(0, 10).all()
 
     hidden_hours = "turbine_id = 'WT2' AND timestamp BETWEEN '2025-10-30 09' AND '2025-10-30 15'"
-    other = _altered(flooded_archive, tmp_path, HALVE_POWER.format(hidden_hours))
+    other = altered(flooded_archive, tmp_path, HALVE_POWER.format(hidden_hours))
     again = _run(spark, models.learned_long_gap_fill, other, key)
     assert not np.allclose(again.actual_power, rows.actual_power, equal_nan=True)
     assert np.allclose(again.estimated_power, rows.estimated_power)
 
 
-def test_fault_risk_is_higher_on_the_eve_of_a_fault(spark, fleet):
+def test_fault_risk_is_higher_on_the_eve_of_a_fault(spark, fleet, query_warehouse):
     rows = _run(spark, models.fault_risk_prediction, fleet, ["turbine_id", "date"])
     assert _area_under_roc(rows.risk, rows.fault_next_day) >= 0.75
+    area = _area_under_roc(rows.risk.round(4), rows.fault_next_day)
+    assert _metrics(query_warehouse, "fault_risk") == pytest.approx({"area_under_roc": area})
+
+
+def test_area_under_roc_counts_ties_half_and_needs_both_classes():
+    scored = frame("score double, label boolean", [(0.9, True), (0.5, True), (0.5, False), (0.1, False)])
+    for rows, area in ((scored, 0.875), (scored.where("label"), None)):
+        assert training.area_under_roc(rows, F.col("score"), F.col("label")).first()[0] == area
+
+
+@pytest.mark.parametrize(
+    "model, query, result",
+    [
+        ("fault_risk", models.fault_risk_prediction, ["turbine_id", "date", "risk"]),
+        ("next_hour_power", models.next_hour_power_forecast, [*SERIES, "hour_start", "forecast_power"]),
+    ],
+)
+def test_model_saved_by_one_command_scores_in_another(
+    spark, odd_archive, warehouse, tmp_path, model, query, result
+):
+    warehouse.replace(VALID, inputs.valid(spark, str(odd_archive)))
+    faults = ["--faults", str(odd_archive / "fault_log.parquet")]
+    main(["train", model, warehouse.location, str(CUTOFF.date()), *faults])
+    main(["score", model, warehouse.location, *faults, "--output", str(tmp_path / "scores")])
+    expected = query(spark, str(odd_archive)).select(result)
+    scores = spark.read.parquet(str(tmp_path / "scores")).join(expected, result[:-1], "semi")
+    assert_same_rows(scores.select(result), expected)
 
 
 def test_fault_risk_uses_nothing_from_later_days(spark, flooded_archive, tmp_path):
@@ -162,7 +199,7 @@ def test_fault_risk_uses_nothing_from_later_days(spark, flooded_archive, tmp_pat
     assert list(rows.index) == _keys(days, key)
     assert rows.risk.between(0, 1).all()
 
-    other = _altered(
+    other = altered(
         flooded_archive,
         tmp_path,
         HALVE_POWER.format("timestamp >= '2025-11-05'"),
@@ -175,16 +212,18 @@ def test_fault_risk_uses_nothing_from_later_days(spark, flooded_archive, tmp_pat
     assert np.allclose(again.risk[first_day], rows.risk[first_day])
 
 
-def _clustered_share_of_spread(spark, archive: Path) -> float:
+def _clustered_share_of_spread(warehouse, archive: Path) -> float:
     """Checks the distances against brute force; returns the share of the spread that is left."""
     hours = to_pandas(stated(archive, "hourly_means"))
     hours = hours.assign(date=hours.hour_start.dt.date, hour=hours.hour_start.dt.hour)
     power = hours.pivot(index=TURBINE_DAY, columns="hour", values="avg_power").dropna()
     profiles = power.div(power.max(axis=1), axis=0).dropna().sort_index()
-    rows = _run(spark, models.daily_profile_clusters, archive, TURBINE_DAY)
+    rows = _run(warehouse.spark, models.daily_profile_clusters, archive, TURBINE_DAY)
     assert list(rows.index) == list(profiles.index) and set(rows.cluster_no) <= set(range(6))
 
     means = profiles.groupby(rows.cluster_no.to_numpy()).mean()
+    stored = dict(values(warehouse.read(MEAN_PROFILES), "cluster_no", "mean_profile"))
+    assert list(stored) == list(means.index) and np.allclose(list(stored.values()), means)
     own_means = means.loc[rows.cluster_no].to_numpy()
     assert np.allclose(rows.distance, np.linalg.norm(profiles - own_means, axis=1), atol=1e-6)
     to_all = np.linalg.norm(profiles.to_numpy()[:, None] - means.to_numpy(), axis=2)
@@ -192,9 +231,9 @@ def _clustered_share_of_spread(spark, archive: Path) -> float:
     return np.sum(rows.distance**2) / np.sum((profiles - profiles.mean()).to_numpy() ** 2)
 
 
-def test_clusters_explain_nearly_half_of_the_spread(spark, fleet):
-    assert _clustered_share_of_spread(spark, fleet) <= 0.55
+def test_clusters_explain_nearly_half_of_the_spread(fleet, query_warehouse):
+    assert _clustered_share_of_spread(query_warehouse, fleet) <= 0.55
 
 
-def test_clusters_of_a_few_odd_days(spark, flooded_archive):
-    assert _clustered_share_of_spread(spark, flooded_archive) < 1
+def test_clusters_of_a_few_odd_days(flooded_archive, query_warehouse):
+    assert _clustered_share_of_spread(query_warehouse, flooded_archive) < 1
