@@ -3,9 +3,9 @@
 1. Equal texts become one *node*, and nodes are dealt into batches of a few megabytes.
 2. Shingles are counted over the whole corpus. A batch sends each distinct shingle once, in a packed
    block per counting shard, and hears back only of those that occur in several nodes.
-3. Each node is signed by `PrefixScheme`. Most have so many shingles of their own that they need none.
-4. Nodes that share a signature are compared: first with the most central node of their buckets, which
-   connects a group of near copies in linear time, then with every node not yet in their component.
+3. Each node is signed by `PrefixScheme`. Most have too many shingles of their own to need it.
+4. Nodes that share a signature are compared: first with the most central node of their buckets,
+   which connects a group of near copies in linear time, then with all nodes of other components.
 """
 
 from dataclasses import dataclass
@@ -19,9 +19,17 @@ from pyspark.sql import functions as F
 
 from gustline.llm.arrays import changes, hash_strings, offsets_of, packed, scramble, unpacked
 from gustline.llm.components import connected_components
-from gustline.llm.frames import attach, digest, spare_name, store, store_and_sum
+from gustline.llm.frames import (
+    attach,
+    digest,
+    document_key,
+    spare_name,
+    store,
+    store_and_sum,
+    with_fields,
+)
 from gustline.llm.signatures import PrefixScheme
-from gustline.llm.text import or_empty
+from gustline.llm.text import has_words, or_empty
 
 _BATCH_BYTES = 4 * 2**20
 _HUBS_PER_NODE = 2
@@ -107,9 +115,9 @@ class _Signing:
         """A batch's nodes. Only those with a signature keep their shingles."""
         answers = answers.sort_by("shard")
         hashes, offsets = unpacked(answers["hashes"], np.uint32)
-        shared = answers["shard"].to_numpy().astype(np.uint64).repeat(np.diff(offsets)) << 32 | hashes
+        shards = answers["shard"].to_numpy().astype(np.uint64).repeat(np.diff(offsets))
         sets, counters = self._sets(texts)
-        found = pc.index_in(counters, pa.array(shared)).fill_null(-1).to_numpy()
+        found = pc.index_in(counters, pa.array(shards << 32 | hashes)).fill_null(-1).to_numpy()
         levels = np.append(unpacked(answers["values"], np.uint8)[0], np.uint8(0))[found]
 
         sizes = [len(shingles) for shingles in sets]
@@ -131,7 +139,7 @@ def _signed_nodes(docs: DataFrame, length: int, scheme: PrefixScheme) -> DataFra
         return texts.withColumn("batch", F.pmod(F.xxhash64("key"), signing.shards)).groupBy("batch")
 
     counts = batches().applyInArrow(lambda batch: signing.count(batch), _BLOCKS)
-    answers = store(counts.groupBy("shard").applyInArrow(lambda rows: signing.answer(rows), _BLOCKS))
+    answers = store(counts.groupBy("shard").applyInArrow(lambda it: signing.answer(it), _BLOCKS))
     nodes = batches().cogroup(answers.groupBy("batch"))
     nodes = nodes.applyInArrow(lambda batch, answers: signing.sign(batch, answers), _NODES)
     return store(nodes.withColumn("node", F.monotonically_increasing_id()))
@@ -154,12 +162,11 @@ def _in_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
-def _open_pairs(entries: DataFrame, components: DataFrame) -> DataFrame:
-    """All candidate pairs between different components, the smaller set on the left.
+def _open_pairs(entries: DataFrame) -> DataFrame:
+    """All candidate pairs that differ in their `component`, the smaller set on the left.
 
     Components are paired before their members, so the pairs inside one are never looked at.
     """
-    entries = store(_in_components(entries, components))
     parts = entries.groupBy("signature", "component").agg(
         F.min("size").alias("size"),
         F.max("limit").alias("limit"),
@@ -184,66 +191,99 @@ def _open_pairs(entries: DataFrame, components: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, nodes: DataFrame, threshold: Fraction) -> DataFrame:
     sets = nodes.where("size(shingles) > 0")
-    for side in ("left", "right"):
+    # Hubs are on the left. Their join comes last, when its rows are as large as its work.
+    for side in ("right", "left"):
         pairs = pairs.join(sets.selectExpr(f"node AS {side}", f"shingles AS {side}_set"), side)
     shared = F.size(F.array_intersect("left_set", "right_set")).cast("long")
-    sizes = F.size("left_set").cast("long") + F.size("right_set")
-    similar = shared * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
-    return pairs.where(similar).select("left", "right")
+    either = F.size("left_set") - shared + F.size("right_set")
+    pairs = with_fields(pairs, F.struct(shared.alias("shared"), either.alias("either")))
+    similar = pairs.where(f"shared * {threshold.denominator} >= either * {threshold.numerator}")
+    return similar.selectExpr("left", "right", "shared / either AS similarity")
 
 
-def _classes(docs: DataFrame, length: int, scheme: PrefixScheme) -> DataFrame:
+def _scheme(length: int, threshold: float) -> PrefixScheme:
+    if length < 1 or not 0 < threshold <= 1:
+        raise ValueError("a shingle has at least one word, and a threshold lies in (0, 1]")
+    return PrefixScheme(Fraction(threshold).limit_denominator(10**6))
+
+
+def _entries(nodes: DataFrame) -> DataFrame:
+    signed = F.inline(F.arrays_zip("signatures", "limits")).alias("signature", "limit")
+    return nodes.select(signed, "node", "size")
+
+
+def _classes(docs: DataFrame, length: int, threshold: float) -> DataFrame:
     """Per distinct text: its digest as `key`, the `size` of its set and its `component`."""
+    scheme = _scheme(length, threshold)
     nodes = _signed_nodes(docs, length, scheme)
-    entries = nodes.select(
-        "node", "size", F.inline(F.arrays_zip("signatures", "limits")).alias("signature", "limit")
-    )
+    entries = _entries(nodes)
     near_hubs = connected_components(_verified(_hub_pairs(entries), nodes, scheme.threshold))
-    links = _verified(_open_pairs(entries, near_hubs), nodes, scheme.threshold)
+    pairs = _open_pairs(store(_in_components(entries, near_hubs)))
+    links = _verified(pairs, nodes, scheme.threshold).select("left", "right")
     components = connected_components(links.union(near_hubs.select("node", "component")))
     return store(_in_components(nodes.select("key", "size", "node"), components).drop("node"))
 
 
-def _with_leaders(docs: DataFrame, name: str, length: int, threshold: float) -> DataFrame:
-    """Add a struct of the row's set `size` and the `doc_id` and `text_key` of its group's first."""
-    if length < 1 or not 0 < threshold <= 1:
-        raise ValueError("a shingle has at least one word, and a threshold lies in (0, 1]")
-    classes = _classes(docs, length, PrefixScheme(Fraction(threshold).limit_denominator(10**6)))
-    key = digest(F.col("text"))
-    texts = docs.groupBy(key.alias("key")).agg(F.min("doc_id").alias("doc_id")).join(classes, "key")
-    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", F.col("key").alias("text_key")))
-    leaders = store(texts.groupBy("component").agg(first.alias("first")))
-    found = F.struct("size", "first.doc_id", "first.text_key").alias(name)
-    return attach(docs, key, classes.join(leaders, "component").select("key", found))
+def _first_rows(docs: DataFrame) -> DataFrame:
+    """Per digest of a text, the `first` of its rows: the least id, null last, and its own key."""
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", document_key().alias("key")))
+    return docs.groupBy(digest(F.col("text")).alias("key")).agg(first.alias("first"))
+
+
+def _leaders(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    members = _first_rows(docs).join(classes, "key")
+    return store(members.groupBy("component").agg(F.min("first").alias("first")))
 
 
 def similarity_classes(docs: DataFrame, length: int = 5, threshold: float = 0.75) -> DataFrame:
     """Add `n_shingles` and `component_id`, the least `doc_id` that links lead to from a row.
 
     Words lie between ASCII white space, with A to Z in lower case. Two rows link if the Jaccard
-    similarity of their sets of `length` consecutive words is at least `threshold`. A shorter text is
-    one shingle. Shingles are compared by 64-bit hashes.
+    similarity of their sets of `length` consecutive words is at least `threshold`. A shorter text
+    is one shingle. Shingles are compared by 64-bit hashes.
 
     A text that is null or has no word links with nothing and keeps its own id. Rows are linked by
-    text alone, so ids may repeat. A null id names no component unless all of its members have one.
+    text alone, so ids may repeat. A component's id is null only if all of its members' are.
     """
-    name = spare_name(docs, "_leader")
-    size, leader = F.col(name)["size"], F.col(name)["doc_id"]
-    component = F.when(size > 0, leader).otherwise(F.col("doc_id"))
-    results = {"n_shingles": size, "component_id": component}
-    return _with_leaders(docs, name, length, threshold).withColumns(results).drop(name)
+    classes = _classes(docs, length, threshold)
+    found = classes.join(_leaders(docs, classes), "component")
+    found = found.selectExpr("key", "size AS n_shingles", "first.doc_id AS component_id")
+    component = F.expr("if(n_shingles > 0, component_id, doc_id)")
+    return attach(docs, digest(F.col("text")), found).withColumn("component_id", component)
 
 
 def drop_near_duplicates(docs: DataFrame, length: int = 5, threshold: float = 0.75) -> DataFrame:
     """One unchanged row of each of the `similarity_classes`: the one with the least `doc_id`.
 
-    Ties go to the least digest of the text, then of the whole row. Rows without words all stay,
-    except that those with the same id and text count as one.
+    Ties go to the least digest of the row. Rows without words all stay, except that those with the
+    same id and text count as one.
+    """
+    key, leads, rank = (spare_name(docs, name) for name in ("_key", "_leads", "_rank"))
+    leaders = _leaders(docs, _classes(docs, length, threshold))
+    leaders = leaders.select(F.col("first.key").alias(key), F.lit(True).alias(leads))
+    other_columns = F.xxhash64(F.struct("*").dropFields("text").cast("string"))
+    rows = docs.select("*", document_key().alias(key), other_columns.alias(rank))
+    rows = rows.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(rank)))
+    rows = rows.where(F.col(rank) == 1).join(leaders, key, "left")
+    return rows.where(F.col(leads).isNotNull() | ~has_words("text")).drop(key, leads, rank)
+
+
+def similar_pairs(
+    docs: DataFrame, length: int = 5, threshold: float = 0.75
+) -> tuple[DataFrame, DataFrame]:
+    """The join itself: every link between different texts, and the rows that each text stands for.
+
+    A text is represented by its least `doc_id`. The links have `doc_id`, `other_id` and
+    `similarity`, once per pair; the rows gain their `representative_id`. Near copies of one text
+    are all linked with each other, so use `similarity_classes` where groups are enough.
     """
-    name, rank = spare_name(docs, "_leader"), spare_name(docs, "_rank")
-    leader, key = F.col(name), digest(F.col("text"))
-    leads = leader["doc_id"].eqNullSafe(F.col("doc_id")) & (leader["text_key"] == key)
-    kept = _with_leaders(docs, name, length, threshold).where(leads | (leader["size"] == 0))
-    kept = kept.drop(name).withColumn(rank, F.xxhash64(F.to_json(F.struct("*"))))
-    kept = kept.withColumn(rank, F.row_number().over(Window.partitionBy("doc_id", key).orderBy(rank)))
-    return kept.where(F.col(rank) == 1).drop(rank)
+    scheme = _scheme(length, threshold)
+    nodes = _signed_nodes(docs, length, scheme)
+    pairs = _open_pairs(_entries(nodes).withColumn("component", F.col("node")))
+    links = _verified(pairs, nodes, scheme.threshold)
+    texts = store(_first_rows(docs).selectExpr("key", "first.doc_id AS representative_id"))
+    for side, name in (("left", "doc_id"), ("right", "other_id")):
+        ids = nodes.join(texts, "key").selectExpr(f"node AS {side}", f"representative_id AS {name}")
+        links = links.join(ids, side)
+    members = attach(docs, digest(F.col("text")), texts)
+    return links.select("doc_id", "other_id", "similarity"), members

@@ -24,6 +24,10 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(_WORD), 0)
 
 
+def has_words(text: Column | str) -> Column:
+    return or_empty(text).rlike(_WORD)
+
+
 def word_count(text: Column | str) -> Column:
     return F.size(words(text)).cast("long")
 

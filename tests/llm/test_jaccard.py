@@ -13,17 +13,27 @@ from tests.llm import corpus
 from tests.llm.corpus import documents, edited, prose
 
 
-def brute_force(rows, length: int, threshold: float) -> list[tuple]:
+def shingle_sets(rows, length: int) -> dict[int, set]:
     sets = {}
     for doc_id, text in rows:
         words = (text or "").encode().lower().split()
         starts = range(max(len(words) - length + 1, bool(words)))
         sets[doc_id] = {tuple(words[start : start + length]) for start in starts}
+    return sets
+
+
+def all_links(sets: dict[int, set], threshold: float) -> dict[tuple, float]:
+    pairs = combinations(sorted(doc_id for doc_id in sets if sets[doc_id]), 2)
+    similarities = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in pairs}
+    return {pair: value for pair, value in similarities.items() if value >= threshold}
+
+
+def brute_force(rows, length: int, threshold: float) -> list[tuple]:
+    sets = shingle_sets(rows, length)
     leader = {doc_id: doc_id for doc_id in sets}
-    for a, b in combinations(sets, 2):
-        if sets[a] and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b]):
-            low, high = sorted((leader[a], leader[b]))
-            leader = {doc_id: low if old == high else old for doc_id, old in leader.items()}
+    for a, b in all_links(sets, threshold):
+        low, high = sorted((leader[a], leader[b]))
+        leader = {doc_id: low if old == high else old for doc_id, old in leader.items()}
     return [(doc_id, len(sets[doc_id]), leader[doc_id]) for doc_id in sorted(sets)]
 
 
@@ -67,7 +77,21 @@ def test_classes_equal_brute_force(spark, monkeypatch, length, threshold):
     rng.shuffle(texts)
     rows = list(enumerate(texts, -5))
     classes = jaccard.similarity_classes(documents(spark, rows), length, threshold)
-    assert sorted(map(tuple, classes.drop("text").collect())) == brute_force(rows, length, threshold)
+    assert sorted(map(tuple, classes.drop("text").collect())) == brute_force(
+        rows, length, threshold
+    )
+
+
+def test_pairs_are_all_links_between_different_texts(spark):
+    rows = [(n, edited(prose(0, 150), n, 1 + n % 4)) for n in range(80)]
+    links, members = jaccard.similar_pairs(documents(spark, [*rows, (99, rows[3][1]), (98, None)]))
+    expected = all_links(shingle_sets(rows, 5), 0.75)
+    assert 500 < len(expected) < 2500
+    assert sorted((tuple(sorted(row[:2])), row[2]) for row in links.collect()) == [
+        *expected.items()
+    ]
+    copies = members.where("doc_id != representative_id").drop("text")
+    assert list(map(tuple, copies.collect())) == [(99, 3)]
 
 
 def test_null_and_repeated_ids_and_rows(spark):
@@ -92,13 +116,19 @@ def test_no_words_at_all(spark, rows):
 
 def test_components_of_a_long_shuffled_path(spark):
     path = random.Random(0).sample(range(300), 300)
-    links = spark.createDataFrame([*zip(path, path[1:]), (900, 901), (5, 5)], "left long, right long")
+    links = spark.createDataFrame(
+        [*zip(path, path[1:]), (900, 901), (5, 5)], "left long, right long"
+    )
     expected = {**dict.fromkeys(range(1, 300), 0), 901: 900}
     assert dict(connected_components(links).collect()) == expected
 
 
 def test_query_matches_its_sql(spark, data_root):
     connection = duckdb.connect()
-    connection.read_parquet(str(data_root / "sf0.01" / "documents.parquet")).create_view("documents")
+    connection.read_parquet(str(data_root / "sf0.01" / "documents.parquet")).create_view(
+        "documents"
+    )
     found = queries.near_duplicate_classes(spark, str(data_root / "sf0.01")).collect()
-    assert sorted(map(tuple, found)) == sorted(connection.sql(sql.NEAR_DUPLICATE_CLASSES).fetchall())
+    assert sorted(map(tuple, found)) == sorted(
+        connection.sql(sql.NEAR_DUPLICATE_CLASSES).fetchall()
+    )
