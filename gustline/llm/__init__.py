@@ -1,7 +1,8 @@
 """Operators that prepare a text corpus for training language models.
 
-A corpus is a DataFrame with an integer `doc_id` and a string `text`. Either may be null and rows may
-repeat. Other columns pass through, except that an operator's results replace columns of their name.
+A corpus is a DataFrame with an integer `doc_id` and a string `text`. Either may be null and rows
+may repeat. Other columns pass through, except that an operator's results replace columns of their
+name.
 """
 
 import sys

@@ -13,7 +13,7 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
-    """A bijection of 64-bit words that spreads every bit over all others (SplitMix64's last step)."""
+    """SplitMix64's last step: a bijection of words that spreads every bit over all others."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
     values = (values ^ (values >> 27)) * 0x94D049BB133111EB
     return values ^ (values >> 31)

@@ -1,9 +1,9 @@
 """Formatting conversations with any template, and finding each turn in the result.
 
-The template is a black box from messages to text. It renders ever longer prefixes of a conversation,
-and what one output adds to the previous is the new turn's span. If an output does not begin with the
-previous one, the template rewrites history, as those do that drop earlier reasoning. That is reported,
-and the turns are then located in the final output instead.
+The template is a black box from messages to text. It renders ever longer prefixes of a
+conversation, and what one output adds to the previous is the new turn's span. If an output does not
+begin with the previous one, the template rewrites history, as those do that drop earlier reasoning.
+That is reported, and the turns are then located in the final output instead.
 """
 
 import re
@@ -142,15 +142,11 @@ def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
     turns = numbered(turns, "number", *order)
     extent = F.min("number").alias("first"), F.count("*").alias("n_turns")
     turns = attach(turns, F.col("key"), turns.groupBy("key").agg(*extent), sparse=True)
-    turns = turns.withColumns(
-        {
-            "n_parts": F.ceil(F.col("n_turns") / part_turns),
-            "own_part": F.expr(f"(number - first) DIV {part_turns}"),
-            "last_part": F.expr(f"least(number - first + {_CONTEXT_TURNS}, n_turns - 1) DIV {part_turns}"),
-        }
-    )
-    turns = turns.withColumn("part", F.explode(F.sequence("own_part", "last_part")))
-    return turns.withColumn("is_context", F.expr("part != own_part"))
+    own_part = F.expr(f"(number - first) DIV {part_turns}")
+    last_part = F.expr(f"least(number - first + {_CONTEXT_TURNS}, n_turns - 1) DIV {part_turns}")
+    turns = turns.withColumn("part", F.explode(F.sequence(own_part, last_part)))
+    n_parts = F.ceil(F.col("n_turns") / part_turns)
+    return turns.withColumns({"n_parts": n_parts, "is_context": F.col("part") != own_part})
 
 
 def format_chats(
@@ -162,13 +158,13 @@ def format_chats(
 ) -> DataFrame:
     """Render rows of `conv_id`, `turn`, `role` and `text`, with roles and texts escaped.
 
-    Gives `conv_id`, `part`, `n_parts`, `text`, `rewrites_history` and `spans`. A span has the `start`
-    and exclusive `end` of a turn and of its content in code points, and says whether the content is
-    `in_loss`. A conversation of over `part_turns` turns is rendered in several parts, by different
-    tasks. Their texts add up to the whole if the template looks back two turns at most.
+    Gives `conv_id`, `part`, `n_parts`, `text`, `rewrites_history` and `spans`. A span has the
+    `start` and exclusive `end` of a turn and of its content in code points, and says whether the
+    content is `in_loss`. A conversation of over `part_turns` turns is rendered in several parts, by
+    different tasks. Their texts add up to the whole if the template looks back two turns at most.
 
-    A null role or text is empty. Rows with a null `conv_id` form one conversation. Null turn numbers
-    come last, ties are ordered by role and text, and repeated rows are repeated turns.
+    A null role or text is empty. Rows with a null `conv_id` form one conversation. Null turn
+    numbers come last, ties are ordered by role and text, and repeated rows are repeated turns.
     """
     if part_turns < _CONTEXT_TURNS or part_turns % 2:
         raise ValueError("part_turns must be even, so that alternating roles stay in step")

@@ -1,7 +1,7 @@
 """Finding benchmark passages in a corpus by spaced seeds (Ma, Tromp and Li, 2002).
 
-A seed is the hash of the tokens under the ones of a mask; tokens under its zeros may differ. Seeds of
-the benchmark are joined to seeds of the corpus, and each hit aligns a document with an item. The
+A seed is the hash of the tokens under the ones of a mask; tokens under its zeros may differ. Seeds
+of the benchmark are joined to seeds of the corpus, and each hit aligns a document with an item. The
 tokens around the hits are then compared, so a chance hit or a hash collision flags nothing.
 """
 
@@ -135,12 +135,12 @@ def find_overlaps(
 ) -> DataFrame:
     """One row per place at which a document overlaps an item (`item_id`, `text`) of the benchmark.
 
-    Gives `doc_id`, `item_id`, the document's `first_token` and `last_token` that match, counted from
-    0, and the numbers of `matched_tokens` and `item_tokens`. Case and punctuation are ignored.
+    Gives `doc_id`, `item_id`, the document's `first_token` and `last_token` that match, counted
+    from 0, and the numbers of `matched_tokens` and `item_tokens`. Case and punctuation are ignored.
 
     An item shorter than the window must occur whole and unchanged. One shorter than every mask
-    cannot be told from chance and matches nothing, and neither do null or empty texts. Repeated rows
-    on either side count once; null ids are reported as they are.
+    cannot be told from chance and matches nothing, and neither do null or empty texts. Repeated
+    rows on either side count once; null ids are reported as they are.
     """
     return _overlaps(docs, benchmark, seeds).drop("key")
 

@@ -1,9 +1,10 @@
 """Language identification with hyperdimensional profiles (Joshi, Halseth and Kanerva, 2016).
 
-Each letter is a random vector of signs. An n-gram is the product of its letters' vectors, each rotated
-by its place; a text is the sum of its n-grams; and a language's prototype is the sum of its texts. A
-text takes the language whose prototype is nearest by cosine. Signs are held as bits, so that their
-product is an exclusive or. Tasks send only one vector per language, whatever its share of the corpus.
+Each letter is a random vector of signs. An n-gram is the product of its letters' vectors, each
+rotated by its place; a text is the sum of its n-grams; and a language's prototype is the sum of its
+texts. A text takes the language whose prototype is nearest by cosine. Signs are held as bits, so
+that their product is an exclusive or. Tasks send only one vector per language, whatever its share
+of the corpus.
 """
 
 import unicodedata

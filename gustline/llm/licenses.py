@@ -84,7 +84,9 @@ def _digests(docs: DataFrame) -> DataFrame:
 
     def units(scope: str, texts: Column, at_least: int) -> Column:
         digests = F.transform(
-            texts, lambda text: F.struct(F.lit(scope).alias("scope"), F.sha2(text, 256).alias("sha"))
+            texts, lambda text: F.struct(
+                F.lit(scope).alias("scope"), F.sha2(text, 256).alias("sha")
+            )
         )
         return F.when(F.size(texts) >= at_least, digests).otherwise(F.array())
 

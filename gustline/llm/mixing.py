@@ -1,8 +1,9 @@
 """Mixing sources to target weights by capped water-filling.
 
-Each source is owed a share of a budget of words in proportion to its weight, but may not be repeated
-more than `max_epochs` times. Its documents are then taken a whole number of times, and a seeded
-choice of them once more. Only sums per source are shuffled, so a huge source costs nothing extra.
+Each source is owed a share of a budget of words in proportion to its weight, but may not be
+repeated more than `max_epochs` times. Its documents are then taken a whole number of times, and a
+seeded choice of them once more. Only sums per source are shuffled, so a huge source costs nothing
+extra.
 """
 
 from collections.abc import Callable, Mapping, Sequence

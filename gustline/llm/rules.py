@@ -1,7 +1,7 @@
 """Sparse rule ensembles (Friedman and Popescu, 2008).
 
-Small boosted trees propose rules, one for each path from a root. A lasso logistic regression keeps a
-few of them, and those are compiled into one column expression that a person can read and edit.
+Small boosted trees propose rules, one for each path from a root. A lasso logistic regression keeps
+a few of them, and those are compiled into one column expression that a person can read and edit.
 """
 
 from collections.abc import Iterator, Mapping

@@ -1,7 +1,7 @@
 """A run-length Burrows-Wheeler index of one shard's strings (Gagie, Navarro and Prezza, 2020).
 
-The index keeps a few numbers per run of the transform, and neither the text nor its suffix array. The
-more repetitive the strings are, the fewer runs there are.
+The index keeps a few numbers per run of the transform, and neither the text nor its suffix array.
+The more repetitive the strings are, the fewer runs there are.
 """
 
 from dataclasses import dataclass

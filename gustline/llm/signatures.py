@@ -1,9 +1,9 @@
 """Prefix signatures from combinations of tokens (Wang et al., 2016).
 
-A set's tokens are ordered from rare to frequent. Similar sets share a token among their first few, but
-a frequent token is shared by too many sets to be of use. So tokens fall into classes, a class of
-frequent tokens is signed by its combinations of k tokens, and the prefix is extended to make up for the
-k - 1 tokens of each class that two sets can share unnoticed.
+A set's tokens are ordered from rare to frequent. Similar sets share a token among their first few,
+but a frequent token is shared by too many sets to be of use. So tokens fall into classes, a class
+of frequent tokens is signed by its combinations of k tokens, and the prefix is extended to make up
+for the k - 1 tokens of each class that two sets can share unnoticed.
 """
 
 import math
@@ -53,8 +53,8 @@ class PrefixScheme:
     def sign(self, tokens: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The signatures of a set of ascending hashes, each with the largest partner it can find.
 
-        Two sets whose similarity reaches the threshold share a signature at which each one's size is
-        within the other's limit. Tokens of level 0 are in no other set, and need no signature.
+        Two sets whose similarity reaches the threshold share a signature at which each one's size
+        is within the other's limit. Tokens of level 0 are in no other set, and need no signature.
         """
         size, shareable = len(tokens), np.count_nonzero(levels)
         least_overlap = math.ceil(size * self.threshold)

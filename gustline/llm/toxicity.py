@@ -1,9 +1,10 @@
 """Scoring toxicity with a bidirectional recurrent network over words and their characters.
 
-A token's input is its word vector beside the maximum of its character n-grams' vectors, so that unseen
-spellings still say something. A text is read in overlapping windows and scores as its worst one: an
-insult counts the same in a long text as in a short one. Labels are per document, and in training the
-worst window answers for each. The network is fitted on a bounded sample and scores in one scan.
+A token's input is its word vector beside the maximum of its character n-grams' vectors, so that
+unseen spellings still say something. A text is read in overlapping windows and scores as its worst
+one: an insult counts the same in a long text as in a short one. Labels are per document, and in
+training the worst window answers for each. The network is fitted on a bounded sample and scores in
+one scan.
 """
 
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.llm.arrays import chunks, hash_strings, offsets_of, ranges, scramble, sigmoid
+from gustline.llm.arrays import chunks, hash_strings, offsets_of, ranges, sigmoid
 from gustline.llm.frames import with_fields
 from gustline.llm.labelled import labelled_sample
 from gustline.llm.recurrent import Adam, Pass, Weights, initial_weights
@@ -74,7 +75,8 @@ class _Texts:
         starts = ranges(np.zeros_like(self._counts), self._counts) * settings.stride
         self.starts = np.minimum(starts, last_starts.repeat(self._counts))
         bounds = offsets_of(self.lengths)
-        self._origins, self._ends = bounds[:-1].repeat(self._counts), bounds[1:].repeat(self._counts)
+        self._origins = bounds[:-1].repeat(self._counts)
+        self._ends = bounds[1:].repeat(self._counts)
         self._slots = np.arange(settings.window)[:, None]
 
         widths = np.maximum(pc.utf8_length(self.words).to_numpy(), 1)
@@ -171,7 +173,7 @@ def _lean(counts: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Vector i of the `words` or `grams` is for hash i of its vocabulary, the last for all others."""
+    """Vector i of `words` or `grams` is for hash i of its vocabulary, the last for all others."""
 
     settings: Settings
     vocabularies: dict[str, np.ndarray]
@@ -195,7 +197,7 @@ class ToxicityModel:
 
     @classmethod
     def train(cls, lists: pa.Array, labels: np.ndarray, settings: Settings) -> "ToxicityModel":
-        """Fit lists of tokens in memory. Every batch has as many texts of one label as the other."""
+        """Fit lists of tokens in memory. Every batch has equally many texts of each label."""
         texts, labels = _Texts(lists, settings), labels.astype(np.float32)
         model = cls._untrained(texts, labels, settings)
         reader, optimizer = _Reader(model, texts), Adam(model.weights)

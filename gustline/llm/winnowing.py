@@ -1,8 +1,8 @@
 """Document fingerprints by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
-Every run of `gram` tokens is hashed, and each run of `window` hashes selects its least, the rightmost
-on a tie. Two texts that share `gram + window - 1` tokens therefore share a selected hash, and its
-positions say where. All of it is column expressions, so fingerprinting needs no shuffle.
+Every run of `gram` tokens is hashed, and each run of `window` hashes selects its least, the
+rightmost on a tie. Two texts that share `gram + window - 1` tokens therefore share a selected hash,
+and its positions say where. All of it is column expressions, so fingerprinting needs no shuffle.
 """
 
 from functools import reduce
@@ -52,8 +52,8 @@ def _selected(hashes: Column, window: int) -> Column:
 def fingerprint(text: Column | str, gram: int = 3, window: int = 8) -> Column:
     """The selected (`hash`, `position`) pairs of a text, by the position of their first token.
 
-    Case, spacing and punctuation are ignored. A text that is too short for a gram or a window counts
-    as one; a text without tokens, or null, has an empty fingerprint.
+    Case, spacing and punctuation are ignored. A text that is too short for a gram or a window
+    counts as one; a text without tokens, or null, has an empty fingerprint.
     """
     if gram < 1 or window < 1:
         raise ValueError("gram and window must be at least 1")

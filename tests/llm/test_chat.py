@@ -49,7 +49,9 @@ def test_turns_that_a_template_leaves_out_have_empty_spans():
 
 def test_hostile_texts_survive_the_round_trip_and_forge_no_turn(spark):
     rng = random.Random(0)
-    bits = [*chat.TAGGED_ESCAPING.controls, *"<|>&\n😀$\\", "&#60;", "&#38;", chr(0xFDD0), chr(0xFDD1)]
+    bits = [
+        *chat.TAGGED_ESCAPING.controls, *"<|>&\n😀$\\", "&#60;", "&#38;", chr(0xFDD0), chr(0xFDD1)
+    ]
 
     def hostile(length: int) -> str:
         return "".join(rng.choices(bits, k=rng.randrange(length)))
@@ -71,7 +73,9 @@ def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark):
     conversation = messages(*(f"text {n}" for n in range(22)), "x" * 200_000)
     rows = [(None, n**5, turn["role"], turn["content"]) for n, turn in enumerate(conversation)]
     rows += [(1, 0, "user", "again")] * 9
-    parts = chat.format_chats(documents(spark, rows, SCHEMA), part_turns=4).orderBy("part").collect()
+    parts = chat.format_chats(documents(spark, rows, SCHEMA), part_turns=4).orderBy(
+        "part"
+    ).collect()
     for conv_id, turns in ((None, conversation), (1, messages("again") * 9)):
         own = [part for part in parts if part.conv_id == conv_id]
         assert [part.n_parts for part in own] == [len(own)] * -(-len(turns) // 4)

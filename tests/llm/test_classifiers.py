@@ -46,7 +46,9 @@ def test_a_conjunction_is_learned_as_few_rules_that_spark_evaluates(spark):
     rng = np.random.default_rng(0)
     statistics = dict(zip("xyz", rng.random((3, 3000))))
     rules = RuleEnsemble.fit(statistics, (statistics["x"] > 0.6) & (statistics["y"] <= 0.5))
-    points = documents(spark, [(0.7, 0.4, 0.1), (0.7, 0.6, 0.9), (0.5, 0.4, 0.5)], "x double, y double, z double")
+    points = documents(
+        spark, [(0.7, 0.4, 0.1), (0.7, 0.6, 0.9), (0.5, 0.4, 0.5)], "x double, y double, z double"
+    )
     scores = [row[0] for row in points.select(rules.probability(F.struct("*"))).collect()]
     assert scores == pytest.approx([1, 0, 0], abs=0.05)
     assert len(rules.weights) <= 10 and " and " in str(rules).splitlines()[1]
@@ -59,7 +61,9 @@ def test_quality_scoring_is_one_native_scan(spark):
 
 def test_network_gradients_equal_finite_differences():
     rng = np.random.default_rng(0)
-    weights, inputs, slopes = initial_weights(4, 3, rng), rng.normal(size=(6, 4, 5)), rng.normal(size=5)
+    weights, inputs, slopes = initial_weights(4, 3, rng), rng.normal(size=(6, 4, 5)), rng.normal(
+        size=5
+    )
     of_weights, of_inputs = Pass(weights, inputs, for_training=True).gradients(slopes)
     for values, gradient in [(inputs, of_inputs), *((weights[n], of_weights[n]) for n in weights)]:
         nudge, before = 1e-7 * rng.normal(size=values.shape), Pass(weights, inputs).logits
@@ -84,7 +88,9 @@ def test_one_insult_is_found_anywhere_in_a_long_text():
 
 
 @pytest.mark.parametrize("name", CLASSIFIERS)
-@pytest.mark.parametrize("labels", [[], [(1, 1)], [(1, 0), (1, 1), (2, 1), (3, 0), (4, None), (9, 1)]])
+@pytest.mark.parametrize(
+    "labels", [[], [(1, 1)], [(1, 0), (1, 1), (2, 1), (3, 0), (4, None), (9, 1)]]
+)
 def test_odd_rows_and_odd_labels(spark, name, labels):
     fit, score = CLASSIFIERS[name]
     rows = [(1, None), (2, ""), (3, "a b"), (3, "a b"), (None, prose(0, 30_000)), (4, "語😀\0")]

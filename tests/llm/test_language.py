@@ -29,7 +29,9 @@ def test_a_prototype_is_the_sum_of_products_of_rotated_sign_vectors(spark):
 
 def test_odd_and_long_texts(spark, profiles):
     mostly_later = f"{prose(1, 500, ALPHABETS['aa'])} {prose(2, 50_000, ALPHABETS['bb'])}"
-    texts = [None, "", "12 ² _ ?!", prose(99, 5, ALPHABETS["cc"]).upper(), mostly_later, mostly_later]
+    texts = [
+        None, "", "12 ² _ ?!", prose(99, 5, ALPHABETS["cc"]).upper(), mostly_later, mostly_later
+    ]
     docs = corpus.with_clashing_columns(documents(spark, [(None, text) for text in texts]))
     rows = profiles.identify(docs).collect()
     assert profiles.languages == tuple(ALPHABETS) and corpus.kept_clashing_columns(rows)

@@ -51,7 +51,9 @@ def test_odd_rows_on_both_sides(spark):
         [("A", ["A", "B"], True)] * 2 + [(None, [], False)] * 4
     )
     assert scan_licenses(documents(spark, []), catalogue).collect() == []
-    assert not scan_licenses(documents(spark, rows), catalogue.limit(0)).where("has_license").count()
+    assert not scan_licenses(documents(spark, rows), catalogue.limit(0)).where(
+        "has_license"
+    ).count()
 
 
 def test_query_finds_every_notice_of_a_corpus(spark, data_root):

@@ -38,7 +38,9 @@ def test_sources_reach_their_water_filled_targets(spark, rows):
     assert 1 < sum(targets[source] == 3 * sizes[source] for source in sizes) < len(sizes)
     assert all(abs(taken[source] - targets[source]) <= 20 for source in sizes)
     for row in planned:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert (row.source_size, row.target) == (
+            sizes[row.source], pytest.approx(targets[row.source])
+        )
         assert abs(row.repetitions - row.target / row.source_size) < 1
         assert row.taken == row.repetitions * row.size <= 3 * row.size
 
@@ -55,7 +57,9 @@ def test_the_choice_follows_the_seed_and_not_the_layout(spark, rows):
 
 
 def test_odd_rows_and_a_budget_beyond_all_caps(spark):
-    odd = [(1, None, "void"), (2, " ", "void"), (None, "w " * 90_000, "long"), *[(3, "a b", None)] * 2]
+    odd = [
+        (1, None, "void"), (2, " ", "void"), (None, "w " * 90_000, "long"), *[(3, "a b", None)] * 2
+    ]
     docs = corpus.with_clashing_columns(documents(spark, odd, SCHEMA))
     planned = mixing.plan_mix(docs, CYCLE, share=10).collect()
     assert corpus.kept_clashing_columns(planned)
