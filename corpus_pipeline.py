@@ -1,8 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
-Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables, and works on
-all that the one before it kept. Nulls, repeated rows and extra columns are treated as the stage's
-operator states, and no documents in gives no documents out.
+Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables, and
+works on all that the one before it kept. Nulls, repeated rows and extra columns are treated as the
+stage's operator states, and no documents in gives no documents out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
