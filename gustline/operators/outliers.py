@@ -41,7 +41,7 @@ class SigmaRule:
         return self._settle(rows.groupBy(*self.series.day).agg(*aggregates))
 
     def merge_statistics(self, parts: DataFrame) -> DataFrame:
-        """Combine the `daily_statistics` of up to two parts of each day, which had no null values."""
+        """Combine the `daily_statistics` of up to two parts of each day without null values."""
         size, mean, std = F.col("reading_count"), self._statistic("avg"), self._statistic("std")
         between = (F.max(mean) - F.min(mean)) ** 2 * F.max(size) * F.min(size) / F.sum(size)
         squares = F.sum(F.coalesce(std * std * (size - 1), F.lit(0.0))) + between

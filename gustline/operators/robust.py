@@ -11,7 +11,7 @@ from gustline.scratch import materialize
 
 # A quantile sketch of this accuracy misplaces a value by at most 1/accuracy of the ranks.
 _SKETCH_ACCURACY = 100_000
-# The search for a hot key's Huber slope narrows its range by this factor, down to this relative width.
+# The search for a hot key's Huber slope narrows its range by this factor, down to this width.
 _CELLS, _TOLERANCE = 16_384, 1e-12
 
 

@@ -43,8 +43,8 @@ class HotKeys:
     """The hot values of a key column, as text.
 
     A few are listed in `values`, so that a filter on them reaches the scan. Many are kept in the
-    Parquet folders `tables`, and matched by a join. `only` says that all of the frame's rows take the
-    hot form, and `stored` that they are cheap to read again.
+    Parquet folders `tables`, and matched by a join. `only` says that all of the frame's rows take
+    the hot form, and `stored` that they are cheap to read again.
     """
 
     values: Sequence[str | None] = ()

@@ -54,7 +54,7 @@ def anomalies(valid: DataFrame) -> DataFrame:
 
 
 def _farm_days(*parts: tuple[DataFrame, str, str, str]) -> DataFrame:
-    """Sum frames whose rows each add the given amounts of valid, quarantined and missing readings."""
+    """Sum frames whose rows each add some amounts of valid, quarantined and missing readings."""
     names = ["valid_record_count", "quarantine_record_count", "missing_interval_count"]
     amounts = [rows.selectExpr(*FARM_DAY, *added).toDF(*FARM_DAY, *names) for rows, *added in parts]
     sums = [F.sum(name).alias(name) for name in names]
@@ -63,13 +63,19 @@ def _farm_days(*parts: tuple[DataFrame, str, str, str]) -> DataFrame:
 
 def quality_summary(valid: DataFrame, quarantined: DataFrame, missing: DataFrame) -> DataFrame:
     """Count the rows of the three per farm and date. Rows without a time have a null date."""
-    return _farm_days((valid, "1", "0", "0"), (quarantined, "0", "1", "0"), (missing, "0", "0", "1"))
+    return _farm_days(
+        (valid, "1", "0", "0"), (quarantined, "0", "1", "0"), (missing, "0", "0", "1")
+    )
 
 
-def quality_from_summary(summary: DataFrame, quarantined: DataFrame, missing: DataFrame) -> DataFrame:
+def quality_from_summary(
+    summary: DataFrame, quarantined: DataFrame, missing: DataFrame
+) -> DataFrame:
     """The same without reading the valid rows: the daily summary counts them and the missing."""
     return _farm_days(
-        (summary, "reading_count", "0", "0"), (quarantined, "0", "1", "0"), (missing, "-1", "0", "1")
+        (summary, "reading_count", "0", "0"), (quarantined, "0", "1", "0"), (
+            missing, "-1", "0", "1"
+        )
     )
 
 

@@ -24,7 +24,9 @@ class Scope:
             return value if name in columns else F.lit(None).cast("long")
 
         day = if_scoped("date", F.col("date")).cast("string")
-        cell = F.concat_ws("/", F.coalesce(day, F.lit("")), if_scoped("turbine_id", turbine_bucket()))
+        cell = F.concat_ws(
+            "/", F.coalesce(day, F.lit("")), if_scoped("turbine_id", turbine_bucket())
+        )
         hours = F.collect_set(if_scoped("hour_start", F.unix_seconds("hour_start"))).alias("hours")
         self._key, seen = F.struct(*columns), Observation()
         keys = rows.select(*columns).distinct()
@@ -37,7 +39,7 @@ class Scope:
             self.region[day or None] |= 1 << int(bucket) if bucket else ALL_BUCKETS
 
     def covers_time(self) -> Column:
-        """Whether `timestamp` is in one of the scope's `hour_start` hours, as a scan can test it."""
+        """Whether `timestamp` is in an hour of the scope's `hour_start`, as a scan can test it."""
         ends = {hour + _HOUR_SECONDS for hour in self._hours}
         periods = zip(sorted(self._hours - ends), sorted(ends - self._hours), strict=True)
         within = "timestamp >= timestamp_seconds({}) AND timestamp < timestamp_seconds({})"

@@ -113,8 +113,8 @@ def configured_refresh(
 ) -> DataFrame:
     """Run the daily job under a site's own rules, frequency and gap limit; count what it stored.
 
-    Per farm, the sections give the rows of each `table`, the quarantined rows for each `reason`, the
-    rows that fail each `rule`, and the placeholders with and without a `fill`.
+    Per farm, the sections give the rows of each `table`, the quarantined rows for each `reason`,
+    the rows that fail each `rule`, and the placeholders with and without a `fill`.
     """
     rules = range_rules(read_table(spark, archive, "quality_rules"), MEASURES)
     published = _refreshed(spark, archive, Settings(rules, frequency, max_gap_rows))

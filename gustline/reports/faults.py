@@ -63,7 +63,9 @@ def _fault_hours(faults: DataFrame, readings: DataFrame) -> DataFrame:
     days = begun.where(F.col("started_at") <= last).withColumn("date", F.explode("calendar.dates"))
     midnight, hour = F.col("date").cast("timestamp"), timedelta(hours=1)
     span = F.greatest(midnight, hour_start("started_at")), F.least(midnight + 23 * hour, last)
-    hours = days.where(span[0] <= span[1]).withColumn("hour", F.explode(F.sequence(*span, F.lit(hour))))
+    hours = days.where(span[0] <= span[1]).withColumn(
+        "hour", F.explode(F.sequence(*span, F.lit(hour)))
+    )
     return hours.select("turbine_id", F.greatest("hour", "started_at").alias("timestamp"))
 
 

@@ -1,4 +1,4 @@
-"""A turbine's two loggers set against each other, which exposes wrong values that look plausible."""
+"""A turbine's two loggers set against each other, to expose wrong values that look plausible."""
 
 from dataclasses import replace
 from datetime import timedelta
@@ -30,7 +30,8 @@ def with_nearest_sample(readings: DataFrame, samples: DataFrame, within: timedel
         rows = rows.withColumn("reversed", F.timestamp_micros(-time))
         return accumulate(rows, replace(BY_TURBINE, time="reversed"), latest={"later": sample})
 
-    rows = skew.separately(skew.count_keys(materialize(merged), "turbine_id"), "turbine_id", with_neighbours)
+    rows = skew.count_keys(materialize(merged), "turbine_id")
+    rows = skew.separately(rows, "turbine_id", with_neighbours)
     back, ahead = time - F.col("earlier.time"), F.col("later.time") - time
     nearest = F.when(back == F.least(back, ahead), F.col("earlier")).otherwise(F.col("later"))
     partner = F.when(F.least(back, ahead) <= micros(within), nearest)

@@ -63,7 +63,9 @@ def symptoms(survivors: DataFrame) -> DataFrame:
         F.max("data_group").alias("filed_group"),
         F.array_compact(present).alias("symptoms"),
         F.array_compact(F.array(F.min(valid_time), F.max(valid_time))).alias("reported"),
-        for_most_anomalies(wind_agrees | (F.col("wind_speed") >= STORM_SPEED)).alias("follows_wind"),
+        for_most_anomalies(wind_agrees | (F.col("wind_speed") >= STORM_SPEED)).alias(
+            "follows_wind"
+        ),
         for_most_anomalies(direction < 0).alias("is_drop"),
     )
 
@@ -109,15 +111,19 @@ def root_causes(hours: DataFrame, faults: DataFrame, registry: DataFrame) -> Dat
 
     `hours` comes from `symptoms`, which are `anomalies`, `rejects` or `gaps`; episodes of different
     symptoms may overlap. `cause` is `sensor_failure`, `ingestion_problem`, `weather` or
-    `turbine_fault`, and `evidence` names the entry of `DIAGNOSES` that decided it. `farm_share` is the
-    share of the episode's hours in which most of the farm had the same trouble. `in_open_fault` says
-    that it overlaps an entry without an end, which a crew may just have forgotten to close.
+    `turbine_fault`, and `evidence` names the entry of `DIAGNOSES` that decided it. `farm_share` is
+    the share of the episode's hours in which most of the farm had the same trouble. `in_open_fault`
+    says that it overlaps an entry without an end, which a crew may just have forgotten to close.
     """
     hours = materialize(hours)
-    reported = silver.with_date(hours.select("turbine_id", F.explode("reported").alias("timestamp")))
+    reported = silver.with_date(
+        hours.select("turbine_id", F.explode("reported").alias("timestamp"))
+    )
     farms = hours.groupBy("turbine_id").agg(F.mode("filed_group", True).alias("filed_group"))
     farms = farms.join(registry, "turbine_id", "left")
-    farms = materialize(farms.selectExpr("turbine_id", "nvl(data_group, filed_group) AS data_group"))
+    farms = materialize(
+        farms.selectExpr("turbine_id", "nvl(data_group, filed_group) AS data_group")
+    )
 
     episodes = _episodes(hours, reported).join(farms, "turbine_id")
     episodes = materialize(episodes.withColumn("episode", F.monotonically_increasing_id()))
@@ -137,7 +143,9 @@ def root_causes(hours: DataFrame, faults: DataFrame, registry: DataFrame) -> Dat
         "in_other_fault": ~kind.isin("sensor", "icing"),
         "in_open_fault": F.col("ended_at").isNull(),
     }
-    logged = mark_overlapped(episodes, faults, BY_TURBINE, "episode", "started_at", "ended_at", logged)
+    logged = mark_overlapped(
+        episodes, faults, BY_TURBINE, "episode", "started_at", "ended_at", logged
+    )
 
     hour_count = hours_between("started_at", "ended_at").cast("long")
     farm_share = F.expr("if(symptom = 'anomalies', moved, down)") / hour_count

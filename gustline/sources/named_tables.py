@@ -2,8 +2,8 @@
 
 Each table is copied to the plain Parquet folder `<location>/<table>` and registered in a schema of
 the session's catalog. Only dates that have changed are copied. A copy is finished out of sight and
-then swapped in, so a reader never meets doubled or unpublished rows. Dates are swapped one by one; an
-export that stops is completed by the next.
+then swapped in, so a reader never meets doubled or unpublished rows. Dates are swapped one by one;
+an export that stops is completed by the next.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from gustline.sources.files import NULL_PARTITION, Files
 if TYPE_CHECKING:
     from gustline.sources.warehouse import Snapshot, Table
 
-# The property of a warehouse that names its schema, and the folder of unfinished and replaced copies.
+# The property that names a warehouse's schema, and the folder of unfinished and replaced copies.
 SCHEMA = "catalog_schema"
 EXPORTS = "_exports"
 

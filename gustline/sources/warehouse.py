@@ -2,14 +2,14 @@
 
 Overwriting a Parquet folder is not atomic, least of all across several tables. Here every write
 goes to a new folder under `<location>/_data`, where plain readers do not look, and stays invisible
-until one small JSON file in `<location>/_published` lists the folders that now make up each table. A
-job that stops halfway therefore leaves the previous tables intact and needs no cleanup.
+until one small JSON file in `<location>/_published` lists the folders that now make up each table.
+A job that stops halfway therefore leaves the previous tables intact and needs no cleanup.
 
-A date's rows are sorted by a hash *bucket* of their turbine. Changing some turbines writes just their
-buckets anew, and the listing hides those buckets in the older folders.
+A date's rows are sorted by a hash *bucket* of their turbine. Changing some turbines writes just
+their buckets anew, and the listing hides those buckets in the older folders.
 
-Nothing is ever deleted; `Warehouse.retired_folders` tells a retention job what is no longer used, and
-any listing but the latest may go too. A location supports one writer at a time.
+Nothing is ever deleted; `Warehouse.retired_folders` tells a retention job what is no longer used,
+and any listing but the latest may go too. A location supports one writer at a time.
 """
 
 import copy
@@ -55,7 +55,8 @@ class Table:
     """A table's name, purpose and layout.
 
     One that is `by_date` is partitioned by its column `date`. If it has a `turbine_id` it has
-    buckets, as has any table that is `by_turbine`. `by_hour` sorts by the hour of `timestamp` first.
+    buckets, as has any table that is `by_turbine`. `by_hour` sorts by the hour of `timestamp`
+    first.
     """
 
     name: str
@@ -79,6 +80,10 @@ class Folder(NamedTuple):
     def path(self, table: Table) -> str:
         return f"write={self.write}" + f"/date={self.date or NULL_PARTITION}" * table.by_date
 
+    def bitmap(self) -> list[int]:
+        """The hidden buckets, 32 to a number."""
+        return [self.hidden >> first & 0xFFFFFFFF for first in range(0, BUCKETS, 32)]
+
 
 class Snapshot:
     """All tables of a warehouse as of one publication."""
@@ -123,11 +128,8 @@ class Snapshot:
         """Filter by bucket: roughly in the Parquet scan, then exactly by a bitmap per folder."""
         nowhere = reduce(and_, [folder.hidden for folder in folders])
         somewhere = ", ".join(str(bucket) for bucket in range(BUCKETS) if not nowhere >> bucket & 1)
-        bitmaps = [
-            {"w": f.write, "d": f.date, "bits": [f.hidden >> i & 0xFFFFFFFF for i in range(0, BUCKETS, 32)]}
-            for f in folders
-        ]
-        bitmaps = F.from_json(F.lit(json.dumps(bitmaps)), "array<struct<w string, d date, bits array<long>>>")
+        bitmaps = json.dumps([{"w": f.write, "d": f.date, "bits": f.bitmap()} for f in folders])
+        bitmaps = F.from_json(F.lit(bitmaps), "array<struct<w string, d date, bits array<long>>>")
         bitmaps = self.spark.range(1, numPartitions=1).select(F.explode(bitmaps).alias("_of"))
         is_hidden = f"write = _of.w AND getbit(_of.bits[int({_BUCKET} / 32)], {_BUCKET} % 32) = 1"
         is_hidden += " AND date <=> _of.d" * table.by_date
@@ -181,7 +183,8 @@ class Snapshot:
 class Update(Snapshot):
     """A snapshot being changed. It reads its own writes; others see them once it is published.
 
-    `before` is the snapshot that it began as. Different tables may be written from different threads.
+    `before` is the snapshot that it began as. Different tables may be written from different
+    threads.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -208,7 +211,9 @@ class Update(Snapshot):
         days = [name[5:] for name in self._files.names(path) if name.startswith("date=")]
         return [Folder(write, None if day == NULL_PARTITION else day, 0, 0) for day in days]
 
-    def _list(self, table: Table, schema: StructType, kept: list[Folder], new: list[Folder]) -> None:
+    def _list(
+        self, table: Table, schema: StructType, kept: list[Folder], new: list[Folder]
+    ) -> None:
         # Columns that only the kept or only the new folders have read as null in the others.
         earlier = self._schema(table).fields if kept else []
         types = {field.name: field.dataType for field in [*earlier, *schema]}

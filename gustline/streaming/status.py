@@ -46,6 +46,8 @@ def track_status(update: Update, arrivals: Arrivals) -> None:
     )
     newest = turbines.agg(F.max("values.last_valid_ts")).scalar()
     is_silent = F.coalesce(F.col("values.last_valid_ts") < newest - SILENT_AFTER, F.lit(True))
-    changed = turbines.withColumn("is_silent", is_silent).where("has_news OR is_silent != was_silent")
+    changed = turbines.withColumn("is_silent", is_silent).where(
+        "has_news OR is_silent != was_silent"
+    )
     changed = changed.select(*heard.columns, "values.*", "is_silent")
     Scope(changed, ["turbine_id"]).replace(update, STATUS, changed)

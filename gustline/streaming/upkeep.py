@@ -1,8 +1,8 @@
-"""Three ways to keep a table equal to a function of all samples, at the cost of what a batch touches.
+"""Three ways to keep a table equal to a function of all samples without computing it all again.
 
-A late sample can close a gap, shift a day's grid or overturn a verdict, and none may be dropped. Each
-of these views therefore gives the same rows however the feed was cut into batches. A view that is
-added to a running job starts from all stored samples.
+A late sample can close a gap, shift a day's grid or overturn a verdict, and none may be dropped.
+Each of these views therefore gives the same rows however the feed was cut into batches. A view that
+is added to a running job starts from all stored samples.
 """
 
 from collections.abc import Sequence
@@ -71,8 +71,8 @@ def _outer_ends(ends: DataFrame) -> DataFrame:
 class GridView(LiveView):
     """Rows along each day's ten-minute grid, at the times in their column `time`.
 
-    Samples that come in order only append rows, worked out from the day's stored first time and last
-    sample. A day is computed again only if a sample falls before its last one.
+    Samples that come in order only append rows, worked out from the day's stored first time and
+    last sample. A day is computed again only if a sample falls before its last one.
     """
 
     time: str
@@ -99,7 +99,9 @@ class GridView(LiveView):
         # A copy of the last sample at the grid time before it stands in for all earlier ones.
         last, last_time = F.col("last"), F.unix_micros("last.timestamp")
         slot = last_time - (last_time - F.unix_micros("first")) % micros(TEN_MINUTE.step)
-        past = F.array_distinct(F.array(last.withField("timestamp", F.timestamp_micros(slot)), last))
+        past = F.array_distinct(
+            F.array(last.withField("timestamp", F.timestamp_micros(slot)), last)
+        )
         continued = late.exclude(fresh.unionByName(ends.select(*TURBINE_DAY, F.inline(past))))
         known_until = MeasuredLookup(ends.selectExpr("_day", "last.timestamp AS _known"), ["_day"])
         rows = known_until.join(self.compute(continued).select("*", day), "left")

@@ -181,7 +181,9 @@ def test_no_later_job_undoes_a_correction(spark, warehouse, tmp_path):
     def assert_corrected(*powers: float) -> None:
         assert values(warehouse.read(tables.VALID), "power_output") == list(powers)
         assert values(warehouse.read(tables.SUMMARY), "avg_power") == [sum(powers) / len(powers)]
-        counts = values(warehouse.read(tables.QUALITY), "valid_record_count", "quarantine_record_count")
+        counts = values(
+            warehouse.read(tables.QUALITY), "valid_record_count", "quarantine_record_count"
+        )
         assert counts == [(len(powers), 0)]
 
     folder = _deliver(tmp_path / "input", reading(0), reading(1), reading(2))
@@ -204,7 +206,9 @@ def test_a_sites_settings_are_enforced_counted_and_kept_for_merges(warehouse, tm
     rules = frame(SCHEMAS["quality_rules"], [("derated", "power_output", None, 2.0)])
     rules.write.parquet(str(tmp_path / "rules"))
     folder = _deliver(tmp_path / "input", reading(0), reading(0.5, 3.0), reading(1), reading(2.5))
-    settings = ["--rules", str(tmp_path / "rules"), "--frequency", "30 minutes", "--max-gap-rows", "1"]
+    settings = [
+        "--rules", str(tmp_path / "rules"), "--frequency", "30 minutes", "--max-gap-rows", "1"
+    ]
     main(["refresh", folder, warehouse.location, *settings])
     incremental.merge_batch(warehouse, bronze_rows(reading(3, 5.0), reading(3.5)), 2)
 

@@ -32,7 +32,9 @@ def fleet(data_root) -> Path:
 
 
 def _metrics(warehouse, model: str) -> dict[str, float]:
-    return dict(values(warehouse.read(training.METRICS).where(f"model = '{model}'"), "metric", "value"))
+    return dict(
+        values(warehouse.read(training.METRICS).where(f"model = '{model}'"), "metric", "value")
+    )
 
 
 def _run(spark, query, archive: Path, key: list[str]) -> pd.DataFrame:
@@ -168,7 +170,9 @@ def test_fault_risk_is_higher_on_the_eve_of_a_fault(spark, fleet, query_warehous
 
 
 def test_area_under_roc_counts_ties_half_and_needs_both_classes():
-    scored = frame("score double, label boolean", [(0.9, True), (0.5, True), (0.5, False), (0.1, False)])
+    scored = frame(
+        "score double, label boolean", [(0.9, True), (0.5, True), (0.5, False), (0.1, False)]
+    )
     for rows, area in ((scored, 0.875), (scored.where("label"), None)):
         assert training.area_under_roc(rows, F.col("score"), F.col("label")).first()[0] == area
 
@@ -177,7 +181,11 @@ def test_area_under_roc_counts_ties_half_and_needs_both_classes():
     "model, query, result",
     [
         ("fault_risk", models.fault_risk_prediction, ["turbine_id", "date", "risk"]),
-        ("next_hour_power", models.next_hour_power_forecast, [*SERIES, "hour_start", "forecast_power"]),
+        (
+            "next_hour_power",
+            models.next_hour_power_forecast,
+            [*SERIES, "hour_start", "forecast_power"],
+        ),
     ],
 )
 def test_model_saved_by_one_command_scores_in_another(

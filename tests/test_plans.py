@@ -87,7 +87,9 @@ def test_ordinary_keys_keep_their_form_when_too_many_are_hot_to_list(spark, set_
     set_conf(skew.MAX_KEY_ROWS, 1)
     key = F.expr("CASE WHEN id < 2 THEN NULL WHEN id < 2400 THEN id DIV 2 ELSE id END")
     rows = spark.range(3000).withColumn("key", key)
-    assert Counter(row[1:] for row in _forms_taken(rows)) == {("hot", 2): 1200, ("ordinary", 1): 600}
+    assert Counter(row[1:] for row in _forms_taken(rows)) == {
+        ("hot", 2): 1200, ("ordinary", 1): 600
+    }
 
     def sized(part: DataFrame) -> DataFrame:
         return skew.with_group_values(part, "key", ["key"], size=F.count("*"))

@@ -101,7 +101,9 @@ def test_corrections_stay_in_force_through_refreshes(spark, flooded_archive):
         source = duck(flooded_archive, readings_before)
         source.execute(f"DELETE FROM reading_corrections WHERE issued_at >= '{issued_before}'")
         corrected = sql.statement("corrections_merge")
-        source.execute(f"CREATE TABLE silver_valid_readings AS SELECT *, '' source_file FROM ({corrected})")
+        source.execute(
+            f"CREATE TABLE silver_valid_readings AS SELECT *, '' source_file FROM ({corrected})"
+        )
         return source.sql(f"""
             SELECT {step_no} AS step_no, days.*, count(correction_id) AS corrected_count
             FROM ({sql.statement("gold_daily_summary", given=["silver_valid_readings"])}) days
@@ -125,7 +127,9 @@ def test_plain_readers_see_only_finished_runs(spark, odd_archive):
     actual = to_pandas(maintenance.catalog_published_tables(spark, str(odd_archive)))
     assert len(actual) == 48 and actual.description.str.len().all()
     for (run_no, _), rows in actual.groupby(["run_no", "access"]):
-        counts = to_pandas(stated(odd_archive, "medallion_full_refresh", CUT if run_no < 3 else None))
+        counts = to_pandas(
+            stated(odd_archive, "medallion_full_refresh", CUT if run_no < 3 else None)
+        )
         expected = counts.groupby("table_name").row_count.sum()
         assert all(row.row_count == expected.get(row.table_name, 0) for row in rows.itertuples())
 
@@ -138,7 +142,9 @@ def test_rerun_of_the_alerts_replaces_them(spark, odd_archive, query_warehouse):
 
 def test_failures_of_an_analysts_rules_are_recorded(spark, odd_archive, query_warehouse):
     QUERIES["expect_or_drop_by_rule_table"](spark, str(odd_archive))
-    samples, rules = (duck(odd_archive).table(it).df() for it in ("sensor_samples", "quality_rules"))
+    samples, rules = (
+        duck(odd_archive).table(it).df() for it in ("sensor_samples", "quality_rules")
+    )
     expected = []
     for rule in rules[rules.measure.isin(MEASURES)].itertuples():
         value = samples[rule.measure]

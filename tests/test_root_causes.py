@@ -30,7 +30,10 @@ def test_planted_causes_are_recovered():
         if (changes := planted.get((turbine, hour), {})) is not None
     ]
     hours = silver.survivors(bronze_rows(*rows, reading(None), reading(0, turbine=None)), symptoms)
-    faults = frame(SCHEMAS["fault_log"], [(1, "D", " Icing", at(9.5), at(11), None), (2, "E", "grid", at(20), None, None)])
+    faults = frame(
+        SCHEMAS["fault_log"],
+        [(1, "D", " Icing", at(9.5), at(11), None), (2, "E", "grid", at(20), None, None)],
+    )
     registry = frame(SCHEMAS["turbine_registry"], [(it, "1", *[None] * 4) for it in "ABCDEF"])
 
     episodes = root_causes(hours, faults, registry)
@@ -51,7 +54,9 @@ def test_planted_causes_are_recovered():
 
 @pytest.mark.parametrize("scale", ["flooded", "sf0.01"])
 def test_every_symptom_lies_in_exactly_one_episode_of_its_kind(spark, request, data_root, scale):
-    archive = request.getfixturevalue("flooded_archive") if scale == "flooded" else data_root / scale
+    archive = request.getfixturevalue(
+        "flooded_archive"
+    ) if scale == "flooded" else data_root / scale
     episodes = to_pandas(reports.anomaly_root_causes(spark, str(archive)))
     assert episodes.cause.notna().all()
     for name, symptom, within in [

@@ -50,7 +50,9 @@ def test_exported_records_are_read_back_unchanged(spark, tmp_path, text):
 
 def test_line_breaks_are_decided_per_record_wherever_files_are_split(spark, tmp_path, set_conf):
     set_conf("spark.sql.files.maxPartitionBytes", 16)
-    (tmp_path / "a.csv").write_text(f'{" " * 40}\n{HEADER}\nt1,"two\n\nlong lines","x\n""y"\nt2,B\n')
+    (tmp_path / "a.csv").write_text(
+        f'{" " * 40}\n{HEADER}\nt1,"two\n\nlong lines","x\n""y"\nt2,B\n'
+    )
     (tmp_path / "b.csv").write_text(f'{HEADER}\nt3,5" bolt\nt4,C\nt5,6" bolt\nt6,"open\nt7,D')
     assert values(read_csv_folder(spark, str(tmp_path)), *CSV_FIELDS[:3]) == [
         ("t1", "two\n\nlong lines", 'x\n"y'),
@@ -124,7 +126,9 @@ def test_repeated_changes_to_some_turbines_keep_the_others_files_and_few_folders
     expected = dict.fromkeys(map(str, range(200)), 0)
     for change in range(1, 11):
         touched = fleet.where(f"turbine_id IN ('7', '{change + 10}', '{change + 100}')")
-        kept = touched.where("length(turbine_id) < 3").selectExpr("date", "turbine_id", f"{change} x")
+        kept = touched.where("length(turbine_id) < 3").selectExpr(
+            "date", "turbine_id", f"{change} x"
+        )
         with warehouse.update() as update:
             Scope(touched, ["turbine_id", "date"]).replace(update, DAILY, kept)
         expected |= {"7": change, str(change + 10): change}
@@ -144,7 +148,9 @@ def test_plain_readers_get_the_published_rows_or_an_error(spark, warehouse):
         with warehouse.update() as update:
             update.replace_all({DAILY: _numbers(*rows), PLAIN: _numbers(*rows)})
         for name in ("daily", "plain"):
-            for read in (spark.table(f"farm.{name}"), spark.read.parquet(f"{warehouse.location}/{name}")):
+            for read in (
+                spark.table(f"farm.{name}"), spark.read.parquet(f"{warehouse.location}/{name}")
+            ):
                 assert values(read, "x", "date") == [row[::-1] for row in rows]
 
     copied = set(Path(warehouse.location, "daily").rglob("*.parquet"))

@@ -70,7 +70,9 @@ def _rows_written(warehouse, table) -> int:
 def test_a_batch_writes_only_what_it_touches(warehouse, folder):
     def rows_written_for(minutes: range, turbines: range) -> int:
         before = _rows_written(warehouse, views.IMPUTED.table)
-        _land(folder, *[_sample(m * 999 + t, m, turbine=f"T{t}") for m in minutes for t in turbines])
+        _land(
+            folder, *[_sample(m * 999 + t, m, turbine=f"T{t}") for m in minutes for t in turbines]
+        )
         _catch_up(warehouse, folder, views.IMPUTED)
         return _rows_written(warehouse, views.IMPUTED.table) - before
 
