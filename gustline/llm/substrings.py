@@ -1,9 +1,10 @@
 """Removing long substrings that occur earlier in the corpus (Lee et al., 2022), exactly.
 
-A *window* is a string of `min_length` bytes, and its *anchor* is the least hash of the shorter strings
-in it. Equal windows have equal anchors, so the corpus is cut into *pieces* of consecutive windows with
-one anchor, the pieces are dealt to shards by anchor, and no match lies between two shards. Each shard
-builds a run-length index of its pieces and streams their matching statistics to mark the repeats.
+A *window* is a string of `min_length` bytes, and its *anchor* is the least hash of the shorter
+strings in it. Equal windows have equal anchors, so the corpus is cut into *pieces* of consecutive
+windows with one anchor, the pieces are dealt to shards by anchor, and no match lies between two
+shards. Each shard builds a run-length index of its pieces and streams their matching statistics to
+mark the repeats.
 
 Two steps keep shards small. Anchors are counted first, and a piece whose anchor occurs once is not
 sent. The pieces of a very frequent anchor are merged where equal and cut again by longer anchors.
@@ -80,7 +81,9 @@ class _Anchoring:
                 places = np.flatnonzero(hashes == around)
                 found, at, counts = np.unique(hashes[places], return_index=True, return_counts=True)
                 owners = batch["owner"].take(np.searchsorted(offsets[1:], first + places[at] + 1))
-                yield pa.record_batch({"anchor": found.view(np.int64), "n": counts, "owner": owners})
+                yield pa.record_batch(
+                    {"anchor": found.view(np.int64), "n": counts, "owner": owners}
+                )
 
     def cut(self, batches: Batches) -> Batches:
         """The texts' pieces, except those with an anchor that is listed as `lone`."""
@@ -129,7 +132,9 @@ def _mark_shard(pieces: pa.Table, min_length: int) -> pa.Table:
     numbers = strings.indices.to_numpy()
     is_earliest = changes(np.maximum.accumulate(numbers))
     copies = np.flatnonzero(~is_earliest)
-    marked = pieces.select(["key", "start"]).take(np.r_[np.flatnonzero(is_earliest)[string], copies])
+    marked = pieces.select(["key", "start"]).take(
+        np.r_[np.flatnonzero(is_earliest)[string], copies]
+    )
     origin = marked["start"].to_numpy()
     return pa.table(
         {
@@ -187,12 +192,12 @@ def mark_repeats(
 ) -> DataFrame:
     """Add the spans of each text that are covered by `min_length` bytes that also start earlier.
 
-    Spans are sorted, maximal pairs of `start` and exclusive `end` in UTF-8 bytes. Earlier means in a
-    document with a smaller `doc_id` or further left in the same one; no match crosses documents. An
-    anchor with over `max_anchor_pieces` pieces is split, which never changes the result.
+    Spans are sorted, maximal pairs of `start` and exclusive `end` in UTF-8 bytes. Earlier means in
+    a document with a smaller `doc_id` or further left in the same one; no match crosses documents.
+    An anchor with over `max_anchor_pieces` pieces is split, which never changes the result.
 
-    A null or short text has no spans. Null ids come last, and different texts with one id are ordered
-    by a digest. Rows that repeat both id and text are one document, and all get its spans.
+    A null or short text has no spans. Null ids come last, and different texts with one id are
+    ordered by a digest. Rows that repeat both id and text are one document, and all get its spans.
     """
     if min_length < 2:
         raise ValueError("min_length must be at least 2")
