@@ -1,6 +1,8 @@
 """The bounded samples of labelled documents on which the classifiers are fitted."""
 
-from pyspark.sql import DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.llm.frames import digest, store
@@ -28,8 +30,10 @@ def labelled_sample(
     draw = digest(F.concat_ws(":", F.lit(seed), "label", "text"))
     chosen = store(chosen.distinct().withColumns({"draw": draw, "size": F.octet_length("text")}))
 
-    sizes = chosen.select("draw", "label", "size").where(F.col("size") <= max_bytes)
-    so_far = Window.partitionBy("label").orderBy("draw")
-    sizes = sizes.withColumn("rows", F.row_number().over(so_far)).where(F.col("rows") <= max_rows)
-    sizes = sizes.withColumn("bytes", F.sum("size").over(so_far)).where(F.col("bytes") <= max_bytes)
-    return chosen.join(F.broadcast(sizes), "draw", "semi").drop("size")
+    chosen, wanted = chosen.where(F.col("size") <= max_bytes), F.lit(False)
+    for label in (0, 1):
+        has_label = F.col("label") == label
+        drawn = chosen.where(has_label).select("draw", "size").orderBy("draw").take(max_rows)
+        if fitting := sum(total <= max_bytes for total in accumulate(row.size for row in drawn)):
+            wanted |= has_label & (F.col("draw") <= F.lit(drawn[fitting - 1].draw))
+    return chosen.where(wanted).drop("size")
