@@ -69,8 +69,7 @@ def _sign_change(knots: DataFrame, key: str) -> DataFrame:
 def _narrowed_sign_change(knots: DataFrame, key: str) -> DataFrame:
     """`_sign_change` for huge keys: merge the knots into cells, find the right cell, and repeat.
 
-    It ends when every range is within the tolerance, or has stopped narrowing because its ends are
-    neighbouring knots, between which the root is exact.
+    It ends when the knots of each key's cell lie together within the tolerance.
     """
 
     def squashed(name: str) -> Column:
@@ -78,21 +77,21 @@ def _narrowed_sign_change(knots: DataFrame, key: str) -> DataFrame:
         return F.signum(name) * F.log1p(F.abs(name))
 
     ends = F.min("position").alias("low"), F.max("position").alias("high")
-    ranges = materialize(knots.groupBy(key).agg(*ends))
+    ranges = knots.groupBy(key).agg(*ends)
     share = F.try_divide(squashed("position") - squashed("low"), squashed("high") - squashed("low"))
     cell = (
-        F.when(F.col("position") <= F.col("low"), -1)
+        F.when(F.col("position") < F.col("low"), -1)
         .when(F.col("position") > F.col("high"), _CELLS + 1)
         .otherwise(F.ceil(share * _CELLS))
     )
     sums = [F.sum(name).alias(name) for name in ("slope", "intercept", "pull", "row_count")]
     while True:
         placed = skew.MeasuredLookup(ranges.select(key, "low", "high"), [key]).join(knots)
-        cells = placed.groupBy(key, cell).agg(F.max("position").alias("position"), *sums)
-        previous, ranges = ranges, materialize(_sign_change(cells, key))
-        too_wide = ranges.where(squashed("high") - squashed("low") > _TOLERANCE)
-        if too_wide.join(previous, [key, "low", "high"], "anti").isEmpty():
-            return ranges
+        cells = materialize(placed.groupBy(key, cell.alias("cell")).agg(*ends, *sums))
+        roots = _sign_change(cells.withColumnRenamed("high", "position"), key)
+        ranges = cells.join(roots, [key, "high"], "semi")
+        if ranges.where(squashed("high") - squashed("low") > _TOLERANCE).isEmpty():
+            return roots
 
 
 def huber_slope(rows: DataFrame, key: str, x: Column, y: Column, delta: Column) -> DataFrame:
