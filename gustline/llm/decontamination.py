@@ -83,10 +83,11 @@ def _alignments(texts: DataFrame, items: DataFrame, seeds: SpacedSeeds) -> DataF
 
 
 def _matched_positions(seeds: SpacedSeeds) -> Column:
-    """The document's tokens that equal the `expected` ones within a window with few differences."""
+    """Where the `seen` tokens equal the `expected` ones within a window with few differences."""
     start, window = F.col("start"), seeds.window
+    overhang = F.least(start, F.lit(0))
     agreement = F.transform(
-        "expected", lambda token, i: token.eqNullSafe(F.get("tokens", start + i)).cast("int")
+        "expected", lambda token, i: token.eqNullSafe(F.get("seen", i + overhang)).cast("int")
     )
 
     def total(flags: Column, first: Column) -> Column:
@@ -117,9 +118,11 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
 
     suspects = MeasuredLookup(alignments.select("key").distinct(), ["key"]).join(texts, "semi")
     suspects = store(suspects.distinct().select("key", "doc_id", tokens("text").alias("tokens")))
-    matched = F.struct(_matched_positions(seeds).alias("matched"))
-    verified = with_fields(alignments.join(suspects, "key"), matched).where("size(matched) > 0")
-    return verified.select(
+    # Cut out first, or a long document would be copied for each of its alignments.
+    seen = F.expr("slice(tokens, greatest(start, 0) + 1, size(expected))").alias("seen")
+    nearby = with_fields(alignments.join(suspects, "key"), F.struct(seen))
+    verified = with_fields(nearby, F.struct(_matched_positions(seeds).alias("matched")))
+    return verified.where("size(matched) > 0").select(
         "key",
         "doc_id",
         "item_id",
