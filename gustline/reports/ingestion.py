@@ -21,8 +21,7 @@ def audit_uploads(uploads: DataFrame) -> DataFrame:
     Ingestion takes fields by position, so a renamed or swapped column shows nowhere else.
     """
     lines = F.posexplode_outer(csv_lines.lines_of("content")).alias("number", "line")
-    values = F.transform(csv_lines.fields_of("line"), csv_lines.value_of)
-    measured = uploads.select("file_name", lines).withColumn("values", values)
+    measured = uploads.select("file_name", lines).withColumn("values", csv_lines.fields_of("line"))
     measured = measured.withColumn("fields", F.size("values"))
 
     is_record = F.col("number") > 0
