@@ -25,6 +25,11 @@ if TYPE_CHECKING:
 # The property that names a warehouse's schema, and the folder of unfinished and replaced copies.
 SCHEMA = "catalog_schema"
 EXPORTS = "_exports"
+_DEFINITION = "gustline.definition"
+
+
+def _digest(value: object) -> str:
+    return hashlib.sha256(repr(value).encode()).hexdigest()
 
 
 def _copy_changes(snapshot: Snapshot, table: Table, root: str) -> None:
@@ -43,7 +48,7 @@ def _copy_changes(snapshot: Snapshot, table: Table, root: str) -> None:
     for folder in snapshot.folders(table):
         origins[folder.date].append(folder)
     marks = {
-        day: f"{part(day)}/_from-{hashlib.sha256(repr(folders).encode()).hexdigest()}"
+        day: f"{part(day)}/_from-{_digest(folders)}"
         for day, folders in (origins or {None: []}).items()
     }
     stale = [day for day, mark in marks.items() if not files.exists(root + mark)]
@@ -65,18 +70,23 @@ def _copy_changes(snapshot: Snapshot, table: Table, root: str) -> None:
 
 def _register(rows: DataFrame, table: Table, name: str, root: str) -> None:
     spark = rows.sparkSession
-    if spark.catalog.tableExists(name):
-        # Dropping an external table forgets its entry and leaves its files alone.
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} already exists and is not an external table")
-        spark.sql(f"DROP TABLE {name}")
     partitioning = "PARTITIONED BY (date)" * table.by_date
-    spark.sql(
-        f"CREATE TABLE {name} ({rows.schema.toDDL()}) USING parquet {partitioning} "
+    definition = (
+        f"{name} ({rows.schema.toDDL()}) USING parquet {partitioning} "
         f"LOCATION {root!r} COMMENT {table.description!r}"
     )
+    if spark.catalog.tableExists(name):
+        known = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_DEFINITION)
+        if known is None:
+            raise ValueError(f"{name} already exists and is someone else's table")
+        if known != _digest(definition):
+            # The table is external, so this forgets its entry and leaves its files alone.
+            spark.sql(f"DROP TABLE {name}")
+    marker = f"TBLPROPERTIES ('{_DEFINITION}' = '{_digest(definition)}')"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {definition} {marker}")
     if table.by_date:
-        spark.catalog.recoverPartitions(name)
+        spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+    spark.catalog.refreshTable(name)
 
 
 def export(snapshot: Snapshot, schema: str) -> None:

@@ -6,8 +6,9 @@ batch reads only the dates, hours and turbine buckets that it holds.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -39,11 +40,18 @@ class Arrivals:
 
     received: DataFrame
     fresh: DataFrame
+    _lock: Lock = field(default_factory=Lock)
 
     @cached_property
-    def turbine_days(self) -> Scope:
+    def _turbine_days(self) -> Scope:
         return Scope(self.fresh, ["turbine_id", "date"])
 
+    @property
+    def turbine_days(self) -> Scope:
+        """What the fresh samples touch, worked out by the first view that asks."""
+        with self._lock:
+            return self._turbine_days
+
 
 View = Callable[[Update, Arrivals], None]
 
