@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustline.llm.arrays import changes, flat_bytes, offsets_of, packed, ranges, scramble
+from gustline.llm.arrays import changes, chunks, flat_bytes, offsets_of, packed, ranges, scramble
 from gustline.llm.frames import attach, document_key, spare_name, store, store_and_sum, with_fields
 from gustline.llm.run_index import RunLengthIndex
 from gustline.llm.text import let, utf8
@@ -60,11 +60,16 @@ class _Anchoring:
     def _blocks(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
         """Per block of windows: its position, its hashes, and each window's anchor.
 
-        A window that runs over the end of its text has the anchor 0, which no hash equals.
+        A window that runs over the end of its text has the anchor 0, which no hash equals. Long
+        texts are cut at fixed distances from their start, so that repeated rows give equal pieces.
         """
         byte_hashes = scramble(np.arange(1, 257, dtype=np.uint64))
-        for first in range(0, len(data) - self.window + 1, _BLOCK_WINDOWS):
-            block = data[first : first + _BLOCK_WINDOWS + self.window - 1]
+        parts = -(-np.diff(offsets) // _BLOCK_WINDOWS)
+        cuts = offsets[:-1].repeat(parts) + ranges(np.zeros_like(parts), parts) * _BLOCK_WINDOWS
+        cuts = np.append(cuts[cuts <= len(data) - self.window], len(data))
+        for group in chunks(np.diff(cuts), _BLOCK_WINDOWS):
+            first = cuts[group.start]
+            block = data[first : cuts[group.stop] + self.window - 1]
             hashes = _sliding(byte_hashes[block], self.anchor, _chain_hashes) | 1
             anchors = _sliding(hashes, self._choices, np.minimum).copy()
             inside = slice(*np.searchsorted(offsets, [first + 1, first + len(block)]))

@@ -68,7 +68,7 @@ def test_spans_equal_brute_force(spark, length, max_anchor_pieces):
 
 
 def test_null_ids_come_last_and_repeated_rows_are_one_document(spark):
-    text = prose(3, 60)
+    text = prose(3, 20_000)
     docs = documents(spark, [(None, text), (5, text), (5, text), (9, text), (9, text)])
     rows = mark_repeats(corpus.with_clashing_columns(docs)).collect()
     assert corpus.kept_clashing_columns(rows)
