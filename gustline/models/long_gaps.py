@@ -39,11 +39,14 @@ def is_held_out() -> Column:
 
 def _hours(series: DataFrame) -> DataFrame:
     """One row per turbine and hour with its `known` power, if any, and that of the hours around."""
+    time_if_known = F.when(F.isnotnull("known_power"), F.col("timestamp"))
     hours = series.groupBy(_SERIES_HOUR).agg(
-        F.avg("known_power").alias("known"), F.bool_or("is_wanted").alias("is_wanted")
+        F.avg("known_power").alias("known"),
+        F.max_by("known_power", time_if_known).alias("last"),
+        F.bool_or("is_wanted").alias("is_wanted"),
     )
     in_order = Window.partitionBy(*HOURLY.keys).orderBy("hour_no")
-    point = F.when(F.col("known").isNotNull(), F.struct("hour_no", "known"))
+    point = F.when(F.col("known").isNotNull(), F.struct("hour_no", "known", "last"))
 
     def neighbour(direction: str) -> Column:
         nearest = F.coalesce("point", F.expr(f"{direction}(point) IGNORE NULLS").over(in_order))
@@ -65,7 +68,7 @@ def _hours(series: DataFrame) -> DataFrame:
     return surrounded.select(
         *hours.columns,
         "usual",
-        before["known"].alias("carried"),
+        before["last"].alias("carried"),
         F.coalesce(line, before["known"], after["known"]).alias("on_line"),
     )
 

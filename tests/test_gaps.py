@@ -67,7 +67,7 @@ def test_one_pass_imputation_equals_its_three_steps(any_skew):
     stepwise = gaps.forward_fill(gaps.insert_placeholders(rows, missing, HOURLY), HOURLY, 2)
     assert_same_rows(gaps.impute(rows, HOURLY, 2), stepwise)
 
-    counted = gaps.daily_counts(rows, HOURLY).where("missing_count > 0")
+    counted = gaps.daily_counts(gaps.phase_counts(rows, HOURLY), HOURLY).where("missing_count > 0")
     listed = missing.groupBy(TURBINE_DAY).count()
     assert values(counted, *TURBINE_DAY, "missing_count") == values(listed, *TURBINE_DAY, "count")
 

@@ -4,7 +4,6 @@ import math
 import zoneinfo
 from datetime import UTC, date, datetime, timedelta
 
-import pytest
 
 from gustline.reports import anomalies, availability, faults, fleet, production, quality
 from gustline.sources.archive import SCHEMAS
@@ -95,11 +94,12 @@ def test_lost_energy_counts_once_under_overlapping_faults():
     assessed = _assessed(*[reading(hour, power, speed=2.0) for hour, power in powers.items()])
     entries = [("Pitch", at(0), at(1)), ("icing", at(0), at(1.5)), (None, at(2), None)]
     log = frame(SCHEMAS["fault_log"], [(n, "A", *entry, None) for n, entry in enumerate(entries)])
-    assert values(faults.lost_energy(assessed, log), "cause", "hours", "lost_mwh") == [
-        ("icing", 0.5, 1.5),
-        ("mechanical", 1, 4),
-        ("none_logged", 1.5, pytest.approx(1.5)),
-        ("other", 1, 0),
+    columns = "cause", "fault_is_open", "hours", "lost_mwh", "unassessed_hours"
+    assert values(faults.lost_energy(assessed, log), *columns) == [
+        ("icing", False, 0.5, 1.5, 0),
+        ("none_logged", False, 0.5, 0.5, 0),
+        ("other", True, 2, 1, 27),
+        ("pitch", False, 1, 4, 0),
     ]
 
 
