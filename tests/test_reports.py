@@ -4,7 +4,6 @@ import math
 import zoneinfo
 from datetime import UTC, date, datetime, timedelta
 
-
 from gustline.reports import anomalies, availability, faults, fleet, production, quality
 from gustline.sources.archive import SCHEMAS
 from tests.rows import DAY, at, frame, reading, readings, values
