@@ -159,9 +159,17 @@ class LanguageProfiles:
         """
         return with_fields(docs, self._nearest())
 
-    def keep_known(self, docs: DataFrame, min_score: float | None = None) -> DataFrame:
-        """The rows, unchanged, that are nearer to a learned language than `min_score` or chance."""
-        name = spare_name(docs, "_score")
-        scored = with_fields(docs, F.struct(self._nearest()["score"].alias(name)))
+    def keep_known(
+        self, docs: DataFrame, min_score: float | None = None, min_chars: int = 50
+    ) -> DataFrame:
+        """Drop texts without a letter, and those that score no more than `min_score` or chance.
+
+        A low score says little about a text of under `min_chars`, and nothing if no language was
+        learned, so such texts stay. The kept rows are unchanged.
+        """
+        lettered, name = docs.where(F.col("text").rlike(r"\p{L}")), spare_name(docs, "_score")
+        if not self.languages:
+            return lettered
+        scored = with_fields(lettered, F.struct(self._nearest()["score"].alias(name)))
         least = self.chance_score if min_score is None else min_score
-        return scored.where(F.col(name) > least).drop(name)
+        return scored.where((F.col(name) > least) | (F.length("text") < min_chars)).drop(name)

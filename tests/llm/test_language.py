@@ -39,15 +39,16 @@ def test_odd_and_long_texts(spark, profiles):
     assert [row.score for row in rows[:3]] == [0, 0, 0] and 0.9 < rows[-1].score <= 1
 
 
-def test_unknown_scripts_are_rejected(spark, profiles):
-    texts = [prose(7, 4, ALPHABETS["aa"]), prose(8, 50, "αβγδεζηθ"), None]
+def test_unknown_scripts_are_rejected_unless_too_short_to_tell(spark, profiles):
+    texts = [prose(7, 20, ALPHABETS["aa"]), "xyz", prose(8, 20, "αβγδεζηθ"), "1 + 2", None]
     kept = profiles.keep_known(documents(spark, enumerate(texts)))
-    assert list(map(tuple, kept.collect())) == [(0, texts[0])]
+    assert list(map(tuple, kept.collect())) == list(enumerate(texts[:2]))
 
 
 def test_nothing_learned_and_nothing_to_read(spark, profiles):
     blank = LanguageProfiles.fit(documents(spark, [], SCHEMA))
     assert blank.identify(documents(spark, [(1, "abc")])).first()[2:] == ("und", 0)
+    assert blank.keep_known(documents(spark, [(1, prose(0, 99)), (2, "")])).count() == 1
     assert profiles.identify(documents(spark, [])).collect() == []
 
 
