@@ -15,7 +15,7 @@ from gustline.llm.queries import SOURCE_WEIGHTS, read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and those no nearer than chance to any language in `lang`."""
+    """Drop texts without letters, and those clearly in none of the languages that `lang` names."""
     return LanguageProfiles.fit(docs).keep_known(docs)
 
 
