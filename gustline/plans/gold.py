@@ -68,17 +68,6 @@ def quality_summary(valid: DataFrame, quarantined: DataFrame, missing: DataFrame
     )
 
 
-def quality_from_summary(
-    summary: DataFrame, quarantined: DataFrame, missing: DataFrame
-) -> DataFrame:
-    """The same without reading the valid rows: the daily summary counts them and the missing."""
-    return _farm_days(
-        (summary, "reading_count", "0", "0"), (quarantined, "0", "1", "0"), (
-            missing, "-1", "0", "1"
-        )
-    )
-
-
 def quality_phases(survivors: DataFrame, series: Series) -> DataFrame:
     """The `phase_counts` of deduplicated rows, in which only a valid row is a reading."""
     time_if_valid = F.when(silver.is_valid(), F.col("timestamp"))
