@@ -1,10 +1,12 @@
 import random
+import re
 from itertools import combinations
 
 import pytest
 
-from gustline.llm import decontamination
+from gustline.llm import decontamination, queries
 from gustline.llm.decontamination import SpacedSeeds, find_overlaps, flag_contaminated
+from gustline.operators.skew import MAX_BROADCAST_BYTES
 from tests.llm import corpus
 from tests.llm.corpus import documents, prose
 
@@ -24,7 +26,9 @@ def test_three_substitutions_are_found_wherever_they_lie_and_four_are_not(spark)
     assert found == {doc_id for doc_id, at in enumerate(changes) if len(at) == 3}
 
 
-def test_flags_equal_brute_force_where_seeds_hit_by_chance(spark):
+@pytest.mark.parametrize("max_broadcast_bytes", [2**26, 0])
+def test_flags_equal_brute_force_where_seeds_hit_by_chance(spark, set_conf, max_broadcast_bytes):
+    set_conf(MAX_BROADCAST_BYTES, max_broadcast_bytes)
     rng = random.Random(0)
     texts = [rng.choices("abc", k=rng.randrange(30)) for _ in range(200)]
     items = [rng.choices("abc", k=rng.randint(13, 20)) for _ in range(6)]
@@ -78,3 +82,19 @@ def test_empty_tables(spark):
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="no mask finds"):
         SpacedSeeds(masks=("11111",))
+
+
+def test_query_flags_quoted_passages_and_leaves_unrelated_documents(spark, data_root):
+    def grams(text: str, length: int) -> set[tuple]:
+        words = re.findall(r"\w+", text.lower())
+        return set(zip(*(words[offset:] for offset in range(length))))
+
+    def sharing(length: int) -> set[int]:
+        wanted = set().union(*(grams(item.text, length) for item in items))
+        return {doc.doc_id for doc in docs if grams(doc.text, length) & wanted}
+
+    folder = str(data_root / "sf0.01")
+    docs = queries.read_table(spark, folder, "documents").collect()
+    items = queries.read_table(spark, folder, "benchmark").collect()
+    flagged = queries.benchmark_contamination(spark, folder).where("contaminated").collect()
+    assert set() < sharing(10) <= {row.doc_id for row in flagged} <= sharing(5)

@@ -94,6 +94,21 @@ def test_pairs_are_all_links_between_different_texts(spark):
     assert list(map(tuple, copies.collect())) == [(99, 3)]
 
 
+def test_large_groups_of_near_copies_and_templates_need_few_comparisons(spark, monkeypatch):
+    compared, verified = [], jaccard._verified
+
+    def counting(pairs, *arguments):
+        compared.append(pairs.count())
+        return verified(pairs, *arguments)
+
+    monkeypatch.setattr(jaccard, "_verified", counting)
+    texts = [edited(prose(0, 200), seed, 2) for seed in range(3000)]
+    texts += [f"{prose(1, 80)} {prose(seed, 20)}" for seed in range(2, 3002)]
+    classes = jaccard.similarity_classes(documents(spark, enumerate(texts)))
+    assert {row.component_id for row in classes.collect()} == {0, *range(3000, 6000)}
+    assert sum(compared) <= len(texts)
+
+
 def test_null_and_repeated_ids_and_rows(spark):
     one, other, third = prose(1, 50), prose(2, 50), prose(3, 50)
     rows = [(None, one), (4, one), (4, one), (4, other), (None, third), (7, None), (8, "")]
