@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 _WORD = r"[^\x20\x09-\x0D]+"
 # Kana and ideographs are written without spaces, so each one is a token.
 _UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
-_TOKEN = rf"[\p{{L}}\p{{N}}\p{{M}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
+_TOKEN_CHARACTER = rf"[\p{{L}}\p{{N}}\p{{M}}&&[^{_UNSPACED}]]"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -32,9 +32,14 @@ def word_count(text: Column | str) -> Column:
     return F.size(words(text)).cast("long")
 
 
-def tokens(text: Column | str) -> Column:
-    """The runs of letters and digits in lower case, which ignore layout and punctuation."""
-    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(_TOKEN), 0)
+def tokens(text: Column | str, max_chars: int | None = None) -> Column:
+    """The runs of letters and digits in lower case, which ignore layout and punctuation.
+
+    A run of over `max_chars` becomes several tokens.
+    """
+    repeated = f"{{1,{max_chars}}}" if max_chars else "+"
+    pattern = f"{_TOKEN_CHARACTER}{repeated}|[{_UNSPACED}]"
+    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(pattern), 0)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

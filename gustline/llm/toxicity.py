@@ -22,11 +22,14 @@ from gustline.llm.recurrent import Adam, Pass, Weights, initial_weights
 from gustline.llm.text import tokens
 
 _GRAM_LENGTHS = (4, 6)
+_MAX_TOKEN_CHARS = 40
 _CHUNK_TOKENS = 2**18
 _CHUNK_WINDOWS = 256
 # A word or n-gram seen in fewer documents has no vector of its own.
 _MIN_DOCUMENTS = 3
 _LEAN_SCALE = 6
+# In training, a text of n times this many tokens is searched anew on every nth draw.
+_TOKENS_PER_DRAW = 4096
 
 
 @dataclass(frozen=True)
@@ -203,11 +206,14 @@ class ToxicityModel:
         reader, optimizer = _Reader(model, texts), Adam(model.weights)
         random = np.random.default_rng(settings.seed)
         classes = [np.flatnonzero(labels == label) for label in np.unique(labels)]
+        worst, credit = np.zeros((2, len(labels)), int)
         for step in range(1, settings.steps + 1 if classes else 0):
             batch = np.concatenate([random.choice(rows, settings.batch // 2) for rows in classes])
-            windows, _ = reader.worst_windows(batch)
+            credit[batch] += _TOKENS_PER_DRAW
+            if len(due := np.unique(batch[credit[batch] >= 0])):
+                worst[due], credit[due] = reader.worst_windows(due)[0], -texts.lengths[due]
             decay = 1 - (step - 1) / settings.steps
-            for name, (rows, gradient) in reader.gradients(windows, labels[batch]).items():
+            for name, (rows, gradient) in reader.gradients(worst[batch], labels[batch]).items():
                 is_table = name in model.vocabularies
                 rate = settings.embedding_rate if is_table else settings.learning_rate
                 optimizer.update(name, gradient, rate * decay, step, rows)
@@ -234,7 +240,7 @@ def fit_toxicity(
     `labelled_sample` chooses them. Without any, every text scores about one half.
     """
     sample = labelled_sample(docs, labels, max_rows, max_bytes, settings.seed)
-    table = sample.withColumn("text", tokens("text")).toArrow().sort_by("draw")
+    table = sample.withColumn("text", tokens("text", _MAX_TOKEN_CHARS)).toArrow().sort_by("draw")
     return ToxicityModel.train(table["text"].combine_chunks(), table["label"].to_numpy(), settings)
 
 
@@ -249,4 +255,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         sizes = pc.list_value_length(lists).to_numpy()
         return pa.concat_arrays([model.read(lists[part]) for part in chunks(sizes, _CHUNK_TOKENS)])
 
-    return with_fields(docs, read(tokens("text")))
+    return with_fields(docs, read(tokens("text", _MAX_TOKEN_CHARS)))
