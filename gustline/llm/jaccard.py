@@ -268,6 +268,14 @@ def drop_near_duplicates(docs: DataFrame, length: int = 5, threshold: float = 0.
     return rows.where(F.col(leads).isNotNull() | ~has_words("text")).drop(key, leads, rank)
 
 
+def _all_links(docs: DataFrame, length: int, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The nodes, and every link between two of them."""
+    scheme = _scheme(length, threshold)
+    nodes = _signed_nodes(docs, length, scheme)
+    pairs = _open_pairs(_entries(nodes).withColumn("component", F.col("node")))
+    return nodes, _verified(pairs, nodes, scheme.threshold)
+
+
 def similar_pairs(
     docs: DataFrame, length: int = 5, threshold: float = 0.75
 ) -> tuple[DataFrame, DataFrame]:
@@ -277,13 +285,28 @@ def similar_pairs(
     `similarity`, once per pair; the rows gain their `representative_id`. Near copies of one text
     are all linked with each other, so use `similarity_classes` where groups are enough.
     """
-    scheme = _scheme(length, threshold)
-    nodes = _signed_nodes(docs, length, scheme)
-    pairs = _open_pairs(_entries(nodes).withColumn("component", F.col("node")))
-    links = _verified(pairs, nodes, scheme.threshold)
+    nodes, links = _all_links(docs, length, threshold)
     texts = store(_first_rows(docs).selectExpr("key", "first.doc_id AS representative_id"))
     for side, name in (("left", "doc_id"), ("right", "other_id")):
         ids = nodes.join(texts, "key").selectExpr(f"node AS {side}", f"representative_id AS {name}")
         links = links.join(ids, side)
     members = attach(docs, digest(F.col("text")), texts)
     return links.select("doc_id", "other_id", "similarity"), members
+
+
+def count_links(docs: DataFrame, length: int = 5, threshold: float = 0.75) -> DataFrame:
+    """Add `n_links`: how many other rows each row links with, by the rule of `similarity_classes`.
+
+    Equal texts are counted without being paired; near copies cost as much as in `similar_pairs`.
+    A text that is null or has no word has 0. Ids play no part, so repeated rows link too.
+    """
+    nodes, links = _all_links(docs, length, threshold)
+    copies = docs.groupBy(digest(F.col("text")).alias("key")).agg(F.count("*").alias("copies"))
+    texts = store(nodes.select("key", "node", "size").join(copies, "key"))
+    ends = links.selectExpr("stack(2, left, right, right, left) AS (node, other)")
+    ends = ends.join(texts.selectExpr("node AS other", "copies"), "other")
+    partners = ends.groupBy("node").agg(F.sum("copies").alias("partners"))
+    counts = texts.join(partners, "node", "left").selectExpr(
+        "key", "if(size > 0, copies - 1 + coalesce(partners, 0), 0) AS n_links"
+    )
+    return attach(docs, digest(F.col("text")), store(counts))

@@ -94,6 +94,19 @@ def test_pairs_are_all_links_between_different_texts(spark):
     assert list(map(tuple, copies.collect())) == [(99, 3)]
 
 
+def test_link_counts_equal_brute_force_with_copies_and_odd_rows(spark):
+    texts = [edited(prose(0, 150), n % 30, 1 + n % 30 % 4) for n in range(70)]
+    texts += [None, None, "", " ", "One two", "one TWO", prose(1, 20_000)]
+    links = all_links(shingle_sets(enumerate(texts), 5), 0.75)
+    expected = [(text, sum(n in pair for pair in links)) for n, text in enumerate(texts)]
+    docs = documents(spark, [(n % 3 or None, text) for n, text in enumerate(texts)])
+    counted = jaccard.count_links(corpus.with_clashing_columns(docs)).collect()
+    found = [(row.text, row.n_links) for row in counted]
+    assert corpus.in_any_order(found) == corpus.in_any_order(expected)
+    assert len({n_links for _, n_links in found}) > 5 and corpus.kept_clashing_columns(counted)
+    assert jaccard.count_links(documents(spark, [])).collect() == []
+
+
 def test_large_groups_of_near_copies_and_templates_need_few_comparisons(spark, monkeypatch):
     compared, verified = [], jaccard._verified
 
