@@ -1,9 +1,12 @@
 """How much the jobs shuffle, write and hold in one task. All readings are made up."""
 
+import re
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from gustline.plans.refresh import refresh
 from gustline.sources import replay
 from gustline.sources.csv_folder import read_csv_folder
 from tests.compare import assert_same_rows
@@ -20,6 +23,27 @@ def _records(spark: SparkSession, turbines: int = 40, hours: int = 72) -> DataFr
     )
 
 
+@pytest.fixture
+def shuffles(monkeypatch) -> list[set[str]]:
+    """Gets the columns of each shuffle that is planned for a Parquet write."""
+    found, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        rows = writer._df
+        explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+        plan = explain(rows._jdf.queryExecution(), "formatted")
+        for columns in re.findall(r"\) Exchange\nInput (.*)", plan):
+            found.append(set(re.findall(r"(\w+)#", columns)))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return found
+
+
+def _carrying(shuffles: list[set[str]], *columns: str) -> int:
+    return sum(not shuffled.isdisjoint(columns) for shuffled in shuffles)
+
+
 def test_replayed_files_and_their_stored_lines_take_few_bytes_a_record(spark, tmp_path):
     records = _records(spark, hours=500)
     replay.export_records(records, str(tmp_path))
@@ -33,3 +57,9 @@ def test_replayed_files_and_their_stored_lines_take_few_bytes_a_record(spark, tm
 def test_scattered_records_are_gathered_into_one_part_per_source(spark, tmp_path):
     replay.export_records(_records(spark).repartition(8), str(tmp_path))
     assert len(list(tmp_path.rglob("part-*"))) == 8
+
+
+def test_refresh_shuffles_the_readings_once(spark, warehouse, tmp_path, shuffles):
+    replay.export_records(_records(spark), str(tmp_path / "input"))
+    refresh(spark, str(tmp_path / "input"), warehouse.location)
+    assert _carrying(shuffles, "power_output", "avg_power") == 1
