@@ -6,10 +6,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from gustline.operators import skew
+from gustline.plans import corrections
 from gustline.plans.refresh import refresh
+from gustline.plans.scope import Scope
 from gustline.sources import replay
+from gustline.sources.archive import SCHEMAS
 from gustline.sources.csv_folder import read_csv_folder
 from tests.compare import assert_same_rows
+from tests.rows import at, frame, values
 
 
 def _records(spark: SparkSession, turbines: int = 40, hours: int = 72) -> DataFrame:
@@ -63,3 +68,28 @@ def test_refresh_shuffles_the_readings_once(spark, warehouse, tmp_path, shuffles
     replay.export_records(_records(spark), str(tmp_path / "input"))
     refresh(spark, str(tmp_path / "input"), warehouse.location)
     assert _carrying(shuffles, "power_output", "avg_power") == 1
+
+
+@pytest.mark.parametrize("broadcast_bytes, joins_by_shuffle", [(2_000, False), (10, True)])
+def test_scope_of_many_dates_is_small_and_exact(
+    spark, set_conf, tmp_path, shuffles, broadcast_bytes, joins_by_shuffle
+):
+    set_conf(skew.MAX_BROADCAST_BYTES, broadcast_bytes)
+    rows = spark.range(600).selectExpr(
+        "id",
+        "if(id % 2 = 0, 'A', NULL) AS turbine_id",
+        "if(id < 2, NULL, date_from_unix_date(int(id DIV 2) - 150)) AS date",
+    )
+    scope = Scope(rows.where("id % 3 = 0"), ["turbine_id", "date"])
+    assert values(scope.select(rows), "id") == list(range(0, 600, 3))
+    assert values(scope.exclude_by_date(rows), "id") == [n for n in range(600) if n % 3]
+    scope.exclude_by_date(rows).write.parquet(str(tmp_path / "others"))
+    assert bool(_carrying(shuffles, "id")) == joins_by_shuffle
+
+
+def test_correction_does_not_shuffle_the_stored_series(spark, warehouse, tmp_path, shuffles):
+    replay.export_records(_records(spark), str(tmp_path / "input"))
+    refresh(spark, str(tmp_path / "input"), warehouse.location)
+    issued = [(1, "upsert", "0", "T1", at(5), 8.0, 180.0, 4.0, at(80))]
+    corrections.apply_corrections(warehouse, frame(SCHEMAS["reading_corrections"], issued))
+    assert _carrying(shuffles, "is_imputed") == 0
