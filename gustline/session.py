@@ -20,6 +20,7 @@ _PREFERRED = {
 }
 # On one machine, listing files through a Spark job only adds a task per folder.
 _PREFERRED_LOCALLY = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # These can only be chosen when a session starts.
 _AT_START = {
     # Incremental jobs run the same plans again and again; keep their compiled code.
@@ -34,7 +35,9 @@ def configure(spark: SparkSession) -> SparkSession:
     """Prepare a session for the library, which reads times and cuts days in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     is_local = spark.sparkContext.master.startswith("local")
-    for name, value in (_PREFERRED | (_PREFERRED_LOCALLY if is_local else {})).items():
+    # By default, listing a fleet's folders starts a task for each of them.
+    listing = {_LISTING_TASKS: str(4 * spark.sparkContext.defaultParallelism)}
+    for name, value in (_PREFERRED | listing | (_PREFERRED_LOCALLY if is_local else {})).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -12,7 +12,7 @@ from gustline.plans.refresh import refresh
 from gustline.plans.scope import Scope
 from gustline.sources import replay
 from gustline.sources.archive import SCHEMAS
-from gustline.sources.csv_folder import read_csv_folder
+from gustline.sources.csv_folder import read_csv_folder, read_lines
 from tests.compare import assert_same_rows
 from tests.rows import at, frame, values
 
@@ -93,3 +93,14 @@ def test_correction_does_not_shuffle_the_stored_series(spark, warehouse, tmp_pat
     issued = [(1, "upsert", "0", "T1", at(5), 8.0, 180.0, 4.0, at(80))]
     corrections.apply_corrections(warehouse, frame(SCHEMAS["reading_corrections"], issued))
     assert _carrying(shuffles, "is_imputed") == 0
+
+
+def test_many_folders_are_listed_by_few_tasks(spark, tmp_path, set_conf):
+    set_conf("spark.sql.sources.parallelPartitionDiscovery.threshold", 1)
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    for number in range(10 * context.defaultParallelism):
+        (tmp_path / str(number)).mkdir()
+    read_lines(spark, str(tmp_path))
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    (stage,) = tracker.getJobInfo(max(tracker.getJobIdsForGroup())).stageIds
+    assert tracker.getStageInfo(stage).numTasks == 4 * context.defaultParallelism
