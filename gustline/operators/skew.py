@@ -8,7 +8,8 @@ return the same rows; which one a key takes changes nothing but speed.
 
 Hot keys are found by counting one column. The answer travels in that column's metadata, so a
 chain of operators counts once, at the first of them. After adding many rows to a counted frame by
-other means than `union`, call `count_keys` again.
+other means than `union`, call `count_keys` again. The count also gives the session's shuffles
+enough partitions for that many rows, so that a task's share does not grow with the fleet.
 """
 
 import json
@@ -24,7 +25,9 @@ from gustline.sources.files import Files
 
 MAX_KEY_ROWS = "spark.gustline.maxKeyRows"
 MAX_BROADCAST_BYTES = "spark.gustline.maxBroadcastBytes"
-_DEFAULTS = {MAX_KEY_ROWS: 1_000_000, MAX_BROADCAST_BYTES: 64 * 2**20}
+TASK_ROWS = "spark.gustline.taskRows"
+_DEFAULTS = {MAX_KEY_ROWS: 1_000_000, MAX_BROADCAST_BYTES: 64 * 2**20, TASK_ROWS: 500_000}
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 # One task gets through this many rows faster than the hot form can start its extra jobs.
 _NEGLIGIBLE_ROWS = 100_000
@@ -77,6 +80,13 @@ def _shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _widen_shuffles(rows: DataFrame, count: int) -> None:
+    """Allow a partition per `taskRows` rows. Adaptive execution merges those of small shuffles."""
+    conf, needed = rows.sparkSession.conf, count // _setting(rows, TASK_ROWS)
+    if needed > int(conf.get(INITIAL_PARTITIONS, None) or _shuffle_tasks(rows)):
+        conf.set(INITIAL_PARTITIONS, needed)
+
+
 def _note(rows: DataFrame, key: str, hot: HotKeys) -> DataFrame:
     note = {_METADATA_FIELD: json.dumps(asdict(hot))}
     if key not in rows.columns or rows.schema[key].metadata == note:
@@ -97,12 +107,13 @@ def _count(rows: DataFrame, key: str) -> HotKeys:
     """A key is hot with over `maxKeyRows` rows, or if it alone outweighs an average task."""
     limit, seen = _setting(rows, MAX_KEY_ROWS), Observation()
     sizes = rows.groupBy(F.col(key).cast("string").alias("value")).count()
-    large = sizes.observe(seen, F.sum("count").alias("rows"))
-    large = large.where(f"count > {min(limit, _NEGLIGIBLE_ROWS)}")
-    largest = dict(large.orderBy(F.desc("count")).take(MAX_LISTED_KEYS + 1))
+    observed = sizes.observe(seen, F.sum("count").alias("rows"))
+    largest = dict(observed.orderBy(F.desc("count")).take(MAX_LISTED_KEYS + 1))
     if not largest:
         return HotKeys()
-    limit = min(limit, max(seen.get["rows"] // _shuffle_tasks(rows), _NEGLIGIBLE_ROWS))
+    total = seen.get["rows"]
+    _widen_shuffles(rows, total)
+    limit = min(limit, max(total // _shuffle_tasks(rows), _NEGLIGIBLE_ROWS))
     values = [value for value, size in largest.items() if size > limit]
     if len(values) <= MAX_LISTED_KEYS:
         return HotKeys(sorted(values, key=repr))

@@ -17,6 +17,9 @@ _PREFERRED = {
     # Readings compress to a few bytes each, so even a megabyte is worth sharing between tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # In a task's memory they take some thirty times that, so its share is kept small.
+    "spark.sql.files.maxPartitionBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
 }
 # On one machine, listing files through a Spark job only adds a task per folder.
 _PREFERRED_LOCALLY = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}

@@ -10,6 +10,7 @@ from gustline.operators import skew
 from gustline.plans import corrections
 from gustline.plans.refresh import refresh
 from gustline.plans.scope import Scope
+from gustline.session import configure
 from gustline.sources import replay
 from gustline.sources.archive import SCHEMAS
 from gustline.sources.csv_folder import read_csv_folder, read_lines
@@ -104,3 +105,20 @@ def test_many_folders_are_listed_by_few_tasks(spark, tmp_path, set_conf):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     (stage,) = tracker.getJobInfo(max(tracker.getJobIdsForGroup())).stageIds
     assert tracker.getStageInfo(stage).numTasks == 4 * context.defaultParallelism
+
+
+def test_a_tasks_share_of_the_rows_does_not_grow_with_the_fleet(spark, set_conf):
+    set_conf(skew.TASK_ROWS, 1_000)
+    set_conf(skew.INITIAL_PARTITIONS, 8)
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    set_conf("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    for count in (8_000, 64_000):
+        rows = spark.range(count).selectExpr("id", "id DIV 10 AS key")
+        dealt = skew.colocated(rows, "key", skew.unchanged).selectExpr("spark_partition_id() task")
+        assert max(values(dealt.groupBy("task").count(), "count")) < 2_000
+
+
+def test_a_session_without_its_own_task_sizes_gets_small_ones(spark):
+    conf = configure(spark).conf
+    assert conf.get("spark.sql.files.maxPartitionBytes") == "8m"
+    assert conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "8m"
