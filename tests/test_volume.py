@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from gustline.operators import skew
-from gustline.plans import corrections
+from gustline.plans import bronze, corrections, incremental
 from gustline.plans.refresh import refresh
 from gustline.plans.scope import Scope
 from gustline.session import configure
@@ -122,3 +122,10 @@ def test_a_session_without_its_own_task_sizes_gets_small_ones(spark):
     conf = configure(spark).conf
     assert conf.get("spark.sql.files.maxPartitionBytes") == "8m"
     assert conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "8m"
+
+
+def test_each_merge_shuffles_whole_readings_once(spark, warehouse, shuffles):
+    for batch_no, hours in enumerate((30, 72), start=1):
+        delivery = bronze.from_records(_records(spark, hours=hours))
+        incremental.merge_batch(warehouse, delivery, batch_no)
+        assert _carrying(shuffles, "power_output") == batch_no
