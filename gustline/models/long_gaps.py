@@ -75,7 +75,7 @@ def _hours(series: DataFrame) -> DataFrame:
 
 def _examples(series: DataFrame) -> DataFrame:
     """`_hours` with the features, each a deviation in MW from the turbine's `usual` power."""
-    hours = materialize(_hours(series)).withColumn("level", F.try_divide("known", "usual"))
+    hours = _hours(series).withColumn("level", F.try_divide("known", "usual"))
     with_farm = skew.with_group_values(
         hours,
         "data_group",
@@ -117,7 +117,9 @@ def train_and_fill(warehouse: Warehouse, imputed: DataFrame, hide: Column) -> Da
             F.when(~is_hidden, F.col("power_output")).alias("known_power"),
         )
     )
-    examples, path = materialize(_examples(series)), new_model_path(warehouse, "long_gaps")
+    # Hours, turbines and neighbours all lie within a farm, so one shuffle serves the three.
+    examples = materialize(skew.colocated(series, "data_group", _examples))
+    path = new_model_path(warehouse, "long_gaps")
     regression = LinearRegression(fitIntercept=False, regParam=1e-6, solver="normal")
     deviation = F.col("known") - F.col("usual")
     fit_and_save(regression, examples.where("NOT is_wanted"), FEATURES, deviation, [0.0], path)

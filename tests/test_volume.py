@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from gustline.models import long_gaps
 from gustline.operators import skew
-from gustline.plans import bronze, corrections, incremental
+from gustline.plans import bronze, corrections, incremental, silver
 from gustline.plans.refresh import refresh
 from gustline.plans.scope import Scope
 from gustline.session import configure
@@ -129,3 +130,9 @@ def test_each_merge_shuffles_whole_readings_once(spark, warehouse, shuffles):
         delivery = bronze.from_records(_records(spark, hours=hours))
         incremental.merge_batch(warehouse, delivery, batch_no)
         assert _carrying(shuffles, "power_output") == batch_no
+
+
+def test_gap_model_builds_its_examples_in_one_shuffle(spark, warehouse, shuffles):
+    imputed = silver.trusted(bronze.from_records(_records(spark)), silver.imputed)
+    long_gaps.train_and_fill(warehouse, imputed, long_gaps.is_held_out())
+    assert _carrying(shuffles, "known_power", "known") == 1
