@@ -6,8 +6,9 @@ windows with one anchor, the pieces are dealt to shards by anchor, and no match
 shards. Each shard builds a run-length index of its pieces and streams their matching statistics to
 mark the repeats.
 
-Two steps keep shards small. Anchors are counted first, and a piece whose anchor occurs once is not
-sent. The pieces of a very frequent anchor are merged where equal and cut again by longer anchors.
+Three steps keep shards small. A later copy of a whole text is one repeat, and is not cut at all.
+Anchors are counted first, and a piece whose anchor occurs once is not sent. The pieces of a very
+frequent anchor are merged where equal and cut again by longer anchors.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,7 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.llm.arrays import changes, chunks, flat_bytes, offsets_of, packed, ranges, scramble
-from gustline.llm.frames import attach, document_key, spare_name, store, store_and_sum, with_fields
+from gustline.llm.frames import (
+    attach,
+    digest,
+    document_key,
+    spare_name,
+    store,
+    store_and_sum,
+    with_fields,
+)
 from gustline.llm.run_index import RunLengthIndex
 from gustline.llm.text import let, utf8
 from gustline.operators.skew import MeasuredLookup
@@ -150,9 +159,22 @@ def _mark_shard(pieces: pa.Table, min_length: int) -> pa.Table:
     )
 
 
+def _whole_copies(texts: DataFrame, min_length: int) -> DataFrame:
+    """`key`, `start` and `end` of each text that holds a window and equals an earlier text."""
+    end = F.length("bytes").cast("long")
+    texts = texts.where(end >= min_length)
+    texts = store(texts.select(*_PLACE, end.alias("end"), digest(F.col("bytes")).alias("digest")))
+    first = F.min(F.struct(*_PLACE))["key"].alias("first")
+    groups = texts.groupBy("digest").agg(first, F.count("*").alias("n"))
+    firsts = MeasuredLookup(groups.where("n > 1").drop("n"), ["digest"])
+    return store(firsts.join(texts).where("key != first").select("key", "start", "end").distinct())
+
+
 def _marks(texts: DataFrame, min_length: int, max_anchor_pieces: int) -> DataFrame:
     """`key`, `start` and `end` of stretches that cover each repeated window exactly once."""
-    ready, copies, n_pieces = [], [], 0
+    whole = _whole_copies(texts, min_length)
+    texts = MeasuredLookup(whole.select("key"), ["key"]).join(texts, "anti")
+    ready, copies, n_pieces = [], [whole], 0
     for eighths in (3, 7, 8):
         anchoring = _Anchoring(min_length, max(min_length * eighths // 8, 1))
         pieces, count = store_and_sum(_shared_pieces(texts, anchoring), F.lit(1))
@@ -164,7 +186,7 @@ def _marks(texts: DataFrame, min_length: int, max_anchor_pieces: int) -> DataFra
             break
         frequent = MeasuredLookup(frequent, ["anchor"])
         ready.append(frequent.join(pieces, "anti"))
-        crowded = frequent.join(pieces, "semi")
+        crowded = store(frequent.join(pieces, "semi"))
         earliest = crowded.groupBy("anchor", "bytes").agg(F.min(F.struct(*_PLACE)).alias("place"))
         texts = store(earliest.select("anchor", "place.*", "bytes"))
         later = crowded.selectExpr("key", "start", "start + length(bytes) AS end")

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gustline.llm import queries
+from gustline.llm import queries, substrings
 from gustline.llm.arrays import flat_bytes
 from gustline.llm.run_index import RunLengthIndex
 from gustline.llm.substrings import mark_repeats, remove_repeats
@@ -77,6 +77,21 @@ def test_null_ids_come_last_and_repeated_rows_are_one_document(spark):
     ]
 
 
+def test_copies_of_a_whole_text_are_not_cut_into_pieces(spark, monkeypatch):
+    cut, shared_pieces = [], substrings._shared_pieces
+
+    def counting(texts, anchoring):
+        cut.append(texts.count())
+        return shared_pieces(texts, anchoring)
+
+    monkeypatch.setattr(substrings, "_shared_pieces", counting)
+    texts = [prose(5, 60)] * 200 + [prose(5, 60) + " and more"]
+    marked = mark_repeats(documents(spark, list(enumerate(texts)))).orderBy("doc_id")
+    found = [[tuple(span) for span in row.repeats] for row in marked.collect()]
+    assert found == brute_force([text.encode() for text in texts], 100)
+    assert cut == [2]
+
+
 def test_removal_leaves_whole_characters_and_drops_emptied_documents(spark):
     shared = prose(4, 40)
     rows = [(1, f"é{shared}é"), (2, f"one ĩ{shared}ê two"), (3, shared), (4, None), (5, "")]
