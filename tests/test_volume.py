@@ -3,14 +3,16 @@
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from gustline.models import long_gaps
 from gustline.operators import skew
-from gustline.plans import bronze, corrections, incremental, silver
+from gustline.plans import bronze, corrections, incremental, silver, tables
 from gustline.plans.refresh import refresh
 from gustline.plans.scope import Scope
+from gustline.plans.settings import Settings
 from gustline.session import configure
 from gustline.sources import replay
 from gustline.sources.archive import SCHEMAS
@@ -47,6 +49,29 @@ def shuffles(monkeypatch) -> list[set[str]]:
     return found
 
 
+@pytest.fixture
+def written_readings(monkeypatch) -> list[int]:
+    """Gets the number of rows of each Parquet file that is written with typed readings."""
+    found, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        write(writer, path, **options)
+        if ("power_output", "double") in writer._df.dtypes:
+            found.extend([pq.read_metadata(it).num_rows for it in Path(path).rglob("part-*")])
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return found
+
+
+@pytest.fixture
+def large_partitions(set_conf) -> None:
+    """A session that merges shuffle partitions until they are large, with a small task share."""
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    set_conf("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    set_conf(skew.INITIAL_PARTITIONS, 8)
+    set_conf(skew.TASK_ROWS, 500)
+
+
 def _carrying(shuffles: list[set[str]], *columns: str) -> int:
     return sum(not shuffled.isdisjoint(columns) for shuffled in shuffles)
 
@@ -136,3 +161,15 @@ def test_gap_model_builds_its_examples_in_one_shuffle(spark, warehouse, shuffles
     imputed = silver.trusted(bronze.from_records(_records(spark)), silver.imputed)
     long_gaps.train_and_fill(warehouse, imputed, long_gaps.is_held_out())
     assert _carrying(shuffles, "known_power", "known") == 1
+
+
+def test_refresh_on_a_finer_grid_writes_its_series_once_from_small_tasks(
+    spark, warehouse, tmp_path, written_readings, large_partitions
+):
+    replay.export_records(_records(spark), str(tmp_path / "input"))
+    refresh(spark, str(tmp_path / "input"), warehouse.location, Settings(frequency="30 minutes"))
+    series = warehouse.read(tables.IMPUTED)
+    assert series.count() == 120 * 47
+    assert sum(written_readings) < 1.1 * 120 * (47 + 24)
+    files = series.selectExpr("input_file_name() AS file").groupBy("file").count()
+    assert max(values(files, "count")) < 650
