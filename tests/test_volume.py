@@ -17,8 +17,9 @@ from gustline.session import configure
 from gustline.sources import replay
 from gustline.sources.archive import SCHEMAS
 from gustline.sources.csv_folder import read_csv_folder, read_lines
+from gustline.streaming.uploads import ingest_uploads
 from tests.compare import assert_same_rows
-from tests.rows import at, frame, values
+from tests.rows import HEADER, at, csv_text, frame, reading, values
 
 
 def _records(spark: SparkSession, turbines: int = 40, hours: int = 72) -> DataFrame:
@@ -173,3 +174,15 @@ def test_refresh_on_a_finer_grid_writes_its_series_once_from_small_tasks(
     assert sum(written_readings) < 1.1 * 120 * (47 + 24)
     files = series.selectExpr("input_file_name() AS file").groupBy("file").count()
     assert max(values(files, "count")) < 650
+
+
+def test_uploads_reach_their_silver_tables_without_a_copy(warehouse, tmp_path, written_readings):
+    (folder := tmp_path / "uploads").mkdir()
+    for start in (0, 24):
+        text = csv_text(reading(start), reading(start + 1), reading(start + 2, 99.0))
+        (folder / f"data_group_1_{start}.csv").write_text(f"{HEADER}\n{text}")
+        ingest_uploads(warehouse, str(folder), merge=True).awaitTermination()
+    assert values(warehouse.read(tables.VALID), "timestamp") == [at(0), at(1), at(24), at(25)]
+    assert values(warehouse.read(tables.QUARANTINE), "timestamp") == [at(2), at(26)]
+    assert "quarantine_reason" not in warehouse.read(tables.VALID).columns
+    assert sum(written_readings) == 6
