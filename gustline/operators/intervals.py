@@ -40,14 +40,24 @@ def mark_covered(
     start: str,
     end: str,
     flags: Mapping[str, Column],
+    then: skew.Transform | None = None,
 ) -> DataFrame:
-    """Add each flag: whether the row is covered by an interval that meets the flag's condition."""
+    """Add each flag: whether the row is covered by an interval that meets the flag's condition.
+
+    Further per-unit steps are best passed as `then`, where they share the one shuffle.
+    """
     ends = _ends(intervals.withColumns(dict(flags)), series, start, end, *flags)
     steps = ends.withColumns({name: F.when(F.col(name), F.col("_sign")) for name in flags})
     merged = skew.union(series.unit, rows, steps)
-    depths = accumulate(merged, series, sums={name: F.coalesce(name, F.lit(0)) for name in flags})
-    own_rows = depths.where(F.col("_sign").isNull())
-    return own_rows.select(*rows.columns, *[(F.col(name) > 0).alias(name) for name in flags])
+    sums = {name: F.coalesce(name, F.lit(0)) for name in flags}
+
+    def mark(part: DataFrame) -> DataFrame:
+        own_rows = accumulate(part, series, sums=sums).where(F.col("_sign").isNull())
+        return own_rows.select(*rows.columns, *[(F.col(name) > 0).alias(name) for name in flags])
+
+    if then is None:
+        return mark(merged)
+    return skew.colocated(merged, series.unit, lambda part: then(mark(part)))
 
 
 def interval_totals(

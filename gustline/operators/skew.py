@@ -204,7 +204,15 @@ def colocated(rows: DataFrame, key: str, chain: Transform) -> DataFrame:
     That satisfies every window, grouping and join that includes the key, in `chain` and after it,
     so for these rows it is the only shuffle.
     """
-    return route(rows, key, lambda part: chain(part.repartition(key)), chain, single_pass=True)
+    found = hot_keys(rows, key)
+    tasks = _tasks_for(rows, found.ordinary_rows or 0)
+    return route(
+        _note(rows, key, found),
+        key,
+        lambda part: chain(part.repartition(*tasks, key)),
+        chain,
+        single_pass=True,
+    )
 
 
 def by_date(rows: DataFrame, key: str, chain: Transform, weight: int = 1) -> DataFrame:

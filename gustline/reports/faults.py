@@ -86,8 +86,13 @@ def lost_energy(assessed: DataFrame, faults: DataFrame) -> DataFrame:
     logged_hours = materialize(_fault_hours(faults, readings))
     causes = {**{kind: fault_kind() == kind for kind in FAULT_KINDS}, "other": F.lit(True)}
     moments = skew.union("turbine_id", readings, logged_hours)
-    moments = mark_faults(moments, faults, **causes, is_closed=F.col("ended_at").isNotNull())
+    flags = {**causes, "is_closed": F.col("ended_at").isNotNull()}
+    return mark_covered(moments, faults, BY_TURBINE, "started_at", "ended_at", flags, _monthly_loss)
 
+
+def _monthly_loss(moments: DataFrame) -> DataFrame:
+    """Sum up the readings and fault hours that `lost_energy` has marked with their causes."""
+    causes = [*FAULT_KINDS, "other"]
     cause = F.coalesce(*[F.when(F.col(name), name) for name in causes], F.lit("none_logged"))
     hours = moments.groupBy(
         "turbine_id",

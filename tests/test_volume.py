@@ -13,6 +13,7 @@ from gustline.plans import bronze, corrections, incremental, silver, tables
 from gustline.plans.refresh import refresh
 from gustline.plans.scope import Scope
 from gustline.plans.settings import Settings
+from gustline.queries import reports
 from gustline.session import configure
 from gustline.sources import replay
 from gustline.sources.archive import SCHEMAS
@@ -73,6 +74,26 @@ def large_partitions(set_conf) -> None:
     set_conf(skew.TASK_ROWS, 500)
 
 
+def _archive(spark: SparkSession, folder: Path, turbines: int) -> str:
+    """Three days of a fleet of one model, with a fault of five hours on each turbine."""
+    names = [f"T{number}" for number in range(turbines)]
+    contents = {
+        "turbine_registry": [(name, "0", 1, "UTC", None, None) for name in names],
+        "turbine_models": [(1, "M", 3.0, [3.0] * 26)],
+        "fault_log": [(n, name, "pitch", at(2), at(7), None) for n, name in enumerate(names)],
+    }
+    for name, rows in contents.items():
+        frame(SCHEMAS[name], rows).write.parquet(f"{folder}/{name}.parquet")
+    _records(spark, turbines).write.parquet(f"{folder}/raw_readings.parquet")
+    return str(folder)
+
+
+def _per_task(rows: DataFrame, amount: str) -> list[float]:
+    """The sum of `amount` over the rows that each task yields."""
+    dealt = rows.selectExpr("spark_partition_id() AS task", f"{amount} AS amount")
+    return values(dealt.groupBy("task").sum("amount"), "sum(amount)")
+
+
 def _carrying(shuffles: list[set[str]], *columns: str) -> int:
     return sum(not shuffled.isdisjoint(columns) for shuffled in shuffles)
 
@@ -186,3 +207,8 @@ def test_uploads_reach_their_silver_tables_without_a_copy(warehouse, tmp_path, w
     assert values(warehouse.read(tables.QUARANTINE), "timestamp") == [at(2), at(26)]
     assert "quarantine_reason" not in warehouse.read(tables.VALID).columns
     assert sum(written_readings) == 6
+
+
+def test_lost_energy_is_summed_in_tasks_of_bounded_size(spark, tmp_path, large_partitions):
+    hours = _per_task(reports.lost_energy_by_cause(spark, _archive(spark, tmp_path, 160)), "hours")
+    assert sum(hours) == 160 * 72 and max(hours) < 1_500
