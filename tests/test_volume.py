@@ -212,3 +212,14 @@ def test_uploads_reach_their_silver_tables_without_a_copy(warehouse, tmp_path, w
 def test_lost_energy_is_summed_in_tasks_of_bounded_size(spark, tmp_path, large_partitions):
     hours = _per_task(reports.lost_energy_by_cause(spark, _archive(spark, tmp_path, 160)), "hours")
     assert sum(hours) == 160 * 72 and max(hours) < 1_500
+
+
+def test_refresh_writes_a_typed_reading_only_to_the_tables_that_hold_it(
+    spark, warehouse, tmp_path, written_readings
+):
+    replay.export_records(_records(spark), str(tmp_path / "input"))
+    refresh(spark, str(tmp_path / "input"), warehouse.location)
+    assert warehouse.read(tables.VALID).count() == warehouse.read(tables.IMPUTED).count() == 2_880
+    assert sum(written_readings) < 2.2 * 2_880
+    stored = {folder.name for folder in Path(warehouse.location, "_data").iterdir()}
+    assert stored <= {table.name for table in warehouse.snapshot().tables()}
