@@ -121,9 +121,13 @@ def survivors_by_date(
 
 
 def trusted(bronze: DataFrame, then: skew.Transform = skew.unchanged) -> DataFrame:
-    """The valid ones among the `survivors`. Rows without a key are not, so they need no care."""
+    """The valid ones among the `survivors`. Rows without a key are not, so they need no care.
+
+    Those without an id fail their rule ahead of the shuffle, which would give them all to one task.
+    """
+    named = bronze.where(empty_to_null("turbine_id").isNotNull())
     return standardize_per_turbine(
-        bronze, lambda typed: then(valid(deduplicate_readings(typed, merge_nulls=True)))
+        named, lambda typed: then(valid(deduplicate_readings(typed, merge_nulls=True)))
     )
 
 

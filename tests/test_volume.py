@@ -223,3 +223,15 @@ def test_refresh_writes_a_typed_reading_only_to_the_tables_that_hold_it(
     assert sum(written_readings) < 2.2 * 2_880
     stored = {folder.name for folder in Path(warehouse.location, "_data").iterdir()}
     assert stored <= {table.name for table in warehouse.snapshot().tables()}
+
+
+def test_hourly_means_come_from_tasks_of_bounded_size(spark, tmp_path, large_partitions):
+    counts = _per_task(reports.hourly_means(spark, _archive(spark, tmp_path, 160)), "reading_count")
+    assert sum(counts) == 160 * 72 and max(counts) < 1_500
+
+
+def test_rows_without_an_id_form_no_series_on_the_way_to_the_trusted_ones(spark, set_conf):
+    set_conf(skew.MAX_KEY_ROWS, 100)
+    records = _records(spark).replace({"T1": "", "T2": None}, subset="turbine_id")
+    trusted = silver.trusted(bronze.from_records(records))
+    assert skew.is_bounded(trusted, "turbine_id") and trusted.count() == 38 * 72
