@@ -57,7 +57,8 @@ def accumulate(
             *[F.last(name, ignorenulls=True).over(earlier).alias(name) for name in latest],
         )
         carries = digests.select("_slice", carried.alias("_carried"))
-        joined = within(sliced, "_slice").join(carries, "_slice")
+        dealt = skew.spread(sliced, series.unit, "_slice")
+        joined = within(dealt, "_slice").join(carries, "_slice")
         return joined.withColumns(
             {name: F.col(name) + F.col("_carried")[name] for name in sums}
             | {name: F.coalesce(name, F.col("_carried")[name]) for name in latest}

@@ -215,6 +215,12 @@ def colocated(rows: DataFrame, key: str, chain: Transform) -> DataFrame:
     )
 
 
+def spread(hot_rows: DataFrame, key: str, by: str) -> DataFrame:
+    """Ahead of a window over `by`, shuffle many hot rows into enough tasks for their number."""
+    tasks = _tasks_for(hot_rows, hot_keys(hot_rows, key).hot_rows)
+    return hot_rows.repartition(*tasks, by) if tasks else hot_rows
+
+
 def by_date(rows: DataFrame, key: str, chain: Transform, weight: int = 1) -> DataFrame:
     """Like `colocated`, for a chain whose windows and groupings all include `date` as well.
 

@@ -13,7 +13,7 @@ from gustline.plans import bronze, corrections, incremental, silver, tables
 from gustline.plans.refresh import refresh
 from gustline.plans.scope import Scope
 from gustline.plans.settings import Settings
-from gustline.queries import reports
+from gustline.queries import reports, steps
 from gustline.session import configure
 from gustline.sources import replay
 from gustline.sources.archive import SCHEMAS
@@ -235,3 +235,20 @@ def test_rows_without_an_id_form_no_series_on_the_way_to_the_trusted_ones(spark,
     records = _records(spark).replace({"T1": "", "T2": None}, subset="turbine_id")
     trusted = silver.trusted(bronze.from_records(records))
     assert skew.is_bounded(trusted, "turbine_id") and trusted.count() == 38 * 72
+
+
+@pytest.mark.parametrize("turbines", [1, 200])
+def test_samples_are_filled_in_tasks_of_bounded_size(
+    spark, tmp_path, set_conf, large_partitions, turbines
+):
+    set_conf(skew.MAX_KEY_ROWS, 500)
+    spark.range(12_000).selectExpr(
+        "id AS sample_id",
+        "'1' AS data_group",
+        f"concat('T', id DIV {12_000 // turbines}) AS turbine_id",
+        "timestamp_seconds(id * 10) AS timestamp",
+        "if(id % 4 = 0, double(id), NULL) AS power_output",
+    ).write.parquet(str(tmp_path / "sensor_samples.parquet"))
+    filled = steps.forward_fill_samples(spark, str(tmp_path))
+    right = _per_task(filled, "int(power_output = sample_id - sample_id % 4)")
+    assert sum(right) == 12_000 and max(right) < 1_500
