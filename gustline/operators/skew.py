@@ -125,7 +125,8 @@ def _count(rows: DataFrame, key: str) -> HotKeys:
         return HotKeys(ordinary_rows=0)
     total = seen.get["rows"]
     _widen_shuffles(rows, total)
-    limit = min(limit, max(total // _shuffle_tasks(rows), _NEGLIGIBLE_ROWS))
+    average = min(total // _shuffle_tasks(rows), _setting(rows, TASK_ROWS))
+    limit = min(limit, max(average, _NEGLIGIBLE_ROWS))
     values = [value for value, size in largest.items() if size > limit]
     listed = sum(largest[value] for value in values)
     if len(values) <= MAX_LISTED_KEYS:

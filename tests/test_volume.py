@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from gustline.models import long_gaps
 from gustline.operators import skew
-from gustline.plans import bronze, corrections, incremental, silver, tables
+from gustline.plans import bronze, corrections, gold, incremental, silver, tables
 from gustline.plans.refresh import refresh
 from gustline.plans.scope import Scope
 from gustline.plans.settings import Settings
@@ -252,3 +252,16 @@ def test_samples_are_filled_in_tasks_of_bounded_size(
     filled = steps.forward_fill_samples(spark, str(tmp_path))
     right = _per_task(filled, "int(power_output = sample_id - sample_id % 4)")
     assert sum(right) == 12_000 and max(right) < 1_500
+
+
+def test_anomalies_are_flagged_in_tasks_of_bounded_size(spark, large_partitions):
+    flagged = silver.trusted(bronze.from_records(_records(spark, 160)), gold.flagged_series)
+    judged = _per_task(flagged, "int(is_anomaly IS NOT NULL)")
+    assert sum(judged) == 160 * 72 and max(judged) < 1_500
+
+
+def test_key_that_outweighs_a_tasks_share_is_hot_in_any_session(spark, set_conf):
+    set_conf(skew.TASK_ROWS, 100_000)
+    set_conf(skew.INITIAL_PARTITIONS, 8)
+    rows = spark.range(1_600_000).selectExpr("if(id < 150000, -1, id % 1000) AS key")
+    assert skew.hot_keys(rows, "key").values == ["-1"]
