@@ -265,3 +265,9 @@ def test_key_that_outweighs_a_tasks_share_is_hot_in_any_session(spark, set_conf)
     set_conf(skew.INITIAL_PARTITIONS, 8)
     rows = spark.range(1_600_000).selectExpr("if(id < 150000, -1, id % 1000) AS key")
     assert skew.hot_keys(rows, "key").values == ["-1"]
+
+
+def test_baselines_are_clipped_in_tasks_of_bounded_size(spark, tmp_path, large_partitions):
+    days = reports.sigma_clipped_baseline(spark, _archive(spark, tmp_path, 160))
+    counts = _per_task(days, "kept_count + removed_count")
+    assert sum(counts) == 160 * 72 and max(counts) < 1_500
