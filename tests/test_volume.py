@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from gustline.models import long_gaps
 from gustline.operators import skew
@@ -14,6 +15,7 @@ from gustline.plans.refresh import refresh
 from gustline.plans.scope import Scope
 from gustline.plans.settings import Settings
 from gustline.queries import reports, steps
+from gustline.schema import READING_KEY
 from gustline.session import configure
 from gustline.sources import replay
 from gustline.sources.archive import SCHEMAS
@@ -271,3 +273,30 @@ def test_baselines_are_clipped_in_tasks_of_bounded_size(spark, tmp_path, large_p
     days = reports.sigma_clipped_baseline(spark, _archive(spark, tmp_path, 160))
     counts = _per_task(days, "kept_count + removed_count")
     assert sum(counts) == 160 * 72 and max(counts) < 1_500
+
+
+def test_large_merges_compute_a_delivered_measure_once(
+    spark, warehouse, shuffles, large_partitions, monkeypatch
+):
+    computed, standardize = spark.sparkContext.accumulator(0), silver.standardize
+
+    @F.udf("double")
+    def counting(value):
+        computed.add(1)
+        return value
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return standardize(rows).withColumn("power_output", counting("power_output"))
+
+    blanks = {it: F.expr(f"if(hash(wind_speed, '{it}') % 9 = 0, '', {it})") for it in READING_KEY}
+    deliveries = [
+        bronze.from_records(_records(spark, hours=hours).withColumns(blanks)) for hours in (30, 72)
+    ]
+    monkeypatch.setattr(silver, "standardize", counted)
+    for batch_no, delivery in enumerate(deliveries, start=1):
+        incremental.merge_batch(warehouse, delivery, batch_no)
+        assert _carrying(shuffles, "power_output") == batch_no
+    assert computed.value == 40 * (30 + 72)
+    survivors = silver.survivors(DataFrame.union(*deliveries))
+    for table, part in {tables.VALID: silver.valid, tables.QUARANTINE: silver.quarantined}.items():
+        assert_same_rows(warehouse.read(table).drop("batch_no"), part(survivors))
