@@ -1,6 +1,8 @@
 """How much the jobs shuffle, write and hold in one task. All readings are made up."""
 
+import gzip
 import re
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -76,6 +78,13 @@ def large_partitions(set_conf) -> None:
     set_conf(skew.TASK_ROWS, 500)
 
 
+@pytest.fixture
+def large_splits(set_conf, large_partitions) -> None:
+    """A session that also gives all the files of a small table to one task."""
+    set_conf("spark.sql.files.maxPartitionBytes", "128m")
+    set_conf("spark.sql.files.minPartitionNum", 1)
+
+
 def _archive(spark: SparkSession, folder: Path, turbines: int) -> str:
     """Three days of a fleet of one model, with a fault of five hours on each turbine."""
     names = [f"T{number}" for number in range(turbines)]
@@ -227,6 +236,37 @@ def test_refresh_writes_a_typed_reading_only_to_the_tables_that_hold_it(
     assert stored <= {table.name for table in warehouse.snapshot().tables()}
 
 
+def test_archived_records_are_replayed_by_tasks_of_bounded_size(spark, tmp_path, large_splits):
+    _records(spark, 160).write.option("maxRecordsPerFile", 240).parquet(str(tmp_path / "archive"))
+    replay.export_records(spark.read.parquet(str(tmp_path / "archive")), str(tmp_path / "input"))
+    per_task = Counter()
+    for part in (tmp_path / "input").rglob("part-*"):
+        per_task[part.name.split("-")[1]] += gzip.decompress(part.read_bytes()).count(b"\n") - 1
+    assert per_task.total() == 160 * 72 and max(per_task.values()) < 1_000
+
+
+def test_refresh_sorts_its_trusted_readings_in_tasks_of_bounded_size(
+    spark, warehouse, tmp_path, large_splits
+):
+    replay.export_records(_records(spark), str(tmp_path / "input"))
+    refresh(spark, str(tmp_path / "input"), warehouse.location)
+    per_task = Counter()
+    for part in Path(warehouse.snapshot().data_folder(tables.VALID)).rglob("part-*"):
+        per_task[part.name.split("-")[1]] += pq.read_metadata(part).num_rows
+    assert per_task.total() == 40 * 72 and max(per_task.values()) < 1_000
+
+
+@pytest.mark.parametrize("chosen", [None, "3", "5000"])
+def test_counted_scans_leave_the_session_as_it_was_after_a_failure(spark, set_conf, chosen):
+    set_conf(skew.TASK_ROWS, 10)
+    if chosen:
+        set_conf(skew.SCAN_PARTITIONS, chosen)
+    with pytest.raises(InterruptedError), skew.counted_scans(spark.range(1_000)):
+        assert int(spark.conf.get(skew.SCAN_PARTITIONS)) >= max(100, int(chosen or 0))
+        raise InterruptedError
+    assert spark.conf.get(skew.SCAN_PARTITIONS, None) == chosen
+
+
 def test_hourly_means_come_from_tasks_of_bounded_size(spark, tmp_path, large_partitions):
     counts = _per_task(reports.hourly_means(spark, _archive(spark, tmp_path, 160)), "reading_count")
     assert sum(counts) == 160 * 72 and max(counts) < 1_500
