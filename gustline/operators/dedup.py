@@ -10,6 +10,19 @@ from pyspark.sql import functions as F
 from gustline.operators import skew
 
 
+def _contenders(flood: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The first row of each key from each input task, chosen and returned in tasks of bounded size.
+
+    A flooding unit's rows tend to lie together, too many to sort where they are read. Copies of one
+    reading from different tasks are kept apart until each task has only one left.
+    """
+    unit, local = keys[0], [*keys, "_origin"]
+    dealt = skew.spread(flood.withColumn("_origin", F.spark_partition_id()), unit, *local)
+    rank = F.row_number().over(Window.partitionBy(*local).orderBy(*order))
+    firsts = dealt.withColumn("_rank", rank).where("_rank = 1").drop("_rank", "_origin")
+    return skew.spread(firsts, unit, *keys)
+
+
 def deduplicate(
     rows: DataFrame, keys: Sequence[str], prefer: Sequence[Column] = (), merge_nulls: bool = False
 ) -> DataFrame:
@@ -24,9 +37,12 @@ def deduplicate(
     is_first = F.expr("_rank = 1")
     keyless = F.lit(False) if merge_nulls else reduce(or_, map(F.isnull, keys))
 
-    if merge_nulls or skew.is_bounded(rows, keys[0]):
+    if skew.is_bounded(rows, keys[0]):
         return rows.withColumn("_rank", rank).where(is_first | keyless).drop("_rank")
     # For a bare rank filter Spark keeps one row per key and task ahead of the shuffle, so a flood
     # of copies of one reading never gathers in one place. Keyless rows skip the shuffle.
-    firsts = rows.where(~keyless).withColumn("_rank", rank).where(is_first).drop("_rank")
-    return firsts.unionByName(rows.where(keyless))
+    keyed = rows.where(~keyless)
+    if skew.is_flood(rows, keys[0]):
+        keyed = _contenders(keyed, keys, prefer or keys)
+    firsts = keyed.withColumn("_rank", rank).where(is_first).drop("_rank")
+    return firsts if merge_nulls else firsts.unionByName(rows.where(keyless))

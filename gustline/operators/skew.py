@@ -180,6 +180,12 @@ def is_bounded(rows: DataFrame, key: str) -> bool:
     return found is not None and not found.exist
 
 
+def is_flood(rows: DataFrame, key: str) -> bool:
+    """Whether it is already known that all rows take the hot form and outweigh a task's share."""
+    found = _noted(rows, key)
+    return found is not None and found.only and bool(_tasks_for(rows, found.hot_rows))
+
+
 def union(key: str, *frames: DataFrame) -> DataFrame:
     """Union by name, absent columns null; a key is hot if it is hot in any of the frames."""
     found = [hot_keys(frame, key) for frame in frames]
@@ -239,10 +245,10 @@ def colocated(rows: DataFrame, key: str, chain: Transform) -> DataFrame:
     )
 
 
-def spread(hot_rows: DataFrame, key: str, by: str) -> DataFrame:
+def spread(hot_rows: DataFrame, key: str, *by: str) -> DataFrame:
     """Ahead of a window over `by`, shuffle many hot rows into enough tasks for their number."""
     tasks = _tasks_for(hot_rows, hot_keys(hot_rows, key).hot_rows)
-    return hot_rows.repartition(*tasks, by) if tasks else hot_rows
+    return hot_rows.repartition(*tasks, *by) if tasks else hot_rows
 
 
 def by_date(rows: DataFrame, key: str, chain: Transform, weight: int = 1) -> DataFrame:

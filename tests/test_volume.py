@@ -105,6 +105,16 @@ def _per_task(rows: DataFrame, amount: str) -> list[float]:
     return values(dealt.groupBy("task").sum("amount"), "sum(amount)")
 
 
+def _rows_sorted_per_task(rows: DataFrame) -> list[int]:
+    """How many rows each task hands to each sort of a plan without adaptive execution."""
+    nodes, sizes = [rows._jdf.queryExecution().executedPlan()], []
+    for node in nodes:
+        nodes += [node.children().apply(child) for child in range(node.children().size())]
+        if node.nodeName() == "Sort":
+            sizes += [task.size() for task in node.execute().toJavaRDD().glom().collect()]
+    return sizes
+
+
 def _carrying(shuffles: list[set[str]], *columns: str) -> int:
     return sum(not shuffled.isdisjoint(columns) for shuffled in shuffles)
 
@@ -315,6 +325,23 @@ def test_baselines_are_clipped_in_tasks_of_bounded_size(spark, tmp_path, large_p
     assert sum(counts) == 160 * 72 and max(counts) < 1_500
 
 
+@pytest.mark.parametrize("choose", [silver.trusted, silver.survivors])
+def test_flood_that_lies_together_is_deduplicated_in_sorts_of_bounded_size(
+    spark, set_conf, large_partitions, choose
+):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    flood = _records(spark, turbines=1, hours=6_000)
+    resent = flood.where("wind_direction < 30").withColumn("wind_speed", F.lit("5.0"))
+    untimed = flood.where("wind_direction < 3").withColumn("timestamp", F.lit(""))
+    stuck = spark.range(4_000, numPartitions=40).select(*map(F.lit, flood.first()))
+    records = bronze.from_records(flood.union(resent).union(untimed).union(stuck))
+    ordinary = choose(records)
+    set_conf(skew.MAX_KEY_ROWS, 500)
+    hot = choose(records)
+    assert_same_rows(hot, ordinary)
+    assert max(_rows_sorted_per_task(hot)) < 1_500
+
+
 def test_large_merges_compute_a_delivered_measure_once(
     spark, warehouse, shuffles, large_partitions, monkeypatch
 ):
